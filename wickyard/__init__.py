@@ -1 +1,24 @@
 """Market candles on Spark: from exchange responses to a star schema and the analyses on top of it."""
+
+from wickyard.plans.collect import TidySummary, extract_and_tidy
+from wickyard.plans.end_to_end import load_responses
+from wickyard.plans.fetch import coin_list, fetch_latest, pair_list
+from wickyard.plans.populate import populate
+from wickyard.session import build_session
+from wickyard.sources.exchange import Exchange
+from wickyard.sources.store import TableStore
+from wickyard.warehouse.star import Star
+
+__all__ = [
+    "Exchange",
+    "Star",
+    "TableStore",
+    "TidySummary",
+    "build_session",
+    "coin_list",
+    "extract_and_tidy",
+    "fetch_latest",
+    "load_responses",
+    "pair_list",
+    "populate",
+]

@@ -34,7 +34,9 @@ def parse_double(text: ColumnOrName) -> Column:
 
 def parse_amount(text: ColumnOrName) -> Column:
     """A decimal number that fits the warehouse's amount type when rounded half up."""
-    return F.when(column(text).rlike(_NUMBER), column(text).try_cast(AMOUNT))
+    # The cast judges size by the exponent alone, and so refuses a zero like `0e50`.
+    zero = F.when(column(text).try_cast("double") == 0, F.lit(0).cast(AMOUNT))
+    return F.when(column(text).rlike(_NUMBER), F.coalesce(column(text).try_cast(AMOUNT), zero))
 
 
 def parse_whole(text: ColumnOrName) -> Column:

@@ -14,13 +14,15 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
 
 
-def assign_keys(rows: DataFrame, key: str, order: Sequence[str], after: int) -> DataFrame:
+def assign_keys(rows: DataFrame, key: str, order: Sequence[str], after: int = 0) -> DataFrame:
     """Fill the null values of `key` with `after + 1`, `after + 2`, ... in `order`, which must be unique.
 
     A global `row_number` would run in one task. Here the rows are range-partitioned and numbered
     within each partition, and each partition is shifted by the sizes of those before it. Only one
-    count per partition is collected.
+    count per partition is collected. The column is added if it is absent.
     """
+    if key not in rows.columns:
+        rows = rows.withColumn(key, F.lit(None).cast("long"))
     ranged = materialize(
         rows.orderBy(F.col(key).isNotNull(), *order).withColumns(
             {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

@@ -1,8 +1,5 @@
 """The whole chain: exchange responses, snapshots, tidy CSV, staging, star schema."""
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,14 +7,11 @@ from pyspark.sql.types import StructType
 from wickyard.functions.logic import first_label
 from wickyard.functions.numbers import beyond_int32
 from wickyard.ingest.csv_archive import STRICT_PARSERS, parse_columns
-from wickyard.ingest.runs import with_pair
-from wickyard.operators.keys import assign_keys
 from wickyard.operators.picking import keep_first
 from wickyard.plans.collect import TidySummary, extract_and_tidy, read_recorded_runs
 from wickyard.plans.populate import open_warehouse
 from wickyard.schemas import LONG, STAGING, TEXT, schema
 from wickyard.scratch import materialize, scratch_scope
-from wickyard.sources.exchange import Exchange, HttpTransport, Transport, fetch_klines
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tidy_csv import read_tidy_csv
 from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
@@ -27,23 +21,6 @@ STAGED_RUNS = Table("staged_runs", StructType([*schema(run_id=LONG), *STAGING]))
 FAILED_RUNS = Table("failed_runs", schema(run_id=LONG, stage=TEXT, coin_id=TEXT, cause=TEXT))
 
 
-def fetch_latest(
-    coins: DataFrame,
-    pairs: DataFrame,
-    exchange: Exchange,
-    currency: str = "usd",
-    run_at: datetime | None = None,
-    connect: Callable[[Exchange], Transport] = HttpTransport,
-) -> DataFrame:
-    """Ask the exchange for the latest candles of each distinct `coin_id`, and return the log of attempts.
-
-    `currency` is only the label under which the prices are kept; nothing is converted.
-    """
-    requests = with_pair(coins, pairs).withColumns({"vs_currency": F.lit(currency), "request_no": F.lit(None).cast(LONG)})
-    numbered = assign_keys(requests, "request_no", ["coin_id"], after=0)
-    return fetch_klines(numbered, exchange, run_at or datetime.now(UTC), connect)
-
-
 def unloadable_runs(typed: DataFrame) -> DataFrame:
     """The runs in which an answer has a candle twice or a measure too large for the fact table."""
     oversized = (F.col("bad_values") > 0) | beyond_int32("number_of_trades")

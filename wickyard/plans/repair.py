@@ -28,7 +28,7 @@ _OLD_TIMES = {
 }
 
 
-def with_iso_times(files: DataFrame) -> DataFrame:
+def repair_contents(files: DataFrame) -> DataFrame:
     """The files with their old-style time columns rewritten as ISO text.
 
     A column is converted only if all its non-empty values are old-style, so a second repair changes
@@ -84,7 +84,7 @@ def repair_newest_files(store: TableStore, files: DataFrame) -> None:
         store.replace(FOLDERS_WITHOUT_CSV, chosen.where(F.col("file_id").isNull()))
         store.publish()
 
-        store.replace(REPAIRED_FILES, with_iso_times(originals))
+        store.replace(REPAIRED_FILES, repair_contents(originals))
         store.replace(PREVIEW, preview(store.read(REPAIRED_FILES)))
         store.publish()
 

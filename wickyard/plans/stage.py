@@ -54,8 +54,8 @@ def stage_newest_batches(store: TableStore, files: DataFrame) -> None:
 
 def staged_batches(store: TableStore) -> DataFrame:
     """The staging table as batches to load: one per file, numbered from the oldest file on."""
-    files = store.read(STAGING_REPORT).where(F.col("status") == "staged").withColumn("batch_id", F.lit(None).cast(LONG))
-    numbered = assign_keys(files, "batch_id", ["modified_at", "file_name", "folder"], after=0)
+    files = store.read(STAGING_REPORT).where(F.col("status") == "staged")
+    numbered = assign_keys(files, "batch_id", ["modified_at", "file_name", "folder"])
     return (
         store.read(STAGED_FILES)
         .join(numbered.select("file_id", "batch_id"), "file_id")

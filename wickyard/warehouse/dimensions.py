@@ -10,7 +10,7 @@ from wickyard.functions.times import calendar_columns
 from wickyard.operators.keys import assign_keys, highest_key
 from wickyard.operators.merge import UNCHANGED, apply_changes, compare_with_stored, only_changes
 from wickyard.operators.picking import keep_last
-from wickyard.schemas import LOAD_ORDER, LONG
+from wickyard.schemas import LOAD_ORDER
 from wickyard.scratch import materialize
 from wickyard.sources.store import publish_table
 from wickyard.sources.tables import read_table
@@ -40,8 +40,7 @@ def staged_currencies(staging: DataFrame) -> DataFrame:
 def new_currencies(currencies: DataFrame, staging: DataFrame) -> DataFrame:
     """Dimension rows for the staged currencies that are not stored yet."""
     unseen = staged_currencies(staging).join(currencies, "currency_code", "left_anti")
-    unkeyed = unseen.select(F.lit(None).cast(LONG).alias("currency_id"), "currency_code")
-    return assign_keys(unkeyed, "currency_id", ["currency_code"], highest_key(currencies, "currency_id"))
+    return assign_keys(unseen, "currency_id", ["currency_code"], highest_key(currencies, "currency_id"))
 
 
 def new_interval(intervals: DataFrame, interval: Interval = HOURLY) -> DataFrame:

@@ -28,7 +28,7 @@ def with_dimension_keys(candles: DataFrame, star: Star, interval: Interval = HOU
     return (
         candles.join(star.currencies, "currency_code")
         .join(star.coins.select("coin_id", "coin_code"), "coin_code")
-        .withColumn("interval_id", F.lit(interval_id(star.intervals, interval)).cast(LONG))
+        .transform(with_interval_key, star.intervals, interval)
     )
 
 
@@ -41,19 +41,37 @@ def fact_changes(candles: DataFrame, star: Star, last_candle_id: int, interval:
     return numbered.select(*FACTS.names, "action")
 
 
-def look_up_keys(staging: DataFrame, star: Star, interval: Interval = HOURLY) -> DataFrame:
-    """Each staged row's five dimension keys as stored now, and the first one that is `missing`."""
+def with_coin_key(staging: DataFrame, coins: DataFrame) -> DataFrame:
+    """Add `coin_key`, null for a code that the dimension lacks."""
+    keys = coins.select(F.col("coin_code").alias("coin_id"), F.col("coin_id").alias("coin_key"))
+    return staging.join(keys, "coin_id", "left")
+
+
+def with_currency_key(staging: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Add `currency_id`, null for a code that the dimension lacks."""
+    return staging.join(currencies.withColumnRenamed("currency_code", "vs_currency"), "vs_currency", "left")
+
 
-    def time_keys(role: str) -> DataFrame:
-        return star.times.select(F.col("ts_utc").alias(role), F.col("time_id").alias(f"{role}_id"))
+def with_interval_key(rows: DataFrame, intervals: DataFrame, interval: Interval = HOURLY) -> DataFrame:
+    """Add the one `interval_id` that all rows of a load share."""
+    return rows.withColumn("interval_id", F.lit(interval_id(intervals, interval)).cast(LONG))
 
-    coin_keys = star.coins.select(F.col("coin_id").alias("coin_key"), F.col("coin_code").alias("coin_id"))
+
+def with_time_keys(staging: DataFrame, times: DataFrame) -> DataFrame:
+    """Add `open_time_id` and `close_time_id`, null for a time that the dimension lacks."""
+    for role in ("open_time", "close_time"):
+        keys = times.select(F.col("ts_utc").alias(role), F.col("time_id").alias(f"{role}_id"))
+        staging = staging.join(keys, role, "left")
+    return staging
+
+
+def look_up_keys(staging: DataFrame, star: Star, interval: Interval = HOURLY) -> DataFrame:
+    """Each staged row's five dimension keys as stored now, and the first one that is `missing`."""
     keyed = (
-        staging.join(star.currencies.withColumnRenamed("currency_code", "vs_currency"), "vs_currency", "left")
-        .join(time_keys("open_time"), "open_time", "left")
-        .join(time_keys("close_time"), "close_time", "left")
-        .join(coin_keys, "coin_id", "left")
-        .withColumn("interval_id", F.lit(interval_id(star.intervals, interval)).cast(LONG))
+        staging.transform(with_currency_key, star.currencies)
+        .transform(with_time_keys, star.times)
+        .transform(with_coin_key, star.coins)
+        .transform(with_interval_key, star.intervals, interval)
     )
     keys = {
         "coin": "coin_key",

@@ -56,7 +56,8 @@ def coded_candles(staging: DataFrame) -> DataFrame:
 
 def load_position() -> Column:
     """A number that never falls along the load order. Stored rows, which have no batch, come first."""
-    within_batch = F.coalesce("line_no", F.lit(0)) / 2**32 + 0.5
+    # The logarithm keeps the lines of a huge batch apart even where a large id leaves few bits for them.
+    within_batch = F.log2(F.greatest("line_no", F.lit(1))) / 32
     return F.coalesce(F.col("batch_id") + within_batch, F.lit(-(2.0**64)))
 
 
