@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import by_hand
 from tests.support.comparing import assert_same_rows, records, table_records
@@ -17,11 +18,11 @@ from wickyard.ingest.snapshots import compact_snapshot_archive, flatten_snapshot
 from wickyard.plans.collect import UNREADABLE_FILES, extract_and_tidy, read_recorded_runs, transform_files
 from wickyard.plans.repair import BACKUPS, FOLDERS_WITHOUT_CSV, REPAIRED_FILES, repair_newest_files
 from wickyard.plans.stage import STAGED_FILES, STAGING_REPORT, stage_newest_batches
-from wickyard.schemas import CANDLE, CSV_FILES, TIDY_COLUMNS
+from wickyard.schemas import CANDLE, CSV_FILES, LONG, TIDY, TIDY_COLUMNS, schema
 from wickyard.sources.files import read_files, read_snapshot_files, write_files
 from wickyard.sources.store import TableStore
 from wickyard.sources.tables import read_table
-from wickyard.sources.tidy_csv import read_tidy_csv
+from wickyard.sources.tidy_csv import MAX_RUN_FOLDERS, read_tidy_csv, write_tidy_csv
 from wickyard.steps.tidy import attach_envelope, preview_rows, rewrite_with_backup, union_by_name
 
 
@@ -44,6 +45,21 @@ def test_tidy_batches_are_plain_csv_by_run_and_the_summary_counts_them(spark, aw
     assert causes == {None, "rate_limited", "timeout", "http_error", "malformed", "empty", "bad_kline"}
 
 
+@pytest.mark.parametrize("runs", [20, MAX_RUN_FOLDERS + 1])
+def test_one_run_is_retrieved_without_reading_the_others(spark, tmp_path, runs):
+    rows = [{**dict.fromkeys(TIDY_COLUMNS), "run_id": run, "name": f'"{run}",\r\n '} for run in range(runs)]
+    folder = tmp_path / "tidy"
+    write_tidy_csv(frame(spark, StructType([*TIDY, *schema(run_id=LONG)]), rows), str(folder), runs)
+    assert_same_rows(read_tidy_csv(spark, str(folder)), rows)
+    assert len(list(folder.glob("run_*"))) <= min(runs, MAX_RUN_FOLDERS)
+
+    # The other files are made unreadable for the test.
+    for path in folder.glob("run_*/*.csv"):
+        if b'""7""' not in path.read_bytes():
+            path.write_text("header\ntoo,few,fields\n")
+    assert_same_rows(read_tidy_csv(spark, str(folder), run_id=7), [rows[7]])
+
+
 def test_snapshots_are_read_from_indented_files_and_from_json_lines(spark, tmp_path):
     documents = [{"extracted_at_utc": "20210102T170015Z", "market_data": [{"coin_id": coin}]} for coin in ("a", "é")]
     for layout in ("indented", "lines"):

@@ -70,8 +70,7 @@ def test_multiples_are_compared_to_the_last_place(spark):
     values = [Decimal(text) for text in ("0", "1e-18", "-1e-18", "1", "1.05", "1.050000000000000001", "-1.05", "-1")]
     pairs = [{"left": left, "right": right} for left in [*values, largest] for right in [*values, largest]]
     compared = frame(spark, schema(left=AMOUNT, right=AMOUNT), pairs).withColumn(
-        "sign", numbers.compare_multiples(100, "left", 105, "right")
+        "exceeds", numbers.exceeds(100, "left", 105, "right")
     )
     for row in records(compared):
-        difference = 100 * Fraction(row["left"]) - 105 * Fraction(row["right"])
-        assert row["sign"] == (difference > 0) - (difference < 0), row
+        assert row["exceeds"] == (100 * Fraction(row["left"]) > 105 * Fraction(row["right"])), row

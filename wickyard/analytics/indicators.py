@@ -30,32 +30,36 @@ def bands(facts: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFr
 
 def crossovers(facts: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
     """The candles at which the fast average comes out on the other side of the slow one."""
+    parts = {"whole": whole_part("close_price"), "fraction": fraction_part("close_price")}
+    side = F.col("side")
 
-    def averages(window: WindowSpec) -> dict[str, Column]:
-        def recent_sum(part: str, length: int) -> Column:
-            up_to_now = F.sum(part).over(window.rowsBetween(Window.unboundedPreceding, 0))
-            before = F.sum(part).over(window.rowsBetween(Window.unboundedPreceding, -length))
-            return F.coalesce(up_to_now - before, up_to_now)
+    def recent_sums(window: WindowSpec) -> dict[str, Column]:
+        def up_to(part: str, back: int) -> Column:
+            return F.coalesce(F.sum(part).over(window.rowsBetween(Window.unboundedPreceding, -back)), F.lit(0))
 
-        def average(length: int) -> Column:
-            return (recent_sum("whole", length).cast("double") + recent_sum("fraction", length).cast("double")) / length
+        return {f"{part}_{length}": up_to(part, 0) - up_to(part, length) for part in parts for length in (fast, slow)}
 
-        gaps = (recent_sum(part, fast) * slow - recent_sum(part, slow) * fast for part in ("whole", "fraction"))
-        return {"side": sign_of_parts(*gaps), "fast_average": average(fast), "slow_average": average(slow)}
+    def sides(window: WindowSpec) -> dict[str, Column]:
+        gap = sign_of_parts(*(F.col(f"{part}_{fast}") * slow - F.col(f"{part}_{slow}") * fast for part in parts))
+        return {"side": F.when(F.col("index") >= slow - 1, F.signum(gap)).otherwise(0.0)}
 
-    closes = facts.where(F.col("close_price") > 0).withColumns(
-        {"whole": whole_part("close_price"), "fraction": fraction_part("close_price")}
-    )
-    sided = materialize(
-        with_recent_candles(closes, slow - 1, averages)
-        .where((F.col("index") >= slow - 1) & (F.col("side") != 0))
-        .select(*FACT_KEY, "side", "close_price", "fast_average", "slow_average")
-    )
-    direction = F.when(F.col("side") > 0, "up").otherwise("down")
+    def average(length: int) -> Column:
+        return sum(F.col(f"{part}_{length}").cast("double") for part in parts) / length
+
+    # A tie can last arbitrarily long, so only the few candles that take up a side are compared across slices.
+    closes = facts.where(F.col("close_price") > 0).select(*FACT_KEY, "close_price").withColumns(parts)
+    sided = with_recent_candles(closes, slow, recent_sums, sides, lambda window: {"last": F.lag(side).over(window)})
+    turns = materialize(sided.where((side != 0) & (side != F.col("last"))))
     return (
-        with_history(sided, SERIES, before=Running(F.max, F.struct(OPEN_TIME, "side")))
-        .where(F.col("side") != F.col("before.side"))
-        .select(*FACT_KEY, direction.alias("direction"), "close_price", "fast_average", "slow_average")
+        with_history(turns, SERIES, before=Running(F.max, F.struct(OPEN_TIME, side)))
+        .where(side != F.col("before.side"))
+        .select(
+            *FACT_KEY,
+            F.when(side > 0, "up").otherwise("down").alias("direction"),
+            "close_price",
+            average(fast).alias("fast_average"),
+            average(slow).alias("slow_average"),
+        )
     )
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from wickyard.analytics.series import OPEN_TIME, hourly_ratios, with_history
 from wickyard.functions.logic import all_positive, first_label
-from wickyard.functions.numbers import compare_multiples, ratio
+from wickyard.functions.numbers import exceeds, ratio
 from wickyard.functions.times import utc_date
 from wickyard.operators.joins import attach
 from wickyard.operators.median import exact_median
 from wickyard.operators.windows import Running, with_running
-from wickyard.schemas import AMOUNT, HOURLY_SERIES
+from wickyard.schemas import HOURLY_SERIES
 from wickyard.scratch import materialize
 from wickyard.sources.tables import read_tables
 from wickyard.warehouse.star import read_hourly_facts
@@ -105,7 +105,7 @@ def measure_concentration(hourly: DataFrame) -> DataFrame:
     totals = coins.groupBy(*market).agg(F.sum(turnover).alias("total"))
 
     share = ratio(turnover, "total")
-    still_needed = compare_multiples(10, F.coalesce("larger", F.lit(0).cast(AMOUNT)), 9, "total") < 0
+    still_needed = F.col("larger").isNull() | exceeds(9, "total", 10, "larger")
     return (
         attach(ranked, totals, market)
         .groupBy(*market)

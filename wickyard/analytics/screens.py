@@ -1,41 +1,64 @@
 """Screens that flag suspicious volumes and prices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wickyard.analytics.series import OPEN_TIME, SLICE_LENGTH, with_recent_hours
 from wickyard.functions.logic import all_present, computed_once
-from wickyard.functions.numbers import compare_multiples, floor_div, fraction_part, ratio, sign_of_parts, whole_part
-from wickyard.functions.times import DAY, HOUR
+from wickyard.functions.numbers import exceeds, floor_div, fraction_part, ratio, sign_of_parts, whole_part
+from wickyard.functions.times import DAY, HOUR, micros_between, period_index
 from wickyard.operators.windows import with_lookback
 from wickyard.schemas import CANDLE_KEY, HOURLY_SERIES, LOAD_ORDER
 from wickyard.warehouse.staging import read_staging
 from wickyard.warehouse.star import Star, read_hourly_facts
 
 
-def find_volume_spikes(hourly: DataFrame, factor: int = 5, hours: int = 168, min_baseline: int = 24) -> DataFrame:
-    """The candles whose volume is more than `factor` times the exact median of the `hours` before."""
-    volume, size = F.col("volume"), F.col("baseline_hours")
-    baselines = with_recent_hours(
-        hourly.where(volume >= 0).select(*HOURLY_SERIES, OPEN_TIME, volume),
-        hours,
-        lambda window: {"baseline": F.collect_list(volume).over(window.rangeBetween(-hours * HOUR, -1))},
+def _possible_spikes(hourly: DataFrame, factor: int, days: int, min_baseline: int) -> DataFrame:
+    """The candles that may be spikes, each with the candles `around` it: those of its day and the `days` before.
+
+    A baseline is part of those and holds at least the full days among them, so sorting them once a
+    day gives a value that no median of that day can be below. Few candles exceed its multiple.
+    """
+
+    def surroundings(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "around": F.flatten(F.collect_list("candles").over(window.rangeBetween(-days, 0))),
+            "certain": F.sum(F.size("candles")).over(window.rangeBetween(1 - days, 0)) - F.size("candles"),
+        }
+
+    by_day = (
+        hourly.where(F.col("volume") >= 0)
+        .groupBy(*HOURLY_SERIES, period_index(OPEN_TIME, DAY).alias("day"))
+        .agg(F.collect_list(F.struct(OPEN_TIME, "volume")).alias("candles"))
     )
-    middles = (
-        baselines.withColumn("baseline_hours", F.array_size("baseline").cast("long"))
-        .where(size >= min_baseline)
-        .withColumn("ordered", computed_once(F.sort_array("baseline")))
-        .withColumns(
-            {
-                "lower": F.get("ordered", floor_div(size - 1, 2).cast("int")),
-                "upper": F.get("ordered", floor_div(size, 2).cast("int")),
-            }
-        )
+    lowest_middle = floor_div(F.greatest("certain", F.lit(min_baseline)) - 1, 2).cast("int")
+    large = F.filter("candles", lambda candle: exceeds(1, candle["volume"], factor, "bound"))
+    return (
+        with_lookback(by_day, HOURLY_SERIES, F.col("day"), days, SLICE_LENGTH // DAY, surroundings)
+        .withColumn("bound", F.get(F.sort_array("around.volume"), lowest_middle))
+        .select(*HOURLY_SERIES, "around", F.inline(large))
     )
-    excess = (part(volume) * 2 - (part("lower") + part("upper")) * factor for part in (whole_part, fraction_part))
-    median = (F.col("lower").cast("double") + F.col("upper").cast("double")) / 2
-    return middles.where((F.col("upper") > 0) & (sign_of_parts(*excess) > 0)).select(
-        *HOURLY_SERIES, OPEN_TIME, volume, size, median.alias("median_volume"), ratio(volume, median).alias("ratio")
+
+
+def find_volume_spikes(hourly: DataFrame, factor: int = 5, days: int = 7, min_baseline: int = 24) -> DataFrame:
+    """The candles whose volume is more than `factor` times the exact median of the `days` before them."""
+    volume, size = F.col("volume"), F.array_size("baseline")
+    before = F.filter("around", lambda other: micros_between(other[OPEN_TIME], OPEN_TIME).between(1, days * DAY))
+    lower, upper = (F.get("baseline", floor_div(last, 2).cast("int")) for last in (size - 1, size))
+    excess = (part(volume) * 2 - (part(lower) + part(upper)) * factor for part in (whole_part, fraction_part))
+    median = (lower.cast("double") + upper.cast("double")) / 2
+    return (
+        _possible_spikes(hourly, factor, days, min_baseline)
+        .withColumn("baseline", computed_once(F.sort_array(before["volume"])))
+        .where((size >= min_baseline) & (upper > 0) & (sign_of_parts(*excess) > 0))
+        .select(
+            *HOURLY_SERIES,
+            OPEN_TIME,
+            volume,
+            size.cast("long").alias("baseline_hours"),
+            median.alias("median_volume"),
+            ratio(volume, median).alias("ratio"),
+        )
     )
 
 
@@ -66,13 +89,17 @@ def _standing_prices(stored: DataFrame) -> DataFrame:
 def find_price_jumps(staging: DataFrame, stored: DataFrame, percent: int = 5) -> DataFrame:
     """The staged rows whose close is more than `percent` off the last `stored` close of the day before them."""
     opened = F.unix_micros("open_time")
-    checked = staging.where(all_present(*CANDLE_KEY, "close_price")).withColumn("hour", floor_div(opened - 1, HOUR))
-    jumps = (compare_multiples(100, "close_price", 100 + percent, "reference_price") > 0) | (
-        compare_multiples(100, "close_price", 100 - percent, "reference_price") < 0
-    )
+    earliest_staged = staging.agg(F.timestamp_micros(F.min(opened) - DAY)).scalar()
+    latest_stored = stored.agg(F.timestamp_micros(F.unix_micros(F.max(OPEN_TIME)) + DAY)).scalar()
+    checked = staging.where(all_present(*CANDLE_KEY, "close_price") & (F.col("open_time") <= latest_stored))
+    standing = _standing_prices(stored.where(F.col(OPEN_TIME) >= earliest_staged))
+
+    rises = exceeds(100, "close_price", 100 + percent, "reference_price")
+    falls = exceeds(100 - percent, "reference_price", 100, "close_price")
     return (
-        checked.join(_standing_prices(stored), ["coin_id", "vs_currency", "hour"])
-        .where((F.col("reference_time") < F.col("open_time")) & (opened <= F.col("until")) & jumps)
+        checked.withColumn("hour", floor_div(opened - 1, HOUR))
+        .join(standing, ["coin_id", "vs_currency", "hour"])
+        .where((F.col("reference_time") < F.col("open_time")) & (opened <= F.col("until")) & (rises | falls))
         .select(
             *LOAD_ORDER,
             *CANDLE_KEY,

@@ -1,6 +1,6 @@
 """Windows over candle series, cut into calendar slices so that a long series spreads over many tasks."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickyard.functions.logic import ColumnOrName
 from wickyard.functions.numbers import ratio
 from wickyard.functions.times import HOUR, WEEK, period_index
-from wickyard.operators.windows import Running, with_lookback, with_running
+from wickyard.operators.windows import Running, WindowColumns, with_lookback, with_running
 from wickyard.schemas import HOURLY_SERIES, SERIES
 
 OPEN_TIME = "open_time_utc"
@@ -16,8 +16,6 @@ OPEN_TIME = "open_time_utc"
 SLICE_LENGTH = 8 * WEEK
 _CANDLES_PER_SLICE = 2048
 
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-
 
 def with_history(facts: DataFrame, keys: Sequence[str], **running: Running) -> DataFrame:
     """Add running aggregates over each series' whole history."""
@@ -34,9 +32,9 @@ def with_recent_hours(hourly: DataFrame, hours: int, columns: WindowColumns) ->
     return with_lookback(hourly, HOURLY_SERIES, F.unix_micros(OPEN_TIME), hours * HOUR, SLICE_LENGTH, columns)
 
 
-def with_recent_candles(facts: DataFrame, candles: int, columns: WindowColumns) -> DataFrame:
+def with_recent_candles(facts: DataFrame, candles: int, *steps: WindowColumns) -> DataFrame:
     """Add `index` and window columns that look back by a number of candles, whatever gaps lie between."""
-    return with_lookback(with_index(facts), SERIES, F.col("index"), candles, _CANDLES_PER_SLICE, columns)
+    return with_lookback(with_index(facts), SERIES, F.col("index"), candles, _CANDLES_PER_SLICE, *steps)
 
 
 def hours_earlier(value: ColumnOrName, hours: int, window: WindowSpec) -> Column:

@@ -70,18 +70,23 @@ def fraction_part(amount: ColumnOrName) -> Column:
 
 
 def sign_of_parts(whole: Column, fraction: Column) -> Column:
-    """The exact sign of `whole + fraction`, for a `fraction` below 10^18 in size.
+    """A number with the exact sign of `whole + fraction`, for a `fraction` below 10^15 in size.
 
     Arithmetic on decimal(38,18) makes Spark drop the last places. Whole and fractional parts are
     narrow enough to be added and multiplied without loss, and are only brought together here.
     """
-    bounded = F.greatest(F.least(whole, F.lit(10**18)), F.lit(-(10**18))).cast(AMOUNT)
-    return F.when(bounded > -fraction, 1).when(bounded < -fraction, -1).when(bounded == -fraction, 0)
+    bounded = F.greatest(F.least(whole, F.lit(10**15)), F.lit(-(10**15)))
+    return bounded.cast("decimal(16, 0)") + fraction.cast("decimal(33, 18)")
 
 
-def compare_multiples(left_factor: int, left: ColumnOrName, right_factor: int, right: ColumnOrName) -> Column:
-    """The exact sign of `left_factor * left - right_factor * right` for two amounts."""
-    return sign_of_parts(
-        whole_part(left) * left_factor - whole_part(right) * right_factor,
-        fraction_part(left) * left_factor - fraction_part(right) * right_factor,
-    )
+def exceeds(left_factor: int, left: ColumnOrName, right_factor: int, right: ColumnOrName) -> Column:
+    """Whether `left_factor * left > right_factor * right`, exactly, for two amounts.
+
+    Both products are rounded to the same scale, which can only turn a difference into a tie. So the
+    costly comparison by parts is needed for ties alone.
+    """
+    factor_type = f"decimal({len(str(max(left_factor, right_factor)))}, 0)"
+    left_product = column(left) * F.lit(left_factor).cast(factor_type)
+    right_product = column(right) * F.lit(right_factor).cast(factor_type)
+    gaps = (part(left) * left_factor - part(right) * right_factor for part in (whole_part, fraction_part))
+    return F.when(left_product == right_product, sign_of_parts(*gaps) > 0).otherwise(left_product > right_product)

@@ -5,6 +5,7 @@ Every feature comes from a candle's open time or from earlier candles of its ser
 
 import logging
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -13,12 +14,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickyard.analytics.series import OPEN_TIME, has_range, hours_earlier, with_recent_hours
-from wickyard.functions.numbers import compare_multiples, ratio
-from wickyard.functions.times import HOUR, utc_date, utc_hour
+from wickyard.functions.numbers import exceeds, ratio
+from wickyard.functions.times import HOUR, WEEK, utc_date, utc_hour
 from wickyard.schemas import HOURLY_SERIES
 from wickyard.scratch import materialize, output_folder
 from wickyard.sources.filesystem import unique_path
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_CUTOFF = datetime(2020, 12, 31, tzinfo=UTC)
 _KEY = (*HOURLY_SERIES, OPEN_TIME)
-_MEAN_HOURS = (3, 8, 24, 168)
+_MEAN_HOURS = (3, 8, 24)
 _SEASON_DAYS = 7
 _HISTORY_HOURS = 24 * _SEASON_DAYS + 1
 # Added to a high-low range before its logarithm is taken, so that flat candles stay finite.
@@ -37,13 +38,33 @@ _RANGE_FLOOR = 1e-3
 
 
 def _history(value: str, window: WindowSpec) -> dict[str, Column]:
-    """Recent means of `value`, and its mean around the same hour of earlier days. Null without history."""
-    means = {f"mean_{hours}h": F.avg(value).over(window.rangeBetween(-hours * HOUR, -1)) for hours in _MEAN_HOURS}
-    for name, shift in (("hour_before", 1), ("same_hour", 0), ("hour_after", -1)):
-        days = [hours_earlier(value, 24 * day + shift, window) for day in range(1, _SEASON_DAYS + 1)]
-        known = sum(day.isNotNull().cast("int") for day in days)
-        means[name] = F.try_divide(sum(F.coalesce(day, F.lit(0.0)) for day in days), known)
-    return means
+    """The last `value`, its recent means, and its mean around the same hour of earlier days. Null without history."""
+
+    def between(aggregate: Callable[[str], Column], first_hour: int, last_hour: int) -> Column:
+        return aggregate(value).over(window.rangeBetween(first_hour * HOUR, last_hour * HOUR))
+
+    same_hours = [(-24 * day - 1, -24 * day + 1) for day in range(1, _SEASON_DAYS + 1)]
+    return {
+        "last_hour": hours_earlier(value, 1, window),
+        **{f"mean_{hours}h": between(F.avg, -hours, -1) for hours in _MEAN_HOURS},
+        "same_hour": F.try_divide(
+            sum(F.coalesce(between(F.sum, *hours), F.lit(0.0)) for hours in same_hours),
+            sum(between(F.count, *hours) for hours in same_hours),
+        ),
+    }
+
+
+def _weekly_mean(value: str, window: WindowSpec) -> Column:
+    """As a difference of running sums, since Spark would add up a sliding frame anew for every row."""
+
+    def in_week(aggregate: Callable[[str], Column]) -> Column:
+        before_now, before_week = (
+            F.coalesce(aggregate(value).over(window.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+            for end in (-1, -WEEK - 1)
+        )
+        return before_now - before_week
+
+    return F.try_divide(in_week(F.sum), in_week(F.count))
 
 
 def _clock_features() -> dict[str, Column]:
@@ -57,9 +78,9 @@ def _with_features(candles: DataFrame, value: str, **previous: str) -> tuple[Dat
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         last_hour = {name: hours_earlier(source, 1, window) for name, source in previous.items()}
-        return {"last_hour": hours_earlier(value, 1, window), **_history(value, window), **last_hour}
+        return {"level": _weekly_mean(value, window), **_history(value, window), **last_hour}
 
-    rows = with_recent_hours(candles, _HISTORY_HOURS, columns).withColumnRenamed(f"mean_{_MEAN_HOURS[-1]}h", "level")
+    rows = with_recent_hours(candles, _HISTORY_HOURS, columns)
     history = [name for name in rows.columns if name not in (*candles.columns, *previous, "level")]
     features = {**{name: F.coalesce(F.col(name) - F.col("level"), F.lit(0.0)) for name in history}, **_clock_features()}
     return rows.withColumns(features), list(features)
@@ -80,7 +101,7 @@ def turnover_forecasts(hourly: DataFrame, cutoff: datetime, model_path: str) ->
     """From `cutoff` on, ln(1 + turnover): `actual`, `predicted`, and the previous hour's as `baseline`.
 
     The model is a ridge regression for the distance from the series' weekly level. Hours without
-    trades are forecast like any other, but say nothing about the level and are not trained on.
+    trades are forecast like any other, but are left out of the means, which they would swamp.
     """
     actual = F.col("actual")
     candles = (
@@ -107,7 +128,7 @@ def large_move_forecasts(hourly: DataFrame, cutoff: datetime, model_path: str, p
         hourly.where(has_range())
         .select(
             *_KEY,
-            (compare_multiples(100, "high_price", 100 + percent, "low_price") > 0).alias("large_move"),
+            exceeds(100, "high_price", 100 + percent, "low_price").alias("large_move"),
             ratio("high_price", "low_price").alias("span"),
         )
         .withColumn("size", F.when(F.col("span") > 1, F.log(F.log("span") + _RANGE_FLOOR)))

@@ -7,7 +7,7 @@ slice needs to know about earlier ones reaches it as extra rows that are dropped
 * `with_running` adds one row that sums up all slices before, for windows that start at the beginning.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from wickyard.functions.logic import ColumnOrName, column
 from wickyard.functions.numbers import floor_div
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
 
 class Running(NamedTuple):
     """A running `F.sum`, `F.min` or `F.max` of `value` over the earlier rows, and the row itself if `inclusive`."""
@@ -69,21 +71,19 @@ def with_lookback(
     position: Column,
     reach: int,
     slice_length: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    *steps: WindowColumns,
 ) -> DataFrame:
     """Add window columns that look back by at most `reach` along the integer `position`.
 
-    `columns` receives the window, ordered by position, and sets its own frames. One shuffle is
-    needed, of `1 + reach / slice_length` times the rows.
+    Each step receives the window, ordered by position, sets its own frames and may use the columns of
+    earlier steps; `reach` is that of all steps together. The only shuffle moves
+    `1 + reach / slice_length` times the rows.
     """
     if reach > slice_length:
         raise ValueError(f"A reach of {reach} does not fit into slices of length {slice_length}.")
     home = floor_div("_position", slice_length)
     seen_from = F.sequence(home, floor_div(F.col("_position") + reach, slice_length))
-    return (
-        rows.withColumn("_position", position)
-        .withColumn("_part", F.explode(seen_from))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_part").orderBy("_position"))))
-        .where(F.col("_part") == home)
-        .drop("_position", "_part")
-    )
+    sliced = rows.withColumn("_position", position).withColumn("_part", F.explode(seen_from))
+    for step in steps:
+        sliced = sliced.withColumns(step(Window.partitionBy(*keys, "_part").orderBy("_position")))
+    return sliced.where(F.col("_part") == home).drop("_position", "_part")

@@ -1,6 +1,12 @@
-"""Tidy CSV batches: one folder per run, holding files with a header and the fourteen tidy columns."""
+"""Tidy CSV batches: files with a header and the fourteen tidy columns in order, retrievable by run.
 
-from pyspark.sql import DataFrame, SparkSession
+Each run gets a folder of its own, `run_id=<id>/`. But a run is often just a few dozen rows, and a
+backlog of millions of them would drown a file system in tiny files. So a write of more than
+`MAX_RUN_FOLDERS` runs deals them into a fixed number of folders, `run_group=<n>/`, and names each
+row's run in a further column after the fourteen. `read_tidy_csv` reads both alike.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,29 +16,42 @@ from wickyard.schemas import LONG, TEXT, TIDY, TIDY_COLUMNS, schema
 BATCH_PREFIX = "market_tidy_"
 CSV_SUFFIX = ".csv"
 
+MAX_RUN_FOLDERS = 1000
+_RUN_GROUPS = 128
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 # Quoted fields may span lines, so a file cannot be split for reading and has to be bounded instead.
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_tidy_csv(rows: DataFrame, folder: str) -> None:
-    """Write `run_id` and tidy columns to `<folder>/run_id=<id>/`. Empty text is written like null."""
+def count_runs(rows: DataFrame) -> int:
+    return rows.select("run_id").distinct().count()
+
+
+def _group_of(run_id: Column) -> Column:
+    return F.pmod(F.xxhash64(run_id.cast(LONG)), F.lit(_RUN_GROUPS))
+
+
+def write_tidy_csv(rows: DataFrame, folder: str, run_count: int) -> None:
+    """Write `run_id` and the tidy columns into the new `folder`. Empty text is written like null."""
     texts = {field.name: F.nullif(field.name, F.lit("")) for field in TIDY if field.dataType == TEXT}
+    batches, by = rows.withColumns(texts).select(*TIDY_COLUMNS, "run_id"), "run_id"
+    if run_count > MAX_RUN_FOLDERS:
+        batches, by = batches.withColumn("run_group", _group_of(F.col("run_id"))), "run_group"
     (
-        rows.withColumns(texts)
-        .select("run_id", *TIDY_COLUMNS)
-        .hint("rebalance", "run_id")
-        .write.partitionBy("run_id")
+        batches.hint("rebalance", by)
+        .write.partitionBy(by)
         .option("maxRecordsPerFile", _RECORDS_PER_FILE)
         .csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     )
 
 
-def read_tidy_csv(spark: SparkSession, folder: str, as_text: bool = False) -> DataFrame:
-    """Read batches back, with numbers parsed unless `as_text`. A filter on `run_id` reads only that run."""
+def read_tidy_csv(spark: SparkSession, folder: str, run_id: int | None = None, as_text: bool = False) -> DataFrame:
+    """Read all batches back, or only the folder of one run. Numbers are parsed unless `as_text`."""
     columns = schema(**dict.fromkeys(TIDY_COLUMNS, TEXT)) if as_text else TIDY
-    return (
-        spark.read.schema(StructType([*columns, *schema(run_id=LONG)]))
-        .csv(folder, multiLine=True, mode="FAILFAST", **_DIALECT)
-        .select("run_id", *TIDY_COLUMNS)
-    )
+    reader = spark.read.schema(StructType([*columns, *schema(run_id=LONG)]))
+    rows = reader.csv(folder, multiLine=True, mode="FAILFAST", **_DIALECT)
+    if run_id is not None:
+        rows = rows.where(F.col("run_id") == run_id)
+        if "run_group" in rows.columns:
+            rows = rows.where(F.col("run_group") == _group_of(F.lit(run_id)))
+    return rows.select("run_id", *TIDY_COLUMNS)

@@ -12,7 +12,7 @@ from wickyard.sources.files import read_files
 from wickyard.sources.filesystem import unique_path
 from wickyard.sources.store import open_store
 from wickyard.sources.tables import read_documents, read_table
-from wickyard.sources.tidy_csv import read_tidy_csv, write_tidy_csv
+from wickyard.sources.tidy_csv import count_runs, read_tidy_csv, write_tidy_csv
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_tidy_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Salvage the readable snapshot files of all runs as CSV in a new folder, and return the rows as read back."""
     folder = output_dir or output_folder(spark, "tidy")
-    write_tidy_csv(conform_schema(spark, data_dir), folder)
+    rows = conform_schema(spark, data_dir)
+    write_tidy_csv(rows, folder, count_runs(rows))
     return read_tidy_csv(spark, folder)
 
 

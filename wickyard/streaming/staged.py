@@ -17,6 +17,8 @@ from wickyard.warehouse.staging import cut_to_seconds, is_loadable
 
 _SERIES = {"coin_id": TEXT, "vs_currency": TEXT}
 _ROLLED_UP = {**dict.fromkeys((*PRICES, "volume"), AMOUNT), "number_of_trades": LONG}
+_RECENCY = ("open_time", "extracted_at_utc", *LOAD_ORDER)
+_BOARD_INPUT = (*_SERIES, *_RECENCY, "close_price", "volume")
 
 PRICE_BOARD = Table(
     "price_board",
@@ -32,9 +34,8 @@ CURRENT_DAYS = Table("current_days", schema(**_SERIES, day=DATE, hours=LONG, **_
 
 def keep_price_board(staged: DataFrame, location: str) -> DataStreamWriter:
     """Keep each series' newest candle in `PRICE_BOARD`. The state is one row per series."""
-    recency = ("open_time", "extracted_at_utc", *LOAD_ORDER)
-    candles = staged.where(all_present(*CANDLE_KEY, "close_price")).select(*_SERIES, *recency, "close_price", "volume")
-    newest = keep_last(candles, list(_SERIES), recency, rows_seen=F.count("*")).drop("line_no")
+    candles = staged.where(all_present(*CANDLE_KEY, "close_price")).select(*_BOARD_INPUT)
+    newest = keep_last(candles, list(_SERIES), _RECENCY, rows_seen=F.count("*")).drop("line_no")
 
     def update(store: TableStore, changed: DataFrame) -> None:
         store.upsert(PRICE_BOARD, changed, list(_SERIES))
@@ -71,7 +72,7 @@ def keep_daily_candles(staged: DataFrame, location: str) -> DataStreamWriter:
 
 def stream_latest_candle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the staged batches onto the live price board, and return it."""
-    staging = read_table(spark, data_dir, "staging_candles")
+    staging = read_table(spark, data_dir, "staging_candles").select(*_BOARD_INPUT)
     location = output_dir or output_folder(spark, PRICE_BOARD.name)
     return replay(staging, "batch_id", keep_price_board, location).read(PRICE_BOARD)
 
