@@ -21,12 +21,13 @@ TINY = Decimal("1e-18")
 CODES = ["alpha", "ALPHA", " alpha ", 'b "q", c', "é", "é", "usdt", "two\r\nlines", "￮", "😀", "x" * 150, "k\\"]
 NEW_CODES = ["0 first", "Zed", "zed"]
 CURRENCIES = {2: "usd", 7: "eur", 9: "nok"}
-INTERVALS = {3: ("1h", 3600), 4: ("15m", 900), 6: ("tick", 0)}
+INTERVALS = {3: ("1h", 3600), 4: ("15m", 900), 6: ("tick", 0), 8: ("3h", 10_800)}
 
 
 def write_awkward_tables(folder: Path) -> str:
     random = Random(7)
     facts = _facts(random)
+    long_candles = _long_candles(facts)
     write_tables(
         folder,
         coin_pairs=[{"coin_id": "alpha", "pair": "USDTALUSDT"}, {"coin_id": "é", "pair": "ÉEUR"}],
@@ -44,9 +45,9 @@ def write_awkward_tables(folder: Path) -> str:
             {"interval_id": key, "interval_name": name, "interval_seconds": seconds}
             for key, (name, seconds) in INTERVALS.items()
         ],
-        dim_time=[_calendar_row(time) for time in {fact[name] for fact in facts for name in _FACT_TIMES}],
-        fact_candle=facts,
-        legacy_candles=_legacy(random, facts),
+        dim_time=[_calendar_row(time) for time in {f[name] for f in facts + long_candles for name in _FACT_TIMES}],
+        fact_candle=facts + long_candles[5:],
+        legacy_candles=_legacy(random, facts) + long_candles[:8] + [{**long_candles[0], "candle_id": -1, "volume": 0}],
     )
     return str(folder)
 
@@ -114,6 +115,22 @@ def _facts(random: Random) -> list[dict]:
     return facts
 
 
+def _long_candles(facts: list[dict]) -> list[dict]:
+    """Three-hour candles of the flat series: most agree with its hours, some do not, and the last lacks one."""
+    flat = [fact for fact in facts if fact["coin_id"] == 28 and fact["open_time_utc"].hour % 3 == 0]
+    return [
+        {
+            **fact,
+            "candle_id": 10**6 + number,
+            "interval_id": 8,
+            "close_time_utc": fact["open_time_utc"] + 3 * HOUR - SECOND,
+            "volume": Decimal("0.3") + (number % 7 == 0) * TINY,
+            "quote_asset_volume": Decimal("0.3") if number % 5 else None,
+        }
+        for number, fact in enumerate(sorted(flat, key=lambda fact: fact["open_time_utc"]))
+    ]
+
+
 def _legacy(random: Random, facts: list[dict]) -> list[dict]:
     rows = []
     for number in range(600):

@@ -1,11 +1,13 @@
-"""Building small frames, and finding the library's queries."""
+"""Building small frames, reading their plans, and finding the library's queries."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,13 @@ def staged_row(batch_id: int, coin: str | None, hour: int, price: int = 1, **cha
     }
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def library_queries() -> dict[str, Callable]:
     """Every public function of the library that takes a session and a data folder, by name."""
     names = (module.name for module in pkgutil.walk_packages(wickyard.__path__, "wickyard."))

@@ -1,13 +1,19 @@
 """The command line, on real folders."""
 
+import json
+
 import pytest
 
+from tests.support.frames import at, frame
+from wickyard import Star, TableStore
 from wickyard.cli import main
-from wickyard.schemas import TIDY_COLUMNS
+from wickyard.schemas import SNAPSHOT_FEED, TIDY_COLUMNS
 from wickyard.sources.database import embedded_database
 
-# One record of the older layout, made up for the tests.
+# One record of the older layout and one snapshot, both made up for the tests.
 OLD_BATCH = ",".join(TIDY_COLUMNS) + "\n20210103T050000Z,alpha,al,Alpha,usd,1609646400000,1609649999999,1,2,1,2,3,4,5\n"
+CANDLE = {"coin_id": "alpha", "symbol": "al", "name": "Alpha", "open_time": 0, "close_time": 999, "close_price": 2.5}
+SNAPSHOT = {"extracted_at_utc": "20210103T050000Z", "vs_currency": "usd", "market_data": [CANDLE]}
 
 
 def test_an_old_batch_is_refused_then_repaired_loaded_and_exported(spark, tmp_path, capsys):
@@ -34,3 +40,34 @@ def test_a_folder_without_files_is_an_error(spark, tmp_path):
 def test_a_query_writes_its_result(spark, small_dir, tmp_path):
     assert main(["query", "analytics.quality.series_coverage", small_dir, "--output", str(tmp_path / "result")]) == 0
     assert "coverage" in spark.read.parquet(str(tmp_path / "result")).columns
+
+
+def test_snapshots_are_transformed_loaded_and_queried_with_sql(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "alpha_20210103T050000Z.json").write_text(json.dumps(SNAPSHOT, indent=2))
+    warehouse, result = str(tmp_path / "warehouse"), str(tmp_path / "result")
+
+    assert main(["transform", str(tmp_path / "raw"), str(tmp_path / "batches")]) == 0
+    [batches] = (tmp_path / "batches").glob("tidy-*")
+    assert main(["load-tidy", str(batches), warehouse]) == 0
+    statement = "SELECT name, close_price FROM fact_candle JOIN dim_coin USING (coin_id)"
+    assert main(["sql", warehouse, statement, "--output", result]) == 0
+    assert [tuple(row) for row in spark.read.parquet(result).collect()] == [("Alpha", 2.5)]
+
+
+def test_a_copied_warehouse_follows_the_feed(spark, small_dir, tmp_path):
+    warehouse, inbox = str(tmp_path / "warehouse"), str(tmp_path / "inbox")
+    frame(spark, SNAPSHOT_FEED, [{"snapshot_id": 1, "received_at": at(0), **SNAPSHOT}]).write.parquet(inbox)
+    assert main(["init", small_dir, warehouse]) == main(["follow", inbox, warehouse]) == 0
+    assert Star.from_store(TableStore(spark, warehouse)).facts.count() == Star.from_folder(spark, small_dir).facts.count() + 1
+
+
+def test_an_older_fact_table_is_adopted_without_its_duplicates(spark, small_dir, tmp_path):
+    legacy = f"{small_dir}/legacy_candles.parquet"
+    assert main(["adopt-facts", legacy, str(tmp_path)]) == 0
+    assert 0 < Star.from_store(TableStore(spark, str(tmp_path))).facts.count() < spark.read.parquet(legacy).count()
+
+
+def test_a_mistyped_warehouse_is_not_exported_as_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["export", str(tmp_path / "absent"), embedded_database(spark).url])

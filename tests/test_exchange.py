@@ -7,15 +7,18 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.comparing import records
-from wickyard import Exchange, Star, TableStore, coin_list, fetch_latest, load_responses, pair_list
+from tests.support.frames import at, frame, staged_row
+from wickyard import Exchange, Star, TableStore, coin_list, fetch_latest, load_responses, pair_list, populate
+from wickyard.plans.backfill import refetch_gaps
 from wickyard.plans.end_to_end import FAILED_RUNS
+from wickyard.schemas import STAGED_BATCHES
 from wickyard.sources.exchange import HttpTransport, attempt_request
 
+RUN_AT = datetime(2024, 1, 1, 0, 30, tzinfo=UTC)
 EXCHANGE = Exchange("https://exchange.invalid/v1/klines", connections=2)
-REQUEST = {"request_no": 1, "coin_id": "bitcoin", "pair": "BTCUSDT", "vs_currency": "usd"}
+REQUEST = {"request_no": 1, "run_id": 1, "run_at": RUN_AT, "coin_id": "bitcoin", "pair": "BTCUSDT", "vs_currency": "usd"}
 BODY = """[[1704063600000,"100.5","110.25","99","105","2.5",1704067199999,"260.125",7,"1","100","0"],
            [1704067200000,"105","106","104","105.5","0.00000004",1704070799999,"0.0000042",4,"0","0","0"]]"""
-RUN_AT = datetime(2024, 1, 1, 0, 30, tzinfo=UTC)
 
 
 @pytest.mark.parametrize(
@@ -120,3 +123,19 @@ def test_a_fetch_is_followed_into_an_empty_warehouse(spark, tmp_path):
     ]
     volumes = {fact["candle_id"]: fact["volume"] for fact in records(star.facts)}
     assert volumes == {1: Decimal("2.5"), 2: Decimal("0.00000004")}
+
+
+def test_gaps_are_refetched_and_one_failed_request_stops_no_other(spark, tmp_path):
+    def get(request):
+        start = int(request["start_time"].timestamp() * 1000)
+        return (200, f"[[{start},9,9,9,9,9,{start + 3_599_999},9,9]]") if start < refused else (500, "")
+
+    refused = at(60).timestamp() * 1000
+    transport = SimpleNamespace(get=get, wait=lambda seconds: None, close=lambda: None)
+    store = TableStore(spark, str(tmp_path))
+    stored = [staged_row(1, "bitcoin", hour) for hour in range(70) if hour not in (2, 30, 60)]
+    populate(store, frame(spark, STAGED_BATCHES, stored))
+
+    assert refetch_gaps(store, pair_list(spark), EXCHANGE, connect=lambda exchange: transport).failed_runs == 1
+    closes = {fact["open_time_utc"]: fact["close_price"] for fact in records(Star.from_store(store).facts)}
+    assert closes == {at(hour): 9 if hour in (2, 30) else 1 for hour in range(70) if hour != 60}

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tests.support import by_hand
 from tests.support.comparing import assert_same_rows, records, table_records
 from tests.support.frames import frame
-from wickyard.ingest.csv_archive import conform_files
+from wickyard.ingest.csv_archive import conform_files, is_batch, is_csv
 from wickyard.ingest.klines import faulty_responses
 from wickyard.ingest.snapshot_files import parse_snapshot_files
 from wickyard.ingest.snapshots import compact_snapshot_archive, flatten_snapshots
@@ -19,7 +19,7 @@ from wickyard.plans.collect import UNREADABLE_FILES, extract_and_tidy, read_reco
 from wickyard.plans.repair import BACKUPS, FOLDERS_WITHOUT_CSV, REPAIRED_FILES, repair_newest_files
 from wickyard.plans.stage import STAGED_FILES, STAGING_REPORT, stage_newest_batches
 from wickyard.schemas import CANDLE, CSV_FILES, LONG, TIDY, TIDY_COLUMNS, schema
-from wickyard.sources.files import read_files, read_snapshot_files, write_files
+from wickyard.sources.files import read_files, read_newest_files, read_snapshot_files, write_files
 from wickyard.sources.store import TableStore
 from wickyard.sources.tables import read_table
 from wickyard.sources.tidy_csv import MAX_RUN_FOLDERS, read_tidy_csv, write_tidy_csv
@@ -49,7 +49,7 @@ def test_tidy_batches_are_plain_csv_by_run_and_the_summary_counts_them(spark, aw
 def test_one_run_is_retrieved_without_reading_the_others(spark, tmp_path, runs):
     rows = [{**dict.fromkeys(TIDY_COLUMNS), "run_id": run, "name": f'"{run}",\r\n '} for run in range(runs)]
     folder = tmp_path / "tidy"
-    write_tidy_csv(frame(spark, StructType([*TIDY, *schema(run_id=LONG)]), rows), str(folder), runs)
+    write_tidy_csv(frame(spark, StructType([*TIDY, *schema(run_id=LONG)]), rows), str(folder), runs, len(rows))
     assert_same_rows(read_tidy_csv(spark, str(folder)), rows)
     assert len(list(folder.glob("run_*"))) <= min(runs, MAX_RUN_FOLDERS)
 
@@ -86,7 +86,7 @@ def test_real_folders_are_staged_like_the_file_table_and_replace_what_was_staged
         os.utime(path, (0, file["modified_at"].timestamp()))
     store = TableStore(spark, str(tmp_path / "store"))
     stage_newest_batches(store, read_table(spark, small_dir, "csv_files"))
-    stage_newest_batches(store, read_files(spark, str(tmp_path / "input")))
+    stage_newest_batches(store, read_newest_files(spark, str(tmp_path / "input"), is_batch()))
 
     expected = ({name: row[name] for name in TIDY_COLUMNS} for row in by_hand.job_load_staging(awkward_dir))
     assert_same_rows(store.read(STAGED_FILES).select(*TIDY_COLUMNS), expected)
@@ -96,6 +96,21 @@ def test_real_folders_are_staged_like_the_file_table_and_replace_what_was_staged
     assert report["exports"] == (None, "no_batch", None)
 
 
+def test_only_the_newest_file_of_each_folder_is_opened(spark, configure, tmp_path):
+    for age, (name, content) in enumerate([("a b+/1.csv", "too long"), ("a b+/0.csv", "x"), ("c/2.txt", "too long")]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (0, age + 1))
+    configure({"spark.sql.sources.binaryFile.maxLength": "1"})
+    files = read_newest_files(spark, str(tmp_path), is_csv())
+    assert dict(files.select("file_name", "content").collect()) == {"0.csv": "x", "1.csv": None, "2.txt": None}
+
+
+def test_delivering_no_files_gives_an_empty_folder(spark, tmp_path):
+    write_files(frame(spark, CSV_FILES, []), str(tmp_path / "new"))
+    assert read_files(spark, str(tmp_path / "new")).isEmpty()
+
+
 def test_repairing_twice_equals_repairing_once_and_keeps_the_first_backup(spark, awkward_dir, tmp_path):
     originals = {file["file_id"]: file for file in table_records(awkward_dir, "csv_files")}
     store = TableStore(spark, str(tmp_path))

@@ -1,8 +1,10 @@
 """Column expressions at their edges."""
 
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +67,15 @@ def test_amounts_are_rounded_half_up_and_must_fit(evaluate):
     assert evaluate(numbers.parse_amount, TEXT, expected) == expected
 
 
+@pytest.mark.parametrize("parse", [numbers.parse_long, numbers.parse_double, numbers.parse_amount])
+def test_only_plain_decimal_notation_is_a_number(evaluate, parse):
+    texts = ["".join(parts) for length in range(5) for parts in product("1+-.e ", repeat=length)]
+    texts += ["NaN", "inf", "1d", "1f", "0x1p3", "1_0", "1,0", "１", "1\n"]
+    grammar = r"[+-]?1+" if parse is numbers.parse_long else r"[+-]?(1+\.?1*|\.1+)(e[+-]?1+)?"
+    accepted = {text: float(value) for text, value in evaluate(parse, TEXT, texts).items() if value is not None}
+    assert accepted == {text: float(text) for text in texts if re.fullmatch(grammar, text)}
+
+
 def test_multiples_are_compared_to_the_last_place(spark):
     largest = Decimal("9" * 20 + "." + "9" * 18)
     values = [Decimal(text) for text in ("0", "1e-18", "-1e-18", "1", "1.05", "1.050000000000000001", "-1.05", "-1")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.comparing import assert_same_rows, records
 from tests.support.frames import at, frame, staged_row
 from wickyard.plans.adopt import adopt
+from wickyard.plans.backfill import restore_from_legacy
 from wickyard.plans.backlog import LEDGER, resume_loads, write_pending_batches
 from wickyard.plans.populate import REJECTED_BATCHES, populate
 from wickyard.plans.rebuild import IGNORED_CANDLES, rebuild
@@ -150,6 +151,17 @@ def test_adoption_refuses_a_clash_with_stored_rows(spark, store):
     assert contents(store) == before
 
 
+def test_restoring_adds_only_missing_candles_with_known_keys_and_only_once(spark, store):
+    populate(store, frame(spark, STAGED_BATCHES, [staged_row(2, "other", 7)]))
+    before = contents(store)["fact_candle"]
+    rows = [legacy_row(1, 7), legacy_row(2, 7), legacy_row(3, 0), legacy_row(4, 8)]
+    legacy = frame(spark, FACTS, ({**row, "close_time_utc": at(7)} for row in rows))
+    for _ in range(2):
+        restore_from_legacy(store, legacy)
+        *kept, added = contents(store)["fact_candle"]
+        assert kept == before and (added["candle_id"], added["open_time_utc"], added["volume"]) == (5, at(7), 2)
+
+
 def test_a_rebuild_starts_from_nothing_and_says_what_it_ignored(spark, store, awkward_dir):
     rebuild(store, read_table(spark, awkward_dir, "candle_snapshots"))
     after = contents(store)

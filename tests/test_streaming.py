@@ -83,6 +83,22 @@ def test_ids_once_given_never_change_and_bad_snapshots_are_set_aside(spark, awkw
     }
 
 
+def test_a_replayed_increment_changes_nothing_and_a_late_repeat_undoes_no_revision(spark, deliver, tmp_path):
+    def snapshot(number, price):
+        candle = {"coin_id": "a", "symbol": "a", "name": "A", "open_time": 0, "close_time": 999, "close_price": price}
+        return {"snapshot_id": number, "received_at": at(99 * number), "vs_currency": "usd", "market_data": [candle]}
+
+    revised = deliver(snapshots.keep_warehouse, frame(spark, SNAPSHOT_FEED, [snapshot(1, 1.0), snapshot(2, 2.0)]))
+    # Without its commit record Spark delivers the increment again, as after a crash.
+    for record in (tmp_path / "progress").glob("*/commits/*"):
+        record.unlink()
+    repeated = deliver(snapshots.keep_warehouse, frame(spark, SNAPSHOT_FEED, [snapshot(1, 1.0)]))
+
+    assert repeated.version == revised.version + 1
+    assert repeated.read(FACT_CANDLE).inputFiles() == revised.read(FACT_CANDLE).inputFiles()
+    assert [fact.close_price for fact in repeated.read(FACT_CANDLE).collect()] == [2]
+
+
 def test_an_alert_opens_lengthens_and_closes(spark, deliver):
     def alerts_after(coin, time):
         snapshot = {"snapshot_id": 1, "received_at": time, "coin_id": coin, "vs_currency": "usd", "market_data": [{}]}

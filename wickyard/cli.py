@@ -1,26 +1,32 @@
 """The command line. Each command exits with status 1 if it had to leave out a run, file or batch."""
 
-import argparse
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickyard.ingest.csv_archive import is_batch, is_csv
+from wickyard.plans.adopt import adopt
+from wickyard.plans.backfill import refetch_gaps
 from wickyard.plans.collect import UNREADABLE_FILES, extract_and_tidy, transform_files
-from wickyard.plans.end_to_end import FAILED_RUNS, load_responses
+from wickyard.plans.end_to_end import FAILED_RUNS, load_responses, load_tidy_runs
 from wickyard.plans.export import control_totals, export_star
 from wickyard.plans.fetch import DEFAULT_COINS, KNOWN_PAIRS, coin_list, fetch_latest, pair_list
-from wickyard.plans.populate import REJECTED_BATCHES, populate
+from wickyard.plans.populate import REJECTED_BATCHES, open_warehouse, populate
 from wickyard.plans.repair import FOLDERS_WITHOUT_CSV, PREVIEW, deliver_repaired_files, repair_newest_files
 from wickyard.plans.stage import STAGING_REPORT, stage_newest_batches, staged_batches
+from wickyard.schemas import FACTS, SNAPSHOT_FEED
 from wickyard.session import build_session
 from wickyard.sources.database import Database
 from wickyard.sources.exchange import Exchange
-from wickyard.sources.files import read_files, read_snapshot_files
+from wickyard.sources.files import read_newest_files, read_snapshot_files
 from wickyard.sources.filesystem import unique_path
 from wickyard.sources.store import TableStore
+from wickyard.sources.tidy_csv import BATCH_PREFIX
+from wickyard.streaming.snapshots import keep_warehouse
 from wickyard.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -29,30 +35,37 @@ log = logging.getLogger(__name__)
 Problems = dict[str, DataFrame]
 
 
-def collect(spark: SparkSession, options: argparse.Namespace) -> Problems:
+def collect(spark: SparkSession, options: Namespace) -> Problems:
     """Fetch the latest candles and write JSON snapshots and a tidy CSV batch."""
     summary = extract_and_tidy(*_fetch(spark, options), options.output)
     return {"Failed runs": summary.runs.where(F.col("failed_coin").isNotNull())}
 
 
-def sync(spark: SparkSession, options: argparse.Namespace) -> Problems:
+def sync(spark: SparkSession, options: Namespace) -> Problems:
     """Fetch the latest candles and take them all the way into the warehouse."""
     store = TableStore(spark, options.warehouse)
     load_responses(store, *_fetch(spark, options))
     return {"Failed runs": store.read(FAILED_RUNS)}
 
 
-def transform(spark: SparkSession, options: argparse.Namespace) -> Problems:
+def backfill(spark: SparkSession, options: Namespace) -> Problems:
+    """Fetch and load every hour that is missing or incomplete inside a stored series."""
+    store = TableStore(spark, options.warehouse)
+    refetch_gaps(store, _pairs(spark, options.pairs), Exchange(options.url), options.currency)
+    return {"Failed requests": store.read(FAILED_RUNS)}
+
+
+def transform(spark: SparkSession, options: Namespace) -> Problems:
     """Turn a folder of JSON snapshots into one tidy CSV batch per run."""
     folder = transform_files(read_snapshot_files(spark, options.folder, options.one_per_line), options.output)
     log.info("Wrote the batches to %s", folder)
     return {"Unreadable files": TableStore(spark, options.output).read(UNREADABLE_FILES)}
 
 
-def load(spark: SparkSession, options: argparse.Namespace) -> Problems:
-    """Stage the newest CSV batch of each folder and load it into the warehouse."""
+def load(spark: SparkSession, options: Namespace) -> Problems:
+    """Stage the newest CSV batch of each collector's folder and load it into the warehouse."""
     store = TableStore(spark, options.warehouse)
-    stage_newest_batches(store, _files_under(spark, options.folder))
+    stage_newest_batches(store, _files_under(spark, options.folder, is_batch(options.prefix)), options.prefix)
     populate(store, staged_batches(store))
     return {
         "Folders not staged": store.read(STAGING_REPORT).where(F.col("status") != "staged"),
@@ -60,10 +73,26 @@ def load(spark: SparkSession, options: argparse.Namespace) -> Problems:
     }
 
 
-def repair(spark: SparkSession, options: argparse.Namespace) -> Problems:
+def load_tidy(spark: SparkSession, options: Namespace) -> Problems:
+    """Load a folder of tidy batches, as `collect` and `transform` write it, into the warehouse."""
+    store = TableStore(spark, options.warehouse)
+    load_tidy_runs(store, options.folder)
+    store.publish()
+    return {"Failed runs": store.read(FAILED_RUNS)}
+
+
+def follow(spark: SparkSession, options: Namespace) -> Problems:
+    """Keep the warehouse current from a folder that receives the snapshot feed as Parquet files."""
+    feed = spark.readStream.schema(SNAPSHOT_FEED).parquet(options.folder)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    keep_warehouse(feed, options.warehouse).trigger(**trigger).start().awaitTermination()
+    return {}
+
+
+def repair(spark: SparkSession, options: Namespace) -> Problems:
     """Write the newest CSV of each folder anew with ISO times, beside a backup."""
     store = TableStore(spark, options.output)
-    repair_newest_files(store, _files_under(spark, options.folder))
+    repair_newest_files(store, _files_under(spark, options.folder, is_csv()))
     folder = unique_path(options.output, "files")
     deliver_repaired_files(store, folder)
     log.info("Wrote the repaired files to %s", folder)
@@ -71,70 +100,117 @@ def repair(spark: SparkSession, options: argparse.Namespace) -> Problems:
     return {"Folders without a CSV": store.read(FOLDERS_WITHOUT_CSV)}
 
 
-def export(spark: SparkSession, options: argparse.Namespace) -> Problems:
+def init(spark: SparkSession, options: Namespace) -> Problems:
+    """Begin a warehouse as a copy of five existing tables. One that exists is left alone."""
+    open_warehouse(spark, options.data_dir, options.warehouse)
+    return {}
+
+
+def adopt_facts(spark: SparkSession, options: Namespace) -> Problems:
+    """Take over an older Parquet fact table without its duplicate candles."""
+    if not adopt(TableStore(spark, options.warehouse), spark.read.schema(FACTS).parquet(options.folder)):
+        log.info("This warehouse has already adopted a fact table.")
+    return {}
+
+
+def export(spark: SparkSession, options: Namespace) -> Problems:
     """Copy the warehouse to a relational database."""
-    star = Star.from_store(TableStore(spark, options.warehouse))
-    control_totals(export_star(star, Database(options.jdbc_url))).show()
+    control_totals(export_star(_published_star(spark, options.warehouse), Database(options.jdbc_url))).show()
     return {}
 
 
-def query(spark: SparkSession, options: argparse.Namespace) -> Problems:
+def sql(spark: SparkSession, options: Namespace) -> Problems:
+    """Run a Spark SQL statement over the warehouse's five tables."""
+    _published_star(spark, options.warehouse).create_views()
+    return _deliver(spark.sql(options.statement), options.save)
+
+
+def query(spark: SparkSession, options: Namespace) -> Problems:
     """Run one query over a folder of input tables."""
-    result = pkgutil.resolve_name(f"wickyard.{options.name}")(spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-    return {}
+    return _deliver(pkgutil.resolve_name(f"wickyard.{options.name}")(spark, options.data_dir), options.save)
+
 
+def _pairs(spark: SparkSession, assignments: Sequence[str]) -> DataFrame:
+    given = dict(assignment.split("=", 1) for assignment in assignments if "=" in assignment)
+    return pair_list(spark, {**KNOWN_PAIRS, **given})
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    given = dict(coin.partition("=")[::2] for coin in options.coins)
-    pairs = pair_list(spark, {**KNOWN_PAIRS, **{coin: pair for coin, pair in given.items() if pair}})
-    return fetch_latest(coin_list(spark, given), pairs, Exchange(options.url), options.currency), pairs
 
+def _fetch(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    coins, pairs = coin_list(spark, (coin.partition("=")[0] for coin in options.coins)), _pairs(spark, options.coins)
+    return fetch_latest(coins, pairs, Exchange(options.url), options.currency), pairs
 
-def _files_under(spark: SparkSession, folder: str) -> DataFrame:
-    files = read_files(spark, folder)
+
+def _files_under(spark: SparkSession, folder: str, eligible: Column) -> DataFrame:
+    files = read_newest_files(spark, folder, eligible)
     if files.isEmpty():
         raise SystemExit(f"There are no files under {folder}.")
     return files
 
 
-def _parser() -> argparse.ArgumentParser:
-    arguments = {
-        "folder": {"help": "folder to read, with its subfolders"},
-        "output": {"help": "folder to write to"},
-        "warehouse": {"help": "the warehouse's folder"},
-        "jdbc_url": {"help": "JDBC URL of the target database"},
-        "name": {"help": "module and function, such as analytics.quality.candle_gaps"},
-        "data_dir": {"help": "folder of <table>.parquet inputs"},
-        "--url": {"required": True, "help": "the exchange's klines endpoint"},
-        "--coins": {"nargs": "+", "default": DEFAULT_COINS, "metavar": "COIN[=PAIR]", "help": "coins to fetch"},
-        "--currency": {"default": "usd", "help": "label under which the prices are kept"},
-        "--one-per-line": {"action": "store_true", "help": "the files hold one document per line"},
-        "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
-    }
-    commands: dict[Callable, list[str]] = {
-        collect: ["output", "--url", "--coins", "--currency"],
-        sync: ["warehouse", "--url", "--coins", "--currency"],
-        transform: ["folder", "output", "--one-per-line"],
-        load: ["folder", "warehouse"],
-        repair: ["folder", "output"],
-        export: ["warehouse", "jdbc_url"],
-        query: ["name", "data_dir", "--output"],
-    }
-    parser = argparse.ArgumentParser(prog="wickyard", description=__doc__)
+def _published_star(spark: SparkSession, location: str) -> Star:
+    """A mistyped folder must not read as an empty warehouse, which an export would then deliver."""
+    store = TableStore(spark, location)
+    if not store.version:
+        raise SystemExit(f"There is no warehouse at {location}.")
+    return Star.from_store(store)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> Problems:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
+    return {}
+
+
+_ARGUMENTS = {
+    "folder": {"help": "folder to read"},
+    "output": {"help": "folder to write to"},
+    "warehouse": {"help": "the warehouse's folder"},
+    "data_dir": {"help": "folder of <table>.parquet inputs"},
+    "jdbc_url": {"help": "JDBC URL of the target database"},
+    "statement": {"help": "a query over dim_coin, dim_currency, dim_interval, dim_time and fact_candle"},
+    "name": {"help": "module and function, such as analytics.quality.candle_gaps"},
+    "--url": {"required": True, "help": "the exchange's klines endpoint"},
+    "--coins": {"nargs": "+", "default": DEFAULT_COINS, "metavar": "COIN[=PAIR]", "help": "coins to fetch"},
+    "--pairs": {"nargs": "+", "default": (), "metavar": "COIN=PAIR", "help": "pairs that do not follow from the code"},
+    "--currency": {"default": "usd", "help": "label under which the prices are kept"},
+    "--prefix": {"default": BATCH_PREFIX, "help": "how the names of batch files begin"},
+    "--one-per-line": {"action": "store_true", "help": "the files hold one document per line"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running and look this often, such as '5 minutes'"},
+    "--output": {"dest": "save", "metavar": "FOLDER", "help": "write the result as Parquet instead of showing it"},
+}
+_COMMANDS = {
+    collect: ("output", "--url", "--coins", "--currency"),
+    sync: ("warehouse", "--url", "--coins", "--currency"),
+    backfill: ("warehouse", "--url", "--pairs", "--currency"),
+    transform: ("folder", "output", "--one-per-line"),
+    load: ("folder", "warehouse", "--prefix"),
+    load_tidy: ("folder", "warehouse"),
+    follow: ("folder", "warehouse", "--every"),
+    repair: ("folder", "output"),
+    init: ("data_dir", "warehouse"),
+    adopt_facts: ("folder", "warehouse"),
+    export: ("warehouse", "jdbc_url"),
+    sql: ("warehouse", "statement", "--output"),
+    query: ("name", "data_dir", "--output"),
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wickyard", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command, names in commands.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    for command, names in _COMMANDS.items():
+        summary = command.__doc__
+        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)
         for name in names:
-            subparser.add_argument(name, **arguments[name])
+            subparser.add_argument(name, **_ARGUMENTS[name])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wickyard").setLevel(logging.INFO)

@@ -1,7 +1,8 @@
 """Strict number parsing and exact comparison of decimals.
 
-Spark's casts trim blanks and accept `NaN`, `1d` or hexadecimal floats. The parsers here accept
-plain decimal notation only, and give null for anything else.
+Spark's casts trim blanks and accept `NaN`, `1d` or hexadecimal floats. The parsers here refuse
+every character that plain decimal notation lacks, leave the grammar to the cast, and give null for
+anything that fails either.
 """
 
 import sys
@@ -13,7 +14,9 @@ from wickyard.functions.logic import ColumnOrName, column
 from wickyard.schemas import AMOUNT
 
 _INTEGER = r"^[+-]?\d+\z"
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Java matches a listed set of characters faster than a range.
+_FOREIGN_TO_INTEGERS = "[^-+0123456789]"
+_FOREIGN_TO_NUMBERS = "[^-+0123456789.eE]"
 
 
 def is_integer_text(text: ColumnOrName) -> Column:
@@ -23,20 +26,20 @@ def is_integer_text(text: ColumnOrName) -> Column:
 
 def parse_long(text: ColumnOrName) -> Column:
     """An integer within 64 bits; `12.0` is not one."""
-    return F.when(is_integer_text(text), column(text).try_cast("long"))
+    return F.when(~column(text).rlike(_FOREIGN_TO_INTEGERS), column(text).try_cast("long"))
 
 
 def parse_double(text: ColumnOrName) -> Column:
     """A finite decimal number, exponent allowed."""
     number = column(text).try_cast("double")
-    return F.when(column(text).rlike(_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
+    return F.when(~column(text).rlike(_FOREIGN_TO_NUMBERS) & (F.abs(number) <= sys.float_info.max), number)
 
 
 def parse_amount(text: ColumnOrName) -> Column:
     """A decimal number that fits the warehouse's amount type when rounded half up."""
     # The cast judges size by the exponent alone, and so refuses a zero like `0e50`.
     zero = F.when(column(text).try_cast("double") == 0, F.lit(0).cast(AMOUNT))
-    return F.when(column(text).rlike(_NUMBER), F.coalesce(column(text).try_cast(AMOUNT), zero))
+    return F.when(~column(text).rlike(_FOREIGN_TO_NUMBERS), F.coalesce(column(text).try_cast(AMOUNT), zero))
 
 
 def parse_whole(text: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ like `20210103T045959Z`.
 """
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ def calendar_columns(time: ColumnOrName) -> dict[str, Column]:
 
 def _wall_clock_text(time: ColumnOrName) -> Column:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("second", F.unix_seconds(time), epoch).cast("string")
+    return (epoch + F.lit(timedelta(seconds=1)) * F.unix_seconds(time)).cast("string")
 
 
 def iso_text(time: ColumnOrName) -> Column:

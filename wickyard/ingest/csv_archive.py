@@ -13,19 +13,19 @@ from wickyard.functions.csv_text import field_at, fields_of, header_of, position
 from wickyard.functions.logic import computed_once, first_label
 from wickyard.functions.numbers import parse_amount, parse_double, parse_long, parse_whole
 from wickyard.functions.times import from_epoch_ms, parse_iso, parse_stamp
-from wickyard.schemas import AMOUNTS, TIDY_COLUMNS
+from wickyard.schemas import AMOUNT, AMOUNTS, FILE_AGE_ORDER, LONG, STAGING, TEXT, TIDY_COLUMNS, TIME
 from wickyard.sources.store import publish_table
 from wickyard.sources.tables import read_documents, read_table
 from wickyard.sources.tidy_csv import BATCH_PREFIX, CSV_SUFFIX
 
 Parsers = dict[str, Callable[[Column], Column]]
 
-# What a load into staging accepts.
-STRICT_PARSERS: Parsers = {
-    **dict.fromkeys(("extracted_at_utc", "open_time", "close_time"), parse_iso),
-    **dict.fromkeys(AMOUNTS, parse_amount),
-    "number_of_trades": parse_long,
-}
+# The records of a larger file are dealt out to many tasks before they are parsed.
+LARGE_FILE_BYTES = 4 * 2**20
+
+# What a load accepts for each declared type of the staging schema. Text is taken as it is.
+_STRICT_BY_TYPE = {TIME: parse_iso, AMOUNT: parse_amount, LONG: parse_long}
+STRICT_PARSERS: Parsers = {field.name: _STRICT_BY_TYPE[field.dataType] for field in STAGING if field.dataType != TEXT}
 # What any layout, old or new, has ever meant.
 LENIENT_PARSERS: Parsers = {
     "extracted_at_utc": lambda text: F.coalesce(parse_iso(text), parse_stamp(text)),
@@ -38,15 +38,17 @@ LENIENT_PARSERS: Parsers = {
 
 
 def is_csv() -> Column:
+    """Whether a file is a CSV by its name. Case matters."""
     return F.col("file_name").endswith(CSV_SUFFIX)
 
 
-def is_batch() -> Column:
-    return is_csv() & F.col("file_name").startswith(BATCH_PREFIX)
+def is_batch(prefix: str = BATCH_PREFIX) -> Column:
+    """Whether a file is a collector's tidy batch by its name, and not an export or a backup."""
+    return is_csv() & F.col("file_name").startswith(prefix)
 
 
 def _newest(eligible: Column) -> Column:
-    return F.max(F.when(eligible, F.struct("modified_at", "file_name", "file_id")))
+    return F.max(F.when(eligible, F.struct(*FILE_AGE_ORDER, "file_id")))
 
 
 def newest_files(files: DataFrame, eligible: Column) -> DataFrame:
@@ -68,7 +70,12 @@ def describe_folders(files: DataFrame) -> DataFrame:
 
 def split_records(files: DataFrame, with_header: bool = False) -> DataFrame:
     """Replace `content` by one row per record: `record_no` (the header is 0), its text and its `fields`."""
-    records = files.select("*", F.posexplode(records_of("content")).alias("record_no", "record")).drop("content")
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    of_small_files, of_large_files = (
+        files.where(sized).select("*", F.posexplode(records_of("content")).alias("record_no", "record")).drop("content")
+        for sized in (~is_large, is_large)
+    )
+    records = of_small_files.union(of_large_files.repartition("file_id", "record_no"))
     wanted = records if with_header else records.where(F.col("record_no") > 0)
     return wanted.withColumn("fields", computed_once(fields_of("record")))
 

@@ -81,15 +81,18 @@ def fold_into_days(feed: DataFrame) -> DataFrame:
         .where(all_present(*CANDLE_KEY))
     )
     days = (
-        keep_last(versions, [*document, "open_time"], ARRIVAL_ORDER, superseded=F.count("*") - 1)
+        keep_last(versions, CANDLE_KEY, ARRIVAL_ORDER)
         .groupBy(*document)
-        .agg(
-            F.sum("superseded").alias("superseded"),
-            F.sort_array(F.collect_list(F.struct("open_time", "candle")))["candle"].alias("candles"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("open_time", "candle")))["candle"].alias("candles"))
+    )
+    sources = versions.groupBy(*document).agg(
+        F.count_distinct("snapshot_id").alias("source_snapshots"), F.count("*").alias("delivered")
+    )
+    return (
+        days.join(sources, document)
+        .withColumn("superseded", F.col("delivered") - F.array_size("candles"))
+        .select(*DAY_DOCUMENT.names)
     )
-    sources = versions.groupBy(*document).agg(F.count_distinct("snapshot_id").alias("source_snapshots"))
-    return days.join(sources, document).select(*DAY_DOCUMENT.names)
 
 
 def flatten_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,33 +1,34 @@
-"""One row per key, chosen by an order.
+"""One row per key, chosen by an order in which nulls come first.
 
-These are aggregations, so every task reduces its own rows before the shuffle and a key with very
-many copies costs no more than any other.
+Every task reduces its own rows to one per key before the shuffle, so a key with very many copies
+costs no more than any other. For a filter on the first row of a window, Spark plans that step as a
+partial `WindowGroupLimit`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Each key's whole last row, beside any further `aggregates` over all its rows. Nulls sort first."""
-    return _keep(F.max_by, rows, keys, order, aggregates)
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row."""
+    return _keep_top(rows, keys, [F.desc(name) for name in order])
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Each key's whole first row, beside any further `aggregates` over all its rows. Nulls sort first."""
-    return _keep(F.min_by, rows, keys, order, aggregates)
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row."""
+    return _keep_top(rows, keys, [F.asc(name) for name in order])
 
 
-def _keep(
-    pick: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    aggregates: dict[str, Column],
-) -> DataFrame:
+def _keep_top(rows: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def aggregate_with_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Each key's last row beside `aggregates` over all its rows. Slower than `keep_last`, but streams can use it."""
     payload = F.struct(*(name for name in rows.columns if name not in keys))
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    picked = rows.groupBy(*keys).agg(pick(payload, F.struct(*order)).alias("_row"), *extras)
+    picked = rows.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_row"), *extras)
     return picked.select(*keys, "_row.*", *aggregates)

@@ -14,6 +14,7 @@ from wickyard.schemas import LONG, STAGING, TEXT, schema
 from wickyard.scratch import materialize, scratch_scope
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tidy_csv import read_tidy_csv
+from wickyard.warehouse.dimensions import LABELS
 from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
 from wickyard.warehouse.star import HOURLY, Interval, Star, amounts_as_doubles
 
@@ -24,10 +25,24 @@ FAILED_RUNS = Table("failed_runs", schema(run_id=LONG, stage=TEXT, coin_id=TEXT,
 def unloadable_runs(typed: DataFrame) -> DataFrame:
     """The runs in which an answer has a candle twice or a measure too large for the fact table."""
     oversized = (F.col("bad_values") > 0) | beyond_int32("number_of_trades")
-    candles = typed.groupBy("run_id", "coin_id", "open_time").agg(
-        first_label({"oversized_measure": F.bool_or(oversized), "repeated_open": F.count("open_time") > 1}).alias("cause")
-    )
-    return keep_first(candles.where(F.col("cause").isNotNull()), ["run_id"], ["coin_id", "open_time"]).drop("open_time")
+    cause = first_label({"oversized_measure": F.bool_or(oversized), "repeated_open": F.count("open_time") > 1})
+    candles = typed.groupBy("run_id", "coin_id", "open_time").agg(cause.alias("cause"))
+    faulty = candles.where(F.col("cause").isNotNull())
+    return keep_first(faulty, ["run_id"], ["coin_id", "open_time"]).drop("open_time")
+
+
+def load_tidy_runs(store: TableStore, csv_folder: str, interval: Interval = HOURLY) -> None:
+    """Replace `STAGED_RUNS` with a folder of tidy batches and load them, later runs winning. Nothing is published.
+
+    The runs that the warehouse could not hold are left out and listed in `FAILED_RUNS`.
+    """
+    with scratch_scope(store.spark):
+        typed = materialize(parse_columns(read_tidy_csv(store.spark, csv_folder, as_text=True), STRICT_PARSERS))
+        store.replace(FAILED_RUNS, unloadable_runs(typed).withColumn("stage", F.lit("staging")))
+        sound = typed.join(store.read(FAILED_RUNS), "run_id", "left_anti")
+        # CSV turns an empty label, like the quote asset's own symbol, into a null that no dimension takes.
+        store.replace(STAGED_RUNS, sound.fillna("", list(LABELS)))
+    load_rows(store, store.read(STAGED_RUNS), ["run_id"], interval)
 
 
 def load_responses(
@@ -39,19 +54,14 @@ def load_responses(
     are kept under `<location>/collected`.
     """
     summary = extract_and_tidy(responses, pairs, f"{store.location}/collected")
+    load_tidy_runs(store, summary.csv_folder, interval)
     not_extracted = summary.runs.where(F.col("failed_coin").isNotNull()).select(
         "run_id",
         F.lit("extract").alias("stage"),
         F.col("failed_coin").alias("coin_id"),
         F.col("failure_cause").alias("cause"),
     )
-    with scratch_scope(store.spark):
-        typed = materialize(parse_columns(read_tidy_csv(store.spark, summary.csv_folder, as_text=True), STRICT_PARSERS))
-        not_staged = unloadable_runs(typed).withColumn("stage", F.lit("staging"))
-        store.replace(FAILED_RUNS, not_extracted.unionByName(not_staged))
-        # CSV turns an empty symbol, as the quote asset itself has, into a null that no dimension takes.
-        store.replace(STAGED_RUNS, typed.join(store.read(FAILED_RUNS), "run_id", "left_anti").fillna("", ["symbol"]))
-    load_rows(store, store.read(STAGED_RUNS), ["run_id"], interval)
+    store.append(FAILED_RUNS, not_extracted)
     store.publish()
     return summary
 

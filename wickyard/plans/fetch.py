@@ -10,6 +10,7 @@ from wickyard.ingest.runs import with_pair
 from wickyard.operators.keys import assign_keys
 from wickyard.schemas import COIN_PAIRS, LONG, TEXT, schema
 from wickyard.sources.exchange import Exchange, HttpTransport, Transport, fetch_klines
+from wickyard.sources.tables import local_rows
 
 DEFAULT_COINS = ("bitcoin",)
 # Exchange pairs of well-known coins, whose ticker does not follow from their code.
@@ -24,11 +25,18 @@ KNOWN_PAIRS = {
 
 def coin_list(spark: SparkSession, coins: Iterable[str] = DEFAULT_COINS) -> DataFrame:
     """A short list of coins as a frame that keeps their order."""
-    return spark.createDataFrame(list(enumerate(dict.fromkeys(coins), 1)), schema(request_no=LONG, coin_id=TEXT))
+    return local_rows(spark, schema(request_no=LONG, coin_id=TEXT), enumerate(dict.fromkeys(coins), 1))
 
 
 def pair_list(spark: SparkSession, pairs: Mapping[str, str] = KNOWN_PAIRS) -> DataFrame:
-    return spark.createDataFrame(list(pairs.items()), COIN_PAIRS)
+    """Exchange pairs by coin code as a frame."""
+    return local_rows(spark, COIN_PAIRS, pairs.items())
+
+
+def as_run(requests: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Add the start of the run, by default now, and as `run_id` that start in epoch microseconds."""
+    start = F.lit(run_at or datetime.now(UTC))
+    return requests.withColumns({"run_at": start, "run_id": F.unix_micros(start)})
 
 
 def fetch_latest(
@@ -47,4 +55,4 @@ def fetch_latest(
     requests = with_pair(coins, pairs).withColumn("vs_currency", F.lit(currency))
     if "request_no" not in requests.columns:
         requests = assign_keys(requests, "request_no", ["coin_id"])
-    return fetch_klines(requests, exchange, run_at or datetime.now(UTC), connect)
+    return fetch_klines(as_run(requests, run_at), exchange, connect)

@@ -11,6 +11,7 @@ from wickyard.schemas import INT, LONG, STAGING, TEXT, TIDY_COLUMNS, TIME, schem
 from wickyard.scratch import materialize, scratch_scope
 from wickyard.sources.store import Table, TableStore, open_store
 from wickyard.sources.tables import read_documents
+from wickyard.sources.tidy_csv import BATCH_PREFIX
 
 STAGED_FILES = Table("staging", StructType([*schema(file_id=LONG, record_no=INT), *STAGING]))
 STAGING_REPORT = Table(
@@ -27,14 +28,14 @@ STAGING_REPORT = Table(
 )
 
 
-def stage_newest_batches(store: TableStore, files: DataFrame) -> None:
+def stage_newest_batches(store: TableStore, files: DataFrame, prefix: str = BATCH_PREFIX) -> None:
     """Replace the staging table with each folder's newest batch, read strictly and by position.
 
     One bad record rejects its whole file, and no older file takes its place. The report says per
     folder whether its batch was `staged` or `rejected`, or whether there was `no_batch`.
     """
     with scratch_scope(store.spark):
-        chosen = materialize(newest_files(files, is_batch()))
+        chosen = materialize(newest_files(files, is_batch(prefix)))
         records = materialize(
             parse_columns(records_by_position(files.join(chosen, "file_id", "left_semi")), STRICT_PARSERS)
         )

@@ -33,6 +33,8 @@ HOURLY_SERIES = ("coin_id", "currency_id")
 SERIES = (*HOURLY_SERIES, "interval_id")
 FACT_KEY = (*SERIES, "open_time_utc")
 FACT_VALUES = ("close_time_utc", *MEASURES)
+# The newest file of a folder is the last in this order.
+FILE_AGE_ORDER = ("modified_at", "file_name")
 
 
 def schema(**columns: DataType) -> StructType:

@@ -4,9 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickyard.session import is_single_machine
 from wickyard.sources.filesystem import FileSystem, unique_path
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wickyard-"))
     return context.getCheckpointDir()
@@ -37,21 +39,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     enclosing `scratch_scope` ends or, outside one, until the application does.
     """
     spark = reader or rows.sparkSession
-    scope = _scope_folder.get()
-    path = unique_path(scope or shared_folder(spark), "intermediate")
+    path = unique_path(_scope_folder.get() or _application_folder(spark, shared_folder(spark)), "intermediate")
     rows.write.parquet(path)
-    if scope is None:
-        FileSystem(spark, path).delete_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    return FileSystem(spark, shared).folder_until_exit(shared)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep what is materialized inside the block in a new folder, and remove that folder afterwards."""
-    folder = unique_path(shared_folder(spark), "scratch")
-    token = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        FileSystem(spark, folder).delete(folder)
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

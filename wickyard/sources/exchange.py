@@ -42,6 +42,7 @@ class Exchange:
     pause_seconds: float = 0.5
     backoff_seconds: tuple[float, ...] = BACKOFF_SECONDS
     connections: int = 4
+    # The header in which the exchange expects the key.
     key_header: str = "X-MBX-APIKEY"
     key_variable: str = "EXCHANGE_API_KEY"
 
@@ -92,19 +93,15 @@ class HttpTransport:
 
 
 def fetch_klines(
-    requests: DataFrame,
-    exchange: Exchange,
-    run_at: datetime,
-    connect: Callable[[Exchange], Transport] = HttpTransport,
+    requests: DataFrame, exchange: Exchange, connect: Callable[[Exchange], Transport] = HttpTransport
 ) -> DataFrame:
-    """Run the requests as one run and return the log of all attempts, failed ones included.
+    """Make the requests and return the log of all attempts, failed ones included.
 
-    `requests` has `request_no` (unique; the order in which failures count), `coin_id`, `pair`,
-    `vs_currency` and optionally a `start_time` for backfills. The run's id is its start in epoch
-    milliseconds; response ids are unique within the run. The log is written before it is returned,
-    so that no later action asks the exchange again.
+    `requests` has `request_no` (unique; the order in which failures count), `run_id`, `run_at`,
+    `coin_id`, `pair`, `vs_currency` and optionally a `start_time` for backfills. Response ids are
+    unique within the call. The log is written before it is returned, so that no later action asks
+    the exchange again.
     """
-    run = {"run_id": int(run_at.timestamp() * 1000), "run_at": run_at}
     log_schema = to_arrow_schema(RESPONSES)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +109,7 @@ def fetch_klines(
             for index, request in enumerate(row for batch in batches for row in batch.to_pylist()):
                 # Tasks start one pause apart and then take turns.
                 transport.wait(exchange.pause_seconds * (exchange.connections if index else request["_lane"]))
-                attempts = [{**run, **attempt} for attempt in attempt_request(request, exchange, transport)]
-                yield pa.RecordBatch.from_pylist(attempts, log_schema)
+                yield pa.RecordBatch.from_pylist(list(attempt_request(request, exchange, transport)), log_schema)
 
     ship_task_code()
     lanes = requests.repartition(exchange.connections).sortWithinPartitions("request_no")
@@ -129,8 +125,7 @@ def attempt_request(request: Mapping[str, Any], exchange: Exchange, transport: T
         status, body = transport.get(request)
         yield {
             "response_id": request["request_no"] * len(waits) + attempt,
-            "coin_id": request["coin_id"],
-            "vs_currency": request["vs_currency"],
+            **{name: request[name] for name in ("run_id", "run_at", "coin_id", "vs_currency")},
             "requested_at": requested_at,
             "http_status": status,
             "body": body,

@@ -9,33 +9,52 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wickyard.schemas import CSV_FILES, SNAPSHOT_FILES, TEXT, TIME, schema
+from wickyard.operators.picking import keep_last
+from wickyard.schemas import CSV_FILES, FILE_AGE_ORDER, SNAPSHOT_FILES, TEXT, TIME, schema
 from wickyard.session import ship_task_code
 from wickyard.sources.filesystem import FileSystem
+from wickyard.sources.tables import local_rows
 
 _STAMP_IN_NAME = r"_(\d{8}T\d{6}Z)\.json\z"
 
 
 def read_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """One row per UTF-8 file under `root`: `file_id`, `folder` (relative), `file_name`, `modified_at`, `content`."""
+    return _with_file_names(_read_whole(spark, root, glob), root).select(*CSV_FILES.names)
+
+
+def read_newest_files(spark: SparkSession, root: str, eligible: Column) -> DataFrame:
+    """Like `read_files`, but only each folder's newest `eligible` file is opened; the others have no content.
+
+    Spark skips files only for a filter on literal paths, so one path per folder is collected. That
+    is a part of the listing, which Spark holds in the same place to plan the scan.
+    """
+    files = _with_file_names(_read_whole(spark, root, "*"), root)
+    newest = keep_last(files.where(eligible), ["folder"], FILE_AGE_ORDER)
+    is_newest = F.col("uri").isin([uri for (uri,) in newest.select("uri").collect()])
+    unopened = files.where(~is_newest).withColumn("content", F.lit(None).cast(TEXT))
+    return files.where(is_newest).union(unopened).select(*CSV_FILES.names)
+
+
+def _read_whole(spark: SparkSession, root: str, glob: str) -> DataFrame:
     scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(root)
     filled = scan.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast(TEXT),
     )
-    return _with_file_names(filled.unionByName(_empty_files(scan, root)), root)
+    return filled.union(_empty_files(scan, root))
 
 
 def _empty_files(scan: DataFrame, root: str) -> DataFrame:
     """Spark lists empty files but gives them no row. They matter: an empty newest batch hides older ones."""
     spark = scan.sparkSession
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], schema(uri=TEXT))
+    listed = local_rows(spark, schema(uri=TEXT), [(uri,) for uri in scan.inputFiles()])
     scanned = scan.select(F.col("_metadata.file_path").alias("scanned"))
     skipped = listed.join(scanned, _path_of("uri") == _path_of("scanned"), "left_anti").collect()
     files = FileSystem(spark, root)
     rows = [(uri, files.modified_at(unquote(uri)), "") for (uri,) in skipped]
-    return spark.createDataFrame(rows, schema(uri=TEXT, modified_at=TIME, content=TEXT))
+    return local_rows(spark, schema(uri=TEXT, modified_at=TIME, content=TEXT), rows)
 
 
 def _path_of(uri: str) -> Column:
@@ -52,7 +71,7 @@ def _with_file_names(files: DataFrame, root: str) -> DataFrame:
             "folder": F.regexp_extract(relative, r"(?s)^(.*)/", 1),
             "file_name": F.substring_index(relative, "/", -1),
         }
-    ).select(*CSV_FILES.names)
+    )
 
 
 def read_snapshot_files(spark: SparkSession, root: str, one_per_line: bool = False) -> DataFrame:
@@ -85,6 +104,7 @@ def write_files(files: DataFrame, root: str) -> None:
     target = FileSystem(files.sparkSession, root)
     if target.names_in(root):
         raise FileExistsError(f"{root} is not empty.")
+    target.create_folder(root)
     root_uri = target.uri(root)
 
     def write_partition(rows: Iterable[Row]) -> None:

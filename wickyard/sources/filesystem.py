@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark itself can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,9 @@ class FileSystem:
     def modified_at(self, path: str) -> datetime:
         return datetime.fromtimestamp(self._hadoop.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
 
+    def create_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def read_bytes(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -53,8 +58,18 @@ class FileSystem:
         if self._hadoop.exists(self._path(target)) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
-    def delete(self, path: str) -> None:
-        self._hadoop.delete(self._path(path), True)
-
-    def delete_on_exit(self, path: str) -> None:
-        self._hadoop.deleteOnExit(self._path(path))
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder under `parent`, which is removed when the block ends."""
+        folder = unique_path(parent, "scratch")
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
+    def folder_until_exit(self, parent: str) -> str:
+        """A new folder under `parent`, which is removed when the application ends."""
+        folder = unique_path(parent, "scratch")
+        self.create_folder(folder)
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder

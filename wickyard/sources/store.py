@@ -25,6 +25,7 @@ from wickyard.functions.times import utc_date
 from wickyard.schemas import DATE
 from wickyard.scratch import output_folder
 from wickyard.sources.filesystem import FileSystem, unique_path
+from wickyard.sources.tables import local_rows
 
 _DAY = "utc_day"
 _UNDATED = "all"
@@ -69,7 +70,7 @@ class TableStore:
         by_day = self._folders.get(table.name, {})
         folders = [folder for day in (by_day if days is None else days) for folder in by_day.get(str(day), [])]
         if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return local_rows(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
 
     def create(self, table: Table) -> None:

@@ -1,6 +1,11 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wickyard.schemas import INPUT_TABLES
 
@@ -22,3 +27,9 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     documents = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
+def local_rows(spark: SparkSession, declared: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows as a frame. Through Arrow, Spark knows their size and starts no Python worker to read them."""
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -23,23 +23,24 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _RECORDS_PER_FILE = 1_000_000
 
 
-def count_runs(rows: DataFrame) -> int:
-    return rows.select("run_id").distinct().count()
-
-
 def _group_of(run_id: Column) -> Column:
     return F.pmod(F.xxhash64(run_id.cast(LONG)), F.lit(_RUN_GROUPS))
 
 
-def write_tidy_csv(rows: DataFrame, folder: str, run_count: int) -> None:
-    """Write `run_id` and the tidy columns into the new `folder`. Empty text is written like null."""
+def write_tidy_csv(rows: DataFrame, folder: str, run_count: int, row_count: int) -> None:
+    """Write `run_id` and the tidy columns into the new `folder`. Empty text is written like null.
+
+    The two counts only steer the layout, and may be upper bounds.
+    """
     texts = {field.name: F.nullif(field.name, F.lit("")) for field in TIDY if field.dataType == TEXT}
     batches, by = rows.withColumns(texts).select(*TIDY_COLUMNS, "run_id"), "run_id"
     if run_count > MAX_RUN_FOLDERS:
         batches, by = batches.withColumn("run_group", _group_of(F.col("run_id"))), "run_group"
+    # Rebalancing splits a large run over many tasks, but would leave all folders of a small write to one.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt_out = batches.hint("rebalance", by) if row_count > _RECORDS_PER_FILE else batches.repartition(cores, by)
     (
-        batches.hint("rebalance", by)
-        .write.partitionBy(by)
+        dealt_out.write.partitionBy(by)
         .option("maxRecordsPerFile", _RECORDS_PER_FILE)
         .csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickyard.functions.numbers import beyond_int32
 from wickyard.operators.joins import stack
 from wickyard.operators.keys import highest_key
-from wickyard.operators.merge import INSERTED, apply_changes, compare_with_stored
+from wickyard.operators.merge import INSERTED
 from wickyard.plans.export import export_table
 from wickyard.plans.populate import open_warehouse
 from wickyard.schemas import FACT_KEY, FACT_VALUES, FACTS, LOAD_ORDER
@@ -111,11 +111,21 @@ def join_currency_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(*LOAD_ORDER, "currency_id").dropna()
 
 
+def _seeded_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = read_table(spark, data_dir, "dim_interval")
+    return stored.unionByName(dimensions.new_interval(stored))
+
+
+def seed_dim_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interval dimension with the hourly interval added if it is absent, and how many facts use each row."""
+    usage = read_table(spark, data_dir, "fact_candle").groupBy("interval_id").agg(F.count("*").alias("facts"))
+    return _seeded_intervals(spark, data_dir).join(usage, "interval_id", "left").fillna(0, ["facts"])
+
+
 def join_interval_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows with the key of the hourly interval, which is added first if it is not stored."""
-    stored = read_table(spark, data_dir, "dim_interval")
-    seeded = stored.unionByName(dimensions.new_interval(stored))
-    return facts.with_interval_key(read_staging(spark, data_dir), seeded).select(*LOAD_ORDER, "interval_id")
+    keyed = facts.with_interval_key(read_staging(spark, data_dir), _seeded_intervals(spark, data_dir))
+    return keyed.select(*LOAD_ORDER, "interval_id")
 
 
 def join_time_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,26 +136,27 @@ def join_time_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged candle's last version is new, differs from the stored one, or equals it."""
-    candles, stored = facts.latest_candles(read_staging(spark, data_dir)), Star.from_folder(spark, data_dir)
-    compared = compare_with_stored(candles, stored.coded_facts(), "candle_id", CODED_KEY, FACT_VALUES)
-    return compared.select(*CODED_KEY, "action")
+    candles = facts.latest_candles(read_staging(spark, data_dir))
+    return facts.compare_with_facts(candles, Star.from_folder(spark, data_dir)).select(*CODED_KEY, "action")
 
 
-def _storable_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.latest_candles(read_staging(spark, data_dir).where(~beyond_int32("number_of_trades")))
+def _storable_candles(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
+    candles = facts.latest_candles(read_staging(spark, data_dir).where(~beyond_int32("number_of_trades")))
+    return candles.join(star.coins, "coin_code", "left_semi").join(star.currencies, "currency_code", "left_semi")
 
 
 def build_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last storable version of each staged candle of a stored coin and currency, as a fact without its id."""
-    keyed = facts.with_dimension_keys(_storable_candles(spark, data_dir), Star.from_folder(spark, data_dir))
+    star = Star.from_folder(spark, data_dir)
+    keyed = facts.with_dimension_keys(_storable_candles(spark, data_dir, star), star)
     return keyed.to(FACTS).select(*FACT_KEY, *FACT_VALUES)
 
 
 def upsert_fact_candle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with those rows merged in: updates keep their id and inserts get the next ones."""
     star = Star.from_folder(spark, data_dir)
-    changes = facts.fact_changes(_storable_candles(spark, data_dir), star, highest_key(star.facts, "candle_id"))
-    return apply_changes(star.facts, changes, "candle_id").to(FACTS)
+    changes = facts.fact_changes(_storable_candles(spark, data_dir, star), star, highest_key(star.facts, "candle_id"))
+    return facts.merge_facts(changes, star).to(FACTS)
 
 
 def purge_duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickyard.ingest.snapshot_files import parse_snapshot_files
 from wickyard.ingest.snapshots import with_candles, without_repeats
-from wickyard.ingest.tidy import tidy_rows, unnest, with_iso_stamps, with_iso_times
+from wickyard.ingest.tidy import count_runs_and_rows, tidy_rows, unnest, with_iso_stamps, with_iso_times
 from wickyard.operators.joins import stack
 from wickyard.plans.repair import PREVIEW, deliver_repaired_files, repair_newest_files
 from wickyard.scratch import materialize, output_folder
@@ -12,7 +12,7 @@ from wickyard.sources.files import read_files
 from wickyard.sources.filesystem import unique_path
 from wickyard.sources.store import open_store
 from wickyard.sources.tables import read_documents, read_table
-from wickyard.sources.tidy_csv import count_runs, read_tidy_csv, write_tidy_csv
+from wickyard.sources.tidy_csv import read_tidy_csv, write_tidy_csv
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_tidy_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Salvage the readable snapshot files of all runs as CSV in a new folder, and return the rows as read back."""
     folder = output_dir or output_folder(spark, "tidy")
-    rows = conform_schema(spark, data_dir)
-    write_tidy_csv(rows, folder, count_runs(rows))
+    snapshots = _readable_files(spark, data_dir)
+    write_tidy_csv(tidy_rows(snapshots), folder, *count_runs_and_rows(snapshots))
     return read_tidy_csv(spark, folder)
 
 

@@ -1,10 +1,8 @@
-"""Streaming jobs over the log of exchange responses.
+"""Streaming jobs over the log of exchange responses, in which a response may be repeated at any later time."""
 
-A response may be repeated at any later time, so the ids seen are kept without a watermark. Use the
-RocksDB state store where they outgrow the executors' memory.
-"""
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -17,6 +15,7 @@ from wickyard.session import concurrently
 from wickyard.sources.exchange import OK, TOO_MANY_REQUESTS
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tables import read_table
+from wickyard.streaming.repeats import first_deliveries
 from wickyard.streaming.replay import replay
 from wickyard.streaming.sink import store_writer
 
@@ -35,71 +34,73 @@ CANDLE_LOG = Table(
 )
 BAD_RESPONSES = Table("bad_responses", StructType([*RESPONSES, *schema(cause=TEXT)]))
 
-_COUNTS = ("attempts", "answered", "rate_limited", "timeouts", "other_errors")
-FETCH_COUNTS = Table(
-    "fetch_counts", schema(window_start=TIME, failed_coin=TEXT, **dict.fromkeys(_COUNTS, LONG)), dated_by="window_start"
-)
-FETCH_HEALTH = Table(
-    "fetch_health", schema(window_start=TIME, **dict.fromkeys(_COUNTS, LONG), affected_coins=LONG), dated_by="window_start"
-)
+_COUNTS = dict.fromkeys(("attempts", "answered", "rate_limited", "timeouts", "other_errors"), LONG)
+FETCH_COUNTS = Table("fetch_counts", schema(quarter=TIME, failed_coin=TEXT, **_COUNTS), dated_by="quarter")
+FETCH_HEALTH = Table("fetch_health", schema(window_start=TIME, **_COUNTS, affected_coins=LONG), dated_by="window_start")
 
+_DELIVERY = schema(response_id=LONG, run_id=LONG, requested_at=TIME)
+DECODED_RESPONSES = Table("decoded_responses", _DELIVERY, dated_by="requested_at")
+COUNTED_RESPONSES = Table("counted_responses", _DELIVERY, dated_by="requested_at")
 
-def _each_once(responses: DataFrame) -> DataFrame:
-    return responses.dropDuplicates(["run_id", "response_id"])
+
+def log_candles(store: TableStore, decoded: DataFrame) -> None:
+    """Append the candles of each new good response to `CANDLE_LOG`, and the other new ones to `BAD_RESPONSES`."""
+    responses = first_deliveries(store, DECODED_RESPONSES, decoded)
+    is_good = F.col("cause").isNull()
+    candles = (
+        responses.where(is_good)
+        .select("*", F.posexplode("klines").alias("position", "kline"))
+        .select("*", "kline.*")
+        .withColumns({name: from_epoch_ms(name) for name in ("open_time", "close_time")})
+    )
+    concurrently(
+        store.spark,
+        lambda: store.append(CANDLE_LOG, candles),
+        lambda: store.append(BAD_RESPONSES, responses.where(~is_good)),
+    )
 
 
 def keep_candle_log(responses: DataFrame, location: str) -> DataStreamWriter:
-    """Append the candles of each good response to `CANDLE_LOG`, and every other response to `BAD_RESPONSES`."""
-    is_good = F.col("cause").isNull()
+    """Decode responses as they arrive, each once. Only bad ones keep their body."""
+    decoded = decode_responses(responses).withColumn("body", F.when(F.col("cause").isNotNull(), F.col("body")))
+    return store_writer(decoded, location, CANDLE_LOG.name, log_candles)
 
-    def append(store: TableStore, decoded: DataFrame) -> None:
-        candles = (
-            decoded.where(is_good)
-            .select("*", F.posexplode("klines").alias("position", "kline"))
-            .select("*", "kline.*")
-            .withColumns({name: from_epoch_ms(name) for name in ("open_time", "close_time")})
-        )
-        concurrently(
-            store.spark,
-            lambda: store.append(CANDLE_LOG, candles),
-            lambda: store.append(BAD_RESPONSES, decoded.where(~is_good)),
-        )
 
-    decoded = decode_responses(_each_once(responses)).withColumn("body", F.when(~is_good, F.col("body")))
-    return store_writer(decoded, location, CANDLE_LOG.name, append)
+def count_outcomes(responses: DataFrame) -> DataFrame:
+    """The outcomes per quarter of an hour, kept apart by failing coin because distinct counts do not add up."""
+    status = F.col("http_status")
+    return responses.groupBy(
+        F.window("requested_at", "15 minutes")["start"].alias("quarter"),
+        F.when(~status.eqNullSafe(OK), F.col("coin_id")).alias("failed_coin"),
+    ).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(status == OK).alias("answered"),
+        F.count_if(status == TOO_MANY_REQUESTS).alias("rate_limited"),
+        F.count_if(status.isNull()).alias("timeouts"),
+        F.count_if(~status.isin(OK, TOO_MANY_REQUESTS)).alias("other_errors"),
+    )
 
 
-def keep_fetch_health(responses: DataFrame, location: str) -> DataStreamWriter:
-    """Keep `FETCH_HEALTH` current: outcomes per one-hour window, sliding by a quarter of an hour.
+def update_fetch_health(store: TableStore, responses: DataFrame) -> None:
+    """Add the new responses to `FETCH_COUNTS`, and sum up anew the days of `FETCH_HEALTH` that they reach."""
+    store.append(FETCH_COUNTS, count_outcomes(first_deliveries(store, COUNTED_RESPONSES, responses)))
 
-    Streams cannot count distinct values, so the state holds counts per window and failing coin, and
-    the days that an increment touches are summed up from those.
-    """
-    status = F.col("http_status")
-    failed_coin = F.when(~status.eqNullSafe(OK), F.col("coin_id"))
-    counts = (
-        _each_once(responses.drop("body"))
-        .groupBy(F.window("requested_at", "1 hour", "15 minutes"), failed_coin.alias("failed_coin"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(status == OK).alias("answered"),
-            F.count_if(status == TOO_MANY_REQUESTS).alias("rate_limited"),
-            F.count_if(status.isNull()).alias("timeouts"),
-            F.count_if(~status.isin(OK, TOO_MANY_REQUESTS)).alias("other_errors"),
-        )
-        .select(F.col("window.start").alias("window_start"), "failed_coin", *_COUNTS)
+    def window_start(time: str) -> Column:
+        return F.window(time, "1 hour", "15 minutes")["start"].alias("window_start")
+
+    days = FETCH_HEALTH.days_of(responses.select(window_start("requested_at")))
+    # A day's last windows end on the day after.
+    quarters = store.read(FETCH_COUNTS, {day + timedelta(days=ahead) for day in days for ahead in (0, 1)})
+    health = quarters.groupBy(window_start("quarter")).agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), F.count_distinct("failed_coin").alias("affected_coins")
     )
+    store.replace_days(FETCH_HEALTH, health.where(FETCH_HEALTH.day().isin(days)))
 
-    def update(store: TableStore, changed: DataFrame) -> None:
-        days = store.upsert(FETCH_COUNTS, changed, ["window_start", "failed_coin"])
-        health = (
-            store.read(FETCH_COUNTS, days)
-            .groupBy("window_start")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.count("failed_coin").alias("affected_coins"))
-        )
-        store.replace_days(FETCH_HEALTH, health)
 
-    return store_writer(counts, location, FETCH_HEALTH.name, update, output_mode="update")
+def keep_fetch_health(responses: DataFrame, location: str) -> DataStreamWriter:
+    """Keep `FETCH_HEALTH` current: outcomes per one-hour window, sliding by a quarter of an hour."""
+    attempts = responses.select(*_DELIVERY.names, "coin_id", "http_status")
+    return store_writer(attempts, location, FETCH_HEALTH.name, update_fetch_health)
 
 
 def stream_decode_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

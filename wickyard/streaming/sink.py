@@ -28,7 +28,7 @@ def store_writer(
     def publish_increment(rows: DataFrame, number: int) -> None:
         with scratch_scope(spark):
             # Stateful operators must be run through exactly once, also for an increment to be skipped.
-            # The stream's own session has adaptive execution off, so the rows return to the caller's.
+            # They also turn adaptive execution off in the stream's session, so the rows return to the caller's.
             increment = materialize(rows, reader=spark)
             store = TableStore(spark, location)
             if number > store.notes.get(last_applied, -1):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, StructType
 
 from wickyard.functions.logic import all_labels, any_of
-from wickyard.ingest.snapshots import ARRIVAL_ORDER, delivered_candles, without_repeats
+from wickyard.ingest.snapshots import ARRIVAL_ORDER, delivered_candles
 from wickyard.operators.picking import keep_first
 from wickyard.plans.populate import open_warehouse
 from wickyard.schemas import AMOUNTS, CANDLE_KEY, DOUBLE, LONG, SNAPSHOT_FEED, TEXT, TIME, schema
@@ -14,12 +14,14 @@ from wickyard.scratch import materialize, output_folder
 from wickyard.session import concurrently
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tables import read_table
+from wickyard.streaming.repeats import first_deliveries
 from wickyard.streaming.replay import replay
 from wickyard.streaming.sink import store_writer
 from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
 from wickyard.warehouse.staging import has_oversized_measure, is_loadable, is_unlabelled, with_decimal_amounts
 from wickyard.warehouse.star import Star, amounts_as_doubles
 
+LOADED_SNAPSHOTS = Table("loaded_snapshots", schema(snapshot_id=LONG, received_at=TIME), dated_by="received_at")
 QUARANTINED_SNAPSHOTS = Table("quarantined_snapshots", StructType([*SNAPSHOT_FEED, *schema(reasons=ArrayType(TEXT))]))
 CLOSED_CANDLES = Table(
     "closed_candles",
@@ -36,8 +38,9 @@ CLOSED_CANDLES = Table(
 )
 
 
-def load_snapshots(store: TableStore, snapshots: DataFrame) -> None:
-    """Upsert distinct snapshots into the warehouse. One candle that it cannot hold quarantines its snapshot."""
+def load_snapshots(store: TableStore, arrivals: DataFrame) -> None:
+    """Upsert the new snapshots into the warehouse. One candle that it cannot hold quarantines its snapshot."""
+    snapshots = materialize(first_deliveries(store, LOADED_SNAPSHOTS, arrivals))
     candles = delivered_candles(snapshots)
     faults = {"unlabelled_coin": is_unlabelled(), "oversized_measure": has_oversized_measure()}
     refused = materialize(
@@ -55,7 +58,7 @@ def load_snapshots(store: TableStore, snapshots: DataFrame) -> None:
 
 def keep_warehouse(feed: DataFrame, location: str) -> DataStreamWriter:
     """Keep the warehouse at `location` current. There is no watermark: a revision of any age is taken."""
-    return store_writer(without_repeats(feed), location, "snapshot_load", load_snapshots)
+    return store_writer(feed, location, "snapshot_load", load_snapshots)
 
 
 def keep_closed_candles(feed: DataFrame, location: str) -> DataStreamWriter:

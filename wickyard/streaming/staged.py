@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wickyard.functions.candles import price_and_volume_rollup
 from wickyard.functions.logic import all_present
-from wickyard.operators.picking import keep_last
+from wickyard.operators.picking import aggregate_with_last, keep_last
 from wickyard.schemas import AMOUNT, CANDLE_KEY, DATE, INT, LOAD_ORDER, LONG, PRICES, TEXT, TIME, schema
 from wickyard.scratch import output_folder
 from wickyard.sources.store import Table, TableStore
@@ -35,7 +35,7 @@ CURRENT_DAYS = Table("current_days", schema(**_SERIES, day=DATE, hours=LONG, **_
 def keep_price_board(staged: DataFrame, location: str) -> DataStreamWriter:
     """Keep each series' newest candle in `PRICE_BOARD`. The state is one row per series."""
     candles = staged.where(all_present(*CANDLE_KEY, "close_price")).select(*_BOARD_INPUT)
-    newest = keep_last(candles, list(_SERIES), _RECENCY, rows_seen=F.count("*")).drop("line_no")
+    newest = aggregate_with_last(candles, list(_SERIES), _RECENCY, rows_seen=F.count("*")).drop("line_no")
 
     def update(store: TableStore, changed: DataFrame) -> None:
         store.upsert(PRICE_BOARD, changed, list(_SERIES))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wickyard.functions.logic import all_labels, differs, first_label
 from wickyard.operators.keys import assign_keys, highest_key
-from wickyard.operators.merge import UPDATED, compare_with_stored, only_changes
+from wickyard.operators.merge import UPDATED, apply_changes, compare_with_stored, only_changes
 from wickyard.operators.picking import keep_last
-from wickyard.schemas import FACT_KEY, FACT_VALUES, FACTS, LOAD_ORDER, LONG, MEASURES
+from wickyard.schemas import FACT_VALUES, LOAD_ORDER, LONG, MEASURES
 from wickyard.warehouse.staging import coded_candles, read_staging
 from wickyard.warehouse.star import CODED_KEY, HOURLY, Interval, Star, interval_id
 
@@ -32,13 +32,24 @@ def with_dimension_keys(candles: DataFrame, star: Star, interval: Interval = HOU
     )
 
 
+def compare_with_facts(candles: DataFrame, star: Star, interval: Interval = HOURLY) -> DataFrame:
+    """Add to `latest_candles` the stored `candle_id`, the stored values as `before`, and the `action` of a load.
+
+    Matching by code rather than by key reuses the shuffle that picked the latest versions, and
+    need not wait for new coins and currencies to get their keys.
+    """
+    return compare_with_stored(candles, star.coded_facts(interval), "candle_id", CODED_KEY, FACT_VALUES)
+
+
 def fact_changes(candles: DataFrame, star: Star, last_candle_id: int, interval: Interval = HOURLY) -> DataFrame:
-    """The fact rows that `latest_candles` inserts or updates, with their `action`. Updates keep their id."""
-    compared = compare_with_stored(
-        with_dimension_keys(candles, star, interval), star.facts, "candle_id", FACT_KEY, FACT_VALUES
-    )
-    numbered = assign_keys(only_changes(compared).drop("before"), "candle_id", NUMBERING_ORDER, last_candle_id)
-    return numbered.select(*FACTS.names, "action")
+    """Those of `latest_candles` that insert or update a fact, with id and `action`. Updates keep their id."""
+    changes = only_changes(compare_with_facts(candles, star, interval)).drop("before")
+    return assign_keys(changes, "candle_id", NUMBERING_ORDER, last_candle_id)
+
+
+def merge_facts(changes: DataFrame, star: Star, interval: Interval = HOURLY) -> DataFrame:
+    """The star's facts with `fact_changes` applied. Its dimensions must hold their codes by now."""
+    return apply_changes(star.facts, with_dimension_keys(changes, star, interval), "candle_id")
 
 
 def with_coin_key(staging: DataFrame, coins: DataFrame) -> DataFrame:
@@ -86,9 +97,7 @@ def look_up_keys(staging: DataFrame, star: Star, interval: Interval = HOURLY) ->
 
 def describe_changes(staging: DataFrame, star: Star, interval: Interval = HOURLY) -> DataFrame:
     """The net inserts and updates that staging means, with the columns that change. Nothing is written."""
-    compared = compare_with_stored(
-        latest_candles(staging), star.coded_facts(interval), "candle_id", CODED_KEY, FACT_VALUES
-    )
+    compared = compare_with_facts(latest_candles(staging), star, interval)
     is_update = F.col("action") == UPDATED
     changed = all_labels(
         {label: differs(f"before.{name}", name) for label, name in zip(("close_time", *MEASURES), FACT_VALUES)}

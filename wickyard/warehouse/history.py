@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickyard.functions.times import seconds_between
 from wickyard.operators.joins import attach, stack
-from wickyard.operators.picking import keep_last
+from wickyard.operators.picking import aggregate_with_last, keep_last
 from wickyard.operators.skew import SLICE, slice_hot_keys
 from wickyard.operators.versions import collapse_to_versions
 from wickyard.operators.windows import Running, with_running
@@ -68,7 +68,7 @@ def find_unfinished(staging: DataFrame) -> DataFrame:
         *CANDLE_KEY, *LOAD_ORDER, seconds_between("extracted_at_utc", "close_time").alias("seconds_early")
     )
     finished_batch = F.max(F.when(F.col("seconds_early") < 0, F.col("batch_id")))
-    last = keep_last(deliveries, CANDLE_KEY, LOAD_ORDER, finished_batch_id=finished_batch)
+    last = aggregate_with_last(deliveries, CANDLE_KEY, LOAD_ORDER, finished_batch_id=finished_batch)
     return last.where(F.col("seconds_early") >= 0).drop("line_no")
 
 

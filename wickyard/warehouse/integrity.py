@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wickyard.functions.logic import all_present
 from wickyard.operators.joins import attach, stack
 from wickyard.schemas import FACT_KEY, LONG, TEXT, TIME
-from wickyard.session import concurrently
 from wickyard.sources.store import publish_table
 from wickyard.sources.tables import read_table
 from wickyard.warehouse.star import DIM_COIN, DIM_CURRENCY, DIM_INTERVAL, DIM_TIME, Star
@@ -33,6 +32,7 @@ FOREIGN_KEYS = {
     "open_time_utc": (DIM_TIME.name, "ts_utc"),
     "close_time_utc": (DIM_TIME.name, "ts_utc"),
 }
+_EXAMPLES = 10
 
 
 class IntegrityError(Exception):
@@ -43,6 +43,10 @@ def _keys_of(name: str, rows: DataFrame) -> dict[str, Sequence[str]]:
     return {"primary": rows.columns[:1], "natural": NATURAL_KEYS.get(name, FACT_KEY)}
 
 
+def _required_columns(name: str, rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if name in NATURAL_KEYS or column == "candle_id"]
+
+
 def _key_values(name: str, rows: DataFrame) -> DataFrame:
     """Each row's complete keys in one layout for all tables, so that a single aggregation checks them all."""
 
@@ -90,23 +94,19 @@ def null_counts(tables: Tables) -> DataFrame:
     """Per table and column the number of nulls, and whether a not-null rule forbids them."""
 
     def of_table(name: str, rows: DataFrame) -> DataFrame:
-        filled = F.create_map(*(part for column in rows.columns for part in (F.lit(column), F.count(column))))
-        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("total_rows"), filled.alias("filled"))
-
-    null_rows = F.col("total_rows") - F.col("filled_rows")
-    required = F.col("table_name").isin(*NATURAL_KEYS) | (F.col("column_name") == "candle_id")
-    return (
-        stack(of_table(name, rows) for name, rows in tables.items())
-        .select("table_name", "total_rows", F.explode("filled").alias("column_name", "filled_rows"))
-        .select(
-            "table_name",
-            "column_name",
-            "total_rows",
-            null_rows.alias("null_rows"),
-            required.alias("required"),
-            (required & (null_rows > 0)).alias("violated"),
+        counts = (
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("total_rows"),
+                F.count_if(F.col(column).isNull()).alias("null_rows"),
+                F.lit(column in _required_columns(name, rows)).alias("required"),
+            )
+            for column in rows.columns
         )
-    )
+        return rows.agg(F.array(*counts).alias("counts")).select(F.lit(name).alias("table_name"), F.inline("counts"))
+
+    columns = stack(of_table(name, rows) for name, rows in tables.items())
+    return columns.withColumn("violated", F.col("required") & (F.col("null_rows") > 0))
 
 
 def _as_number(rows: DataFrame, name: str) -> Column:
@@ -165,26 +165,36 @@ def broken_foreign_keys(tables: Tables) -> DataFrame:
 
 def require_no_rows(**violations: DataFrame) -> None:
     """Raise `IntegrityError`, with a few examples, if any of the named frames has rows."""
-    spark = next(iter(violations.values())).sparkSession
-    examples = concurrently(spark, *(lambda rows=rows: rows.take(5) for rows in violations.values()))
-    found = {kind: [row.asDict() for row in rows] for kind, rows in zip(violations, examples) if rows}
-    if found:
-        raise IntegrityError(f"Nothing was published, because of {found}")
+    examples = stack(
+        rows.select(F.concat(F.lit(f"{kind}: "), F.to_json(F.struct("*"))).alias("example"))
+        for kind, rows in violations.items()
+    )
+    if found := examples.orderBy("example").take(_EXAMPLES):
+        raise IntegrityError("\n".join(["Nothing was published, because of", *(row.example for row in found)]))
+
+
+def _rows_with_forbidden_nulls(tables: Tables) -> DataFrame:
+    return stack(
+        rows.where(~all_present(*_required_columns(name, rows))).select(
+            F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("primary_key")
+        )
+        for name, rows in tables.items()
+    )
 
 
 def verify(star: Star) -> None:
     """Raise `IntegrityError` unless all unique, not-null and foreign keys hold."""
     tables = star.by_name()
-    required_columns = star._replace(facts=star.facts.select("candle_id")).by_name()
     require_no_rows(
         repeated_keys=repeated_keys(tables),
-        nulls=null_counts(required_columns).where("violated"),
+        nulls=_rows_with_forbidden_nulls(tables),
         unmatched_keys=unmatched_keys(tables),
     )
 
 
 def _audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {**Star.from_folder(spark, data_dir).by_name(), "legacy_candles": read_table(spark, data_dir, "legacy_candles")}
+    legacy = read_table(spark, data_dir, "legacy_candles")
+    return {**Star.from_folder(spark, data_dir).by_name(), "legacy_candles": legacy}
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

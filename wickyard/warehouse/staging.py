@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wickyard.functions.logic import all_labels, all_of, all_present, any_of
 from wickyard.functions.numbers import beyond_int32
 from wickyard.functions.times import whole_seconds
-from wickyard.schemas import AMOUNT, AMOUNTS, CANDLE_KEY
+from wickyard.operators.joins import attach, stack
+from wickyard.schemas import AMOUNT, AMOUNTS, CANDLE_KEY, LOAD_ORDER
 from wickyard.sources.tables import read_table
 
 BATCH_FAULTS = ("unlabelled_coins", "conflicting_coins", "repeated_keys", "overflow_rows")
@@ -98,6 +99,29 @@ def rejections(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(~F.col("accepted")).select("batch_id", reasons.alias("reasons"))
 
 
+def offending_rows(staging: DataFrame) -> DataFrame:
+    """One row per staged row and `fault` of `BATCH_FAULTS` that it takes part in."""
+    batch_coin, batch_candle = ["batch_id", "coin_id"], ["batch_id", *CANDLE_KEY]
+    labelled, loadable = staging.where(all_present("coin_id", "symbol", "name")), staging.where(is_loadable())
+
+    def repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).count().where(F.col("count") > 1)
+
+    relabelled = repeated(labelled.select(*batch_coin, "symbol", "name").distinct(), batch_coin)
+    by_fault = {
+        "unlabelled_coins": staging.where(is_unlabelled()),
+        "conflicting_coins": attach(labelled, relabelled, batch_coin, "left_semi"),
+        "repeated_keys": attach(loadable, repeated(loadable, batch_candle), batch_candle, "left_semi"),
+        "overflow_rows": loadable.where(beyond_int32("number_of_trades")),
+    }
+    return stack(rows.select(*LOAD_ORDER, F.lit(fault).alias("fault"), *CANDLE_KEY) for fault, rows in by_fault.items())
+
+
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per staged batch, each kind of fault that would abort its load."""
     return judge_batches(read_staging(spark, data_dir))
+
+
+def batch_fault_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that get their batch rejected, so that they can be corrected and the batch staged again."""
+    return offending_rows(read_staging(spark, data_dir))

@@ -51,6 +51,11 @@ class Star(NamedTuple):
     def by_name(self) -> dict[str, DataFrame]:
         return {table.name: rows for table, rows in zip(STAR_TABLES, self)}
 
+    def create_views(self) -> None:
+        """Make the tables available to `spark.sql` under their names."""
+        for name, rows in self.by_name().items():
+            rows.createOrReplaceTempView(name)
+
     def coded_facts(self, interval: Interval = HOURLY) -> DataFrame:
         """The facts of one interval under their coin and currency codes."""
         return (
@@ -62,8 +67,10 @@ class Star(NamedTuple):
 
     def described_facts(self) -> DataFrame:
         """All facts with the columns of their coin, currency and interval."""
-        return self.facts.join(self.intervals, "interval_id").join(self.currencies, "currency_id").join(
-            self.coins, "coin_id"
+        return (
+            self.facts.join(self.intervals, "interval_id")
+            .join(self.currencies, "currency_id")
+            .join(self.coins, "coin_id")
         )
 
     def facts_after_load(self, last_stored_id: int) -> DataFrame:
