@@ -13,9 +13,9 @@ from wickyard.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving and a half-hour offset, in which even small keys count as hot."""
+    """A session in a zone with daylight saving and a half-hour offset. Tasks get a retry; small keys count as hot."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

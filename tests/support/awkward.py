@@ -55,7 +55,9 @@ def write_awkward_tables(folder: Path) -> str:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables; those not given are empty."""
     for name, declared in INPUT_TABLES.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(declared)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(declared)), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -72,7 +74,7 @@ def _measures(random: Random, opened: float, closed: float) -> dict:
     low = Decimal(f"{min(opened, closed) * random.uniform(0.98, 1):.3g}")
     values = {
         "open_price": Decimal(f"{opened:.4g}"),
-        "high_price": low * random.choice([Decimal("1.02"), Decimal("1.01"), Decimal("1.08")]) + random.choice([0, TINY]),
+        "high_price": low * Decimal(random.choice(["1.02", "1.01", "1.08"])) + random.choice([0, TINY]),
         "low_price": low,
         "close_price": Decimal(f"{closed:.4g}"),
         "volume": random.choice([Decimal(10)] * 9 + [Decimal(3), Decimal(12), Decimal(50), 50 + TINY, Decimal(900)]),
@@ -106,7 +108,9 @@ def _facts(random: Random) -> list[dict]:
             keys = {"coin_id": 3 * coin + 1, "currency_id": currency, "interval_id": interval, "open_time_utc": time}
             facts.append({**keys, **_measures(random, price, price := price * math.exp(move))})
     flat = {**dict.fromkeys(AMOUNTS, Decimal("0.1")), "number_of_trades": 0}
-    facts += [{"coin_id": 28, "currency_id": 9, "interval_id": 3, "open_time_utc": time, **flat} for time in month[:200]]
+    facts += [
+        {"coin_id": 28, "currency_id": 9, "interval_id": 3, "open_time_utc": time, **flat} for time in month[:200]
+    ]
     facts += [{**fact, "coin_id": 31, "currency_id": 9} for fact in facts[:200]]
     for number, fact in enumerate(facts):
         length = INTERVALS[fact["interval_id"]][1] - (random.random() > 0.01)
@@ -136,7 +140,13 @@ def _legacy(random: Random, facts: list[dict]) -> list[dict]:
     for number in range(600):
         row = {**(facts[0] if number % 3 == 0 else random.choice(facts[:150])), "candle_id": number}
         late = row["open_time_utc"] + timedelta(microseconds=1)
-        faults = [{"coin_id": None}, {"open_time_utc": None}, {"currency_id": 99}, {"open_time_utc": late}, {"volume": None}]
+        faults = [
+            {"coin_id": None},
+            {"open_time_utc": None},
+            {"currency_id": 99},
+            {"open_time_utc": late},
+            {"volume": None},
+        ]
         row.update(random.choice(faults + [{}] * 10))
         rows += [row] * random.choice([1, 1, 2])
     return rows
@@ -192,7 +202,10 @@ def _kline(hour: int, **slots: object) -> list:
 def _responses(random: Random) -> list[dict]:
     good = json.dumps([_kline(0)])
     odd_klines = [
-        *(_kline(1, s4=value) for value in (None, "NaN", "Infinity", "1d", " 1", "0x1p3", "", True, [1], "1e999", "+.5", "5.")),
+        *(
+            _kline(1, s4=value)
+            for value in (None, "NaN", "Infinity", "1d", " 1", "0x1p3", "", True, [1], "1e999", "+.5", "5.")
+        ),
         *(_kline(1, s8=value) for value in (7.0, "7", "1e1", 2**31, -(2**31), "1\n")),
         _kline(1, s0=str(_millis(1)), s6=1.5),
         _kline(1, s2="n/a", s7=None),
@@ -247,7 +260,15 @@ def _candle(random: Random, code: str | None, hour: int) -> dict:
 
 
 _STAMPS = ["20210121T135959Z", "20210121T140000Z", "20210314T023000Z"]
-_BAD_STAMPS = [None, "", "20210229T000000Z", "20210121T240000Z", "2021-01-21T14:00:00Z", "20210121T140000Z\n", "2021121T140000Z"]
+_BAD_STAMPS = [
+    None,
+    "",
+    "20210229T000000Z",
+    "20210121T240000Z",
+    "2021-01-21T14:00:00Z",
+    "20210121T140000Z\n",
+    "2021121T140000Z",
+]
 
 
 def _feed(random: Random) -> list[dict]:
@@ -280,7 +301,17 @@ def _snapshot_files(random: Random) -> list[dict]:
         members = {"extracted_at_utc": _STAMPS[2], "coin_id": "other", "vs_currency": "usd", "market_data": candles}
         return json.dumps({**members, **envelope}, indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
 
-    odd = ["", " ", "null", "[]", "{}", f"[{document()}]", document() + "}", document() + "\n" + document(), document()[:-9]]
+    odd = [
+        "",
+        " ",
+        "null",
+        "[]",
+        "{}",
+        f"[{document()}]",
+        document() + "}",
+        document() + "\n" + document(),
+        document()[:-9],
+    ]
     odd += [document(extracted_at_utc=stamp) for stamp in [*_BAD_STAMPS, 20210121]]
     odd += [document(market_data=value) for value in (None, [], {}, "", "[]", [None], [1], [[]], [{}], ['{"a":1}'])]
     odd += [document(extracted_at_utc="bad", market_data=[]), document(source=False), document(Source=[{"deep": 1}])]
@@ -289,7 +320,13 @@ def _snapshot_files(random: Random) -> list[dict]:
     odd += [document({"volume": math.nan}), document({"volume": True}), document({"open_time": -1})]
     contents = [(run, content) for run, odd_content in enumerate(odd) for content in (document(), odd_content)]
     return [
-        {"file_id": number, "run_id": run, "file_name": f"{number}.json", "modified_at": START + number * HOUR, "content": text}
+        {
+            "file_id": number,
+            "run_id": run,
+            "file_name": f"{number}.json",
+            "modified_at": START + number * HOUR,
+            "content": text,
+        }
         for number, (run, text) in enumerate(contents)
     ]
 
@@ -300,17 +337,37 @@ def _csv_files() -> list[dict]:
     old = ["20210314T023000Z", "alpha", "al", "Alpha", "usd", "1609646400000", '"1609649999999"']
 
     def record(start: list[str], **fields: str) -> str:
-        return ",".join({**dict(zip(TIDY_COLUMNS, [*start, "1.5", "2", "1e-7", "1.25", "10", "15.125", "7"])), **fields}.values())
+        return ",".join(
+            {**dict(zip(TIDY_COLUMNS, [*start, "1.5", "2", "1e-7", "1.25", "10", "15.125", "7"])), **fields}.values()
+        )
 
-    odd_records = [record(new, name=text) for text in ('"a, ""b"""', '"two\r\n\r\nlines"', '""', " pad ", '5" disk', "é😀\\")]
-    odd_records += [record(new, close_price=text) for text in (" 1", "NaN", "1e20", "-.5E+1", "0.0000000000000000015", "1f")]
-    odd_records += [record(new, number_of_trades=text) for text in ("12.0", "1.2e1", "12.5", str(2**63), str(-(2**63)), "+3")]
+    odd_records = [
+        record(new, name=text) for text in ('"a, ""b"""', '"two\r\n\r\nlines"', '""', " pad ", '5" disk', "é😀\\")
+    ]
+    odd_records += [
+        record(new, close_price=text) for text in (" 1", "NaN", "1e20", "-.5E+1", "0.0000000000000000015", "1f")
+    ]
+    odd_records += [
+        record(new, number_of_trades=text) for text in ("12.0", "1.2e1", "12.5", str(2**63), str(-(2**63)), "+3")
+    ]
     odd_records += [record(new, open_time=text) for text in ("2021-02-29T00:00:00Z", "2021-01-03 04:00:00", "-1", "")]
     odd_records += [record(new) + ",", record(new)[:40], record(old), " ", record(new, name='"cut off')]
     contents = [f"{header}\n{record(new)}\n\n{odd}\n" for odd in odd_records]
-    contents += [f"\r\n{header}\r\n{record(old)}\r\n{odd}" for odd in (record(old, name='"x\ny"', open_time=""), record(old)[:30])]
-    contents += [f"{header}\n{record(old)}\n{record(old, **fault)}\n" for fault in ({"extracted_at_utc": "?"}, {"open_time": "1.0"})]
-    contents += ["", "\n\n", header, 'open_time,"na,me",open_time,,Name\n-1,a,2000,b,c,surplus\n', f"what,ever\n{record(new)}"]
+    contents += [
+        f"\r\n{header}\r\n{record(old)}\r\n{odd}"
+        for odd in (record(old, name='"x\ny"', open_time=""), record(old)[:30])
+    ]
+    contents += [
+        f"{header}\n{record(old)}\n{record(old, **fault)}\n"
+        for fault in ({"extracted_at_utc": "?"}, {"open_time": "1.0"})
+    ]
+    contents += [
+        "",
+        "\n\n",
+        header,
+        'open_time,"na,me",open_time,,Name\n-1,a,2000,b,c,surplus\n',
+        f"what,ever\n{record(new)}",
+    ]
 
     files = [(f"desk {number}", "market_tidy_1.csv", 0, content) for number, content in enumerate(contents)]
     names = {"market_tidy_1.csv": 2, "market_tidy_2.csv": 2, "market_tidy_3.csv": 1, "z.csv": 3, "market_tidy_9.CSV": 4}

@@ -76,10 +76,14 @@ def _decoded(kline: list) -> dict:
     return {name: (_integer if slot in (0, 6, 8) else _number)(slots.get(slot)) for slot, name in enumerate(SLOTS)}
 
 
+def _is_list_of_lists(body: Any) -> bool:
+    return isinstance(body, list) and all(isinstance(kline, list) for kline in body)
+
+
 def _good_klines(response: dict) -> list[dict]:
     """The decoded klines, none unless all are sound."""
     body = _json(response["body"])
-    if response["http_status"] != 200 or not isinstance(body, list) or not all(isinstance(kline, list) for kline in body):
+    if response["http_status"] != 200 or not _is_list_of_lists(body):
         return []
     klines = [_decoded(kline) for kline in body]
     return [] if any(None in kline.values() for kline in klines) else klines
@@ -205,16 +209,24 @@ def _kline_faults(kline: list, earlier: list[list]) -> Iterator[tuple[str, int |
 def kline_quarantine(data_dir: str) -> Rows:
     for response in (row for row in _responses(data_dir) if row["http_status"] == 200):
         body = _json(response["body"])
-        if not isinstance(body, list) or not all(isinstance(kline, list) for kline in body):
+        if not _is_list_of_lists(body):
             faults = {-1: ("malformed", None)}
         else:
             faults = {at: next(_kline_faults(kline, body[:at]), None) for at, kline in enumerate(body)}
         for position, fault in (faults or {-1: ("empty", None)}).items():
             if fault:
-                yield {**_pick(response, "response_id", "coin_id"), "position": position, "reason": fault[0], "slot": fault[1]}
+                yield {
+                    **_pick(response, "response_id", "coin_id"),
+                    "position": position,
+                    "reason": fault[0],
+                    "slot": fault[1],
+                }
 
 
-_ENVELOPE_TYPES = {**dict.fromkeys(("extracted_at_utc", "coin_id", "vs_currency", "source"), {str}), "market_data": {list}}
+_ENVELOPE_TYPES = {
+    **dict.fromkeys(("extracted_at_utc", "coin_id", "vs_currency", "source"), {str}),
+    "market_data": {list},
+}
 _CANDLE_TYPES = {
     **dict.fromkeys(("coin_id", "symbol", "name"), {str}),
     **dict.fromkeys((*TIMES, "number_of_trades"), {int}),
@@ -224,7 +236,9 @@ _JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", l
 
 
 def _has_types(value: Any, types: dict[str, set[type]]) -> bool:
-    return isinstance(value, dict) and all(value.get(name) is None or type(value[name]) in types[name] for name in types)
+    return isinstance(value, dict) and all(
+        value.get(name) is None or type(value[name]) in types[name] for name in types
+    )
 
 
 def _snapshot_files(data_dir: str) -> list[dict]:
@@ -276,7 +290,10 @@ def _members(file: dict) -> Rows:
         yield {**file, "level": "file", "field": "content", "json_type": "unreadable"}
         return
     entries = document["market_data"] if isinstance(document.get("market_data"), list) else []
-    for level, members in [("envelope", document), *(("candle", entry) for entry in entries if isinstance(entry, dict))]:
+    for level, members in [
+        ("envelope", document),
+        *(("candle", entry) for entry in entries if isinstance(entry, dict)),
+    ]:
         for field, value in members.items():
             yield {**file, "level": level, "field": field, "json_type": _JSON_TYPES.get(type(value), "null")}
 
@@ -295,7 +312,9 @@ def snapshot_schema_drift(data_dir: str) -> Rows:
 
 
 def _csv_files(data_dir: str, prefix: str = "") -> list[dict]:
-    files = [file for file in table_records(data_dir, "csv_files") if re.fullmatch(rf"{prefix}.*\.csv", file["file_name"])]
+    files = [
+        file for file in table_records(data_dir, "csv_files") if re.fullmatch(rf"{prefix}.*\.csv", file["file_name"])
+    ]
     for file in files:
         header, *records = [fields for fields in csv.reader(io.StringIO(file["content"], newline="")) if fields] or [[]]
         file.update(header=header, records=records)
@@ -303,7 +322,9 @@ def _csv_files(data_dir: str, prefix: str = "") -> list[dict]:
 
 
 def _newest(files: list[dict]) -> list[dict]:
-    return [max(folder, key=lambda file: (file["modified_at"], file["file_name"])) for folder in _grouped(files, "folder")]
+    return [
+        max(folder, key=lambda file: (file["modified_at"], file["file_name"])) for folder in _grouped(files, "folder")
+    ]
 
 
 def _column_at(file: dict, position: int | None) -> list[str | None]:
@@ -324,7 +345,12 @@ def _parsed(texts: dict, parsers: dict[str, Callable]) -> tuple[dict, int]:
 
 
 def infer_csv_schemas(data_dir: str) -> Rows:
-    types = {"empty": lambda text: None, "integer": _integer, "number": _number, "timestamp": lambda text: _time(text, ISO)}
+    types = {
+        "empty": lambda text: None,
+        "integer": _integer,
+        "number": _number,
+        "timestamp": lambda text: _time(text, ISO),
+    }
     for file in _csv_files(data_dir):
         for position, name in enumerate(file["header"]):
             values = [value for value in _column_at(file, position) if value]
@@ -376,7 +402,10 @@ def job_load_staging(data_dir: str) -> Rows:
 
 
 def job_repair_timestamps(data_dir: str) -> Rows:
-    parsers = {"extracted_at_utc": lambda text: _time(text, STAMP), **dict.fromkeys(TIMES, lambda text: _from_millis(_integer(text)))}
+    parsers = {
+        "extracted_at_utc": lambda text: _time(text, STAMP),
+        **dict.fromkeys(TIMES, lambda text: _from_millis(_integer(text))),
+    }
     for file in _newest(_csv_files(data_dir)):
         rows = _by_name(file, ("extracted_at_utc", "coin_id", "name", *TIMES, "close_price"))
         for name, parse in parsers.items():

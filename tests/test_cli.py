@@ -59,7 +59,8 @@ def test_a_copied_warehouse_follows_the_feed(spark, small_dir, tmp_path):
     warehouse, inbox = str(tmp_path / "warehouse"), str(tmp_path / "inbox")
     frame(spark, SNAPSHOT_FEED, [{"snapshot_id": 1, "received_at": at(0), **SNAPSHOT}]).write.parquet(inbox)
     assert main(["init", small_dir, warehouse]) == main(["follow", inbox, warehouse]) == 0
-    assert Star.from_store(TableStore(spark, warehouse)).facts.count() == Star.from_folder(spark, small_dir).facts.count() + 1
+    before, after = Star.from_folder(spark, small_dir), Star.from_store(TableStore(spark, warehouse))
+    assert after.facts.count() == before.facts.count() + 1
 
 
 def test_an_older_fact_table_is_adopted_without_its_duplicates(spark, small_dir, tmp_path):

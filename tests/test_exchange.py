@@ -16,7 +16,14 @@ from wickyard.sources.exchange import HttpTransport, attempt_request
 
 RUN_AT = datetime(2024, 1, 1, 0, 30, tzinfo=UTC)
 EXCHANGE = Exchange("https://exchange.invalid/v1/klines", connections=2)
-REQUEST = {"request_no": 1, "run_id": 1, "run_at": RUN_AT, "coin_id": "bitcoin", "pair": "BTCUSDT", "vs_currency": "usd"}
+REQUEST = {
+    "request_no": 1,
+    "run_id": 1,
+    "run_at": RUN_AT,
+    "coin_id": "bitcoin",
+    "pair": "BTCUSDT",
+    "vs_currency": "usd",
+}
 BODY = """[[1704063600000,"100.5","110.25","99","105","2.5",1704067199999,"260.125",7,"1","100","0"],
            [1704067200000,"105","106","104","105.5","0.00000004",1704070799999,"0.0000042",4,"0","0","0"]]"""
 
@@ -68,7 +75,11 @@ def test_the_key_header_and_the_start_time_are_optional(connection, monkeypatch)
 
 @pytest.mark.parametrize(
     "errors, answer",
-    [([TimeoutError()], (None, None)), ([ConnectionResetError()], (200, "[]")), ([ConnectionResetError()] * 2, (None, None))],
+    [
+        ([TimeoutError()], (None, None)),
+        ([ConnectionResetError()], (200, "[]")),
+        ([ConnectionResetError()] * 2, (None, None)),
+    ],
 )
 def test_only_a_dropped_idle_connection_is_opened_again(connection, errors, answer):
     connection.errors = errors
@@ -99,7 +110,9 @@ def test_requests_are_paced_and_made_once_however_often_the_log_is_read(spark, t
 
 def test_a_fetch_is_followed_into_an_empty_warehouse(spark, tmp_path):
     pairs, store = pair_list(spark), TableStore(spark, str(tmp_path / "warehouse"))
-    connect = scripted({"BTCUSDT": BODY, "PEPEUSDT": BODY.replace("1704067200000", "1704063600000")}, tmp_path / "journal")
+    connect = scripted(
+        {"BTCUSDT": BODY, "PEPEUSDT": BODY.replace("1704067200000", "1704063600000")}, tmp_path / "journal"
+    )
     runs = [
         fetch_latest(coin_list(spark, coins), pairs, EXCHANGE, run_at=RUN_AT.replace(second=second), connect=connect)
         for second, coins in enumerate((["bitcoin"], ["bitcoin", "unlisted"], ["pepe"]))

@@ -38,7 +38,9 @@ def test_tidy_batches_are_plain_csv_by_run_and_the_summary_counts_them(spark, aw
         rows_by_run[int(path.parent.name.removeprefix("run_id="))] = len(rows)
     assert rows_by_run == {run_id: run["row_count"] for run_id, run in runs.items() if run["failed_coin"] is None}
 
-    documents = [line for path in Path(summary.snapshot_folder).glob("*.json") for line in path.read_bytes().splitlines()]
+    documents = [
+        line for path in Path(summary.snapshot_folder).glob("*.json") for line in path.read_bytes().splitlines()
+    ]
     assert summary.snapshot_count == len(documents) == sum(run["snapshots"] for run in runs.values())
     assert (summary.row_count, summary.failed_runs) == (sum(rows_by_run.values()), len(runs) - len(rows_by_run))
     causes = {run.failure_cause for run in summary.runs.collect()}
@@ -78,7 +80,9 @@ def test_snapshots_are_read_from_indented_files_and_from_json_lines(spark, tmp_p
         assert [row.file_name for row in TableStore(spark, output).read(UNREADABLE_FILES).collect()] == unreadable
 
 
-def test_real_folders_are_staged_like_the_file_table_and_replace_what_was_staged(spark, awkward_dir, small_dir, tmp_path):
+def test_real_folders_are_staged_like_the_file_table_and_replace_what_was_staged(
+    spark, awkward_dir, small_dir, tmp_path
+):
     for file in table_records(awkward_dir, "csv_files"):
         path = tmp_path / "input" / file["folder"] / file["file_name"]
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -90,7 +94,9 @@ def test_real_folders_are_staged_like_the_file_table_and_replace_what_was_staged
 
     expected = ({name: row[name] for name in TIDY_COLUMNS} for row in by_hand.job_load_staging(awkward_dir))
     assert_same_rows(store.read(STAGED_FILES).select(*TIDY_COLUMNS), expected)
-    report = {row.folder: (row.file_name, row.status, row.first_bad_record) for row in store.read(STAGING_REPORT).collect()}
+    report = {
+        row.folder: (row.file_name, row.status, row.first_bad_record) for row in store.read(STAGING_REPORT).collect()
+    }
     assert report["a+b/100%"] == report["emptied"] == ("market_tidy_2.csv", "staged", None)
     assert report["desk 6"] == ("market_tidy_1.csv", "rejected", 2)
     assert report["exports"] == (None, "no_batch", None)
@@ -155,20 +161,25 @@ def test_files_are_never_written_over_others_or_outside_their_folder(spark, tmp_
     with pytest.raises(FileExistsError):
         write_files(frame(spark, CSV_FILES, []), str(tmp_path))
     with pytest.raises(Exception, match="outside the target folder"):
-        write_files(frame(spark, CSV_FILES, [{"folder": "..", "file_name": "kept.csv", "content": "x"}]), f"{tmp_path}/new")
+        write_files(
+            frame(spark, CSV_FILES, [{"folder": "..", "file_name": "kept.csv", "content": "x"}]), f"{tmp_path}/new"
+        )
     assert (tmp_path / "kept.csv").read_text() == ""
 
 
 def test_quarantined_bodies_are_unchanged(spark, awkward_dir):
     responses = {row["response_id"]: row for row in table_records(awkward_dir, "kline_responses")}
     faulty = {row["response_id"] for row in by_hand.kline_quarantine(awkward_dir)}
-    assert_same_rows(faulty_responses(read_table(spark, awkward_dir, "kline_responses")), (responses[key] for key in faulty))
+    assert_same_rows(
+        faulty_responses(read_table(spark, awkward_dir, "kline_responses")), (responses[key] for key in faulty)
+    )
 
 
 def test_records_with_bad_values_keep_their_text(spark, awkward_dir):
     contents = {file["file_id"]: file["content"] for file in table_records(awkward_dir, "csv_files")}
     for row in records(conform_files(read_table(spark, awkward_dir, "csv_files"))):
-        assert row["original_record"] in contents[row["file_id"]] if row["bad_values"] else row["original_record"] is None
+        kept = row["original_record"]
+        assert kept in contents[row["file_id"]] if row["bad_values"] else kept is None
 
 
 def test_flattening_again_does_not_double_rows(spark, small_dir, tmp_path):

@@ -48,7 +48,13 @@ def test_a_stamp_survives_the_hours_that_the_local_clock_skips_and_repeats(evalu
 
 
 def test_iso_text_must_be_exact_and_real(evaluate):
-    texts = ["2021-02-29T00:00:00Z", "2021-01-01T00:00:60Z", "2021-01-01T00:00:00", "2021-1-1T00:00:00Z", "２０２１-01-01T00:00:00Z"]
+    texts = [
+        "2021-02-29T00:00:00Z",
+        "2021-01-01T00:00:60Z",
+        "2021-01-01T00:00:00",
+        "2021-1-1T00:00:00Z",
+        "２０２１-01-01T00:00:00Z",
+    ]
     assert set(evaluate(times.parse_iso, TEXT, texts).values()) == {None}
 
 

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, records
@@ -56,7 +57,9 @@ def test_a_later_load_wins_with_nulls_and_keeps_ids_and_other_days(spark, store)
     after = contents(store)
     coins = [(coin["coin_id"], coin["coin_code"], coin["name"]) for coin in after["dim_coin"]]
     assert coins == [(1, "m", "Renamed"), (2, "a", "Name"), (3, "no currency", "Name")]
-    facts = [(fact["candle_id"], fact["coin_id"], fact["open_time_utc"], fact["volume"]) for fact in after["fact_candle"]]
+    facts = [
+        (fact["candle_id"], fact["coin_id"], fact["open_time_utc"], fact["volume"]) for fact in after["fact_candle"]
+    ]
     assert facts == [(1, 1, at(0), 1), (2, 1, at(1), None), (3, 1, at(30), 1), (4, 2, at(0), 1)]
     assert at(5) in {time["ts_utc"] for time in after["dim_time"]}
     assert store.read(FACT_CANDLE, [date(2021, 1, 5)]).inputFiles() == other_day
@@ -104,7 +107,8 @@ def test_each_kind_of_broken_key_is_caught(store):
 
 def test_another_interval_gets_its_own_facts(spark, store):
     populate(store, frame(spark, STAGED_BATCHES, FIRST_BATCH), Interval("4h", 14_400))
-    assert dict(Star.from_store(store).described_facts().groupBy("interval_name").count().collect()) == {"1h": 3, "4h": 3}
+    by_interval = Star.from_store(store).described_facts().groupBy("interval_name").count()
+    assert dict(by_interval.collect()) == {"1h": 3, "4h": 3}
 
 
 def test_a_stored_interval_is_never_corrected(spark):
@@ -133,6 +137,25 @@ def test_the_ledger_is_the_same_wherever_a_stop_falls(spark, store, last_step, l
     assert [fact["close_price"] for fact in contents(store)["fact_candle"]] == [1, 5, 1, 5]
 
 
+def test_a_batch_that_turns_up_late_is_loaded_and_no_other_again(spark, store):
+    backlog = frame(spark, STAGED_BATCHES, [staged_row(2, "m", 0, price=2), staged_row(3, "m", 0, price=3)])
+    assert resume_loads(backlog.where("batch_id = 3"), store.location) == resume_loads(backlog, store.location) == 1
+    assert sorted(row.batch_id for row in TableStore(spark, store.location).read(LEDGER).collect()) == [2, 3]
+    assert contents(store)["fact_candle"][0]["close_price"] == 2
+
+
+def test_a_load_gives_the_same_tables_when_tasks_die_and_are_run_again(spark, store, tmp_path_factory):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    staging = frame(spark, STAGED_BATCHES, FIRST_BATCH).coalesce(2).mapInArrow(die_on_first_attempt, STAGED_BATCHES)
+    shaky = TableStore(spark, str(tmp_path_factory.mktemp("shaky")))
+    populate(shaky, staging)
+    assert contents(shaky) == contents(store)
+
+
 def legacy_row(candle_id, hour):
     keys = dict.fromkeys(("coin_id", "currency_id", "interval_id"), 1)
     return {"candle_id": candle_id, **keys, "open_time_utc": at(hour), "volume": Decimal(candle_id)}

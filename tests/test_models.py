@@ -43,14 +43,18 @@ def day_vectors(data_dir, value, condition):
 
 
 def volume_shares(data_dir):
-    return {key: volumes / volumes.sum() for key, volumes in day_vectors(data_dir, "volume::DOUBLE", "volume >= 0").items()}
+    return {
+        key: volumes / volumes.sum() for key, volumes in day_vectors(data_dir, "volume::DOUBLE", "volume >= 0").items()
+    }
 
 
 def test_return_quantiles_lie_at_the_right_ranks(spark, data_dir):
     days = sql_records(
-        f"""SELECT currency_id, this.open_time_utc::DATE AS day, list(this.close_price::DOUBLE / past.close_price::DOUBLE - 1) AS moves
+        f"""SELECT currency_id, this.open_time_utc::DATE AS day,
+            list(this.close_price::DOUBLE / past.close_price::DOUBLE - 1) AS moves
         FROM {HOURLY} this JOIN {HOURLY} past USING (coin_id, currency_id)
-        WHERE past.open_time_utc = this.open_time_utc - INTERVAL 1 HOUR AND this.close_price > 0 AND past.close_price > 0
+        WHERE past.open_time_utc = this.open_time_utc - INTERVAL 1 HOUR
+            AND this.close_price > 0 AND past.close_price > 0
         GROUP BY ALL""",
         data_dir,
     )
@@ -66,7 +70,8 @@ def test_return_quantiles_lie_at_the_right_ranks(spark, data_dir):
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     periods = sql_records(
-        """SELECT coalesce(day::VARCHAR, 'all') AS period, count(*) AS staged_rows, count(DISTINCT coin_id) AS distinct_coins,
+        """SELECT coalesce(day::VARCHAR, 'all') AS period, count(*) AS staged_rows,
+            count(DISTINCT coin_id) AS distinct_coins,
             count(DISTINCT (coin_id, vs_currency, date_trunc('second', open_time))) AS distinct_candles
         FROM (SELECT *, extracted_at_utc::DATE AS day FROM staging_candles)
         WHERE COLUMNS(['day', 'coin_id', 'vs_currency', 'open_time']) IS NOT NULL GROUP BY ROLLUP (day)""",
@@ -82,7 +87,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_similar_days_are_the_true_nearest_in_order(spark, data_dir):
-    patterns = day_vectors(data_dir, "ln(close_price::DOUBLE / open_price::DOUBLE)", "open_price > 0 AND close_price > 0")
+    patterns = day_vectors(
+        data_dir, "ln(close_price::DOUBLE / open_price::DOUBLE)", "open_price > 0 AND close_price > 0"
+    )
     unit = {key: vector / np.linalg.norm(vector) for key, vector in patterns.items()}
     matches = defaultdict(dict)
     for row in records(similar_trading_days(spark, data_dir)):
@@ -96,8 +103,11 @@ def test_similar_days_are_the_true_nearest_in_order(spark, data_dir):
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     series = sql_records(
         f"""SELECT list(candle_id) AS ids, list([
-            ln(close_price::DOUBLE / open_price::DOUBLE), ln(high_price::DOUBLE / low_price::DOUBLE), ln(quote_asset_volume)
-        ]) AS features FROM {HOURLY} WHERE COLUMNS('price|quote') > 0 GROUP BY coin_id, currency_id HAVING count(*) >= 48""",
+            ln(close_price::DOUBLE / open_price::DOUBLE),
+            ln(high_price::DOUBLE / low_price::DOUBLE),
+            ln(quote_asset_volume)
+        ]) AS features
+        FROM {HOURLY} WHERE COLUMNS('price|quote') > 0 GROUP BY coin_id, currency_id HAVING count(*) >= 48""",
         data_dir,
     )
     expected = []
@@ -105,14 +115,21 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
         centred = np.array(one["features"]) - np.mean(one["features"], axis=0)
         if centred.std(axis=0).min() >= 1e-9 and np.linalg.det(np.corrcoef(centred.T)) >= 1e-6:
             scores = (centred @ np.linalg.inv(np.cov(centred.T, bias=True)) * centred).sum(axis=1).tolist()
-            expected += [{"candle_id": key, "score": score, "is_anomaly": score > 25} for key, score in zip(one["ids"], scores)]
+            expected += [
+                {"candle_id": key, "score": score, "is_anomaly": score > 25} for key, score in zip(one["ids"], scores)
+            ]
     assert assert_same_rows(candle_anomaly_scores(spark, data_dir).select("candle_id", "score", "is_anomaly"), expected)
 
 
 def test_volume_components_are_the_leading_eigenvectors(spark, data_dir):
     variances, shapes = np.linalg.eigh(np.cov(np.array(list(volume_shares(data_dir).values())).T))
     expected = [
-        {"component": rank, "hour": hour, "loading": loading, "explained_share": float(variances[-rank] / variances.sum())}
+        {
+            "component": rank,
+            "hour": hour,
+            "loading": loading,
+            "explained_share": float(variances[-rank] / variances.sum()),
+        }
         for rank in (1, 2, 3)
         for hour, loading in enumerate((shapes[:, -rank] * np.sign(max(shapes[:, -rank], key=abs))).tolist())
     ]
@@ -123,7 +140,9 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
     shares, rows = volume_shares(medium_dir), records(cluster_trading_days(spark, medium_dir))
     assert sorted(map(day_key, rows)) == sorted(shares)
     vectors, clusters = np.array([shares[day_key(row)] for row in rows]), np.array([row["cluster"] for row in rows])
-    distances = np.array([np.linalg.norm(vectors - vectors[clusters == number].mean(axis=0), axis=1) for number in range(4)])
+    distances = np.array(
+        [np.linalg.norm(vectors - vectors[clusters == number].mean(axis=0), axis=1) for number in range(4)]
+    )
     own = distances[clusters, np.arange(len(rows))]
     np.testing.assert_allclose([row["distance"] for row in rows], own, atol=1e-12)
     assert (distances.argmin(axis=0) == clusters).mean() >= 0.95
@@ -150,7 +169,8 @@ def test_large_moves_are_ranked_better_than_by_the_previous_hour(spark, medium_d
     rows = forecasts.predict_large_moves(spark, medium_dir, str(tmp_path))
     expected = f"""
         WITH used AS (FROM {HOURLY} WHERE low_price > 0 AND high_price >= low_price)
-        SELECT this.coin_id, this.currency_id, this.open_time_utc, this.high_price * 100 > this.low_price * 102 AS large_move,
+        SELECT this.coin_id, this.currency_id, this.open_time_utc,
+            this.high_price * 100 > this.low_price * 102 AS large_move,
             coalesce(past.high_price::DOUBLE / past.low_price::DOUBLE, 1) AS baseline
         FROM used this LEFT JOIN used past ON past.coin_id = this.coin_id AND past.currency_id = this.currency_id
             AND past.open_time_utc = this.open_time_utc - INTERVAL 1 HOUR
@@ -158,8 +178,9 @@ def test_large_moves_are_ranked_better_than_by_the_previous_hour(spark, medium_d
     assert_same_rows(rows.drop("probability"), sql_records(expected, medium_dir))
 
     table = rows.drop("open_time_utc").toPandas()
+    large, small = table[table.large_move], table[~table.large_move]
     areas = {
-        f"{name}_auc": np.sign(table[name][table.large_move].values[:, None] - table[name][~table.large_move].values).mean() / 2 + 0.5
+        f"{name}_auc": np.sign(large[name].values[:, None] - small[name].values).mean() / 2 + 0.5
         for name in ("probability", "baseline")
     }
     assert table.probability.between(0, 1).all()
@@ -174,14 +195,19 @@ def test_a_forecast_knows_nothing_of_its_own_hour_or_later_ones(spark, awkward_d
     hourly, moment = read_hourly_facts(spark, awkward_dir), forecasts.DEFAULT_CUTOFF + timedelta(hours=30)
     factor = F.when(F.col("open_time_utc") >= moment, 7).otherwise(1)
     altered = hourly.withColumns(
-        {name: F.when(factor > 1, F.col(name) * factor).cast("decimal(38, 18)") for name in ("high_price", "quote_asset_volume")}
+        {
+            name: F.when(factor > 1, F.col(name) * factor).cast("decimal(38, 18)")
+            for name in ("high_price", "quote_asset_volume")
+        }
     )
     futures = {"real": hourly, "altered": hourly.where(factor == 1).union(altered.where(factor > 1))}
     results = [
         forecast(facts, forecasts.DEFAULT_CUTOFF, str(tmp_path / name)).where(F.col("open_time_utc") <= moment)
         for name, facts in futures.items()
     ]
-    real, other = ({(row.coin_id, row.currency_id, row.open_time_utc): row[output] for row in rows.collect()} for rows in results)
+    real, other = (
+        {(row.coin_id, row.currency_id, row.open_time_utc): row[output] for row in rows.collect()} for rows in results
+    )
     assert real and {key: other[key] for key in real} == pytest.approx(real, abs=1e-6)
 
 
@@ -195,7 +221,9 @@ def test_planted_regimes_are_recovered(spark):
             if random.random() > 0.03:
                 truth[len(rows)] = "turbulent" if turbulent else "calm"
                 prices = {"low_price": Decimal(1), "high_price": Decimal(f"{np.exp(span):.9f}")}
-                rows.append({"candle_id": len(rows), "coin_id": coin, "currency_id": 1, "open_time_utc": at(hour), **prices})
+                rows.append(
+                    {"candle_id": len(rows), "coin_id": coin, "currency_id": 1, "open_time_utc": at(hour), **prices}
+                )
 
     stretches = evidence_stretches(frame(spark, FACTS, rows))
     model = fit_regimes(stretches)
@@ -207,5 +235,6 @@ def test_planted_regimes_are_recovered(spark):
 
 def test_every_hourly_candle_gets_a_regime(spark, awkward_dir):
     rows = records(market_regimes(spark, awkward_dir))
-    assert sorted(row["candle_id"] for row in rows) == sorted(row["candle_id"] for row in sql_records(HOURLY, awkward_dir))
+    facts = sql_records(HOURLY, awkward_dir)
+    assert sorted(row["candle_id"] for row in rows) == sorted(fact["candle_id"] for fact in facts)
     assert all(0 <= row["turbulent_probability"] <= 1 for row in rows)

@@ -33,7 +33,10 @@ def sequences():
     """Values by key, in runs of equal ones; key 0 has most of them."""
     random = Random(1)
     lengths = {0: 2000, 1: 1, **dict.fromkeys(range(2, 40), 20)}
-    return {key: [v for _ in range(runs) for v in [random.randrange(3)] * random.randint(1, 5)] for key, runs in lengths.items()}
+    return {
+        key: [v for _ in range(runs) for v in [random.randrange(3)] * random.randint(1, 5)]
+        for key, runs in lengths.items()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +98,9 @@ def test_versions_continue_across_slices(rows, sequences, slice_length):
 @pytest.mark.parametrize("decay", [0.3, 0.93, 0.99])
 def test_a_recurrence_forgets_nothing_that_a_loop_keeps(spark, decay):
     addends = [1e20] + [0.0] * 4500 + [1.0, 2.0] * 2000
-    inputs = frame(spark, schema(key=LONG, index=LONG, x=DOUBLE), ({"key": 1, "index": i, "x": x} for i, x in enumerate(addends)))
+    inputs = frame(
+        spark, schema(key=LONG, index=LONG, x=DOUBLE), ({"key": 1, "index": i, "x": x} for i, x in enumerate(addends))
+    )
     result = with_recurrences(inputs, ["key"], "index", s=Recurrence(decay, F.col("x"))).orderBy("index")
     expected = list(accumulate(addends, lambda before, x: decay * before + x))
     np.testing.assert_allclose([row["s"] for row in records(result)], expected, rtol=1e-11, atol=1e-290)
@@ -105,10 +110,14 @@ def test_keys_are_dense_and_independent_of_partitioning(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     known = F.when(F.col("id") % 7 == 0, -F.col("id"))
     unkeyed = [number for number in range(3000) if number % 7]
-    expected = {**{number: -number for number in range(3000)}, **{number: key for key, number in enumerate(unkeyed, 11)}}
+    expected = {
+        **{number: -number for number in range(3000)},
+        **{number: key for key, number in enumerate(unkeyed, 11)},
+    }
     for partitions in (1, 13):
         rows = spark.range(3000).repartition(partitions).withColumns({"key": known, "tied": F.lit(0)})
-        assert {row["id"]: row["key"] for row in records(assign_keys(rows, "key", ["tied", "id"], after=10))} == expected
+        keyed = assign_keys(rows, "key", ["tied", "id"], after=10)
+        assert {row["id"]: row["key"] for row in records(keyed)} == expected
 
 
 def test_the_median_is_exact(spark):
@@ -128,13 +137,17 @@ def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(200_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1))
+    rows = spark.range(200_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
+    )
     joined = attach(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 200_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"], ids=["one_task", "many_tasks"])
+def test_components_follow_long_chains_and_large_stars(spark, configure, coalesce):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": coalesce})
     chain = [(node, node + 1) for node in range(299)]
     star = [(500, node) for node in range(300, 600)]
     edges = frame(spark, schema(source=LONG, target=LONG), ({"source": a, "target": b} for a, b in chain + star))
@@ -152,7 +165,9 @@ def unit_vectors(count: int, dimensions: int, clusters: int) -> np.ndarray:
 
 def vector_frame(spark, vectors, owners=None):
     owners = np.arange(len(vectors)) if owners is None else owners
-    return frame(spark, VECTORS, ({"group": 1, "id": i, "owner": owners[i], "vector": list(v)} for i, v in enumerate(vectors)))
+    return frame(
+        spark, VECTORS, ({"group": 1, "id": i, "owner": owners[i], "vector": list(v)} for i, v in enumerate(vectors))
+    )
 
 
 def true_pairs(vectors: np.ndarray) -> set[tuple[int, int]]:

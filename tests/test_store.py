@@ -60,6 +60,30 @@ def test_an_upsert_rewrites_only_its_days(reopen, rows):
     assert store.read(DATED, [date(2021, 1, 5)]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("table", [PLAIN, DATED], ids=["plain", "dated"])
+def test_many_appends_are_merged_without_losing_rows(reopen, rows, monkeypatch, table):
+    monkeypatch.setattr("wickyard.sources.store.MAX_FOLDERS_PER_DAY", 2)
+    store = reopen()
+    for hour in range(4):
+        store.append(table, rows(1, hour))
+    assert sorted(row.key for row in store.read(table).collect()) == [0, 1, 2, 3]
+    assert len({Path(uri).parent for uri in store.read(table).inputFiles()}) == 2
+
+
+def test_unused_paths_hold_exactly_what_the_tables_do_not(reopen, rows, tmp_path):
+    store = reopen()
+    for hours in ([0, 24], [0], [0]):
+        store.replace(PLAIN, rows(1, *hours))
+        store.replace_days(DATED, rows(1, *hours))
+        store.publish()
+
+    unused = store.unused_paths()
+    files = [*tmp_path.rglob("part-*.parquet"), *tmp_path.glob("manifests/*.json")]
+    needed = {Path(urlsplit(uri).path) for table in (PLAIN, DATED) for uri in store.read(table).inputFiles()}
+    left = {file for file in files if not any(file.is_relative_to(path) for path in unused)}
+    assert left == {*needed, tmp_path / "manifests" / "0000000003.json"}
+
+
 def test_a_prepared_publication_is_finished_once_and_a_torn_one_never(reopen, rows, tmp_path):
     store = reopen()
     store.replace(PLAIN, rows(1, 0))

@@ -48,7 +48,11 @@ def test_a_crash_and_late_repeats_lose_and_double_nothing(spark, awkward_dir, de
     expected = list(by_hand.stream_decode_responses(awkward_dir))
     assert_same_rows(store.read(responses.CANDLE_LOG), expected)
     good = {row["response_id"] for row in expected}
-    bad = {row["response_id"]: row for row in table_records(awkward_dir, "kline_responses") if row["response_id"] not in good}
+    bad = {
+        row["response_id"]: row
+        for row in table_records(awkward_dir, "kline_responses")
+        if row["response_id"] not in good
+    }
     assert_same_rows(store.read(responses.BAD_RESPONSES).drop("cause"), bad.values())
 
 

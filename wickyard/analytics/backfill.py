@@ -27,7 +27,7 @@ _SLICE_HOURS = 4096
 def wanted_stretches(hourly: DataFrame) -> DataFrame:
     """The stretches of wanted hours as epoch hours `first` and `last`: a gap, an incomplete candle, or both."""
     own_hour = period_index(OPEN_TIME, HOUR)
-    flagged = hourly.select(*HOURLY_SERIES, OPEN_TIME, (on_whole_hour(OPEN_TIME) & all_present(*MEASURES)).alias("sound"))
+    flagged = hourly.withColumn("sound", on_whole_hour(OPEN_TIME) & all_present(*MEASURES))
     first = F.coalesce(period_index("previous_open", HOUR) + 1, F.when(on_whole_hour(OPEN_TIME), own_hour))
     return (
         with_history(flagged, HOURLY_SERIES, previous_open=Running(F.max, OPEN_TIME))
@@ -72,8 +72,8 @@ def _entries(slices: DataFrame) -> DataFrame:
     def enter(entered: Column, this: Column) -> Column:
         reached = F.try_element_at(entered, F.lit(-1))["reached"]
         covered = F.greatest(reached - this["origin"], F.lit(0)).cast("int")
-        entry = F.struct(this["origin"].alias("origin"), covered.alias("covered"), this["exits"][covered].alias("reached"))
-        return F.array_append(entered, entry)
+        entry = {"origin": this["origin"], "covered": covered, "reached": this["exits"][covered]}
+        return F.array_append(entered, F.struct(*(value.alias(name) for name, value in entry.items())))
 
     chain = F.sort_array(F.collect_list(F.struct("origin", "exits")))
     nothing = F.array().cast("array<struct<origin: bigint, covered: int, reached: bigint>>")

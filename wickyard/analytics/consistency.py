@@ -26,8 +26,10 @@ def compare_with_hours(facts: DataFrame, intervals: DataFrame) -> DataFrame:
         "interval_id", floor_div(seconds, HOURLY.seconds).alias("expected_hours")
     )
     long_candles = facts.join(spans, "interval_id")
-    covered_hours = long_candles.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("expected_hours") - 1))).select(
-        "candle_id", *HOURLY_SERIES, F.timestamp_micros(F.unix_micros(OPEN_TIME) + F.col("step") * HOUR).alias(OPEN_TIME)
+    covered_hours = (
+        long_candles.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("expected_hours") - 1)))
+        .withColumn(OPEN_TIME, F.timestamp_micros(F.unix_micros(OPEN_TIME) + F.col("step") * HOUR))
+        .select("candle_id", *HOURLY_SERIES, OPEN_TIME)
     )
     sums = (F.sum(name).alias(name) for name in ("quote_asset_volume", "number_of_trades"))
     rolled_up = (
@@ -37,6 +39,7 @@ def compare_with_hours(facts: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     differing = F.array_join(all_labels({name: differs(name, f"rollup.{name}") for name in MEASURES}), ",")
     is_complete = F.col("stored_hours") == F.col("expected_hours")
+    verdict = first_label({"incomplete": ~is_complete, "agrees": differing == "", "differs": F.lit(True)})
     return (
         long_candles.join(rolled_up, "candle_id", "left")
         .fillna(0, ["stored_hours"])
@@ -45,7 +48,7 @@ def compare_with_hours(facts: DataFrame, intervals: DataFrame) -> DataFrame:
             *FACT_KEY,
             "expected_hours",
             "stored_hours",
-            first_label({"incomplete": ~is_complete, "agrees": differing == "", "differs": F.lit(True)}).alias("verdict"),
+            verdict.alias("verdict"),
             F.when(is_complete & (differing != ""), differing).alias("differing_measures"),
         )
     )

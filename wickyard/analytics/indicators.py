@@ -24,7 +24,8 @@ def bands(facts: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFr
     return (
         with_recent_candles(priced(facts), length - 1, moments)
         .where(F.col("index") >= length - 1)
-        .select(*FACT_KEY, "close_price", middle, (middle + width).alias("upper_band"), (middle - width).alias("lower_band"))
+        .withColumns({"upper_band": middle + width, "lower_band": middle - width})
+        .select(*FACT_KEY, "close_price", "middle_band", "upper_band", "lower_band")
     )
 
 

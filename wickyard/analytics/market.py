@@ -128,18 +128,21 @@ def chain_index(hourly: DataFrame, base_level: float = 100.0) -> DataFrame:
         .groupBy("currency_id", OPEN_TIME)
         .agg(F.count("*").alias("constituents"), (F.sum(weight * F.col("ratio")) / F.sum(weight)).alias("growth"))
     )
-    chained = with_history(materialize(hours), ["currency_id"], log_level=Running(F.sum, F.log("growth"), inclusive=True))
+    log_level = Running(F.sum, F.log("growth"), inclusive=True)
+    chained = with_history(materialize(hours), ["currency_id"], log_level=log_level)
     return chained.select(*hours.columns, (F.exp("log_level") * base_level).alias("index_level"))
 
 
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover report by day, with month, year and currency subtotals."""
-    return roll_up_turnover(read_hourly_facts(spark, data_dir), *read_tables(spark, data_dir, "dim_currency", "dim_time"))
+    currencies, times = read_tables(spark, data_dir, "dim_currency", "dim_time")
+    return roll_up_turnover(read_hourly_facts(spark, data_dir), currencies, times)
 
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week each currency's markets are busy."""
-    return profile_week(read_hourly_facts(spark, data_dir), *read_tables(spark, data_dir, "dim_currency", "dim_time"))
+    currencies, times = read_tables(spark, data_dir, "dim_currency", "dim_time")
+    return profile_week(read_hourly_facts(spark, data_dir), currencies, times)
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def latest_closes(hourly: DataFrame) -> DataFrame:
     return (
         closes.join(latest, list(HOURLY_SERIES))
         .groupBy(*latest.columns)
-        .agg(F.max(earlier_time).alias("reference_time"), F.max_by("close_price", earlier_time).alias("reference_price"))
+        .agg(
+            F.max(earlier_time).alias("reference_time"), F.max_by("close_price", earlier_time).alias("reference_price")
+        )
         .withColumnsRenamed({"latest_time": OPEN_TIME, "latest_price": "close_price"})
         .withColumn("change", ratio("close_price", "reference_price") - 1)
     )

@@ -28,7 +28,7 @@ def group_identities(staging: DataFrame, coins: DataFrame) -> DataFrame:
     """
 
     def node(kind: str, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), text.alias("text"))
+        return F.concat(F.lit(f"{kind}:"), text)
 
     def normalised(name: str) -> Column:
         return F.lower(F.trim(name))
@@ -89,15 +89,15 @@ def group_comovers(hourly: DataFrame, threshold: float = 0.7, miss_rate: float =
     """Each coin's group in a market week: all coins that chains of correlations connect it to."""
 
     def node(coin: str) -> Column:
-        return F.struct(*MARKET_WEEK, F.col(coin).alias("coin_id"))
+        return F.concat_ws("/", *MARKET_WEEK, coin)
 
     vectors = weekly_return_vectors(hourly)
     links = linking_pairs(vectors, MARKET_WEEK, threshold, miss_rate)
     groups = connected_groups(
-        vectors.select(F.col("id").alias("member"), node("id").alias("node")),
+        vectors.select(*MARKET_WEEK, F.col("id").alias("member"), node("id").alias("node")),
         links.select(node("source").alias("source"), node("target").alias("target")),
     )
-    return groups.select("node.*", F.col("leader").alias("group_coin_id"), "group_size")
+    return groups.drop("node").withColumnsRenamed({"member": "coin_id", "leader": "group_coin_id"})
 
 
 def day_patterns(hourly: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickyard.analytics.series import (
@@ -113,7 +113,8 @@ def betas(hourly: DataFrame, min_hours: int = 48) -> DataFrame:
         .agg(
             F.count("*").alias("hours"),
             F.covar_pop("own", "market").alias("covariance"),
-            *(F.when(F.max(name) > F.min(name), F.var_pop(name)).alias(f"{name}_variance") for name in ("own", "market")),
+            _variance_unless_constant("own").alias("own_variance"),
+            _variance_unless_constant("market").alias("market_variance"),
         )
     )
     return moments.where(F.col("hours") >= min_hours).select(
@@ -124,6 +125,10 @@ def betas(hourly: DataFrame, min_hours: int = 48) -> DataFrame:
     )
 
 
+def _variance_unless_constant(value: str) -> Column:
+    return F.when(F.max(value) > F.min(value), F.var_pop(value))
+
+
 def return_quantiles(hourly: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per currency and day, quantiles of hourly returns whose rank is off by at most `1 / accuracy` of the count."""
     days = (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from wickyard.analytics.series import OPEN_TIME, SLICE_LENGTH, with_recent_hours
+from wickyard.analytics.series import OPEN_TIME, SLICE_LENGTH
 from wickyard.functions.logic import all_present, computed_once
 from wickyard.functions.numbers import exceeds, floor_div, fraction_part, ratio, sign_of_parts, whole_part
 from wickyard.functions.times import DAY, HOUR, micros_between, period_index

@@ -63,6 +63,7 @@ def hourly_ratios(hourly: DataFrame, **previous: ColumnOrName) -> DataFrame:
 
 
 def has_range() -> Column:
+    """Whether a candle's high and low make sense together."""
     return (F.col("low_price") > 0) & (F.col("high_price") >= F.col("low_price"))
 
 

@@ -12,7 +12,9 @@ WITH days AS (
 )
 SELECT
     currency_id, day, side,
-    (row_number() OVER (PARTITION BY currency_id, day, side ORDER BY round(abs(change), 9) DESC, coin_id))::INTEGER AS rank,
+    (
+        row_number() OVER (PARTITION BY currency_id, day, side ORDER BY round(abs(change), 9) DESC, coin_id)
+    )::INTEGER AS rank,
     coin_id, day_open, day_close, change
 FROM moves
 QUALIFY rank <= 10

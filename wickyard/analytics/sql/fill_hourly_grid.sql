@@ -13,5 +13,6 @@ SELECT
 FROM grid
 ASOF LEFT JOIN (FROM hourly WHERE close_price IS NOT NULL) known
     ON known.coin_id = grid.coin_id AND known.currency_id = grid.currency_id AND known.open_time_utc <= hour_utc
-LEFT JOIN hourly own ON own.coin_id = grid.coin_id AND own.currency_id = grid.currency_id AND own.open_time_utc = hour_utc
+LEFT JOIN hourly own
+    ON own.coin_id = grid.coin_id AND own.currency_id = grid.currency_id AND own.open_time_utc = hour_utc
 WHERE hour_utc >= first_open

@@ -5,9 +5,15 @@ WITH closes AS (
 )
 SELECT
     coin_id, currency_id, open_time_utc,
-    price / max(price) OVER (series RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING) - 1 AS return_1h,
-    price / max(price) OVER (series RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 24 HOUR PRECEDING) - 1 AS return_24h,
-    price / max(price) OVER (series RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 168 HOUR PRECEDING) - 1 AS return_168h,
+    price / max(price) OVER (
+        series RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING
+    ) - 1 AS return_1h,
+    price / max(price) OVER (
+        series RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 24 HOUR PRECEDING
+    ) - 1 AS return_24h,
+    price / max(price) OVER (
+        series RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 168 HOUR PRECEDING
+    ) - 1 AS return_168h,
     ln(1 + return_1h) AS log_return,
     price / first(price) OVER series AS growth
 FROM closes

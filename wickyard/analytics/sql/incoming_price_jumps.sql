@@ -3,7 +3,10 @@ WITH staged AS (
     FROM staging_candles
 ), closes AS (
     SELECT coin_code, currency_code, open_time_utc AS reference_time, close_price AS reference_price
-    FROM fact_candle JOIN dim_coin USING (coin_id) JOIN dim_currency USING (currency_id) JOIN dim_interval USING (interval_id)
+    FROM fact_candle
+    JOIN dim_coin USING (coin_id)
+    JOIN dim_currency USING (currency_id)
+    JOIN dim_interval USING (interval_id)
     WHERE interval_name = '1h' AND close_price > 0
 )
 SELECT staged.*, reference_time, reference_price, close_price::DOUBLE / reference_price::DOUBLE - 1 AS change

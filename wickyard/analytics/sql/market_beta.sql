@@ -6,7 +6,8 @@ WITH closes AS (
     WHERE earlier.open_time_utc = this.open_time_utc - INTERVAL 1 HOUR
 ), paired AS (
     SELECT *, avg(own) OVER (
-        PARTITION BY currency_id, open_time_utc ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+        PARTITION BY currency_id, open_time_utc
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     ) AS market
     FROM moves
 )

@@ -3,7 +3,9 @@ WITH closes AS (
 ), hours AS (
     SELECT
         currency_id, this.open_time_utc, count(*) AS constituents,
-        weighted_avg(this.close_price::DOUBLE / earlier.close_price::DOUBLE, earlier.quote_asset_volume::DOUBLE) AS growth
+        weighted_avg(
+            this.close_price::DOUBLE / earlier.close_price::DOUBLE, earlier.quote_asset_volume::DOUBLE
+        ) AS growth
     FROM closes this JOIN closes earlier USING (coin_id, currency_id)
     WHERE earlier.open_time_utc = this.open_time_utc - INTERVAL 1 HOUR AND earlier.quote_asset_volume > 0
     GROUP BY ALL

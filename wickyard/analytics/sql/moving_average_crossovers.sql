@@ -1,5 +1,7 @@
 WITH sums AS (
-    SELECT *, sum(close_price) OVER (series ROWS 19 PRECEDING) AS fast, sum(close_price) OVER (series ROWS 49 PRECEDING) AS slow
+    SELECT
+        *, sum(close_price) OVER (series ROWS 19 PRECEDING) AS fast,
+        sum(close_price) OVER (series ROWS 49 PRECEDING) AS slow
     FROM fact_candle
     WHERE close_price > 0
     WINDOW series AS (PARTITION BY coin_id, currency_id, interval_id ORDER BY open_time_utc)

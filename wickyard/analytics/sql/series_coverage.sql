@@ -2,7 +2,9 @@ WITH series AS (
     SELECT
         coin_id, currency_id, interval_id, interval_seconds AS step, count(*) AS candles,
         count(*) FILTER (
-            list_count([open_price, high_price, low_price, close_price, volume, quote_asset_volume, number_of_trades]) = 7
+            list_count(
+                [open_price, high_price, low_price, close_price, volume, quote_asset_volume, number_of_trades]
+            ) = 7
         ) AS complete_candles,
         min(open_time_utc) AS first_open, max(open_time_utc) AS last_open,
         (SELECT max(open_time_utc) FROM fact_candle) AS newest

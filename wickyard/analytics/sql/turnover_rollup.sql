@@ -1,7 +1,9 @@
 WITH hourly AS (
     SELECT
         *, unnest(['day', 'month', 'year', 'currency']) AS level,
-        unnest([printf('%04d-%02d-%02d', year, month, day), printf('%04d-%02d', year, month), printf('%04d', year), 'all']) AS period
+        unnest(
+            [printf('%04d-%02d-%02d', year, month, day), printf('%04d-%02d', year, month), printf('%04d', year), 'all']
+        ) AS period
     FROM fact_candle
     JOIN dim_interval USING (interval_id) JOIN dim_currency USING (currency_id) JOIN dim_time ON ts_utc = open_time_utc
     WHERE interval_name = '1h'

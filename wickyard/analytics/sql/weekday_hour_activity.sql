@@ -5,7 +5,8 @@ WITH hourly AS (
     WHERE interval_name = '1h' AND quote_asset_volume >= 0
 )
 SELECT
-    currency_code, day_of_week, hour, count(*) AS candles, avg(turnover) AS mean_turnover, median(turnover) AS median_turnover,
+    currency_code, day_of_week, hour, count(*) AS candles, avg(turnover) AS mean_turnover,
+    median(turnover) AS median_turnover,
     sum(turnover) / nullif(sum(sum(turnover)) OVER (PARTITION BY currency_code), 0) AS turnover_share
 FROM hourly
 GROUP BY currency_code, day_of_week, hour

@@ -1,6 +1,7 @@
 WITH RECURSIVE moves AS MATERIALIZED (
     SELECT
-        coin_id, currency_id, interval_id, open_time_utc, row_number() OVER series AS step, lag(close_price) OVER series AS previous,
+        coin_id, currency_id, interval_id, open_time_utc, row_number() OVER series AS step,
+        lag(close_price) OVER series AS previous,
         greatest(close_price - previous, 0)::DOUBLE AS gain,
         greatest(previous - close_price, 0)::DOUBLE AS loss,
         greatest(high_price - low_price, abs(high_price - previous), abs(low_price - previous))::DOUBLE AS span
@@ -17,5 +18,7 @@ WITH RECURSIVE moves AS MATERIALIZED (
     FROM moves JOIN smoothed USING (coin_id, currency_id, interval_id)
     WHERE moves.step = smoothed.step + 1
 )
-SELECT coin_id, currency_id, interval_id, open_time_utc, if(gains + losses = 0, 50, 100 * gains / (gains + losses)) AS rsi, atr
+SELECT
+    coin_id, currency_id, interval_id, open_time_utc, if(gains + losses = 0, 50, 100 * gains / (gains + losses)) AS rsi,
+    atr
 FROM smoothed

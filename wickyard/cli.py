@@ -115,16 +115,24 @@ def adopt_facts(spark: SparkSession, options: Namespace) -> Problems:
 
 def export(spark: SparkSession, options: Namespace) -> Problems:
     """Copy the warehouse to a relational database."""
-    control_totals(export_star(_published_star(spark, options.warehouse), Database(options.jdbc_url))).show()
+    star = Star.from_store(_published(spark, options.warehouse))
+    control_totals(export_star(star, Database(options.jdbc_url))).show()
     return {}
 
 
 def sql(spark: SparkSession, options: Namespace) -> Problems:
     """Run a Spark SQL statement over the warehouse's five tables."""
-    _published_star(spark, options.warehouse).create_views()
+    Star.from_store(_published(spark, options.warehouse)).create_views()
     return _deliver(spark.sql(options.statement), options.save)
 
 
+def unused(spark: SparkSession, options: Namespace) -> Problems:
+    """List the paths that the warehouse no longer needs. Nothing is removed."""
+    for path in _published(spark, options.warehouse).unused_paths():
+        print(path)
+    return {}
+
+
 def query(spark: SparkSession, options: Namespace) -> Problems:
     """Run one query over a folder of input tables."""
     return _deliver(pkgutil.resolve_name(f"wickyard.{options.name}")(spark, options.data_dir), options.save)
@@ -147,12 +155,12 @@ def _files_under(spark: SparkSession, folder: str, eligible: Column) -> DataFram
     return files
 
 
-def _published_star(spark: SparkSession, location: str) -> Star:
+def _published(spark: SparkSession, location: str) -> TableStore:
     """A mistyped folder must not read as an empty warehouse, which an export would then deliver."""
     store = TableStore(spark, location)
     if not store.version:
         raise SystemExit(f"There is no warehouse at {location}.")
-    return Star.from_store(store)
+    return store
 
 
 def _deliver(result: DataFrame, folder: str | None) -> Problems:
@@ -193,6 +201,7 @@ _COMMANDS = {
     adopt_facts: ("folder", "warehouse"),
     export: ("warehouse", "jdbc_url"),
     sql: ("warehouse", "statement", "--output"),
+    unused: ("warehouse",),
     query: ("name", "data_dir", "--output"),
 }
 

@@ -39,6 +39,7 @@ def fields_of(record: ColumnOrName) -> Column:
 
 
 def unquoted(field: Column) -> Column:
+    """A field's value. Quotes are special only in a field that starts with one."""
     inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

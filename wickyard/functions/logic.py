@@ -11,22 +11,27 @@ ColumnOrName = Column | str
 
 
 def column(value: ColumnOrName) -> Column:
+    """A column, whether it is given as one or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
     return reduce(operator.and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
     return reduce(operator.or_, conditions)
 
 
 def all_present(*values: ColumnOrName) -> Column:
+    """Whether none of the values is null."""
     return all_of(column(value).isNotNull() for value in values)
 
 
 def all_positive(*values: ColumnOrName) -> Column:
+    """Whether all values are above zero. A filter on it also drops nulls."""
     return all_of(column(value) > 0 for value in values)
 
 

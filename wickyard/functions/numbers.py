@@ -65,10 +65,12 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
 
 def whole_part(amount: ColumnOrName) -> Column:
+    """The amount rounded down; see `sign_of_parts`."""
     return F.floor(amount)
 
 
 def fraction_part(amount: ColumnOrName) -> Column:
+    """What the amount has beyond its `whole_part`, never negative."""
     return F.pmod(amount, F.lit(1))
 
 

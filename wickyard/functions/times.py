@@ -37,10 +37,12 @@ def from_epoch_ms(millis: ColumnOrName) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from `start` to `end` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from `start` to `end` in seconds, rounded down."""
     return floor_div(micros_between(start, end), SECOND)
 
 
@@ -50,10 +52,12 @@ def period_index(time: ColumnOrName, length: int) -> Column:
 
 
 def on_whole_hour(time: ColumnOrName) -> Column:
+    """Whether the time is exactly the start of a UTC hour."""
     return F.unix_micros(time) % HOUR == 0
 
 
 def utc_date(time: ColumnOrName) -> Column:
+    """The UTC calendar day."""
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
 
 
@@ -65,6 +69,7 @@ def on_days(time: ColumnOrName, days: Collection[date]) -> Column:
 
 
 def utc_hour(time: ColumnOrName) -> Column:
+    """The UTC hour of the day, from 0 to 23."""
     return F.pmod(period_index(time, HOUR), F.lit(24)).cast("int")
 
 
@@ -88,10 +93,12 @@ def _wall_clock_text(time: ColumnOrName) -> Column:
 
 
 def iso_text(time: ColumnOrName) -> Column:
+    """The time as ISO text, its fraction dropped."""
     return F.concat(F.replace(_wall_clock_text(time), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def compact_stamp(time: ColumnOrName) -> Column:
+    """The time as a compact stamp, which is safe in file names."""
     return F.translate(iso_text(time), "-:", "")
 
 

@@ -43,6 +43,7 @@ def _judged(responses: DataFrame) -> DataFrame:
 
 
 def batch_name(stamp: ColumnOrName) -> Column:
+    """The name under which a collector keeps the batch of the run with this compact stamp."""
     return F.concat(F.lit(BATCH_PREFIX), stamp, F.lit(CSV_SUFFIX))
 
 

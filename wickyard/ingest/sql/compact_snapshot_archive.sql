@@ -1,8 +1,14 @@
 WITH entries AS (
-    SELECT snapshot_id, vs_currency, unnest(market_data, recursive := true), generate_subscripts(market_data, 1) AS position
+    SELECT
+        snapshot_id, vs_currency, unnest(market_data, recursive := true),
+        generate_subscripts(market_data, 1) AS position
     FROM (SELECT DISTINCT * FROM candle_snapshots)
 ), versions AS (
-    SELECT *, row_number() OVER (PARTITION BY coin_id, vs_currency, open_time ORDER BY snapshot_id DESC, position DESC) = 1 AS kept
+    SELECT
+        *,
+        row_number() OVER (
+            PARTITION BY coin_id, vs_currency, open_time ORDER BY snapshot_id DESC, position DESC
+        ) = 1 AS kept
     FROM entries
     WHERE coin_id IS NOT NULL AND vs_currency IS NOT NULL AND open_time IS NOT NULL
 )

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from wickyard.analytics.series import OPEN_TIME, has_range, hours_earlier, with_recent_hours
 from wickyard.functions.numbers import exceeds, ratio
 from wickyard.functions.times import HOUR, WEEK, utc_date, utc_hour
-from wickyard.schemas import HOURLY_SERIES
+from wickyard.schemas import DOUBLE, HOURLY_SERIES, schema
 from wickyard.scratch import materialize, output_folder
 from wickyard.sources.filesystem import unique_path
 from wickyard.sources.store import publish_table
+from wickyard.sources.tables import local_rows
 from wickyard.warehouse.star import read_hourly_facts
 
 log = logging.getLogger(__name__)
@@ -150,9 +151,8 @@ def forecast_turnover(
     """Forecast each series' next hourly turnover. The model and its errors are kept in the output folder."""
     output_dir = output_dir or output_folder(spark, "turnover_model")
     forecasts = turnover_forecasts(read_hourly_facts(spark, data_dir), cutoff, unique_path(output_dir, "model"))
-    errors = forecasts.agg(
-        *(F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)).alias(f"{name}_rmse") for name in ("predicted", "baseline"))
-    )
+    misses = {name: F.col(name) - F.col("actual") for name in ("predicted", "baseline")}
+    errors = forecasts.agg(*(F.sqrt(F.avg(miss**2)).alias(f"{name}_rmse") for name, miss in misses.items()))
     log.info("Turnover forecast: %s", publish_table(errors, "scores", output_dir).first().asDict())
     return forecasts
 
@@ -168,6 +168,6 @@ def predict_large_moves(
         f"{name}_auc": BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(labelled)
         for name in ("probability", "baseline")
     }
-    publish_table(spark.range(1).select(*(F.lit(area).alias(name) for name, area in areas.items())), "scores", output_dir)
+    publish_table(local_rows(spark, schema(**dict.fromkeys(areas, DOUBLE)), [areas.values()]), "scores", output_dir)
     log.info("Large-move forecast: %s", areas)
     return forecasts

@@ -41,9 +41,11 @@ class RegimeModel(NamedTuple):
     stay: np.ndarray
 
     def transitions(self) -> np.ndarray:
+        """The chance of moving from the row's state to the column's within an hour."""
         return np.where(np.eye(2, dtype=bool), self.stay[:, None], 1 - self.stay[:, None])
 
     def long_run_shares(self) -> np.ndarray:
+        """The share of time spent in each state, which is also where a sequence starts."""
         return (1 - self.stay[::-1]) / (2 - self.stay.sum())
 
 

@@ -1,7 +1,6 @@
 """The shapes in which a day's volume spreads over its 24 hours."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +13,7 @@ from wickyard.operators.vectors import divided_by, norm, ordered_values, total
 from wickyard.schemas import DOUBLE, HOURLY_SERIES, INT, schema
 from wickyard.scratch import materialize
 from wickyard.sources.store import publish_table
+from wickyard.sources.tables import local_rows
 from wickyard.warehouse.star import read_hourly_facts
 
 _HOURS = 24
@@ -52,12 +52,15 @@ def principal_shapes(profiles: DataFrame, components: int = 3) -> DataFrame:
     """
     spark = profiles.sparkSession
     if len(profiles.select(F.xxhash64("vector")).distinct().take(components + 1)) <= components:
-        return spark.createDataFrame([], LOADINGS)
+        return local_rows(spark, LOADINGS)
     model = PCA(k=components, inputCol="features").fit(profiles.select(array_to_vector("vector").alias("features")))
-    shapes = np.array([shape * np.sign(shape[np.abs(shape).argmax()]) for shape in model.pc.toArray().T])
-    component, hour = np.indices(shapes.shape).reshape(2, -1)
-    columns = [component + 1, hour, shapes.ravel(), model.explainedVariance.toArray()[component]]
-    return spark.createDataFrame(pa.table(columns, names=LOADINGS.names), LOADINGS)
+    shapes = (shape * np.sign(shape[np.abs(shape).argmax()]) for shape in model.pc.toArray().T)
+    loadings = (
+        (component, hour, loading, share)
+        for component, (shape, share) in enumerate(zip(shapes, model.explainedVariance), 1)
+        for hour, loading in enumerate(shape)
+    )
+    return local_rows(spark, LOADINGS, loadings)
 
 
 def cluster_trading_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

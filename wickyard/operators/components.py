@@ -1,53 +1,87 @@
-"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-from itertools import count
+In each pass every node takes the name of the lowest-hashing node that some task sees it connected
+to, and the edges are renamed to match. A task sees at least single edges, which shrinks any
+component, a long chain included, by a constant factor per pass. The more of a component it sees,
+the faster that goes.
+"""
 
+from collections.abc import Iterator
+from itertools import batched, count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickyard.operators.joins import attach
+from wickyard.schemas import TEXT, schema
 from wickyard.scratch import materialize
+from wickyard.session import ship_task_code
+
+# Bounds the edges that a task holds at a time: a million, with Spark's default batch size.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each `member` the smallest member of its component (`leader`) and their number (`group_size`).
 
-    Each member sits on a `node`; a node may hold several members or none. `edges` joins nodes
-    through its columns `source` and `target`.
+    Each member sits on a `node`, named by a text or a number; a node may hold several members or
+    none. `edges` joins nodes through its columns `source` and `target`.
     """
-    labelled = members.withColumn("label", F.col("node"))
-    for merge in _contract(edges):
+    labelled = members.withColumn("label", F.col("node").cast(TEXT))
+    for merge in _contract(edges.select(F.col("source").cast(TEXT), F.col("target").cast(TEXT))):
         labelled = _relabel(labelled, "label", merge)
-    labelled = materialize(labelled)
     groups = labelled.groupBy("label").agg(F.min("member").alias("leader"), F.count("*").alias("group_size"))
     return attach(labelled, groups, ["label"]).drop("label")
 
 
-def _contract(edges: DataFrame) -> list[DataFrame]:
-    """The successive merges (`node` into `merged`) after which no edge is left.
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each of `size` numbered nodes, the lowest that the edges connect it to."""
+    leaders = np.arange(size)
+    while len(left):
+        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(leaders[leaders], leaders):
+            leaders = leaders[leaders]
+        apart = leaders[left] != leaders[right]
+        left, right = leaders[left[apart]], leaders[right[apart]]
+    return leaders
 
-    In each pass every node takes the name of whichever of itself and its neighbours hashes lowest.
-    That shrinks any component, a long chain included, by a constant factor per pass.
-    """
-    merges = []
-    for seed in count():
-        low, high = F.least("source", "target"), F.greatest("source", "target")
+
+def _contract(edges: DataFrame) -> Iterator[DataFrame]:
+    """The successive merges (`node` into `merged`) after which no edge is left."""
+    ship_task_code()
+    low, high = F.least("source", "target"), F.greatest("source", "target")
+    for seed in map(F.lit, count()):
         edges = materialize(edges.where(low != high).select(low.alias("source"), high.alias("target")).distinct())
         if edges.isEmpty():
-            return merges
-
-        lower_end = F.least(
-            *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in edges.columns)
+            return
+        ends = edges.select(
+            F.array("source", "target").alias("nodes"),
+            F.array(F.xxhash64(seed, "source"), F.xxhash64(seed, "target")).alias("hashes"),
         )
         merge = materialize(
-            edges.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("candidate"))
+            ends.mapInArrow(_propose_names, schema(node=TEXT, name=TEXT))
             .groupBy("node")
-            .agg(F.min("candidate")["end"].alias("merged"))
+            .agg(F.min_by("name", F.xxhash64(seed, "name")).alias("merged"))
         )
-        merges.append(merge)
+        yield merge
         edges = _relabel(_relabel(edges, "source", merge), "target", merge)
 
 
+def _propose_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(batches, _BATCHES_AT_ONCE):
+        ends, hashes = (column.combine_chunks().flatten() for column in pa.Table.from_batches(chunk).columns)
+        by_hash = np.argsort(hashes.to_numpy())
+        # Encoding numbers the nodes in the order in which they appear, so the lowest number has the lowest hash.
+        encoded = ends.take(by_hash).dictionary_encode()
+        numbers = np.empty(len(ends), dtype=int)
+        numbers[by_hash] = encoded.indices.to_numpy()
+        nodes = encoded.dictionary
+        leaders = lowest_connected(len(nodes), numbers[0::2], numbers[1::2])
+        yield pa.record_batch({"node": nodes, "name": nodes.take(leaders)})
+
+
 def _relabel(rows: DataFrame, name: str, merge: DataFrame) -> DataFrame:
     renamed = rows.join(merge.withColumnRenamed("node", name), name, "left")
     return renamed.withColumn(name, F.coalesce("merged", name)).drop("merged")

@@ -9,7 +9,7 @@ from wickyard.scratch import materialize
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join an aggregate with one row per key onto `rows`, in which a key may be hot.
+    """Join a computed frame with one row per key onto `rows`, in which a key may be hot.
 
     Spark does not split a skewed join whose other side comes straight from an aggregation on the
     same keys. Written out first, that side is broadcast if its measured size allows, and otherwise

@@ -71,7 +71,9 @@ def _without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _probes_for_recall(queries: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
+def _probes_for_recall(
+    queries: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int, recall: float
+) -> int:
     """How many cells the queries of a sample must search to find `recall` of their true neighbours."""
     sample = materialize(_sample(queries, _CALIBRATION_QUERIES, seed=1))
     truth = materialize(_exact_search(sample, candidates, count).join(sample, "id"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from wickyard.operators.components import lowest_connected
 from wickyard.operators.joins import attach
 from wickyard.operators.vectors import as_matrix
 from wickyard.schemas import DOUBLE, LONG, schema
@@ -52,7 +53,7 @@ def linking_pairs(
 
     def links_in_tile(tile: pa.Table) -> pa.Table:
         left, right, _ = _matches(tile, threshold)
-        leaders = _leaders(tile.num_rows, left, right)
+        leaders = lowest_connected(tile.num_rows, left, right)
         followers = np.flatnonzero(leaders != np.arange(tile.num_rows))
         return _pair_rows(tile, group, leaders[followers], followers)
 
@@ -99,18 +100,6 @@ def _pair_rows(tile: pa.Table, group: Sequence[str], left: np.ndarray, right: np
     return pa.table({**{name: tile[name].take(left) for name in group}, **ends})
 
 
-def _leaders(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of `size` nodes the lowest node that the edges connect it to."""
-    leaders = np.arange(size)
-    while len(left):
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(leaders[leaders], leaders):
-            leaders = leaders[leaders]
-        apart = leaders[left] != leaders[right]
-        left, right = leaders[left[apart]], leaders[right[apart]]
-    return leaders
-
-
 def hashing_plan(size: int, threshold: float, miss_rate: float, block_rows: int) -> tuple[int, int]:
     """The bits per hash and number of hashes that copy a group's vectors least often; no bits means exact."""
     agreement = 1 - math.acos(threshold) / math.pi

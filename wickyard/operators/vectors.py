@@ -14,10 +14,12 @@ def ordered_values(position: Column, value: Column) -> Column:
 
 
 def total(vector: ColumnOrName) -> Column:
+    """The sum of a vector's entries."""
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def norm(vector: ColumnOrName) -> Column:
+    """A vector's Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickyard.functions.logic import differs, first_label
-from wickyard.operators.joins import stack
+from wickyard.operators.joins import attach, stack
 from wickyard.operators.merge import INSERTED, UNCHANGED, UPDATED
 from wickyard.operators.skew import SLICE, slice_hot_keys
 from wickyard.operators.windows import Running, with_running
@@ -54,13 +54,18 @@ def count_effects(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 def write_pending_batches(store: TableStore, staging: DataFrame) -> int:
     """Load the batches that the ledger lacks and enter them, unpublished. Returns how many there were."""
-    pending = cut_to_seconds(staging).join(store.read(LEDGER), "batch_id", "left_anti")
-    if pending.isEmpty():
+    ledger = store.read(LEDGER).select("batch_id")
+    waiting = staging.select("batch_id").distinct().join(ledger, "batch_id", "left_anti")
+    batch_count, first_batch = waiting.agg(F.count("*"), F.min("batch_id")).first()
+    if not batch_count:
         return 0
+    # The bound reaches the scan, and leaves few ledger entries, if any, to be joined with every row.
+    from_first = F.col("batch_id") >= first_batch
+    recent, entered = cut_to_seconds(staging).where(from_first), ledger.where(from_first)
     as_published = TableStore(store.spark, store.location)
     with scratch_scope(store.spark):
-        verdicts = materialize(judge_batches(pending))
-        accepted = pending.join(rejections(verdicts), "batch_id", "left_anti")
+        verdicts = materialize(judge_batches(recent).join(entered, "batch_id", "left_anti"))
+        accepted = attach(recent, stack([entered, rejections(verdicts).select("batch_id")]), ["batch_id"], "left_anti")
 
         def write_ledger() -> None:
             before = Star.from_store(as_published, FACT_CANDLE.days_of(coded_candles(accepted)))
@@ -68,9 +73,8 @@ def write_pending_batches(store: TableStore, staging: DataFrame) -> int:
             entries = verdicts.join(count_effects(accepted, before.coded_facts()), "batch_id", "left")
             store.append(LEDGER, entries.fillna(0, list(EFFECTS)).withColumn("status", status))
 
-        batch_count, *_ = concurrently(
+        concurrently(
             store.spark,
-            verdicts.count,
             write_ledger,
             lambda: store.append(REJECTED_BATCHES, rejections(verdicts)),
             lambda: load_rows(store, accepted),
@@ -81,7 +85,7 @@ def write_pending_batches(store: TableStore, staging: DataFrame) -> int:
 def resume_loads(staging: DataFrame, location: str) -> int:
     """Continue from whatever is written at `location`, and return the number of batches newly handled.
 
-    Batches must be offered in `batch_id` order: a later call may add higher ids, never lower ones.
+    A batch that turns up after higher ones were loaded is not skipped, and then counts as the later load.
     """
     store = TableStore(staging.sparkSession, location)
     store.finish_interrupted()

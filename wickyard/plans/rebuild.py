@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickyard.functions.logic import first_label
-from wickyard.ingest.snapshots import ARRIVAL_ORDER, delivered_candles, without_repeats
+from wickyard.ingest.snapshots import ARRIVAL_ORDER, delivered_candles
 from wickyard.schemas import INT, LONG, MEASURES, TEXT, TIME, schema
-from wickyard.scratch import materialize, scratch_scope
 from wickyard.session import concurrently
 from wickyard.sources.store import Table, TableStore, open_store
 from wickyard.sources.tables import read_table
@@ -31,15 +30,16 @@ def rebuild(store: TableStore, feed: DataFrame) -> None:
         store.clear(table)
     store.notes[LAST_CANDLE_ID] = 0
 
-    faults = {**{f"null_{name}": F.col(name).isNull() for name in _REQUIRED}, "oversized_measure": has_oversized_measure()}
-    with scratch_scope(store.spark):
-        candles = delivered_candles(without_repeats(feed)).withColumn("reason", first_label(faults))
-        candles = materialize(with_decimal_amounts(candles))
-        concurrently(
-            store.spark,
-            lambda: store.replace(IGNORED_CANDLES, candles.where(F.col("reason").isNotNull())),
-            lambda: load_rows(store, candles.where(F.col("reason").isNull()), ARRIVAL_ORDER),
-        )
+    nulls = {f"null_{name}": F.col(name).isNull() for name in _REQUIRED}
+    reason = first_label({**nulls, "oversized_measure": has_oversized_measure()})
+    # Repeated snapshots can stay in, since the load keeps one version of each candle anyway.
+    candles = delivered_candles(feed)
+    ignored = candles.withColumn("reason", reason).select(*IGNORED_CANDLES.schema.names).dropna(subset="reason")
+    concurrently(
+        store.spark,
+        lambda: store.replace(IGNORED_CANDLES, ignored.distinct()),
+        lambda: load_rows(store, with_decimal_amounts(candles.where(reason.isNull())), ARRIVAL_ORDER),
+    )
     store.publish()
 
 

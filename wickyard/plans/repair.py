@@ -44,7 +44,8 @@ def repair_contents(files: DataFrame) -> DataFrame:
         return F.when((F.col("at")[name] >= 0) & F.forall(data_records, is_old_style), F.col("at")[name]).alias(name)
 
     def repaired_field(field: Column, position: Column) -> Column:
-        times = (F.when(position == F.col("convert")[name], parse(unquoted(field))) for name, parse in _OLD_TIMES.items())
+        value = unquoted(field)
+        times = (F.when(position == F.col("convert")[name], parse(value)) for name, parse in _OLD_TIMES.items())
         return F.coalesce(iso_text(F.coalesce(*times)), field)
 
     def repaired_record(fields: Column, number: Column) -> Column:

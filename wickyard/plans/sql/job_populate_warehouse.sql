@@ -19,7 +19,10 @@ WITH staged AS (
     QUALIFY row_number() OVER (PARTITION BY coin_code ORDER BY batch_id DESC NULLS LAST) = 1
 ), versions AS (
     SELECT coin_code, currency_code, interval_name, fact_candle.* EXCLUDE (coin_id)
-    FROM fact_candle JOIN dim_coin USING (coin_id) JOIN dim_currency USING (currency_id) JOIN dim_interval USING (interval_id)
+    FROM fact_candle
+    JOIN dim_coin USING (coin_id)
+    JOIN dim_currency USING (currency_id)
+    JOIN dim_interval USING (interval_id)
     UNION ALL BY NAME
     SELECT
         coin_id AS coin_code, vs_currency AS currency_code, '1h' AS interval_name,

@@ -12,13 +12,21 @@ WITH staged AS (
 ), versions AS (
     SELECT
         batch_id, coin_id, vs_currency, open_time,
-        (close_time, open_price, high_price, low_price, close_price, volume, quote_asset_volume, number_of_trades) AS content
+        (
+            close_time, open_price, high_price, low_price, close_price, volume, quote_asset_volume, number_of_trades
+        ) AS content
     FROM staged ANTI JOIN rejected USING (batch_id) WHERE loadable
     UNION ALL
     SELECT
         NULL, coin_code, currency_code, open_time_utc,
-        (close_time_utc, open_price, high_price, low_price, close_price, volume, quote_asset_volume, number_of_trades::BIGINT)
-    FROM fact_candle JOIN dim_coin USING (coin_id) JOIN dim_currency USING (currency_id) JOIN dim_interval USING (interval_id)
+        (
+            close_time_utc, open_price, high_price, low_price, close_price, volume, quote_asset_volume,
+            number_of_trades::BIGINT
+        )
+    FROM fact_candle
+    JOIN dim_coin USING (coin_id)
+    JOIN dim_currency USING (currency_id)
+    JOIN dim_interval USING (interval_id)
     WHERE interval_name = '1h'
 ), effects AS (
     SELECT

@@ -21,9 +21,11 @@ class FileSystem:
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
+        """The path with its scheme and authority, percent-encoded."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def absolute_path(self, path: str) -> str:
+        """The path from the file system's root, without scheme and authority."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
     def names_in(self, folder: str) -> list[str]:

@@ -12,7 +12,8 @@ One writer at a time is assumed; a second one fails when it publishes.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+import posixpath
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -27,7 +28,10 @@ from wickyard.scratch import output_folder
 from wickyard.sources.filesystem import FileSystem, unique_path
 from wickyard.sources.tables import local_rows
 
+MAX_FOLDERS_PER_DAY = 32
+_ROWS = "rows"
 _DAY = "utc_day"
+# A table without `dated_by` is kept like a single day of this name.
 _UNDATED = "all"
 
 
@@ -40,6 +44,7 @@ class Table:
     dated_by: str | None = None
 
     def day(self) -> Column:
+        """The day under which a row is stored."""
         is_date = self.schema[self.dated_by].dataType == DATE
         return F.col(self.dated_by) if is_date else utc_date(self.dated_by)
 
@@ -63,9 +68,10 @@ class TableStore:
         self._open_latest()
 
     def has(self, table: Table) -> bool:
+        """Whether the table exists, with or without rows."""
         return table.name in self._folders
 
-    def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, table: Table, days: Iterable[date | str] | None = None) -> DataFrame:
         """The table's rows, or those of some days alone. An absent table is empty."""
         by_day = self._folders.get(table.name, {})
         folders = [folder for day in (by_day if days is None else days) for folder in by_day.get(str(day), [])]
@@ -90,9 +96,12 @@ class TableStore:
         self._folders[table.name] = {**self._folders.get(table.name, {}), **self._write(table, rows)}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.create(table)
+        """Add `rows`. Stored ones are rewritten only to merge a day that many appends have scattered."""
+        by_day = self._folders.setdefault(table.name, {})
         for day, folders in self._write(table, rows).items():
-            self._folders[table.name].setdefault(day, []).extend(folders)
+            by_day.setdefault(day, []).extend(folders)
+        if scattered := [day for day, folders in by_day.items() if len(folders) > MAX_FOLDERS_PER_DAY]:
+            self.replace_days(table, self.read(table, scattered))
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> list[date] | None:
         """Let `rows` replace the stored rows with their keys. Only their days are rewritten, and returned.
@@ -125,6 +134,22 @@ class TableStore:
                 return True
         return False
 
+    def unused_paths(self) -> list[str]:
+        """Older manifests, and the folders of replaced or never published rows. Safe to remove while no job runs."""
+        used = {folder for by_day in self._folders.values() for folders in by_day.values() for folder in folders}
+        partly_used = {posixpath.dirname(folder) for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in self._files.names_in(f"{self.location}/{parent}"):
+                if (folder := f"{parent}/{name}") in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used and name.startswith((_ROWS, _DAY)):
+                    yield f"{self.location}/{folder}"
+
+        older = (name for name in self._files.names_in(self._manifests) if name < f"{self.version:010d}")
+        folders = (path for table in self._folders for path in unused_in(table))
+        return [*(f"{self._manifests}/{name}" for name in older), *folders]
+
     def _open_latest(self) -> None:
         published = [name for name in self._files.names_in(self._manifests) if name.endswith(".json")]
         manifest = self._read_manifest(published[-1]) if published else {"tables": {}, "notes": {}}
@@ -146,7 +171,7 @@ class TableStore:
         return f"{self.version + 1:010d}"
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        folder = unique_path(table.name, "rows")
+        folder = unique_path(table.name, _ROWS)
         path = f"{self.location}/{folder}"
         rows = rows.select(*table.schema.names).to(table.schema)
         if table.dated_by is None:

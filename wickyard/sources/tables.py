@@ -1,6 +1,6 @@
 """The input tables, each a Parquet file or folder named `<table>.parquet` in one data folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Scan several input tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -29,7 +30,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
 
 
-def local_rows(spark: SparkSession, declared: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
+def local_rows(spark: SparkSession, declared: StructType, rows: Iterable[Iterable] = ()) -> DataFrame:
     """A few rows as a frame. Through Arrow, Spark knows their size and starts no Python worker to read them."""
     records = [dict(zip(declared.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -3,5 +3,8 @@ SELECT
     date_trunc('second', open_time) AS open_time_utc, date_trunc('second', close_time) AS close_time_utc,
     COLUMNS('price|volume'), number_of_trades::INTEGER AS number_of_trades
 FROM staging_candles staged JOIN dim_coin ON coin_code = staged.coin_id JOIN dim_currency ON currency_code = vs_currency
-WHERE open_time IS NOT NULL AND close_time IS NOT NULL AND coalesce(staged.number_of_trades BETWEEN -2147483648 AND 2147483647, true)
-QUALIFY row_number() OVER (PARTITION BY coin_code, currency_code, open_time_utc ORDER BY batch_id DESC, line_no DESC) = 1
+WHERE open_time IS NOT NULL AND close_time IS NOT NULL
+    AND coalesce(staged.number_of_trades BETWEEN -2147483648 AND 2147483647, true)
+QUALIFY row_number() OVER (
+    PARTITION BY coin_code, currency_code, open_time_utc ORDER BY batch_id DESC, line_no DESC
+) = 1

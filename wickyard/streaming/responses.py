@@ -31,8 +31,9 @@ CANDLE_LOG = Table(
         **dict.fromkeys(AMOUNTS, DOUBLE),
         number_of_trades=LONG,
     ),
+    dated_by="open_time",
 )
-BAD_RESPONSES = Table("bad_responses", StructType([*RESPONSES, *schema(cause=TEXT)]))
+BAD_RESPONSES = Table("bad_responses", StructType([*RESPONSES, *schema(cause=TEXT)]), dated_by="requested_at")
 
 _COUNTS = dict.fromkeys(("attempts", "answered", "rate_limited", "timeouts", "other_errors"), LONG)
 FETCH_COUNTS = Table("fetch_counts", schema(quarter=TIME, failed_coin=TEXT, **_COUNTS), dated_by="quarter")

@@ -22,7 +22,9 @@ from wickyard.warehouse.staging import has_oversized_measure, is_loadable, is_un
 from wickyard.warehouse.star import Star, amounts_as_doubles
 
 LOADED_SNAPSHOTS = Table("loaded_snapshots", schema(snapshot_id=LONG, received_at=TIME), dated_by="received_at")
-QUARANTINED_SNAPSHOTS = Table("quarantined_snapshots", StructType([*SNAPSHOT_FEED, *schema(reasons=ArrayType(TEXT))]))
+QUARANTINED_SNAPSHOTS = Table(
+    "quarantined_snapshots", StructType([*SNAPSHOT_FEED, *schema(reasons=ArrayType(TEXT))]), dated_by="received_at"
+)
 CLOSED_CANDLES = Table(
     "closed_candles",
     schema(

@@ -7,6 +7,7 @@ WITH hours AS (
 SELECT
     coin_id, vs_currency, opened::DATE AS day, count(*) AS hours,
     arg_min(open_price, opened) AS open_price, max(high_price) AS high_price, min(low_price) AS low_price,
-    arg_max(close_price, opened) AS close_price, sum(volume) AS volume, sum(number_of_trades)::BIGINT AS number_of_trades
+    arg_max(close_price, opened) AS close_price, sum(volume) AS volume,
+    sum(number_of_trades)::BIGINT AS number_of_trades
 FROM hours
 GROUP BY ALL

@@ -5,7 +5,9 @@ WITH signals AS (
 ), pauses AS (
     SELECT
         *, lead(silent_from) OVER (PARTITION BY coin_id, vs_currency ORDER BY silent_from) AS resumed_at,
-        epoch_us(coalesce(resumed_at, (SELECT max(received_at) FROM candle_snapshots))) - epoch_us(silent_from) AS micros
+        epoch_us(
+            coalesce(resumed_at, (SELECT max(received_at) FROM candle_snapshots))
+        ) - epoch_us(silent_from) AS micros
     FROM signals
 )
 SELECT * EXCLUDE (micros), micros // 1_000_000 AS silent_seconds

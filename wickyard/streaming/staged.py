@@ -23,7 +23,13 @@ _BOARD_INPUT = (*_SERIES, *_RECENCY, "close_price", "volume")
 PRICE_BOARD = Table(
     "price_board",
     schema(
-        **_SERIES, open_time=TIME, extracted_at_utc=TIME, batch_id=LONG, close_price=AMOUNT, volume=AMOUNT, rows_seen=LONG
+        **_SERIES,
+        open_time=TIME,
+        extracted_at_utc=TIME,
+        batch_id=LONG,
+        close_price=AMOUNT,
+        volume=AMOUNT,
+        rows_seen=LONG,
     ),
 )
 CURRENT_HOURS = Table(

@@ -30,10 +30,12 @@ def coin_changes(coins: DataFrame, staging: DataFrame, order: Sequence[str] = LO
     """The coins that staging adds or relabels, with their key and `action`. Stored coins keep their key."""
     latest = keep_last(coin_labels(staging, order), ["coin_code"], order)
     changes = only_changes(compare_with_stored(latest, coins, "coin_id", ["coin_code"], LABELS))
-    return assign_keys(changes.select(*coins.columns, "action"), "coin_id", ["coin_code"], highest_key(coins, "coin_id"))
+    last_coin_id = highest_key(coins, "coin_id")
+    return assign_keys(changes.select(*coins.columns, "action"), "coin_id", ["coin_code"], last_coin_id)
 
 
 def staged_currencies(staging: DataFrame) -> DataFrame:
+    """The distinct currency codes, whatever else their rows lack."""
     return staging.select(F.col("vs_currency").alias("currency_code")).dropna().distinct()
 
 

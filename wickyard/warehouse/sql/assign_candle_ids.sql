@@ -3,7 +3,10 @@ WITH incoming AS (
     FROM staging_candles
     WHERE COLUMNS(['coin_id', 'vs_currency', 'open_time', 'close_time']) IS NOT NULL
 ), known AS (
-    FROM fact_candle JOIN dim_coin USING (coin_id) JOIN dim_currency USING (currency_id) JOIN dim_interval USING (interval_id)
+    FROM fact_candle
+    JOIN dim_coin USING (coin_id)
+    JOIN dim_currency USING (currency_id)
+    JOIN dim_interval USING (interval_id)
     WHERE interval_name = '1h'
 )
 SELECT

@@ -4,11 +4,20 @@ WITH staged AS (
     WHERE COLUMNS(['coin_id', 'vs_currency', 'open_time', 'close_time']) IS NOT NULL
 ), marked AS (
     SELECT
-        *, (close_time, open_price, high_price, low_price, close_price, volume, quote_asset_volume, number_of_trades) AS content,
-        content IS DISTINCT FROM lag(content) OVER (PARTITION BY coin_id, vs_currency, open_time ORDER BY batch_id, line_no) AS starts
+        *,
+        (
+            close_time, open_price, high_price, low_price, close_price, volume, quote_asset_volume, number_of_trades
+        ) AS content,
+        content IS DISTINCT FROM lag(content) OVER (
+            PARTITION BY coin_id, vs_currency, open_time ORDER BY batch_id, line_no
+        ) AS starts
     FROM staged
 ), numbered AS (
-    SELECT *, count_if(starts) OVER (PARTITION BY coin_id, vs_currency, open_time ORDER BY batch_id, line_no)::INTEGER AS version
+    SELECT
+        *,
+        count_if(starts) OVER (
+            PARTITION BY coin_id, vs_currency, open_time ORDER BY batch_id, line_no
+        )::INTEGER AS version
     FROM marked
 ), versions AS (
     SELECT

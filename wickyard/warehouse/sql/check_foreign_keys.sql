@@ -7,8 +7,12 @@ WITH facts AS (
     UNION ALL
     SELECT table_name, candle_id, 'interval_id', interval_id, NULL FROM facts ANTI JOIN dim_interval USING (interval_id)
     UNION ALL
-    SELECT table_name, candle_id, 'open_time_utc', NULL, open_time_utc FROM facts ANTI JOIN dim_time ON ts_utc = open_time_utc
+    SELECT table_name, candle_id, 'open_time_utc', NULL, open_time_utc
+    FROM facts
+    ANTI JOIN dim_time ON ts_utc = open_time_utc
     UNION ALL
-    SELECT table_name, candle_id, 'close_time_utc', NULL, close_time_utc FROM facts ANTI JOIN dim_time ON ts_utc = close_time_utc
+    SELECT table_name, candle_id, 'close_time_utc', NULL, close_time_utc
+    FROM facts
+    ANTI JOIN dim_time ON ts_utc = close_time_utc
 )
 FROM unmatched WHERE missing_id IS NOT NULL OR missing_time IS NOT NULL

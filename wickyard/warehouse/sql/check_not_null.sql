@@ -5,7 +5,8 @@ WITH filled AS (
     UNION ALL BY NAME SELECT 'dim_interval' AS table_name, count(*) AS total_rows, count(COLUMNS(*)) FROM dim_interval
     UNION ALL BY NAME SELECT 'dim_time' AS table_name, count(*) AS total_rows, count(COLUMNS(*)) FROM dim_time
     UNION ALL BY NAME SELECT 'fact_candle' AS table_name, count(*) AS total_rows, count(COLUMNS(*)) FROM fact_candle
-    UNION ALL BY NAME SELECT 'legacy_candles' AS table_name, count(*) AS total_rows, count(COLUMNS(*)) FROM legacy_candles
+    UNION ALL BY NAME SELECT 'legacy_candles' AS table_name, count(*) AS total_rows, count(COLUMNS(*))
+    FROM legacy_candles
 )
 SELECT
     table_name, column_name, total_rows, total_rows - filled_rows AS null_rows,

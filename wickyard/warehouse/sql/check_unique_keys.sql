@@ -4,10 +4,13 @@ WITH keyed AS (
     UNION ALL SELECT 'dim_interval', interval_id::VARCHAR, interval_name FROM dim_interval
     UNION ALL SELECT 'dim_time', time_id::VARCHAR, ts_utc::VARCHAR FROM dim_time
     UNION ALL
-    SELECT 'fact_candle', candle_id::VARCHAR, coin_id || '/' || currency_id || '/' || interval_id || '/' || open_time_utc
+    SELECT
+        'fact_candle', candle_id::VARCHAR, coin_id || '/' || currency_id || '/' || interval_id || '/' || open_time_utc
     FROM fact_candle
     UNION ALL
-    SELECT 'legacy_candles', candle_id::VARCHAR, coin_id || '/' || currency_id || '/' || interval_id || '/' || open_time_utc
+    SELECT
+        'legacy_candles', candle_id::VARCHAR,
+        coin_id || '/' || currency_id || '/' || interval_id || '/' || open_time_utc
     FROM legacy_candles
     -- A null key for every table gives an empty one its two rows.
     UNION ALL

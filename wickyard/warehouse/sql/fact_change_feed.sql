@@ -2,9 +2,14 @@ WITH incoming AS (
     SELECT *, coin_id AS coin_code, vs_currency AS currency_code, date_trunc('second', open_time) AS open_time_utc
     FROM staging_candles
     WHERE COLUMNS(['coin_id', 'vs_currency', 'open_time', 'close_time']) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency, open_time_utc ORDER BY batch_id DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY coin_id, vs_currency, open_time_utc ORDER BY batch_id DESC, line_no DESC
+    ) = 1
 ), known AS (
-    FROM fact_candle JOIN dim_coin USING (coin_id) JOIN dim_currency USING (currency_id) JOIN dim_interval USING (interval_id)
+    FROM fact_candle
+    JOIN dim_coin USING (coin_id)
+    JOIN dim_currency USING (currency_id)
+    JOIN dim_interval USING (interval_id)
     WHERE interval_name = '1h'
 )
 SELECT

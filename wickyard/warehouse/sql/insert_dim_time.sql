@@ -3,7 +3,8 @@ WITH seconds AS (
 )
 SELECT
     epoch(ts_utc)::BIGINT AS time_id, ts_utc, ts_utc::DATE AS date,
-    year(ts_utc)::INTEGER AS year, month(ts_utc)::INTEGER AS month, day(ts_utc)::INTEGER AS day, hour(ts_utc)::INTEGER AS hour,
+    year(ts_utc)::INTEGER AS year, month(ts_utc)::INTEGER AS month, day(ts_utc)::INTEGER AS day,
+    hour(ts_utc)::INTEGER AS hour,
     dayofweek(ts_utc)::INTEGER AS day_of_week, weekofyear(ts_utc)::INTEGER AS week_of_year
 FROM seconds
 WHERE ts_utc IS NOT NULL AND epoch(ts_utc) NOT IN (SELECT time_id FROM dim_time)

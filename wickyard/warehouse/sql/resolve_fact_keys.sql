@@ -8,7 +8,9 @@ SELECT
         WHEN open_time_id IS NULL THEN 'open_time'
         WHEN close_time_id IS NULL THEN 'close_time'
     END AS missing
-FROM (SELECT *, (SELECT interval_id FROM dim_interval WHERE interval_name = '1h') AS interval_id FROM staging_candles) staged
+FROM (
+    SELECT *, (SELECT interval_id FROM dim_interval WHERE interval_name = '1h') AS interval_id FROM staging_candles
+) staged
 LEFT JOIN dim_coin ON coin_code = staged.coin_id
 LEFT JOIN dim_currency ON currency_code = vs_currency
 LEFT JOIN dim_time opens ON opens.ts_utc = date_trunc('second', open_time)

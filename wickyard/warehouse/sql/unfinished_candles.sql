@@ -1,7 +1,9 @@
 WITH staged AS (
     SELECT
         * REPLACE (date_trunc('second', open_time) AS open_time),
-        (epoch(date_trunc('second', close_time)) - epoch(date_trunc('second', extracted_at_utc)))::BIGINT AS seconds_early
+        (
+            epoch(date_trunc('second', close_time)) - epoch(date_trunc('second', extracted_at_utc))
+        )::BIGINT AS seconds_early
     FROM staging_candles
     WHERE COLUMNS(['coin_id', 'vs_currency', 'open_time', 'close_time']) IS NOT NULL
 )

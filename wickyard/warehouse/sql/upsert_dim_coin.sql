@@ -8,7 +8,9 @@ SELECT
     coin_code,
     coalesce(
         coin_id,
-        (SELECT coalesce(max(coin_id), 0) FROM dim_coin) + row_number() OVER (PARTITION BY coin_id IS NULL ORDER BY coin_code)
+        (SELECT coalesce(max(coin_id), 0) FROM dim_coin) + row_number() OVER (
+            PARTITION BY coin_id IS NULL ORDER BY coin_code
+        )
     ) AS coin_id,
     coalesce(incoming.symbol, dim_coin.symbol) AS symbol,
     coalesce(incoming.name, dim_coin.name) AS name,

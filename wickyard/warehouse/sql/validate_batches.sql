@@ -1,7 +1,8 @@
 WITH staged AS (
     SELECT
         *, date_trunc('second', open_time) AS open_second,
-        coin_id IS NOT NULL AND vs_currency IS NOT NULL AND open_time IS NOT NULL AND close_time IS NOT NULL AS loadable,
+        coin_id IS NOT NULL AND vs_currency IS NOT NULL AND open_time IS NOT NULL AND close_time IS NOT NULL
+            AS loadable,
         symbol IS NOT NULL AND name IS NOT NULL AS labelled
     FROM staging_candles
 ), counted AS (

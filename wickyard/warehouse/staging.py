@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickyard.functions.logic import all_labels, all_of, all_present, any_of
+from wickyard.functions.logic import all_labels, all_of, all_present
 from wickyard.functions.numbers import beyond_int32
 from wickyard.functions.times import whole_seconds
 from wickyard.operators.joins import attach, stack
@@ -34,12 +34,13 @@ def is_unlabelled() -> Column:
 
 
 def has_oversized_measure() -> Column:
-    """Whether a row has a measure that its type in the fact table cannot hold, such as infinity."""
-    amounts = (F.col(name).isNotNull() & F.col(name).try_cast(AMOUNT).isNull() for name in AMOUNTS)
-    return beyond_int32("number_of_trades") | any_of(amounts)
+    """Whether a row has a measure that the fact table cannot hold. To Spark, NaN is larger than any number."""
+    largest = F.greatest(*(F.abs(name) for name in AMOUNTS), F.lit(0.0))
+    return beyond_int32("number_of_trades") | (largest >= 10.0 ** (AMOUNT.precision - AMOUNT.scale))
 
 
 def with_decimal_amounts(candles: DataFrame) -> DataFrame:
+    """The candles with their doubles as the warehouse's decimals."""
     return candles.withColumns({name: F.col(name).try_cast(AMOUNT) for name in AMOUNTS})
 
 

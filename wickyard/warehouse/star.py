@@ -23,6 +23,8 @@ CODED_KEY = ("coin_code", "currency_code", "open_time_utc")
 
 
 class Interval(NamedTuple):
+    """A candle length, as the interval dimension holds it."""
+
     name: str
     seconds: int
 
@@ -41,6 +43,7 @@ class Star(NamedTuple):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The five input tables of a data folder."""
         return cls(*(read_table(spark, data_dir, table.name) for table in STAR_TABLES))
 
     @classmethod
@@ -49,6 +52,7 @@ class Star(NamedTuple):
         return cls(*(store.read(table, days if table.dated_by else None) for table in STAR_TABLES))
 
     def by_name(self) -> dict[str, DataFrame]:
+        """The tables under their stored names."""
         return {table.name: rows for table, rows in zip(STAR_TABLES, self)}
 
     def create_views(self) -> None:
@@ -99,8 +103,10 @@ def facts_of(facts: DataFrame, intervals: DataFrame, interval: Interval = HOURLY
 
 
 def read_hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's hourly facts, which most analyses start from."""
     return facts_of(*read_tables(spark, data_dir, FACT_CANDLE.name, DIM_INTERVAL.name))
 
 
 def amounts_as_doubles(facts: DataFrame) -> DataFrame:
+    """The facts with their decimals as doubles, the type in which they were delivered."""
     return facts.withColumns({name: F.col(name).cast("double") for name in AMOUNTS})
