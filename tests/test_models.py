@@ -1,12 +1,13 @@
 """Estimates and models against brute force, planted truth and held-out hours."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tests.support.comparing import assert_same_rows, records, sql_records
 from tests.support.frames import at, frame
@@ -16,8 +17,8 @@ from wickyard.analytics.returns import QUANTILES, approx_return_quantiles
 from wickyard.models import forecasts
 from wickyard.models.per_series import candle_anomaly_scores
 from wickyard.models.regimes import evidence_stretches, fit_regimes, label_regimes, market_regimes
-from wickyard.models.volume_profiles import cluster_trading_days, intraday_volume_components
-from wickyard.schemas import FACTS
+from wickyard.models.volume_profiles import assign_clusters, cluster_trading_days, intraday_volume_components
+from wickyard.schemas import DOUBLE, FACTS, LONG, schema
 from wickyard.warehouse.star import read_hourly_facts
 
 HOURLY = "(FROM fact_candle JOIN dim_interval USING (interval_id) WHERE interval_name = '1h')"
@@ -149,6 +150,19 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
     assert (own**2).sum() <= 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_planted_habits_get_a_cluster_each_despite_days_with_one_huge_hour(spark):
+    random = np.random.default_rng(8)
+    habits = np.arange(900) % 3
+    volumes = random.lognormal(0.5 * np.cos((np.arange(24) - 8 * habits[:, None]) * np.pi / 12), 0.4)
+    volumes[np.arange(40), random.integers(24, size=40)] *= 20
+    shares = volumes / volumes.sum(axis=1, keepdims=True)
+    days = ({"habit": habit, "vector": list(vector)} for habit, vector in zip(habits, shares))
+
+    clustered = records(assign_clusters(frame(spark, schema(habit=LONG, vector=ArrayType(DOUBLE)), days)))
+    matches = Counter((day["habit"], day["cluster"]) for day in clustered).most_common(3)
+    assert len({cluster for (_, cluster), _ in matches}) == 3 and all(size > 250 for _, size in matches)
+
+
 def test_the_turnover_forecast_beats_the_previous_hour(spark, medium_dir, tmp_path):
     rows = forecasts.forecast_turnover(spark, medium_dir, str(tmp_path))
     expected = f"""

@@ -70,6 +70,24 @@ def test_arrival_order_does_not_matter(spark, awkward_dir, deliver, source, job,
     assert_matches_sql(store.read(table), sql_for(query), awkward_dir)
 
 
+def test_an_interrupted_replay_continues_and_a_finished_one_counts_nothing_again(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    publish = TableStore.publish
+
+    def crash_in_second_increment(store):
+        if store.version == 1:
+            raise InterruptedError
+        publish(store)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TableStore, "publish", crash_in_second_increment)
+        staged.stream_latest_candle(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        board = staged.stream_latest_candle(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(board, sql_for(staged.stream_latest_candle), awkward_dir)
+
+
 def test_ids_once_given_never_change_and_bad_snapshots_are_set_aside(spark, awkward_dir, deliver):
     def ids(store):
         return set(store.read(FACT_CANDLE).select("candle_id", "coin_id", "currency_id", "open_time_utc").collect())

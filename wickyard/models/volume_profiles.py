@@ -1,5 +1,7 @@
 """The shapes in which a day's volume spreads over its 24 hours."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
@@ -12,6 +14,7 @@ from wickyard.functions.times import on_whole_hour, utc_date, utc_hour
 from wickyard.operators.vectors import divided_by, norm, ordered_values, total
 from wickyard.schemas import DOUBLE, HOURLY_SERIES, INT, schema
 from wickyard.scratch import materialize
+from wickyard.session import concurrently
 from wickyard.sources.store import publish_table
 from wickyard.sources.tables import local_rows
 from wickyard.warehouse.star import read_hourly_facts
@@ -30,13 +33,18 @@ def volume_profiles(hourly: DataFrame) -> DataFrame:
     return materialize(divided_by(days.where(F.array_size("vector") == _HOURS), total("vector")))
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add each profile's k-means `cluster`."""
+def assign_clusters(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
+    """Add each profile's k-means `cluster`, from the tightest of several `starts`.
+
+    Days with one huge hour attract starting centres, so a single start can spend its clusters on a
+    few such days and leave two common habits merged.
+    """
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=clusters, predictionCol="cluster", maxIter=40, tol=1e-4, seed=0).fit(points)
-    return model.transform(points).drop("features")
+    learners = (KMeans(k=clusters, predictionCol="cluster", maxIter=40, tol=1e-4, seed=seed) for seed in range(starts))
+    models = concurrently(profiles.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dense, repeatable surrogate keys."""
+"""Finding repeated keys, and giving out dense, repeatable surrogate keys."""
 
 import json
 from collections.abc import Sequence
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from wickyard.scratch import materialize
 
 
+def repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of `key` that several rows hold, with their number of `copies`."""
+    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+
 def highest_key(rows: DataFrame, key: str) -> int:
     """The largest value of `key`, 0 if there are no rows."""
     return rows.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]

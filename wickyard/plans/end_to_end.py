@@ -10,15 +10,14 @@ from wickyard.ingest.csv_archive import STRICT_PARSERS, parse_columns
 from wickyard.operators.picking import keep_first
 from wickyard.plans.collect import TidySummary, extract_and_tidy, read_recorded_runs
 from wickyard.plans.populate import open_warehouse
-from wickyard.schemas import LONG, STAGING, TEXT, schema
-from wickyard.scratch import materialize, scratch_scope
+from wickyard.schemas import INT, LONG, STAGING, TEXT, schema
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tidy_csv import read_tidy_csv
 from wickyard.warehouse.dimensions import LABELS
 from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
 from wickyard.warehouse.star import HOURLY, Interval, Star, amounts_as_doubles
 
-STAGED_RUNS = Table("staged_runs", StructType([*schema(run_id=LONG), *STAGING]))
+STAGED_RUNS = Table("staged_runs", StructType([*schema(run_id=LONG), *STAGING, *schema(bad_values=INT)]))
 FAILED_RUNS = Table("failed_runs", schema(run_id=LONG, stage=TEXT, coin_id=TEXT, cause=TEXT))
 
 
@@ -34,15 +33,14 @@ def unloadable_runs(typed: DataFrame) -> DataFrame:
 def load_tidy_runs(store: TableStore, csv_folder: str, interval: Interval = HOURLY) -> None:
     """Replace `STAGED_RUNS` with a folder of tidy batches and load them, later runs winning. Nothing is published.
 
-    The runs that the warehouse could not hold are left out and listed in `FAILED_RUNS`.
+    The runs that the warehouse could not hold are not loaded, and are listed in `FAILED_RUNS`.
     """
-    with scratch_scope(store.spark):
-        typed = materialize(parse_columns(read_tidy_csv(store.spark, csv_folder, as_text=True), STRICT_PARSERS))
-        store.replace(FAILED_RUNS, unloadable_runs(typed).withColumn("stage", F.lit("staging")))
-        sound = typed.join(store.read(FAILED_RUNS), "run_id", "left_anti")
-        # CSV turns an empty label, like the quote asset's own symbol, into a null that no dimension takes.
-        store.replace(STAGED_RUNS, sound.fillna("", list(LABELS)))
-    load_rows(store, store.read(STAGED_RUNS), ["run_id"], interval)
+    store.replace(STAGED_RUNS, parse_columns(read_tidy_csv(store.spark, csv_folder, as_text=True), STRICT_PARSERS))
+    staged = store.read(STAGED_RUNS)
+    store.replace(FAILED_RUNS, unloadable_runs(staged).withColumn("stage", F.lit("staging")))
+    sound = staged.join(store.read(FAILED_RUNS), "run_id", "left_anti")
+    # CSV turns an empty label, like the quote asset's own symbol, into a null that no dimension takes.
+    load_rows(store, sound.fillna("", list(LABELS)), ["run_id"], interval)
 
 
 def load_responses(

@@ -28,9 +28,12 @@ class FileSystem:
         """The path from the file system's root, without scheme and authority."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside `folder`, sorted; none if it is absent."""
-        if not self._hadoop.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
@@ -56,8 +59,8 @@ class FileSystem:
             stream.close()
 
     def rename_new(self, source: str, target: str) -> None:
-        """Rename a file, failing if `target` exists."""
-        if self._hadoop.exists(self._path(target)) or not self._hadoop.rename(self._path(source), self._path(target)):
+        """Rename a file or folder, failing if `target` exists."""
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
     @contextmanager

@@ -167,4 +167,4 @@ def purge_duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and natural keys that the legacy facts repeat, with their counts."""
-    return repeated_keys({"legacy_candles": read_table(spark, data_dir, "legacy_candles")}).drop("key_text")
+    return repeated_keys({"legacy_candles": read_table(spark, data_dir, "legacy_candles")})

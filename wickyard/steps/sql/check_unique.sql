@@ -1,9 +1,10 @@
-SELECT 'legacy_candles' AS table_name, *, count(*) AS copies
-FROM (
-    SELECT 'primary' AS key_kind, [candle_id] AS key_ids, NULL AS key_time FROM legacy_candles
-    UNION ALL
-    SELECT 'natural', [coin_id, currency_id, interval_id], open_time_utc FROM legacy_candles
-    WHERE COLUMNS(['coin_id', 'currency_id', 'interval_id', 'open_time_utc']) IS NOT NULL
-)
-GROUP BY ALL
-HAVING copies > 1
+SELECT 'legacy_candles' AS table_name, 'primary' AS key_kind, candle_id, count(*) AS copies
+FROM legacy_candles
+GROUP BY ALL HAVING copies > 1
+UNION ALL BY NAME
+SELECT
+    'legacy_candles' AS table_name, 'natural' AS key_kind,
+    coin_id, currency_id, interval_id, open_time_utc, count(*) AS copies
+FROM legacy_candles
+WHERE COLUMNS(['coin_id', 'currency_id', 'interval_id', 'open_time_utc']) IS NOT NULL
+GROUP BY ALL HAVING copies > 1

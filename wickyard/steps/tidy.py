@@ -45,7 +45,7 @@ def compact_stamp_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidy rows of every readable snapshot file, also where another file fails its run."""
-    return tidy_rows(_readable_files(spark, data_dir))
+    return tidy_rows(with_iso_stamps(_readable_files(spark, data_dir)))
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def sink_tidy_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Salvage the readable snapshot files of all runs as CSV in a new folder, and return the rows as read back."""
     folder = output_dir or output_folder(spark, "tidy")
     snapshots = _readable_files(spark, data_dir)
-    write_tidy_csv(tidy_rows(snapshots), folder, *count_runs_and_rows(snapshots))
+    write_tidy_csv(tidy_rows(with_iso_stamps(snapshots)), folder, *count_runs_and_rows(snapshots))
     return read_tidy_csv(spark, folder)
 
 

@@ -1,34 +1,53 @@
-"""Feeding a stored table through a streaming job, for backfills and restart drills."""
+"""Feeding a stored table through a streaming job, to catch up on history in steps of bounded size."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickyard.schemas import TIME
+from wickyard.sources.filesystem import FileSystem, unique_path
 from wickyard.sources.store import TableStore
 
 StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
+_INCREMENT = "increment"
 
 
 def replay(rows: DataFrame, order: str, job: StreamingJob, location: str, increments: int = 3) -> TableStore:
     """Deliver `rows` to `job` in about equal increments along the non-null column `order`.
 
-    The job is started anew for each increment and stops when it has caught up, so every increment
-    after the first resumes from saved progress alone. Returns the store as finally published.
+    The increments wait in `<location>/waiting`, and move one by one to `<location>/inbox`, which the
+    job reads. The job is started anew for each and stops when it has caught up, so it always resumes
+    from saved progress alone. A second call for the same location delivers only what is still waiting.
+    Returns the store as finally published.
     """
     spark = rows.sparkSession
-    inbox = f"{location}/inbox"
-    position = F.unix_micros(order) if rows.schema[order].dataType == TIME else F.col(order)
-    shares = [step / increments for step in range(increments)]
-    cuts = sorted(set((rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [])[1:]))
-
-    for after, up_to in pairwise([None, *cuts, None]):
-        increment = rows if after is None else rows.where(position > after)
-        increment = increment if up_to is None else increment.where(position <= up_to)
-        increment.write.mode("append").parquet(inbox)
-        stream = spark.readStream.schema(rows.schema).parquet(inbox)
+    files = FileSystem(spark, location)
+    waiting, inbox = f"{location}/waiting", f"{location}/inbox"
+    if not files.exists(waiting):
+        draft = unique_path(location, "draft")
+        _write_increments(rows, order, increments, draft)
+        files.rename_new(draft, waiting)
+    files.create_folder(inbox)
+
+    def catch_up() -> None:
+        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
         job(stream, location).trigger(availableNow=True).start().awaitTermination()
+
+    if files.names_in(inbox):
+        catch_up()
+    for name in files.names_in(waiting):
+        if name.startswith(_INCREMENT):
+            files.rename_new(f"{waiting}/{name}", f"{inbox}/{name}")
+            catch_up()
     return TableStore(spark, location)
+
+
+def _write_increments(rows: DataFrame, order: str, increments: int, folder: str) -> None:
+    """One subfolder per increment, named so that they sort in order."""
+    position = F.unix_micros(order) if rows.schema[order].dataType == TIME else F.col(order)
+    shares = [step / increments for step in range(1, increments + 1)]
+    ends = rows.agg(F.percentile_approx(position, shares, 30 * increments)).first()[0] or [0]
+    number = F.array_size(F.filter(F.lit(ends), lambda end: end < position))
+    rows.withColumn(_INCREMENT, F.lpad(number.cast("string"), 6, "0")).write.partitionBy(_INCREMENT).parquet(folder)

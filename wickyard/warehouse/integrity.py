@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wickyard.functions.logic import all_present
 from wickyard.operators.joins import attach, stack
-from wickyard.schemas import FACT_KEY, LONG, TEXT, TIME
+from wickyard.operators.keys import repeats
+from wickyard.schemas import FACT_KEY, TIME
 from wickyard.sources.store import publish_table
 from wickyard.sources.tables import read_table
 from wickyard.warehouse.star import DIM_COIN, DIM_CURRENCY, DIM_INTERVAL, DIM_TIME, Star
@@ -47,27 +48,16 @@ def _required_columns(name: str, rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if name in NATURAL_KEYS or column == "candle_id"]
 
 
-def _key_values(name: str, rows: DataFrame) -> DataFrame:
-    """Each row's complete keys in one layout for all tables, so that a single aggregation checks them all."""
-
-    def key_value(kind: str, columns: Sequence[str]) -> Column:
-        by_type = {of: [part for part in columns if rows.schema[part].dataType == of] for of in (LONG, TEXT, TIME)}
-        return F.struct(
-            F.lit(kind).alias("key_kind"),
-            F.array(*by_type[LONG]).cast("array<bigint>").alias("key_ids"),
-            F.coalesce(*by_type[TEXT], F.lit(None).cast(TEXT)).alias("key_text"),
-            F.coalesce(*by_type[TIME], F.lit(None).cast(TIME)).alias("key_time"),
-            all_present(*columns).alias("complete"),
-        )
-
-    values = F.array(*(key_value(kind, columns) for kind, columns in _keys_of(name, rows).items()))
-    return rows.select(F.lit(name).alias("table_name"), F.inline(values)).where("complete").drop("complete")
-
-
 def repeated_keys(tables: Tables) -> DataFrame:
-    """The primary and natural key values that several rows hold, with their `copies`. Null keys pass."""
-    values = stack(_key_values(name, rows) for name, rows in tables.items())
-    return values.groupBy(*values.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    """The primary and natural key values that several rows hold, with their `copies`. Null keys pass.
+
+    A value stands in its key's own columns, and the columns of other keys are null.
+    """
+    return stack(
+        repeats(rows.where(all_present(*key)), key).withColumns({"table_name": F.lit(name), "key_kind": F.lit(kind)})
+        for name, rows in tables.items()
+        for kind, key in _keys_of(name, rows).items()
+    )
 
 
 def summarize_keys(tables: Tables, repeated: DataFrame) -> DataFrame:

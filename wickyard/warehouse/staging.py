@@ -7,6 +7,7 @@ from wickyard.functions.logic import all_labels, all_of, all_present
 from wickyard.functions.numbers import beyond_int32
 from wickyard.functions.times import whole_seconds
 from wickyard.operators.joins import attach, stack
+from wickyard.operators.keys import repeats
 from wickyard.schemas import AMOUNT, AMOUNTS, CANDLE_KEY, LOAD_ORDER
 from wickyard.sources.tables import read_table
 
@@ -104,15 +105,11 @@ def offending_rows(staging: DataFrame) -> DataFrame:
     """One row per staged row and `fault` of `BATCH_FAULTS` that it takes part in."""
     batch_coin, batch_candle = ["batch_id", "coin_id"], ["batch_id", *CANDLE_KEY]
     labelled, loadable = staging.where(all_present("coin_id", "symbol", "name")), staging.where(is_loadable())
-
-    def repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.groupBy(*keys).count().where(F.col("count") > 1)
-
-    relabelled = repeated(labelled.select(*batch_coin, "symbol", "name").distinct(), batch_coin)
+    relabelled = repeats(labelled.select(*batch_coin, "symbol", "name").distinct(), batch_coin)
     by_fault = {
         "unlabelled_coins": staging.where(is_unlabelled()),
         "conflicting_coins": attach(labelled, relabelled, batch_coin, "left_semi"),
-        "repeated_keys": attach(loadable, repeated(loadable, batch_candle), batch_candle, "left_semi"),
+        "repeated_keys": attach(loadable, repeats(loadable, batch_candle), batch_candle, "left_semi"),
         "overflow_rows": loadable.where(beyond_int32("number_of_trades")),
     }
     return stack(rows.select(*LOAD_ORDER, F.lit(fault).alias("fault"), *CANDLE_KEY) for fault, rows in by_fault.items())
