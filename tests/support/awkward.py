@@ -234,7 +234,7 @@ def _responses(random: Random) -> list[dict]:
                     {
                         "response_id": len(rows),
                         "run_id": run,
-                        "run_at": START + run * HOUR + (0.9 - place) * SECOND,
+                        "run_at": START + run * HOUR + (0.9 - place - 5 * (status == 429)) * SECOND,
                         "coin_id": code,
                         "vs_currency": currency,
                         "requested_at": START + random.randrange(200) * HOUR / 4 - random.choice([0, 1e-6]) * SECOND,
@@ -367,6 +367,7 @@ def _csv_files() -> list[dict]:
         header,
         'open_time,"na,me",open_time,,Name\n-1,a,2000,b,c,surplus\n',
         f"what,ever\n{record(new)}",
+        *(f'{header}\n{record(old)}\n{old[0]},alpha,al,"cut, off{end}' for end in ("", "\n")),
     ]
 
     files = [(f"desk {number}", "market_tidy_1.csv", 0, content) for number, content in enumerate(contents)]

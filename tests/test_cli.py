@@ -63,9 +63,10 @@ def test_a_copied_warehouse_follows_the_feed(spark, small_dir, tmp_path):
     assert after.facts.count() == before.facts.count() + 1
 
 
-def test_an_older_fact_table_is_adopted_without_its_duplicates(spark, small_dir, tmp_path):
+def test_adoption_drops_duplicates_and_reports_keys_without_a_dimension_row(spark, small_dir, tmp_path, capsys):
     legacy = f"{small_dir}/legacy_candles.parquet"
-    assert main(["adopt-facts", legacy, str(tmp_path)]) == 0
+    assert main(["adopt-facts", legacy, str(tmp_path)]) == 1
+    assert "Facts without a dimension row" in capsys.readouterr().out
     assert 0 < Star.from_store(TableStore(spark, str(tmp_path))).facts.count() < spark.read.parquet(legacy).count()
 
 

@@ -1,5 +1,6 @@
 """What loading promises beyond its result: repeatability, stable ids, and all or nothing."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
@@ -30,12 +31,17 @@ def contents(store):
     return {name: sorted(records(rows), key=str) for name, rows in Star.from_store(published).by_name().items()}
 
 
+@pytest.fixture(scope="module")
+def first_load(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("first_load")
+    populate(TableStore(spark, str(folder)), frame(spark, STAGED_BATCHES, FIRST_BATCH))
+    return folder
+
+
 @pytest.fixture
-def store(spark, tmp_path):
-    """A warehouse that holds `FIRST_BATCH`."""
-    store = TableStore(spark, str(tmp_path))
-    populate(store, frame(spark, STAGED_BATCHES, FIRST_BATCH))
-    return store
+def store(spark, first_load, tmp_path):
+    """The test's own copy of a warehouse that holds `FIRST_BATCH`."""
+    return TableStore(spark, str(shutil.copytree(first_load, tmp_path / "warehouse")))
 
 
 def test_loading_again_changes_nothing_and_rewrites_no_table(spark, store):

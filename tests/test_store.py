@@ -76,6 +76,9 @@ def test_unused_paths_hold_exactly_what_the_tables_do_not(reopen, rows, tmp_path
         store.replace(PLAIN, rows(1, *hours))
         store.replace_days(DATED, rows(1, *hours))
         store.publish()
+    stopped = reopen()
+    stopped.replace(PLAIN, rows(2, 0))
+    stopped.prepare()
 
     unused = store.unused_paths()
     files = [*tmp_path.rglob("part-*.parquet"), *tmp_path.glob("manifests/*.json")]

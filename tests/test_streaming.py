@@ -1,5 +1,6 @@
 """Restarts, late repeats and the cutting of streams."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -88,6 +89,21 @@ def test_an_interrupted_replay_continues_and_a_finished_one_counts_nothing_again
         assert_matches_sql(board, sql_for(staged.stream_latest_candle), awkward_dir)
 
 
+def test_tables_restored_without_their_progress_skip_and_double_nothing(spark, awkward_dir, tmp_path):
+    log, inbox = read_table(spark, awkward_dir, "kline_responses"), str(tmp_path / "inbox")
+
+    def catch_up(rows, location):
+        rows.write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(log.schema).parquet(inbox)
+        responses.keep_candle_log(stream, str(location)).trigger(availableNow=True).start().awaitTermination()
+        return TableStore(spark, str(location))
+
+    catch_up(log.where("response_id < 70"), tmp_path / "original")
+    shutil.copytree(tmp_path / "original", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    store = catch_up(log.where("response_id >= 70"), tmp_path / "restored")
+    assert_same_rows(store.read(responses.CANDLE_LOG), by_hand.stream_decode_responses(awkward_dir))
+
+
 def test_ids_once_given_never_change_and_bad_snapshots_are_set_aside(spark, awkward_dir, deliver):
     def ids(store):
         return set(store.read(FACT_CANDLE).select("candle_id", "coin_id", "currency_id", "open_time_utc").collect())

@@ -1,4 +1,4 @@
-"""The command line. Each command exits with status 1 if it had to leave out a run, file or batch."""
+"""The command line. Each command exits with status 1 if it has a faulty run, file, batch or key to report."""
 
 import logging
 import pkgutil
@@ -27,11 +27,12 @@ from wickyard.sources.filesystem import unique_path
 from wickyard.sources.store import TableStore
 from wickyard.sources.tidy_csv import BATCH_PREFIX
 from wickyard.streaming.snapshots import keep_warehouse
+from wickyard.warehouse.integrity import broken_foreign_keys
 from wickyard.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
-# A command returns the reports of what it left out, by heading.
+# A command returns its reports of faults, by heading.
 Problems = dict[str, DataFrame]
 
 
@@ -107,10 +108,11 @@ def init(spark: SparkSession, options: Namespace) -> Problems:
 
 
 def adopt_facts(spark: SparkSession, options: Namespace) -> Problems:
-    """Take over an older Parquet fact table without its duplicate candles."""
-    if not adopt(TableStore(spark, options.warehouse), spark.read.schema(FACTS).parquet(options.folder)):
+    """Take over an older Parquet fact table without its duplicate candles. Run `init` first for its dimensions."""
+    store = TableStore(spark, options.warehouse)
+    if not adopt(store, spark.read.schema(FACTS).parquet(options.folder)):
         log.info("This warehouse has already adopted a fact table.")
-    return {}
+    return {"Facts without a dimension row": broken_foreign_keys(Star.from_store(store).by_name())}
 
 
 def export(spark: SparkSession, options: Namespace) -> Problems:

@@ -12,7 +12,8 @@ from wickyard.functions.logic import ColumnOrName, column
 # Possessive quantifiers keep matching linear and free of recursion on long texts.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
 def records_of(content: ColumnOrName) -> Column:

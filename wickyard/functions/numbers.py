@@ -5,7 +5,7 @@ every character that plain decimal notation lacks, leave the grammar to the cast
 anything that fails either.
 """
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,8 +31,9 @@ def parse_long(text: ColumnOrName) -> Column:
 
 def parse_double(text: ColumnOrName) -> Column:
     """A finite decimal number, exponent allowed."""
-    number = column(text).try_cast("double")
-    return F.when(~column(text).rlike(_FOREIGN_TO_NUMBERS) & (F.abs(number) <= sys.float_info.max), number)
+    # Modulo infinity a finite number is itself and an infinite one NaN. A comparison would cast a second time.
+    finite = F.nanvl(column(text).try_cast("double") % math.inf, F.lit(None))
+    return F.when(~column(text).rlike(_FOREIGN_TO_NUMBERS), finite)
 
 
 def parse_amount(text: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from wickyard.functions.logic import ColumnOrName, first_label
 from wickyard.functions.times import compact_stamp
 from wickyard.ingest.klines import decode_responses, delivery_faults
 from wickyard.operators.joins import attach
-from wickyard.operators.picking import keep_first, keep_last
+from wickyard.operators.picking import aggregate_with_last, keep_first, keep_last
 from wickyard.schemas import TEXT
 from wickyard.scratch import materialize
 from wickyard.sources.exchange import BACKOFF_SECONDS, TOO_MANY_REQUESTS
@@ -32,14 +32,16 @@ def with_pair(rows: DataFrame, pairs: DataFrame, code: str = "coin_id") -> DataF
 
 
 def final_answers(responses: DataFrame) -> DataFrame:
-    """The last response of each request, with its decoded `klines`, their count and the `cause` if it is bad."""
-    return keep_last(_judged(responses), REQUEST, ["response_id"])
+    """The last response of each request, with its decoded `klines`, their count and the `cause` if it is bad.
+
+    Picking comes first, so that retries and repeated rows are never decoded.
+    """
+    return _judged(keep_last(responses, REQUEST, ["response_id"]))
 
 
 def _judged(responses: DataFrame) -> DataFrame:
-    return decode_responses(responses).select(
-        *REQUEST, "response_id", "run_at", "vs_currency", "cause", "klines", F.array_size("klines").alias("kline_count")
-    )
+    decoded = decode_responses(responses).withColumn("kline_count", F.array_size("klines"))
+    return decoded.select(*REQUEST, "response_id", "run_at", "vs_currency", "cause", "klines", "kline_count")
 
 
 def batch_name(stamp: ColumnOrName) -> Column:
@@ -125,6 +127,8 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded run's stamp, snapshots, and batch name and size or the coin that failed it."""
+    # No candles are needed here, so judging before picking keeps the bodies out of the shuffle.
     verdicts = _judged(read_documents(spark, data_dir, "kline_responses")).drop("klines")
-    answers = materialize(keep_last(verdicts, REQUEST, ["response_id"]))
-    return summarize_runs(mark_stops(answers)).drop("failure_cause")
+    answers = aggregate_with_last(verdicts, REQUEST, ["response_id"], earliest=F.min("run_at"))
+    marked = mark_stops(materialize(answers.withColumn("run_at", F.col("earliest"))))
+    return summarize_runs(marked).drop("failure_cause")

@@ -12,7 +12,10 @@ SLICE = "_slice"
 # A key is hot if it has more rows than this and than an average shuffle partition.
 MIN_HOT_ROWS_SETTING = "spark.wickyard.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
-_PROBES_PER_SLICE = 40
+# The sample is just dense enough to meet a barely hot key this often.
+_PROBES_WHEN_HOT = 40
+# Slices are smaller than that, because several may be hashed to the same task.
+_PROBES_PER_SLICE = 10
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
@@ -24,11 +27,11 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> Da
     """
     settings = rows.sparkSession.conf
     least_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    slice_rows = max(rows.count() // int(settings.get("spark.sql.shuffle.partitions")), least_rows, _PROBES_PER_SLICE)
+    hot_rows = max(rows.count() // int(settings.get("spark.sql.shuffle.partitions")), least_rows, _PROBES_WHEN_HOT)
 
     key_hash = F.xxhash64(*keys)
-    probes = rows.sample(_PROBES_PER_SLICE / slice_rows, seed=0).select(key_hash, position.cast("double")).collect()
-    hot = {key for key, seen in Counter(key for key, _ in probes).items() if seen > _PROBES_PER_SLICE}
+    probes = rows.sample(_PROBES_WHEN_HOT / hot_rows, seed=0).select(key_hash, position.cast("double")).collect()
+    hot = {key for key, seen in Counter(key for key, _ in probes).items() if seen > _PROBES_WHEN_HOT}
     if not hot:
         return rows.withColumn(SLICE, F.lit(None).cast("double"))
 

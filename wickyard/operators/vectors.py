@@ -9,7 +9,7 @@ from wickyard.functions.logic import ColumnOrName, computed_once
 
 
 def ordered_values(position: Column, value: Column) -> Column:
-    """An aggregate: the values of a small group as an array, by `position`."""
+    """An aggregate: the values of a bounded group as an array, by `position`."""
     return F.sort_array(F.collect_list(F.struct(position.alias("position"), value.alias("value"))))["value"]
 
 

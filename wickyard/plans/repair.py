@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickyard.functions.csv_text import header_of, position_of, raw_fields_of, records_of, unquoted
-from wickyard.functions.logic import any_of, computed_once
+from wickyard.functions.csv_text import header_of, position_of, raw_fields_of, unquoted
+from wickyard.functions.logic import any_of
 from wickyard.functions.numbers import parse_double, parse_long
 from wickyard.functions.times import from_epoch_ms, iso_text, parse_stamp
 from wickyard.ingest.csv_archive import is_csv, newest_files, records_by_name, split_records
+from wickyard.operators.vectors import ordered_values
 from wickyard.schemas import CSV_FILES, INT, LONG, TEXT, schema
 from wickyard.scratch import materialize, scratch_scope
 from wickyard.sources.files import write_files
@@ -29,40 +30,51 @@ _OLD_TIMES = {
 
 
 def repair_contents(files: DataFrame) -> DataFrame:
-    """The files with their old-style time columns rewritten as ISO text.
+    """The files with their old-style time columns rewritten as ISO text. `files` is read several times.
 
     A column is converted only if all its non-empty values are old-style, so a second repair changes
     nothing. Other fields keep their exact spelling, and a file with nothing to convert stays as it is.
     """
+    to_convert = materialize(old_style_columns(files))
+    rewritten = _rewrite(files.join(to_convert, "file_id"))
+    return files.join(to_convert, "file_id", "left_anti").unionByName(rewritten)
 
-    def convertible(name: str) -> Column:
-        def is_old_style(fields: Column) -> Column:
-            value = unquoted(F.get(fields, F.col("at")[name]))
-            return value.isNull() | (value == "") | _OLD_TIMES[name](value).isNotNull()
 
-        data_records = F.slice("records", 2, F.array_size("records"))
-        return F.when((F.col("at")[name] >= 0) & F.forall(data_records, is_old_style), F.col("at")[name]).alias(name)
+def old_style_columns(files: DataFrame) -> DataFrame:
+    """The files that need a repair, and for each time column whether it is one to convert."""
+    flags = (
+        F.bool_and(F.when(F.col(name).isNotNull(), parse(F.col(name)).isNotNull())).alias(name)
+        for name, parse in _OLD_TIMES.items()
+    )
+    return records_by_name(files, list(_OLD_TIMES)).groupBy("file_id").agg(*flags).where(any_of(map(F.col, _OLD_TIMES)))
 
-    def repaired_field(field: Column, position: Column) -> Column:
-        value = unquoted(field)
-        times = (F.when(position == F.col("convert")[name], parse(value)) for name, parse in _OLD_TIMES.items())
-        return F.coalesce(iso_text(F.coalesce(*times)), field)
 
-    def repaired_record(fields: Column, number: Column) -> Column:
-        return F.array_join(F.when(number == 0, fields).otherwise(F.transform(fields, repaired_field)), ",")
+def _rewrite(flagged: DataFrame) -> DataFrame:
+    """Convert the flagged columns record by record, and put each file together again.
+
+    Only that last step sees a whole file, which was a single value to begin with.
+    """
+
+    def converted(field: Column, position: Column) -> Column:
+        times = (F.when(position == F.col(name), parse(unquoted(field))) for name, parse in _OLD_TIMES.items())
+        return F.coalesce(iso_text(F.coalesce(*times)), field)
 
-    lines = F.array_append(F.transform("records", repaired_record), "")
-    line_end = F.when(F.col("content").rlike(r"^[^\n]*\r\n"), "\r\n").otherwise("\n")
-    needs_repair = any_of(F.col("convert")[name].isNotNull() for name in _OLD_TIMES)
+    content = F.col("content")
+    positions = {name: F.when(F.col(name), position_of(header_of(content), name)) for name in _OLD_TIMES}
+    layout = {
+        "line_end": F.when(content.rlike(r"^[^\n]*\r\n"), "\r\n").otherwise("\n"),
+        "ends_with_line_end": content.endswith("\n"),
+    }
+    data_record = F.array_join(F.transform(raw_fields_of("record"), converted), ",")
+    record = F.when(F.col("record_no") > 0, data_record).otherwise(F.col("record"))
+    last_line_end = F.when(F.col("ends_with_line_end") & ~content.endswith("\n"), F.col("line_end"))
     return (
-        files.withColumn("header", header_of("content"))
-        .withColumn("at", computed_once(F.struct(*(position_of("header", name).alias(name) for name in _OLD_TIMES))))
-        .withColumn("records", computed_once(F.transform(records_of("content"), raw_fields_of)))
-        .withColumn("convert", computed_once(F.struct(*(convertible(name) for name in _OLD_TIMES))))
-        .withColumn(
-            "content", F.when(needs_repair, F.call_function("array_join", lines, line_end)).otherwise(F.col("content"))
-        )
-        .select(*files.columns)
+        split_records(flagged.withColumns({**positions, **layout}), with_header=True)
+        .groupBy("file_id", "folder", "file_name", "modified_at", *layout)
+        .agg(ordered_values(F.col("record_no"), record).alias("records"))
+        .withColumn("content", F.call_function("array_join", "records", "line_end"))
+        .withColumn("content", F.concat_ws("", content, last_line_end))
+        .select(*CSV_FILES.names)
     )
 
 
@@ -79,7 +91,7 @@ def repair_newest_files(store: TableStore, files: DataFrame) -> None:
     """
     with scratch_scope(store.spark):
         chosen = materialize(newest_files(files, is_csv()))
-        originals = files.join(chosen, "file_id", "left_semi")
+        originals = materialize(files.join(chosen, "file_id", "left_semi"))
         backups = originals.withColumn("file_name", F.concat("file_name", F.lit(BACKUP_SUFFIX)))
         store.append(BACKUPS, backups.join(store.read(BACKUPS), ["file_id", "modified_at"], "left_anti"))
         store.replace(FOLDERS_WITHOUT_CSV, chosen.where(F.col("file_id").isNull()))

@@ -37,11 +37,16 @@ _UNDATED = "all"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. With `dated_by`, each UTC day of that column is stored apart."""
+    """A table's name and schema.
+
+    With `dated_by`, each UTC day of that column is stored apart. Its files are then in the order
+    `sorted_by`, so that a filter on those columns can skip most of each.
+    """
 
     name: str
     schema: StructType
     dated_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     def day(self) -> Column:
         """The day under which a row is stored."""
@@ -135,7 +140,10 @@ class TableStore:
         return False
 
     def unused_paths(self) -> list[str]:
-        """Older manifests, and the folders of replaced or never published rows. Safe to remove while no job runs."""
+        """What was replaced or never published. Safe to remove in this order while no job runs.
+
+        Manifests come first, so that a prepared publication cannot be finished after losing its rows.
+        """
         used = {folder for by_day in self._folders.values() for folders in by_day.values() for folder in folders}
         partly_used = {posixpath.dirname(folder) for folder in used}
 
@@ -146,9 +154,10 @@ class TableStore:
                 elif folder not in used and name.startswith((_ROWS, _DAY)):
                     yield f"{self.location}/{folder}"
 
-        older = (name for name in self._files.names_in(self._manifests) if name < f"{self.version:010d}")
+        manifests = self._files.names_in(self._manifests)
+        outdated = (name for name in manifests if name < f"{self.version:010d}" or name.endswith(".ready"))
         folders = (path for table in self._folders for path in unused_in(table))
-        return [*(f"{self._manifests}/{name}" for name in older), *folders]
+        return [*(f"{self._manifests}/{name}" for name in outdated), *folders]
 
     def _open_latest(self) -> None:
         published = [name for name in self._files.names_in(self._manifests) if name.endswith(".json")]
@@ -178,7 +187,8 @@ class TableStore:
             rows.write.parquet(path)
             return {_UNDATED: [folder]}
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        rows.withColumn(_DAY, table.day()).hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(path)
+        by_day = rows.withColumn(_DAY, table.day()).hint("rebalance", _DAY)
+        by_day.sortWithinPartitions(_DAY, *table.sorted_by).write.partitionBy(_DAY).parquet(path)
         day_folders = [name for name in self._files.names_in(path) if name.startswith(f"{_DAY}=")]
         return {name.removeprefix(f"{_DAY}="): [f"{folder}/{name}"] for name in day_folders}
 

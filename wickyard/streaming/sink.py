@@ -20,12 +20,13 @@ def store_writer(
 
     The increment's number is published together with its effects. So an increment that Spark
     delivers again after a crash is recognised and changes nothing. Progress is kept under
-    `<location>/progress/<name>`, and belongs with the tables when they are moved.
+    `<location>/progress/<name>`. Without it Spark starts a new query that counts from 0 and reads
+    its source from the beginning, so a number holds only for the query that it came from.
     """
     spark = stream.sparkSession
-    last_applied = f"{name}_increment"
 
     def publish_increment(rows: DataFrame, number: int) -> None:
+        last_applied = f"{name}_increment_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         with scratch_scope(spark):
             # Stateful operators must be run through exactly once, also for an increment to be skipped.
             # They also turn adaptive execution off in the stream's session, so the rows return to the caller's.

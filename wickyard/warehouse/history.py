@@ -2,10 +2,10 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wickyard.functions.times import seconds_between
+from wickyard.functions.times import HOUR, micros_between, seconds_between
 from wickyard.operators.joins import attach, stack
 from wickyard.operators.picking import aggregate_with_last, keep_last
 from wickyard.operators.skew import SLICE, slice_hot_keys
@@ -79,6 +79,30 @@ def known_at(staging: DataFrame, instant: datetime) -> DataFrame:
     return keep_last(versions, CANDLE_KEY, ["extracted_at_utc", *LOAD_ORDER]).drop("line_no")
 
 
+def count_settling_hours(staging: DataFrame) -> DataFrame:
+    """How many candles still changed how long after their close, judged from the rows extracted after it.
+
+    A candle's final values are those of its newest extraction. `hours_after_close` is when other
+    values were last seen, in hours begun; it is 0 for a candle that never showed any.
+    """
+    values = ["close_time", *MEASURES]
+    last_seen = (
+        staging.where(is_loadable() & (F.col("extracted_at_utc") > F.col("close_time")))
+        .groupBy(*CANDLE_KEY, *values)
+        .agg(F.max("extracted_at_utc").alias("seen"))
+        .select(*CANDLE_KEY, "seen", F.ceil(micros_between("close_time", "seen") / HOUR).alias("hours"))
+    )
+    newest_first = Window.partitionBy(*CANDLE_KEY).orderBy(F.desc("seen"), "hours")
+    return (
+        last_seen.withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= 2)
+        .groupBy(*CANDLE_KEY)
+        .agg(F.max(F.when(F.col("age") == 2, F.col("hours")).otherwise(0)).alias("hours_after_close"))
+        .groupBy("hours_after_close")
+        .agg(F.count("*").alias("candles"), F.count_distinct("coin_id").alias("coins"))
+    )
+
+
 def candle_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the values that each staged candle went through."""
     return publish_table(candle_versions(read_staging(spark, data_dir)), "candle_history", output_dir)
@@ -100,6 +124,11 @@ def unfinished_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unfinished(read_staging(spark, data_dir))
 
 
+def candle_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long closed candles keep being revised, to decide when one may be treated as final."""
+    return count_settling_hours(read_staging(spark, data_dir))
+
+
 def candles_as_of(spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT) -> DataFrame:
     """The candles as they were known at `instant`, for research without look-ahead."""
     return known_at(read_staging(spark, data_dir), instant)

@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickyard.schemas import AMOUNTS, COINS, CURRENCIES, FACT_VALUES, FACTS, INTERVALS, TIMES
+from wickyard.schemas import AMOUNTS, COINS, CURRENCIES, FACT_KEY, FACT_VALUES, FACTS, INTERVALS, TIMES
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tables import read_table, read_tables
 
@@ -15,7 +15,7 @@ DIM_COIN = Table("dim_coin", COINS)
 DIM_CURRENCY = Table("dim_currency", CURRENCIES)
 DIM_INTERVAL = Table("dim_interval", INTERVALS)
 DIM_TIME = Table("dim_time", TIMES)
-FACT_CANDLE = Table("fact_candle", FACTS, dated_by="open_time_utc")
+FACT_CANDLE = Table("fact_candle", FACTS, dated_by="open_time_utc", sorted_by=FACT_KEY)
 STAR_TABLES = (DIM_COIN, DIM_CURRENCY, DIM_INTERVAL, DIM_TIME, FACT_CANDLE)
 
 # A candle of one interval, named by codes rather than by surrogate keys.
