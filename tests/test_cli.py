@@ -44,7 +44,9 @@ def test_a_query_writes_its_result(spark, small_dir, tmp_path):
 
 def test_snapshots_are_transformed_loaded_and_queried_with_sql(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "alpha_20210103T050000Z.json").write_text(json.dumps(SNAPSHOT, indent=2))
+    for currency in ("usd", "eur"):
+        document = json.dumps({**SNAPSHOT, "vs_currency": currency}, indent=2)
+        (tmp_path / "raw" / f"alpha_{currency}_20210103T050000Z.json").write_text(document)
     warehouse, result = str(tmp_path / "warehouse"), str(tmp_path / "result")
 
     assert main(["transform", str(tmp_path / "raw"), str(tmp_path / "batches")]) == 0
@@ -52,7 +54,7 @@ def test_snapshots_are_transformed_loaded_and_queried_with_sql(spark, tmp_path):
     assert main(["load-tidy", str(batches), warehouse]) == 0
     statement = "SELECT name, close_price FROM fact_candle JOIN dim_coin USING (coin_id)"
     assert main(["sql", warehouse, statement, "--output", result]) == 0
-    assert [tuple(row) for row in spark.read.parquet(result).collect()] == [("Alpha", 2.5)]
+    assert [tuple(row) for row in spark.read.parquet(result).collect()] == [("Alpha", 2.5)] * 2
 
 
 def test_a_copied_warehouse_follows_the_feed(spark, small_dir, tmp_path):

@@ -8,19 +8,21 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows, records
+from tests.support.comparing import assert_matches_sql, assert_same_rows, records
 from tests.support.frames import at, frame, staged_row
 from wickyard.plans.adopt import adopt
 from wickyard.plans.backfill import restore_from_legacy
 from wickyard.plans.backlog import LEDGER, resume_loads, write_pending_batches
-from wickyard.plans.populate import REJECTED_BATCHES, populate
+from wickyard.plans.populate import REJECTED_BATCHES, job_populate_warehouse, open_warehouse, populate
 from wickyard.plans.rebuild import IGNORED_CANDLES, rebuild
 from wickyard.schemas import FACTS, INTERVALS, STAGED_BATCHES
 from wickyard.sources.store import TableStore
 from wickyard.sources.tables import read_table
+from wickyard.sql_files import sql_for
 from wickyard.warehouse.daily import DAILY_CANDLES, refresh_daily_candles
 from wickyard.warehouse.dimensions import new_interval
 from wickyard.warehouse.integrity import IntegrityError, verify
+from wickyard.warehouse.load import LAST_CANDLE_ID
 from wickyard.warehouse.star import DIM_COIN, FACT_CANDLE, STAR_TABLES, Interval, Star
 
 FIRST_BATCH = [staged_row(1, "m", 0), staged_row(1, "m", 1), staged_row(1, "m", 30)]
@@ -143,6 +145,15 @@ def test_the_ledger_is_the_same_wherever_a_stop_falls(spark, store, last_step, l
     assert [fact["close_price"] for fact in contents(store)["fact_candle"]] == [1, 5, 1, 5]
 
 
+def test_loading_in_two_starts_leaves_the_same_facts_as_one_load(spark, awkward_dir, tmp_path):
+    staging = read_table(spark, awkward_dir, "staging_candles")
+    store = open_warehouse(spark, awkward_dir, str(tmp_path))
+    for backlog in (staging.where("batch_id < 300"), staging):
+        resume_loads(backlog, store.location)
+    facts = Star.from_store(TableStore(spark, store.location)).facts_after_load(store.notes[LAST_CANDLE_ID])
+    assert_matches_sql(facts, sql_for(job_populate_warehouse), awkward_dir)
+
+
 def test_a_batch_that_turns_up_late_is_loaded_and_no_other_again(spark, store):
     backlog = frame(spark, STAGED_BATCHES, [staged_row(2, "m", 0, price=2), staged_row(3, "m", 0, price=3)])
     assert resume_loads(backlog.where("batch_id = 3"), store.location) == resume_loads(backlog, store.location) == 1

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import by_hand
+from tests.support.awkward import write_tables
 from tests.support.comparing import assert_matches_sql, assert_same_rows
 from tests.support.frames import library_queries
 from wickyard.sql_files import sql_for
@@ -23,3 +24,23 @@ def test_query_agrees_with_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(by_hand, name)])
 def test_query_agrees_with_python(spark, data_dir, name):
     assert assert_same_rows(QUERIES[name](spark, data_dir), getattr(by_hand, name)(data_dir)) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "job_source_to_warehouse",
+        "job_transform_snapshots",
+        "job_resume_loads",
+        "rewrite_with_backup",
+        "stream_feed_silences",
+        "candle_revision_history",
+        "comovement_groups",
+        "similar_trading_days",
+        "cluster_trading_days",
+        "intraday_volume_components",
+        "market_regimes",
+    ],
+)
+def test_a_job_that_steers_by_its_data_copes_with_none(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_tables(tmp_path)).isEmpty()

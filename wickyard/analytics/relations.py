@@ -85,8 +85,12 @@ def correlated_pairs(hourly: DataFrame, threshold: float = 0.7, miss_rate: float
     return pairs.withColumnsRenamed({"source": "coin_a", "target": "coin_b", "similarity": "correlation"})
 
 
-def group_comovers(hourly: DataFrame, threshold: float = 0.7, miss_rate: float = 0.0) -> DataFrame:
-    """Each coin's group in a market week: all coins that chains of correlations connect it to."""
+def group_comovers(hourly: DataFrame, threshold: float = 0.7, miss_rate: float = 1e-15) -> DataFrame:
+    """Each coin's group in a market week: all coins that chains of correlations connect it to.
+
+    Markets are compared exhaustively until hashing is cheaper, which takes about a million coins.
+    Hashing loses a link with a probability of at most `miss_rate`; with 0 it is never used.
+    """
 
     def node(coin: str) -> Column:
         return F.concat_ws("/", *MARKET_WEEK, coin)

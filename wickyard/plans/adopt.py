@@ -31,7 +31,10 @@ def adopt(store: TableStore, legacy: DataFrame) -> bool:
 
 
 def job_adopt_fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Adopt the legacy candles, and return the fact table as read back."""
+    """Purge an older fact table of its duplicates once, so that its natural key can be enforced from then on.
+
+    Returns the published fact table.
+    """
     store = open_store(spark, output_dir, "warehouse")
     adopt(store, read_table(spark, data_dir, "legacy_candles"))
     return store.read(FACT_CANDLE)

@@ -10,7 +10,7 @@ from wickyard.ingest.csv_archive import STRICT_PARSERS, parse_columns
 from wickyard.operators.picking import keep_first
 from wickyard.plans.collect import TidySummary, extract_and_tidy, read_recorded_runs
 from wickyard.plans.populate import open_warehouse
-from wickyard.schemas import INT, LONG, STAGING, TEXT, schema
+from wickyard.schemas import CANDLE_KEY, INT, LONG, STAGING, TEXT, schema
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tidy_csv import read_tidy_csv
 from wickyard.warehouse.dimensions import LABELS
@@ -22,12 +22,12 @@ FAILED_RUNS = Table("failed_runs", schema(run_id=LONG, stage=TEXT, coin_id=TEXT,
 
 
 def unloadable_runs(typed: DataFrame) -> DataFrame:
-    """The runs in which an answer has a candle twice or a measure too large for the fact table."""
-    oversized = (F.col("bad_values") > 0) | beyond_int32("number_of_trades")
-    cause = first_label({"oversized_measure": F.bool_or(oversized), "repeated_open": F.count("open_time") > 1})
-    candles = typed.groupBy("run_id", "coin_id", "open_time").agg(cause.alias("cause"))
+    """The runs in which an answer has a candle twice, or a value that does not fit its type in the warehouse."""
+    unfit = (F.col("bad_values") > 0) | beyond_int32("number_of_trades")
+    cause = first_label({"unfit_value": F.bool_or(unfit), "repeated_open": F.count("open_time") > 1})
+    candles = typed.groupBy("run_id", *CANDLE_KEY).agg(cause.alias("cause"))
     faulty = candles.where(F.col("cause").isNotNull())
-    return keep_first(faulty, ["run_id"], ["coin_id", "open_time"]).drop("open_time")
+    return keep_first(faulty, ["run_id"], CANDLE_KEY).select("run_id", "coin_id", "cause")
 
 
 def load_tidy_runs(store: TableStore, csv_folder: str, interval: Interval = HOURLY) -> None:
@@ -65,7 +65,10 @@ def load_responses(
 
 
 def job_source_to_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the recorded responses onto the stored warehouse, and return every fact as read back."""
+    """Run the whole chain from exchange responses into the star schema, leaving out the runs that fail on the way.
+
+    Returns every published fact.
+    """
     store = open_warehouse(spark, data_dir, output_dir)
     last_stored_id = store.notes[LAST_CANDLE_ID]
     load_responses(store, *read_recorded_runs(spark, data_dir))

@@ -64,7 +64,10 @@ def history_with_calendar(star: Star) -> DataFrame:
 
 
 def job_rebuild_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the star from all snapshots, and return each coin's current hourly history from it."""
+    """Build the star schema from nothing but the snapshots, to set up a warehouse or recover a lost one.
+
+    Returns each coin's current hourly history with its calendar attributes, from the published tables.
+    """
     store = open_store(spark, output_dir, "warehouse")
     rebuild(store, read_table(spark, data_dir, "candle_snapshots"))
     return history_with_calendar(Star.from_store(store))

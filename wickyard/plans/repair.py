@@ -110,7 +110,10 @@ def deliver_repaired_files(store: TableStore, root: str) -> None:
 
 
 def job_repair_timestamps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repair the newest CSV of every folder, and return the main columns of the rewritten records."""
+    """Rewrite each folder's newest CSV with ISO times, so that a file of the older layout can be loaded.
+
+    The originals are kept as backups. Returns the main columns of the rewritten records.
+    """
     store = open_store(spark, output_dir, "repair")
     repair_newest_files(store, read_documents(spark, data_dir, "csv_files"))
     shown = ("extracted_at_utc", "coin_id", "name", "open_time", "close_time", "close_price")

@@ -65,7 +65,10 @@ def staged_batches(store: TableStore) -> DataFrame:
 
 
 def job_load_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the newest batch of every folder, and return the staging table as read back."""
+    """Replace the staging table with each folder's newest CSV batch, refusing any file with a bad record.
+
+    Returns the published staging table.
+    """
     store = open_store(spark, output_dir, "staging")
     stage_newest_batches(store, read_documents(spark, data_dir, "csv_files"))
     return store.read(STAGED_FILES).drop("record_no")

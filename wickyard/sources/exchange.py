@@ -32,7 +32,8 @@ class Exchange:
 
     The API key is optional. It is read on the executors from the environment variable named by
     `key_variable`, so that it appears in no plan or log. `pause_seconds` is the average time between
-    two requests of the whole job, however many `connections` share the work.
+    two requests of the whole job, however many `connections` share the work. Responses do not say
+    which `interval` they have, so give a load the same one.
     """
 
     klines_url: str

@@ -105,14 +105,20 @@ def keep_fetch_health(responses: DataFrame, location: str) -> DataStreamWriter:
 
 
 def stream_decode_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the recorded responses into the candle log, and return it."""
+    """Decode responses into a candle log as they arrive, each once, and set the bad ones aside.
+
+    The recorded responses are replayed as the stream. Returns the log.
+    """
     responses = read_table(spark, data_dir, "kline_responses")
     location = output_dir or output_folder(spark, CANDLE_LOG.name)
     return replay(responses, "response_id", keep_candle_log, location).read(CANDLE_LOG)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the recorded responses into the collectors' health table, and return it."""
+    """Watch the collectors' rate limits, timeouts and errors in sliding one-hour windows.
+
+    The recorded responses are replayed as the stream. Returns the health table.
+    """
     responses = read_table(spark, data_dir, "kline_responses").drop("body")
     location = output_dir or output_folder(spark, FETCH_HEALTH.name)
     return replay(responses, "response_id", keep_fetch_health, location).read(FETCH_HEALTH)

@@ -61,7 +61,10 @@ def keep_silence_alerts(feed: DataFrame, location: str) -> DataStreamWriter:
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the snapshot feed into the alert table, and return it."""
+    """Raise an alert when a coin's snapshots stop for so long that the next fetch leaves a gap.
+
+    The stored feed is replayed as the stream. Returns the open and the closed alerts.
+    """
     feed = read_table(spark, data_dir, "candle_snapshots")
     location = output_dir or output_folder(spark, SILENCES.name)
     return replay(feed, "received_at", keep_silence_alerts, location).read(SILENCES)

@@ -80,14 +80,20 @@ def keep_closed_candles(feed: DataFrame, location: str) -> DataStreamWriter:
 
 
 def stream_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the snapshot feed onto the stored warehouse, and return every fact as read back."""
+    """Keep the warehouse current from arriving snapshots, settling overlaps and late revisions by upsert.
+
+    The stored feed is replayed as the stream. Returns every published fact.
+    """
     before = open_warehouse(spark, data_dir, output_dir)
     after = replay(read_table(spark, data_dir, "candle_snapshots"), "snapshot_id", keep_warehouse, before.location)
     return amounts_as_doubles(Star.from_store(after).facts_after_load(before.notes[LAST_CANDLE_ID]))
 
 
 def stream_closed_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the snapshot feed into the append-only table of finished candles, and return it."""
+    """Publish each candle once, as soon as it is finished, for readers who cannot handle revisions.
+
+    The stored feed is replayed as the stream. Returns the append-only table.
+    """
     feed = read_table(spark, data_dir, "candle_snapshots")
     location = output_dir or output_folder(spark, CLOSED_CANDLES.name)
     return replay(feed, "snapshot_id", keep_closed_candles, location).read(CLOSED_CANDLES)

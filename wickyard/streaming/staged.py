@@ -77,14 +77,20 @@ def keep_daily_candles(staged: DataFrame, location: str) -> DataStreamWriter:
 
 
 def stream_latest_candle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the staged batches onto the live price board, and return it."""
+    """Keep a live board of each series' newest candle, which a late batch cannot set back.
+
+    The staged batches are replayed as the stream. Returns the board.
+    """
     staging = read_table(spark, data_dir, "staging_candles").select(*_BOARD_INPUT)
     location = output_dir or output_folder(spark, PRICE_BOARD.name)
     return replay(staging, "batch_id", keep_price_board, location).read(PRICE_BOARD)
 
 
 def stream_daily_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the staged batches into the table of daily candles, and return it."""
+    """Keep daily candles right while their hours arrive and are revised.
+
+    The staged batches are replayed as the stream. Returns the daily table.
+    """
     staging = read_table(spark, data_dir, "staging_candles")
     location = output_dir or output_folder(spark, CURRENT_DAYS.name)
     return replay(staging, "batch_id", keep_daily_candles, location).read(CURRENT_DAYS)

@@ -28,7 +28,7 @@ def coin_labels(staging: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFr
 
 def coin_changes(coins: DataFrame, staging: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """The coins that staging adds or relabels, with their key and `action`. Stored coins keep their key."""
-    latest = keep_last(coin_labels(staging, order), ["coin_code"], order)
+    latest = keep_last(coin_labels(staging, order), ["coin_code"], [*order, *LABELS])
     changes = only_changes(compare_with_stored(latest, coins, "coin_id", ["coin_code"], LABELS))
     last_coin_id = highest_key(coins, "coin_id")
     return assign_keys(changes.select(*coins.columns, "action"), "coin_id", ["coin_code"], last_coin_id)
