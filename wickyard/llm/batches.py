@@ -36,7 +36,9 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     return get
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most `size` bytes of `column`, plus one value."""
     for batch in batches:
         _, bounds = raw_bytes(batch[column])

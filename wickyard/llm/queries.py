@@ -3,11 +3,19 @@
 Bulky results such as token ids are reported as digests, which are enough to compare two runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickyard.llm.byte_bpe import encode_documents
+from wickyard.llm.embedding_duplicates import embedding_duplicate_groups
+from wickyard.llm.language_model import score_documents
+from wickyard.llm.near_duplicates import near_duplicate_groups
 from wickyard.llm.packing import cut_pieces, place_pieces
+from wickyard.llm.pii import find_personal_data
+from wickyard.llm.pii_spans import describe_spans
+from wickyard.llm.quality_classifier import classify_quality
+from wickyard.llm.quality_rules import apply_rules, calibrate_thresholds
+from wickyard.llm.shingles import MinHash
 from wickyard.llm.tables import read_corpus
 from wickyard.llm.token_files import read_token_files, write_token_files
 from wickyard.llm.tokenizing import TOKEN_ID, tokenizer_file
@@ -16,6 +24,51 @@ from wickyard.scratch import output_folder
 SEQUENCE_LENGTH = 1024
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a model that has learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_corpus(spark, data_dir, "documents"), held_out)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those that share 80 percent of their four-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir, "documents"), MinHash(shingle_words=4))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group and number of links, linking those of one label with a cosine of 0.98 or more."""
+    return embedding_duplicate_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, by a classifier fitted to weak labels, and whether it is kept."""
+    return classify_quality(read_corpus(spark, data_dir, "documents")).select("doc_id", "quality_score", "kept")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and verdict, under cutoffs calibrated for its language on the labelled documents."""
+    docs = read_corpus(spark, data_dir, "documents")
+    judged = apply_rules(docs, calibrate_thresholds(docs, read_corpus(spark, data_dir, "labels")))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "level", failed_rules)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the four kinds that a fixed form defines."""
+    kinds = "email", "ip", "card", "phone"
+
+    def seeds(*wanted: str) -> Column:
+        return F.filter("seed_spans", lambda span: span["kind"].isin(*wanted))
+
+    return find_personal_data(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(seeds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(describe_spans(seeds(*kinds)), 256).alias("base_sha256"),
+        describe_spans(F.col("spans")).alias("spans"),
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the SHA-256 of its ids and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)

@@ -1,5 +1,7 @@
 """The corpus tables, and joining small tables to them without moving the texts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], *needed: str) -> DataFrame:
+    """The rows that `judge`, shown their `needed` columns, marks as `kept`, with all their own columns unchanged."""
+    return judge(docs.select(*needed, F.struct("*").alias("_row"))).where("kept").select("_row.*")
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregate by `key`, for joining back onto rows in which a key may be hot.
 
