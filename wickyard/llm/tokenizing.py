@@ -77,6 +77,8 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut[spaces] = opens_word[data[spaces + 1]]
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cut[marks + 1] = is_letter[data[marks]]
+    # The word after a text's last byte belongs to the next text.
+    cut[bounds - 1] = False
     cut[bounds] = True
     return np.flatnonzero(cut)
 
