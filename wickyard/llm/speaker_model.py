@@ -109,7 +109,7 @@ def _prior_counts() -> np.ndarray:
     following[:, 0::2] = np.repeat([[0.1, 4, 0.5], [0.1, 0.3, 4], [0.1, 4, 0.3]], 2, axis=0)
     following[:, 1::2] = np.repeat(6 * np.eye(len(ROLES)), 2, axis=0)
     speaker[0::2] = [
-        [10, 0.001, 0.001, 0.05, 0.01, 0.1, 1],
+        [10, 0.001, 0.001, 0.05, 0.01, 0.1, 0.2],
         [0.001, 10, 0.001, 3, 0.01, 0.1, 0.2],
         [0.001, 0.001, 10, 0.01, 3, 0.1, 0.2],
     ]
