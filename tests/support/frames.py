@@ -55,9 +55,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def library_queries() -> dict[str, Callable]:
-    """Every public function of the library that takes a session and a data folder, by name."""
+    """Every public function over the candle tables that takes a session and a data folder, by name."""
     names = (module.name for module in pkgutil.walk_packages(wickyard.__path__, "wickyard."))
-    modules = [importlib.import_module(name) for name in names if not name.endswith("__main__")]
+    modules = [importlib.import_module(name) for name in names if name.split(".")[1] not in ("__main__", "llm")]
     return {
         name: function
         for module in modules
