@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tests.support.awkward import write_tables
 from tests.support.comparing import assert_same_rows, records, sql_records
 from tests.support.frames import at, frame
 from wickyard.analytics.load_volume import approx_distinct_candles
@@ -16,7 +17,7 @@ from wickyard.analytics.relations import similar_trading_days
 from wickyard.analytics.returns import QUANTILES, approx_return_quantiles
 from wickyard.models import forecasts
 from wickyard.models.per_series import candle_anomaly_scores
-from wickyard.models.regimes import evidence_stretches, fit_regimes, label_regimes, market_regimes
+from wickyard.models.regimes import RegimeModel, evidence_stretches, fit_regimes, label_regimes, market_regimes
 from wickyard.models.volume_profiles import assign_clusters, cluster_trading_days, intraday_volume_components
 from wickyard.schemas import DOUBLE, FACTS, LONG, schema
 from wickyard.warehouse.star import read_hourly_facts
@@ -176,7 +177,7 @@ def test_the_turnover_forecast_beats_the_previous_hour(spark, medium_dir, tmp_pa
     table = rows.drop("open_time_utc").toPandas()
     errors = {f"{name}_rmse": np.sqrt(((table[name] - table.actual) ** 2).mean()) for name in ("predicted", "baseline")}
     assert errors["predicted_rmse"] <= 0.95 * errors["baseline_rmse"]
-    assert spark.read.parquet(f"{tmp_path}/scores/*").first().asDict() == pytest.approx(errors)
+    assert spark.read.parquet(f"{tmp_path}/scores/*").first().asDict() == pytest.approx(errors | {"trained": True})
 
 
 def test_large_moves_are_ranked_better_than_by_the_previous_hour(spark, medium_dir, tmp_path):
@@ -199,7 +200,18 @@ def test_large_moves_are_ranked_better_than_by_the_previous_hour(spark, medium_d
     }
     assert table.probability.between(0, 1).all()
     assert areas["probability_auc"] >= areas["baseline_auc"] + 0.02
-    assert spark.read.parquet(f"{tmp_path}/scores/*").first().asDict() == pytest.approx(areas, abs=0.002)
+    scores = spark.read.parquet(f"{tmp_path}/scores/*").first().asDict()
+    assert scores == pytest.approx(areas | {"trained": True}, abs=0.002)
+
+
+@pytest.mark.parametrize(
+    "query, prior",
+    [(forecasts.forecast_turnover, "predicted = baseline"), (forecasts.predict_large_moves, "probability = 0.5")],
+)
+def test_without_earlier_facts_a_prior_model_answers(spark, small_dir, tmp_path, query, prior):
+    rows = query(spark, small_dir, str(tmp_path), cutoff=at(-10_000))
+    assert rows.where(prior).count() == rows.count() > 0
+    assert not spark.read.parquet(f"{tmp_path}/scores/*").first().trained
 
 
 @pytest.mark.parametrize(
@@ -240,7 +252,8 @@ def test_planted_regimes_are_recovered(spark):
                 )
 
     stretches = evidence_stretches(frame(spark, FACTS, rows))
-    model = fit_regimes(stretches)
+    model, converged = fit_regimes(stretches)
+    assert converged
     assert model.mean[1] - model.mean[0] == pytest.approx(1.2, abs=0.1)
     assert model.stay == pytest.approx([0.99, 0.96], abs=0.01)
     labels = {row["candle_id"]: row["regime"] for row in records(label_regimes(stretches, model))}
@@ -252,3 +265,39 @@ def test_every_hourly_candle_gets_a_regime(spark, awkward_dir):
     facts = sql_records(HOURLY, awkward_dir)
     assert sorted(row["candle_id"] for row in rows) == sorted(fact["candle_id"] for fact in facts)
     assert all(0 <= row["turbulent_probability"] <= 1 for row in rows)
+
+
+def test_the_regime_is_carried_across_stretches_and_long_gaps(spark):
+    model = RegimeModel(np.array([-0.1, 0.1]), np.array([1.0, 1.0]), np.array([0.9999, 0.9995]))
+    hours = [*range(900), *range(2500, 2700)]
+    sizes = np.random.default_rng(0).normal(-4, 0.5, len(hours))
+    highs = [Decimal(f"{np.exp(np.exp(size)):.15f}") for size in sizes]
+    keys = {"coin_id": 1, "currency_id": 1, "low_price": Decimal(1)}
+    rows = [
+        {**keys, "candle_id": hour, "open_time_utc": at(hour), "high_price": high} for hour, high in zip(hours, highs)
+    ]
+
+    likelihood, transitions = np.ones((2700, 2)), model.transitions()
+    likelihood[hours] = np.exp(-0.5 * ((sizes - sizes.mean())[:, None] - model.mean) ** 2)
+    forward, backward = [model.long_run_shares() * likelihood[0]], [np.ones(2)]
+    for hour in range(1, 2700):
+        forward.append(forward[-1] @ transitions * likelihood[hour] / forward[-1].sum())
+        backward.append(transitions @ (likelihood[-hour] * backward[-1]) / backward[-1].sum())
+    joint = (np.array(forward) * backward[::-1])[hours]
+    labelled = label_regimes(evidence_stretches(frame(spark, FACTS, rows)), model).orderBy("candle_id")
+    assert [row.turbulent_probability for row in labelled.collect()] == pytest.approx(joint[:, 1] / joint.sum(axis=1))
+
+
+def test_similar_days_reach_their_recall_through_an_index_of_many_cells(spark, tmp_path):
+    closes = np.random.default_rng(0).integers(900, 1100, (10_000, 24))
+    keys = {"currency_id": 1, "interval_id": 1, "open_price": 1000}
+    facts = [
+        {**keys, "coin_id": coin, "open_time_utc": at(hour), "close_price": int(close)}
+        for (coin, hour), close in np.ndenumerate(closes)
+    ]
+    data_dir = write_tables(tmp_path, fact_candle=facts, dim_interval=[{"interval_id": 1, "interval_name": "1h"}])
+    found = records(similar_trading_days(spark, data_dir))
+    units = np.log(closes / 1000) / np.linalg.norm(np.log(closes / 1000), axis=1, keepdims=True)
+    fifth_best = np.concatenate([np.partition(some @ units.T, -6)[:, -6] for some in np.split(units, 20)])
+    assert len(found) == 5 * len(closes)
+    assert np.mean([row["similarity"] >= fifth_best[row["coin_id"]] - 1e-9 for row in found]) >= 0.9

@@ -190,9 +190,11 @@ def test_hashing_misses_few_pairs_and_invents_none(spark):
     assert len(found) >= 0.95 * len(expected)
 
 
-def test_links_connect_what_the_pairs_connect(spark):
+@pytest.mark.parametrize("copies, block_rows", [(0, 200), (300, 32)])
+def test_links_connect_what_the_pairs_connect(spark, copies, block_rows):
     vectors = unit_vectors(500, 40, 10)
-    links = records(linking_pairs(vector_frame(spark, vectors), ["group"], 0.7, block_rows=200))
+    vectors[:copies] = vectors[0]
+    links = records(linking_pairs(vector_frame(spark, vectors), ["group"], 0.7, block_rows=block_rows))
 
     def components(edges):
         groups = {node: frozenset([node]) for node in range(len(vectors))}

@@ -79,24 +79,20 @@ def weekly_return_vectors(hourly: DataFrame, min_returns: int = 72) -> DataFrame
     return materialize(divided_by(vectors, norm("vector")))
 
 
-def correlated_pairs(hourly: DataFrame, threshold: float = 0.7, miss_rate: float = 0.02) -> DataFrame:
-    """The coins of a market week whose returns correlate. Only very large markets are hashed and can miss any."""
+def correlated_pairs(hourly: DataFrame, threshold: float = 0.7, miss_rate: float = 1e-4) -> DataFrame:
+    """The coins of a market week whose returns correlate. A borderline pair is missed with chance `miss_rate`."""
     pairs = similar_pairs(weekly_return_vectors(hourly), MARKET_WEEK, threshold, miss_rate)
     return pairs.withColumnsRenamed({"source": "coin_a", "target": "coin_b", "similarity": "correlation"})
 
 
-def group_comovers(hourly: DataFrame, threshold: float = 0.7, miss_rate: float = 1e-15) -> DataFrame:
-    """Each coin's group in a market week: all coins that chains of correlations connect it to.
-
-    Markets are compared exhaustively until hashing is cheaper, which takes about a million coins.
-    Hashing loses a link with a probability of at most `miss_rate`; with 0 it is never used.
-    """
+def group_comovers(hourly: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Each coin's group in a market week: all coins that chains of correlations connect it to."""
 
     def node(coin: str) -> Column:
         return F.concat_ws("/", *MARKET_WEEK, coin)
 
     vectors = weekly_return_vectors(hourly)
-    links = linking_pairs(vectors, MARKET_WEEK, threshold, miss_rate)
+    links = linking_pairs(vectors, MARKET_WEEK, threshold)
     groups = connected_groups(
         vectors.select(*MARKET_WEEK, F.col("id").alias("member"), node("id").alias("node")),
         links.select(node("source").alias("source"), node("target").alias("target")),

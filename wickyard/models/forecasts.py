@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -88,16 +88,29 @@ def _with_features(candles: DataFrame, value: str, **previous: str) -> tuple[Dat
 
 
 def _predict_unseen(
-    examples: DataFrame, features: list[str], learner: Estimator, cutoff: datetime, model_path: str
+    examples: DataFrame, features: list[str], learner: Estimator, prior: str, cutoff: datetime, model_path: str
 ) -> DataFrame:
-    """Train on the examples before `cutoff`, save the model, and apply the saved model to the others."""
+    """Train on the examples before `cutoff`, save the model, and apply the saved model to the others.
+
+    Without such examples the model is just the SQL expression `prior`.
+    """
     training = examples.where(F.col(OPEN_TIME) < cutoff)
     if training.isEmpty():
-        raise ValueError(f"There is nothing to train on before {cutoff.isoformat()}.")
-    Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learner]).fit(training).save(model_path)
+        stages = [SQLTransformer(statement=f"SELECT *, {prior} AS prior FROM __THIS__")]
+    else:
+        stages = [VectorAssembler(inputCols=features, outputCol="features"), learner]
+    Pipeline(stages=stages).fit(training).save(model_path)
     return PipelineModel.load(model_path).transform(examples.where(F.col(OPEN_TIME) >= cutoff))
 
 
+def _learnt_or_prior(rows: DataFrame, learnt: Column) -> Column:
+    return F.col("prior") if "prior" in rows.columns else learnt
+
+
+def _was_trained(model_path: str) -> Column:
+    return F.lit(not isinstance(PipelineModel.load(model_path).stages[-1], SQLTransformer)).alias("trained")
+
+
 def turnover_forecasts(hourly: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """From `cutoff` on, ln(1 + turnover): `actual`, `predicted`, and the previous hour's as `baseline`.
 
@@ -117,10 +130,9 @@ def turnover_forecasts(hourly: DataFrame, cutoff: datetime, model_path: str) ->
         .withColumns({"label": actual - F.col("level"), "was_idle": (F.col("baseline") == 0).cast("double")})
     )
     learner = LinearRegression(regParam=0.001, solver="normal")
-    predicted = F.col("level") + F.col("prediction")
-    return _predict_unseen(examples, [*features, "was_idle"], learner, cutoff, model_path).select(
-        *_KEY, actual, "baseline", predicted.alias("predicted")
-    )
+    unseen = _predict_unseen(examples, [*features, "was_idle"], learner, "baseline", cutoff, model_path)
+    predicted = _learnt_or_prior(unseen, F.col("level") + F.col("prediction"))
+    return unseen.select(*_KEY, actual, "baseline", predicted.alias("predicted"))
 
 
 def large_move_forecasts(hourly: DataFrame, cutoff: datetime, model_path: str, percent: int = 2) -> DataFrame:
@@ -140,9 +152,9 @@ def large_move_forecasts(hourly: DataFrame, cutoff: datetime, model_path: str, p
         .fillna({"baseline": 1.0, "level": math.log(percent / 100)})
     )
     learner = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
-    return _predict_unseen(examples, [*features, "level", "is_new"], learner, cutoff, model_path).select(
-        *_KEY, "large_move", "baseline", vector_to_array("probability")[1].alias("probability")
-    )
+    unseen = _predict_unseen(examples, [*features, "level", "is_new"], learner, "0.5D", cutoff, model_path)
+    probability = _learnt_or_prior(unseen, vector_to_array("probability")[1])
+    return unseen.select(*_KEY, "large_move", "baseline", probability.alias("probability"))
 
 
 def forecast_turnover(
@@ -150,10 +162,12 @@ def forecast_turnover(
 ) -> DataFrame:
     """Forecast each series' next hourly turnover. The model and its errors are kept in the output folder."""
     output_dir = output_dir or output_folder(spark, "turnover_model")
-    forecasts = turnover_forecasts(read_hourly_facts(spark, data_dir), cutoff, unique_path(output_dir, "model"))
+    model_path = unique_path(output_dir, "model")
+    forecasts = turnover_forecasts(read_hourly_facts(spark, data_dir), cutoff, model_path)
     misses = {name: F.col(name) - F.col("actual") for name in ("predicted", "baseline")}
     errors = forecasts.agg(*(F.sqrt(F.avg(miss**2)).alias(f"{name}_rmse") for name, miss in misses.items()))
-    log.info("Turnover forecast: %s", publish_table(errors, "scores", output_dir).first().asDict())
+    scores = publish_table(errors.select("*", _was_trained(model_path)), "scores", output_dir)
+    log.info("Turnover forecast: %s", scores.first().asDict())
     return forecasts
 
 
@@ -162,12 +176,14 @@ def predict_large_moves(
 ) -> DataFrame:
     """Predict hourly moves of more than two percent. The model and its ROC areas are kept in the output folder."""
     output_dir = output_dir or output_folder(spark, "large_move_model")
-    forecasts = large_move_forecasts(read_hourly_facts(spark, data_dir), cutoff, unique_path(output_dir, "model"))
+    model_path = unique_path(output_dir, "model")
+    forecasts = large_move_forecasts(read_hourly_facts(spark, data_dir), cutoff, model_path)
     labelled = forecasts.withColumn("label", F.col("large_move").cast("double"))
     areas = {
         f"{name}_auc": BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(labelled)
         for name in ("probability", "baseline")
     }
-    publish_table(local_rows(spark, schema(**dict.fromkeys(areas, DOUBLE)), [areas.values()]), "scores", output_dir)
+    scores = local_rows(spark, schema(**dict.fromkeys(areas, DOUBLE)), [areas.values()])
+    publish_table(scores.select("*", _was_trained(model_path)), "scores", output_dir)
     log.info("Large-move forecast: %s", areas)
     return forecasts

@@ -1,12 +1,13 @@
 """Calm and turbulent market states: one hidden Markov model shared by all hourly series.
 
 A candle's evidence is the logarithm of its high-low range, less its series' average, which is close
-to normal within a state. Series are cut into four-week stretches that count as independent
-sequences. Each Baum-Welch step runs the forward-backward pass on the executors and sums a handful
-of statistics. Missing hours and flat or faulty candles give no evidence, but time passes in them.
+to normal within a state. Missing hours and flat or faulty candles give no evidence, but time passes in them.
+
+Series are cut into four-week stretches. Each Baum-Welch step runs the forward-backward pass on every
+stretch by itself and sums a handful of statistics. Labels are given each whole series: a stretch is
+summed up as one 2 x 2 matrix, and chaining those tells every stretch what precedes and follows it.
 """
 
-import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,15 +20,15 @@ from pyspark.sql.types import ArrayType, StructType
 from wickyard.analytics.series import OPEN_TIME, log_range
 from wickyard.functions.times import HOUR, period_index
 from wickyard.operators.joins import attach
+from wickyard.operators.vectors import as_matrix
 from wickyard.schemas import DOUBLE, HOURLY_SERIES, LONG, schema
 from wickyard.scratch import materialize
 from wickyard.session import ship_task_code
 from wickyard.sources.store import publish_table
 from wickyard.warehouse.star import read_hourly_facts
 
-log = logging.getLogger(__name__)
-
 STATES = ("calm", "turbulent")
+_STRETCH = (*HOURLY_SERIES, "stretch")
 _STRETCH_HOURS = 672
 _STRETCHES_AT_ONCE = 1024
 _STATISTICS = ("weight", "sum", "sum_of_squares", "stays", "departures")
@@ -66,21 +67,27 @@ def evidence_stretches(hourly: DataFrame) -> DataFrame:
         attach(sized, usual, HOURLY_SERIES)
         .groupBy(*HOURLY_SERIES, period_index(OPEN_TIME, _STRETCH_HOURS * HOUR).alias("stretch"))
         .agg(F.collect_list(candle).alias("candles"))
-        .select(*HOURLY_SERIES, *(F.col(f"candles.{name}") for name in ("candle_id", OPEN_TIME, "hour", "evidence")))
+        .select(*_STRETCH, *(F.col(f"candles.{name}") for name in ("candle_id", OPEN_TIME, "hour", "evidence")))
     )
 
 
-def smooth(model: RegimeModel, stretches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each candle's state probabilities given its whole stretch, and the expected moves between states."""
+def _likelihoods(model: RegimeModel, stretches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The evidence's likelihood by hour, stretch and state, and each candle's hour and stretch."""
     stretch = np.repeat(np.arange(len(stretches)), stretches["hour"].value_lengths().to_numpy())
     hour, evidence = stretches["hour"].flatten().to_numpy(), _evidence(stretches)
     log_density = -0.5 * ((evidence[:, None] - model.mean) ** 2 / model.variance + np.log(model.variance))
     log_likelihood = np.zeros((_STRETCH_HOURS, len(stretches), 2))
     np.add.at(log_likelihood, (hour, stretch), np.nan_to_num(log_density))
-    likelihood = np.exp(log_likelihood - log_likelihood.max(axis=2, keepdims=True))
+    return np.exp(log_likelihood - log_likelihood.max(axis=2, keepdims=True)), hour, stretch
 
-    transitions = model.transitions()
+
+def smooth(model: RegimeModel, stretches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each candle's state probabilities given its stretch and any surroundings, and the expected moves."""
+    (likelihood, hour, stretch), transitions = _likelihoods(model, stretches), model.transitions()
     filtered, ahead = np.empty_like(likelihood), model.long_run_shares()
+    if "before" in stretches.column_names:
+        ahead = as_matrix(stretches["before"])
+        likelihood[-1] *= as_matrix(stretches["after"]) @ transitions.T
     for now in range(_STRETCH_HOURS):
         joint = ahead * likelihood[now]
         filtered[now] = joint / joint.sum(axis=1, keepdims=True)
@@ -128,21 +135,47 @@ def _improve(model: RegimeModel, stretches: DataFrame) -> RegimeModel:
     return RegimeModel(mean, variance, (stays + _FIRST_GUESS.stay) / (departures + 1))
 
 
-def fit_regimes(stretches: DataFrame, max_steps: int = 30, tolerance: float = 2e-3) -> RegimeModel:
-    """Improve the model until no parameter moves by `tolerance`. The calm state comes first."""
+def fit_regimes(stretches: DataFrame, max_steps: int = 30, tolerance: float = 2e-3) -> tuple[RegimeModel, bool]:
+    """The model, calm state first, and whether it converged: whether its last step moved less than `tolerance`."""
     ship_task_code()
     model = _FIRST_GUESS
     for _ in range(max_steps):
         before, model = model, _improve(model, stretches)
-        if np.abs(np.subtract(model, before)).max() < tolerance:
+        if converged := bool(np.abs(np.subtract(model, before)).max() < tolerance):
             break
-    else:
-        log.warning("The regime model was still changing after %d steps.", max_steps)
-    return RegimeModel(*(parameter[np.argsort(model.mean)] for parameter in model))
+    return RegimeModel(*(parameter[np.argsort(model.mean)] for parameter in model)), converged
+
+
+def _with_surroundings(stretches: DataFrame, model: RegimeModel) -> DataFrame:
+    """Add the states' chances on entering each stretch (`before`), and by state the likelihood of all `after` it."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _in_chunks(batches):
+            passage, transitions = np.eye(2), model.transitions()
+            for likelihood in _likelihoods(model, chunk)[0]:
+                passage = (passage * likelihood[:, None]) @ transitions
+                passage /= passage.sum(axis=(1, 2), keepdims=True)
+            yield chunk.select(_STRETCH).append_column("passage", pa.array(list(passage.reshape(-1, 4))))
+
+    def chain(series: pa.Table) -> pa.Table:
+        series = series.sort_by("stretch")
+        passages, idle = as_matrix(series["passage"]).reshape(-1, 2, 2), np.diff(series["stretch"].to_numpy()) - 1
+        gaps = [np.linalg.matrix_power(model.transitions(), _STRETCH_HOURS * stretches) for stretches in idle]
+        before, after = [model.long_run_shares()], [np.ones(2)]
+        for passage, gap in zip(passages, gaps):
+            before.append((chances := before[-1] @ passage @ gap) / chances.sum())
+        for passage, gap in zip(passages[::-1], gaps[::-1]):
+            after.append((chances := gap @ passage @ after[-1]) / chances.sum())
+        return pa.table({**{name: series[name] for name in _STRETCH}, "before": before, "after": after[::-1]})
+
+    key, numbers = dict.fromkeys(_STRETCH, LONG), ArrayType(DOUBLE)
+    passages = stretches.select(*_STRETCH, "hour", "evidence").mapInArrow(summarize, schema(**key, passage=numbers))
+    chained = passages.groupBy(*HOURLY_SERIES).applyInArrow(chain, schema(**key, before=numbers, after=numbers))
+    return attach(stretches, chained, _STRETCH)
 
 
 def label_regimes(stretches: DataFrame, model: RegimeModel) -> DataFrame:
-    """Each candle's probability of the turbulent state, and the likelier `regime`."""
+    """Each candle's probability of the turbulent state given its whole series, and the likelier `regime`."""
 
     def with_probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _in_chunks(batches):
@@ -151,6 +184,7 @@ def label_regimes(stretches: DataFrame, model: RegimeModel) -> DataFrame:
             yield chunk.append_column("turbulent_probability", turbulent)
 
     ship_task_code()
+    stretches = _with_surroundings(stretches, model)
     labelled = stretches.mapInArrow(
         with_probabilities, StructType([*stretches.schema, *schema(turbulent_probability=ArrayType(DOUBLE))])
     )
@@ -163,6 +197,7 @@ def label_regimes(stretches: DataFrame, model: RegimeModel) -> DataFrame:
 def market_regimes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the two states from all stored hourly series, publish the model, and label every candle."""
     stretches = evidence_stretches(read_hourly_facts(spark, data_dir))
-    model = fit_regimes(stretches)
-    publish_table(spark.createDataFrame(pa.table({"regime": STATES, **model._asdict()})), "regime_model", output_dir)
+    model, converged = fit_regimes(stretches)
+    states = pa.table({"regime": STATES, **model._asdict(), "converged": [converged] * len(STATES)})
+    publish_table(spark.createDataFrame(states), "regime_model", output_dir)
     return label_regimes(stretches, model)

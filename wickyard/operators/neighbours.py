@@ -1,19 +1,22 @@
 """The nearest neighbours of every unit vector, by cosine similarity.
 
-Vectors are filed under the nearest of some sampled centres, and each searches only the cells of its
-nearest few centres (an inverted-file index). How many it takes is measured on a sample against an
-exact search. Cells are cut into tiles of bounded size, each one matrix product in one task.
+Vectors are filed under their nearest cell, and each searches only its nearest few cells (an
+inverted-file index). The cells grow in number with the input, and how many a search takes is measured
+on a sample against an exact search. Cells are cut into tiles of bounded size, each one matrix product in one task.
 
 The input has a unique `id` of any type, a long `owner` and a `vector`. Vectors of one owner are
 never each other's neighbours.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickyard.functions.logic import all_positive
+from wickyard.operators.cells import Cells
 from wickyard.operators.joins import attach
 from wickyard.operators.vectors import as_matrix
 from wickyard.schemas import DOUBLE, schema
@@ -21,29 +24,27 @@ from wickyard.scratch import materialize
 from wickyard.session import ship_task_code
 
 _TILE_ROWS = 2048
-# With few cells a search would visit most of them, and the exact one is cheaper.
-_MIN_CELLS = 16
-# This bounds the centres that are collected and broadcast.
-_MAX_CELLS = 65_536
+_SAMPLE_PER_CENTRE = 64
 _CALIBRATION_QUERIES = 500
 
 
 def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.93, cell_rows: int = 1024) -> DataFrame:
     """For each `id` its `count` best matches, or all if fewer: `rank`, `match` and the true `similarity`.
 
-    About `recall` of the matches are among the true nearest; all are if the input is small.
+    About `recall` of the matches are among the true nearest. The index is trained on a sample of
+    `64 * sqrt(vectors / cell_rows)` rows, and its broadcast centres are a thirty-second of that.
     """
     ship_task_code()
     queries = materialize(vectors.select("id", "owner", "vector"))
-    size = queries.count()
-    if size // cell_rows < _MIN_CELLS:
-        return _exact_search(queries, queries, count)
-
     candidates = materialize(_without_surplus_copies(queries, count))
-    sampled = _sample(candidates, min(size // cell_rows, _MAX_CELLS), seed=0)
-    centres = np.unique(as_matrix(sampled.select("vector").toArrow()["vector"]), axis=0)
-    probes = _probes_for_recall(queries, candidates, centres, count, recall)
-    found = materialize(_search(_in_cells(queries, centres, probes), _in_cells(candidates, centres, 1), count))
+    side = math.ceil(math.sqrt(candidates.count() / cell_rows))
+    if not side:
+        return _exact_search(queries, candidates, count)
+
+    sample = _sample(candidates, _SAMPLE_PER_CENTRE * side, seed=0).select("vector").toArrow()
+    cells = Cells.train(as_matrix(sample["vector"]), side)
+    probes = _probes_for_recall(queries, candidates, cells, count, recall)
+    found = materialize(_search(_in_cells(queries, cells, probes), _in_cells(candidates, cells, 1), count))
 
     complete = found.where(F.col("rank") == count).select("id")
     short = materialize(queries.join(complete, "id", "left_anti"))
@@ -71,9 +72,7 @@ def _without_surplus_copies(vectors: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _probes_for_recall(
-    queries: DataFrame, candidates: DataFrame, centres: np.ndarray, count: int, recall: float
-) -> int:
+def _probes_for_recall(queries: DataFrame, candidates: DataFrame, cells: Cells, count: int, recall: float) -> int:
     """How many cells the queries of a sample must search to find `recall` of their true neighbours."""
     sample = materialize(_sample(queries, _CALIBRATION_QUERIES, seed=1))
     truth = materialize(_exact_search(sample, candidates, count).join(sample, "id"))
@@ -81,22 +80,19 @@ def _probes_for_recall(
     pairs = truth.join(matched, "match").select("vector", "neighbour").toArrow()
     if not pairs.num_rows:
         return 1
-    needed = [
-        np.count_nonzero((closeness := centres @ query) >= closeness[np.argmax(centres @ neighbour)])
-        for query, neighbour in zip(as_matrix(pairs["vector"]), as_matrix(pairs["neighbour"]))
-    ]
-    return int(np.quantile(needed, recall, method="higher"))
+    asking, homes, probes = as_matrix(pairs["vector"]), cells.nearest(as_matrix(pairs["neighbour"]), 1), 1
+    while (cells.nearest(asking, probes) == homes).any(axis=1).mean() < recall:
+        probes = min(math.ceil(1.2 * probes), cells.total)
+    return probes
 
 
-def _in_cells(vectors: DataFrame, centres: np.ndarray, cells: int) -> DataFrame:
-    """Each vector once for each `cell` of its nearest centres."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+def _in_cells(vectors: DataFrame, cells: Cells, probes: int) -> DataFrame:
+    """Each vector once for each `cell` of its nearest `probes`."""
+    shared = vectors.sparkSession.sparkContext.broadcast(tuple(cells))
 
     @F.arrow_udf("array<bigint>")
     def nearest_cells(column: pa.Array) -> pa.Array:
-        chunks = np.array_split(as_matrix(column), 1 + len(column) * len(shared.value) // _TILE_ROWS**2)
-        nearest = [np.argpartition(-chunk @ shared.value.T, cells - 1)[:, :cells].copy() for chunk in chunks]
-        return pa.array(list(np.concatenate(nearest)))
+        return pa.array(list(Cells(*shared.value).nearest(as_matrix(column), probes)))
 
     located = materialize(vectors.withColumn("cells", nearest_cells("vector")))
     return located.select(*vectors.columns, F.explode("cells").alias("cell"))

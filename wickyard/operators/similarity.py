@@ -1,8 +1,8 @@
 """Pairs of unit vectors whose dot product reaches a threshold, within groups of any size.
 
-A group is dealt into blocks, and each pair of blocks is one matrix product in one task. Only
-matches ever become rows. Where some misses are acceptable, large groups are first hashed into
-buckets by random hyperplanes (Charikar, 2002), which makes the work grow less than quadratically.
+Vectors are hashed into buckets by random hyperplanes (Charikar, 2002), which makes the work grow less
+than quadratically. A bucket is dealt into blocks, and each pair of blocks, a tile, is one matrix product
+in one task. Only matches ever become rows.
 
 The input has the group columns, a unique long `id` per group and a `vector`.
 """
@@ -12,12 +12,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from wickyard.operators.components import lowest_connected
+from wickyard.functions.numbers import floor_div
+from wickyard.operators.components import connected_groups, lowest_connected
 from wickyard.operators.joins import attach
+from wickyard.operators.keys import assign_keys
 from wickyard.operators.vectors import as_matrix
 from wickyard.schemas import DOUBLE, LONG, schema
 from wickyard.scratch import materialize
@@ -25,10 +27,12 @@ from wickyard.session import ship_task_code
 
 BLOCK_ROWS = 2048
 _MAX_BITS = 32
+# Hashing only has to find enough links to show the large components.
+_FIRST_PASS_MISS_RATE = 0.5
 
 
 def similar_pairs(
-    vectors: DataFrame, group: Sequence[str], threshold: float, miss_rate: float = 0.0, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, group: Sequence[str], threshold: float, miss_rate: float = 1e-6, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Each matching pair once: the group, `source` below `target`, and their true `similarity`.
 
@@ -39,15 +43,17 @@ def similar_pairs(
         left, right, similarity = _matches(tile, threshold)
         return _pair_rows(tile, group, left, right).append_column("similarity", pa.array(similarity))
 
-    pairs = _for_each_tile(vectors, group, threshold, miss_rate, block_rows, pairs_in_tile, schema(similarity=DOUBLE))
+    tiles = _hashed_tiles(vectors, group, threshold, miss_rate, block_rows)
+    pairs = _for_each_tile(tiles, group, pairs_in_tile, schema(similarity=DOUBLE))
     return pairs.groupBy(*group, "source", "target").agg(F.max("similarity").alias("similarity"))
 
 
 def linking_pairs(
-    vectors: DataFrame, group: Sequence[str], threshold: float, miss_rate: float = 0.0, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, group: Sequence[str], threshold: float, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Edges (`source`, `target`) that connect exactly what the matching pairs connect.
+    """Edges (`source`, `target`) that connect exactly what the matching pairs connect, at any size.
 
+    Hashing finds cheap links first. Then all tiles are searched except those inside one component so far.
     Each task reduces its matches to at most one edge per vector, so a dense cluster stays small.
     """
 
@@ -57,30 +63,63 @@ def linking_pairs(
         followers = np.flatnonzero(leaders != np.arange(tile.num_rows))
         return _pair_rows(tile, group, leaders[followers], followers)
 
-    return _for_each_tile(vectors, group, threshold, miss_rate, block_rows, links_in_tile, schema())
+    def node(name: str) -> Column:
+        return F.to_json(F.struct(*group, F.col(name).alias("id")))
 
+    hashed = _hashed_tiles(vectors, group, threshold, _FIRST_PASS_MISS_RATE, block_rows)
+    cheap = _for_each_tile(hashed, group, links_in_tile, schema())
+    members = vectors.select(*group, F.col("id").alias("member"), node("id").alias("node"))
+    grouped = connected_groups(members, cheap.select(node("source").alias("source"), node("target").alias("target")))
+    order = [*group, "leader", "id"]
+    places = assign_keys(grouped.withColumnRenamed("member", "id").select(*order), "place", order)
+    found = places.where("leader != id").select(*group, F.col("leader").alias("source"), F.col("id").alias("target"))
+    remaining = _tiles_across_components(vectors, places, group, block_rows)
+    return found.union(_for_each_tile(remaining, group, links_in_tile, schema()))
 
-def _for_each_tile(
-    vectors: DataFrame,
-    group: Sequence[str],
-    threshold: float,
-    miss_rate: float,
-    block_rows: int,
-    compare: Callable[[pa.Table], pa.Table],
-    extra_columns: StructType,
+
+def _hashed_tiles(
+    vectors: DataFrame, group: Sequence[str], threshold: float, miss_rate: float, block_rows: int
 ) -> DataFrame:
-    ship_task_code()
+    """Each vector in its `own` block of each `bucket`, once for every `other` block there."""
     bucket = [*group, "bucket"]
     bucketed = _into_buckets(vectors.select(*group, "id", "vector"), group, threshold, miss_rate, block_rows)
     block_counts = bucketed.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    tiled = (
+    return (
         attach(bucketed, block_counts, bucket)
         .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-    result = StructType([*vectors.select(*group).schema, *schema(source=LONG, target=LONG), *extra_columns])
-    return tiled.groupBy(*bucket, "low", "high").applyInArrow(compare, result)
+
+
+def _tiles_across_components(vectors: DataFrame, places: DataFrame, group: Sequence[str], block_rows: int) -> DataFrame:
+    """All tiles of blocks cut along `place`, but for those whose two blocks lie wholly in one component."""
+
+    def with_range(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        ends = F.min("place").alias(f"{name}_start"), (F.max("place") + 1).alias(f"{name}_end")
+        return attach(rows, places.groupBy(*keys).agg(*ends), keys)
+
+    def block_of(place: Column) -> Column:
+        return floor_div(place - F.col("group_start"), block_rows)
+
+    def in_component(block: str) -> Column:
+        start = F.col("group_start") + F.col(block) * block_rows
+        return (start >= F.col("own_start")) & (F.least(start + block_rows, "group_end") <= F.col("own_end"))
+
+    ranged = with_range(with_range(places, group, "group"), [*group, "leader"], "own")
+    return (
+        ranged.join(vectors.select(*group, "id", "vector"), [*group, "id"])
+        .withColumns({"bucket": F.lit(0), "own": block_of(F.col("place"))})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), block_of(F.col("group_end") - 1))))
+        .where(~(in_component("own") & in_component("other")))
+    )
+
+
+def _for_each_tile(
+    tiles: DataFrame, group: Sequence[str], compare: Callable[[pa.Table], pa.Table], extra_columns: StructType
+) -> DataFrame:
+    named = tiles.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    result = StructType([*tiles.select(*group).schema, *schema(source=LONG, target=LONG), *extra_columns])
+    return named.groupBy(*group, "bucket", "low", "high").applyInArrow(compare, result)
 
 
 def _matches(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,9 +140,9 @@ def _pair_rows(tile: pa.Table, group: Sequence[str], left: np.ndarray, right: np
 
 
 def hashing_plan(size: int, threshold: float, miss_rate: float, block_rows: int) -> tuple[int, int]:
-    """The bits per hash and number of hashes that copy a group's vectors least often; no bits means exact."""
+    """The bits per hash and number of hashes that copy a group's vectors least often."""
     agreement = 1 - math.acos(threshold) / math.pi
-    plans = [(0, 1)] + [
+    plans = [
         (bits, math.ceil(math.log(miss_rate) / math.log1p(-(agreement**bits)))) for bits in range(1, _MAX_BITS + 1)
     ]
     return min(plans, key=lambda plan: plan[1] * math.ceil(size / 2 ** plan[0] / block_rows))
@@ -112,10 +151,9 @@ def hashing_plan(size: int, threshold: float, miss_rate: float, block_rows: int)
 def _into_buckets(
     vectors: DataFrame, group: Sequence[str], threshold: float, miss_rate: float, block_rows: int
 ) -> DataFrame:
-    """The vectors with a `bucket`: one per group, or one per hash in groups where hashing pays."""
+    """Each vector with its `bucket` under each hash."""
+    ship_task_code()
     sizes = vectors.groupBy(*group).agg(F.count("*").alias("size"))
-    if not miss_rate or not hashing_plan(sizes.agg(F.max("size")).first()[0] or 0, threshold, miss_rate, block_rows)[0]:
-        return vectors.withColumn("bucket", F.lit(0))
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
