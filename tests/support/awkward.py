@@ -48,6 +48,7 @@ def write_awkward_tables(folder: Path) -> str:
         dim_time=[_calendar_row(time) for time in {f[name] for f in facts + long_candles for name in _FACT_TIMES}],
         fact_candle=facts + long_candles[5:],
         legacy_candles=_legacy(random, facts) + long_candles[:8] + [{**long_candles[0], "candle_id": -1, "volume": 0}],
+        backfill_responses=_backfill_responses(random, facts),
     )
     return str(folder)
 
@@ -219,6 +220,7 @@ def _responses(random: Random) -> list[dict]:
         5,
     ]
     bodies = [None, "", "[]", " [\n] ", "{}", "null", "[1]", good[:-1], good + "]", good + good, good.replace('"', "'")]
+    bodies += [good + ',"x":1', f'{good},"value":{good}']
     bodies += [json.dumps([_kline(0), kline], indent=1) for kline in odd_klines]
     requests = [[(200, body)] for body in bodies]
     requests += [[(status, good) for status in statuses] for statuses in ([429], [429] * 3 + [200], [429] * 4 + [200])]
@@ -247,6 +249,32 @@ def _responses(random: Random) -> list[dict]:
     return rows
 
 
+def _backfill_responses(random: Random, facts: list[dict]) -> list[dict]:
+    """Requests that start at the hours which the first series lack, or hold without all measures."""
+    complete = {
+        (fact["coin_id"], fact["open_time_utc"])
+        for fact in facts
+        if (fact["currency_id"], fact["interval_id"]) == (2, 3) and None not in fact.values()
+    }
+    hours = ((coin, hour) for coin in range(6) for hour in range(760))
+    starts = [(coin, hour) for coin, hour in hours if (3 * coin + 1, START + hour * HOUR) not in complete]
+    odd_klines = [{"s8": 2**31}, {"s5": "1e20"}, {"s4": None}, {"s6": 1.5}]
+    odd_requests = [{"interval_name": name} for name in ("1H", "01h", "1000m", "999m", "1d", "3h", "1h\n", "tick")]
+    odd_requests += [{"vs_currency": code} for code in (None, "", "usd ")] + [{"candle_limit": 2}]
+    odd_requests += [{"coin_id": code} for code in ("", "usdt", "Zed")] + [{"body": body} for body in (None, "[]")]
+    rows = []
+    for coin, hour in starts * 2:
+        last = random.choice([*odd_klines, {"s0": _millis(hour) + 1}, *[{}] * 20])
+        klines = [_kline(hour, s4=len(rows)), _kline(hour + 30, s4=hour), _kline(hour + 1, **last)]
+        request = {"coin_id": CODES[coin], "vs_currency": "usd", "interval_name": "1h", "candle_limit": 24}
+        request |= {"start_time": START + hour * HOUR, "requested_at": START, "body": json.dumps(klines)}
+        request |= random.choice(odd_requests + [{}] * 25)
+        for status in random.choice([[200]] * 8 + [[429], [429] * 3 + [200], [429] * 4 + [200], [None, 200], [500]]):
+            rows += [{**request, "response_id": len(rows), "http_status": status}] * random.choice([1, 1, 2])
+    random.shuffle(rows)
+    return rows
+
+
 def _candle(random: Random, code: str | None, hour: int) -> dict:
     return {
         "coin_id": code,
@@ -311,6 +339,7 @@ def _snapshot_files(random: Random) -> list[dict]:
         document() + "}",
         document() + "\n" + document(),
         document()[:-9],
+        document() + ',"x":1',
     ]
     odd += [document(extracted_at_utc=stamp) for stamp in [*_BAD_STAMPS, 20210121]]
     odd += [document(market_data=value) for value in (None, [], {}, "", "[]", [None], [1], [[]], [{}], ['{"a":1}'])]

@@ -12,10 +12,14 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
+from fractions import Fraction
+from itertools import product
 from typing import Any
 
 from tests.support.comparing import sql_records, table_records
+from wickyard.analytics import backfill
 from wickyard.schemas import AMOUNTS, MEASURES, PRICES, TIDY_COLUMNS
+from wickyard.sql_files import sql_for
 
 ISO, STAMP = "%Y-%m-%dT%H:%M:%SZ", "%Y%m%dT%H%M%SZ"
 SLOTS = ("open_time", *PRICES, "volume", "close_time", "quote_asset_volume", "number_of_trades")
@@ -66,8 +70,8 @@ def _from_millis(millis: int | None) -> datetime | None:
     return None if millis is None else datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=millis // 1000)
 
 
-def _responses(data_dir: str) -> list[dict]:
-    distinct = {row["response_id"]: row for row in table_records(data_dir, "kline_responses")}
+def _responses(data_dir: str, table: str = "kline_responses") -> list[dict]:
+    distinct = {row["response_id"]: row for row in table_records(data_dir, table)}
     return [distinct[key] for key in sorted(distinct)]
 
 
@@ -170,23 +174,106 @@ def _fits_facts(klines: list[dict]) -> bool:
     return sized and counted and 0 < len(klines) == len({kline["open_time"] // 1000 for kline in klines})
 
 
-def job_source_to_warehouse(data_dir: str) -> Rows:
-    key = ("coin_code", "currency_code", "interval_name", "open_time_utc")
+_CODED_SERIES = ("coin_code", "currency_code", "interval_name")
+
+
+def _stored_facts(data_dir: str, series: Iterable[str]) -> dict[tuple, dict]:
+    key = (*series, "open_time_utc")
     stored = sql_records(
         f"""SELECT {", ".join(key)}, candle_id AS stored_candle_id, close_time_utc, COLUMNS('price|volume')::DOUBLE,
         number_of_trades FROM fact_candle NATURAL JOIN dim_coin NATURAL JOIN dim_currency NATURAL JOIN dim_interval""",
         data_dir,
     )
-    facts = {tuple(fact[name] for name in key): fact for fact in stored}
-    loaded = [run for run in _runs(data_dir) if all(_fits_facts(answer["klines"]) for answer in run)]
+    return {tuple(fact[name] for name in key): fact for fact in stored}
+
+
+def _upsert(facts: dict[tuple, dict], series: dict, klines: list[dict]) -> None:
+    for kline in klines:
+        key = {**series, "open_time_utc": _from_millis(kline["open_time"])}
+        fact = facts.setdefault(tuple(key.values()), {**key, "stored_candle_id": None})
+        fact.update(_pick(kline, *MEASURES), close_time_utc=_from_millis(kline["close_time"]))
+
+
+def job_source_to_warehouse(data_dir: str) -> Rows:
+    def loads(answer: dict) -> bool:
+        return _fits_facts(answer["klines"]) and bool(answer["symbol"] or not answer["coin_id"])
+
+    facts = _stored_facts(data_dir, _CODED_SERIES)
+    loaded = [run for run in _runs(data_dir) if all(map(loads, run))]
     for answer in sorted((answer for run in loaded for answer in run), key=lambda answer: answer["run_id"]):
-        for kline in answer["klines"] if answer["coin_id"] and answer["vs_currency"] else []:
-            candle = (answer["coin_id"], answer["vs_currency"], "1h", _from_millis(kline["open_time"]))
-            fact = facts.setdefault(candle, {**dict(zip(key, candle)), "stored_candle_id": None})
-            fact.update(_pick(kline, *MEASURES), close_time_utc=_from_millis(kline["close_time"]))
+        if answer["coin_id"] and answer["vs_currency"]:
+            _upsert(facts, dict(zip(_CODED_SERIES, (answer["coin_id"], answer["vs_currency"], "1h"))), answer["klines"])
     yield from facts.values()
 
 
+def job_publish_batches(data_dir: str) -> Rows:
+    stamps = {run["run_id"]: run["stamp"] for run in run_summary(data_dir)}
+    for rows in _grouped(job_tidy(data_dir), "run_id"):
+        run_id, opens = rows[0]["run_id"], [_time(row["open_time"], ISO) for row in rows]
+        accepted = all(abs(row[name]) < 1e20 for row in rows for name in AMOUNTS)
+        turnover = sum(row["quote_asset_volume"] for row in rows)
+        figures = {"first_open": min(opens), "last_open": max(opens), "turnover": turnover}
+        yield {
+            "run_id": run_id,
+            "stamp": stamps[run_id],
+            "batch_name": f"market_tidy_{stamps[run_id]}_{run_id}.csv",
+            "accepted": accepted,
+            "staged_rows": len(rows) if accepted else 0,
+            **(figures if accepted else dict.fromkeys(figures)),
+        }
+
+
+def job_backfill_gaps(data_dir: str) -> Rows:
+    facts, attempts = _stored_facts(data_dir, ("coin_id", "currency_id", "interval_id")), defaultdict(list)
+    for row in _responses(data_dir, "backfill_responses"):
+        if (row["interval_name"], row["candle_limit"]) == ("1h", 24):
+            attempts[row["coin_id"], row["vs_currency"], row["start_time"].replace(tzinfo=None)].append(row)
+    requests = f"""
+        FROM ({sql_for(backfill.backfill_request_plan)}) NATURAL JOIN dim_coin NATURAL JOIN dim_currency
+        JOIN dim_interval ON interval_name = '1h' ORDER BY start_time"""
+    for request in sql_records(requests, data_dir):
+        made = attempts[request["coin_code"], request["currency_code"], request["start_time"].replace(tzinfo=None)][:4]
+        klines = next((_good_klines(row) for row in made if row["http_status"] != 429), [])
+        if _fits_facts(klines):
+            _upsert(facts, _pick(request, "coin_id", "currency_id", "interval_id"), klines)
+    yield from facts.values()
+
+
+def job_load_intervals(data_dir: str) -> Rows:
+    facts = _stored_facts(data_dir, _CODED_SERIES)
+    pairs = {row["coin_id"]: row["pair"] for row in table_records(data_dir, "coin_pairs")}
+    seconds = {row["interval_name"]: row["interval_seconds"] for row in table_records(data_dir, "dim_interval")}
+    for row in _responses(data_dir, "backfill_responses"):
+        code, currency, name, klines = row["coin_id"], row["vs_currency"], row["interval_name"], _good_klines(row)
+        named = code and currency and pairs.get(code, code.upper()).replace("USDT", "")
+        fits = _fits_facts(klines) and len(klines) <= row["candle_limit"]
+        if named and re.fullmatch(r"[1-9]\d?\d?[mhd]", name) and fits:
+            seconds.setdefault(name, int(name[:-1]) * {"m": 60, "h": 3600, "d": 86_400}[name[-1]])
+            _upsert(facts, dict(zip(_CODED_SERIES, (code, currency, name))), klines)
+    yield from ({**fact, "interval_seconds": seconds[fact["interval_name"]]} for fact in facts.values())
+
+
+def job_backtest_breakouts(data_dir: str) -> Rows:
+    closes = """SELECT coin_id, currency_id, open_time_utc AS time, close_price AS price
+        FROM fact_candle NATURAL JOIN dim_interval WHERE interval_name = '1h' AND close_price > 0 ORDER BY time"""
+    every_series = _grouped(sql_records(closes, data_dir), "coin_id", "currency_id")
+    for series, lookback, stop in product(every_series, (24, 72, 168), (2, 5, 10)):
+        prices, sold, equity = [int(Fraction(candle["price"]) * 10**18) for candle in series], -1, 1.0
+        for bought in range(lookback, len(series)):
+            if bought > sold and prices[bought] > max(prices[bought - lookback : bought]):
+                later = range(bought + 1, len(series))
+                stopped = next((at for at in later if 100 * prices[at] <= (100 - stop) * max(prices[bought:at])), None)
+                sold = stopped or len(series) - 1
+                equity *= (growth := 0.998 * prices[sold] / prices[bought])
+                ends = {"entry": series[bought], "exit": series[sold]}
+                yield {
+                    **_pick(series[0], "coin_id", "currency_id"),
+                    **{f"{end}_{name}": candle[name] for end, candle in ends.items() for name in ("time", "price")},
+                    **{"lookback": lookback, "stop_percent": stop, "is_open": not stopped},
+                    **{"growth": growth, "equity": equity},
+                }
+
+
 def stream_decode_responses(data_dir: str) -> Rows:
     for response in _responses(data_dir):
         for position, kline in enumerate(_good_klines(response)):

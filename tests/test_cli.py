@@ -1,11 +1,13 @@
 """The command line, on real folders."""
 
 import json
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support.frames import at, frame
-from wickyard import Star, TableStore
+from wickyard import Star, TableStore, fetch_latest
 from wickyard.cli import main
 from wickyard.schemas import SNAPSHOT_FEED, TIDY_COLUMNS
 from wickyard.sources.database import embedded_database
@@ -75,3 +77,24 @@ def test_adoption_drops_duplicates_and_reports_keys_without_a_dimension_row(spar
 def test_a_mistyped_warehouse_is_not_exported_as_an_empty_one(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["export", str(tmp_path / "absent"), embedded_database(spark).url])
+
+
+def test_the_interval_and_the_candle_count_reach_the_exchange_and_the_warehouse(spark, tmp_path, monkeypatch):
+    def connect(exchange):
+        body = json.dumps([[hour * 14_400_000, 1, 1, 1, 1, 1, 0, 1, 1] for hour in range(exchange.limit)])
+        answer = (200, body) if exchange.interval == "4h" else (400, "")
+        return SimpleNamespace(get=lambda request: answer, wait=lambda seconds: None, close=lambda: None)
+
+    monkeypatch.setattr("wickyard.cli.fetch_latest", partial(fetch_latest, connect=connect))
+    assert main(["sync", str(tmp_path), "--url", "https://exchange.invalid", "--interval", "4h", "--limit", "3"]) == 0
+    facts = Star.from_store(TableStore(spark, str(tmp_path))).described_facts().collect()
+    assert [(fact.interval_name, fact.interval_seconds) for fact in facts] == [("4h", 14_400)] * 3
+
+
+def test_following_takes_a_backlog_in_bounded_increments(spark, tmp_path):
+    warehouse, inbox = str(tmp_path / "warehouse"), str(tmp_path / "inbox")
+    for number in (1, 2):
+        snapshot = frame(spark, SNAPSHOT_FEED, [{"snapshot_id": number, "received_at": at(0), **SNAPSHOT}])
+        snapshot.write.mode("append").parquet(inbox)
+    assert main(["follow", inbox, warehouse, "--max-bytes", "1"]) == 0
+    assert TableStore(spark, warehouse).version == 2

@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -11,18 +12,24 @@ from pyspark.sql.types import StructType
 from tests.support import by_hand
 from tests.support.comparing import assert_same_rows, records, table_records
 from tests.support.frames import frame
-from wickyard.ingest.csv_archive import conform_files, is_batch, is_csv
+from wickyard.ingest.csv_archive import conform_files, infer_column_types, is_batch, is_csv
 from wickyard.ingest.klines import faulty_responses
-from wickyard.ingest.snapshot_files import parse_snapshot_files
+from wickyard.ingest.snapshot_files import count_json_types, parse_snapshot_files
 from wickyard.ingest.snapshots import compact_snapshot_archive, flatten_snapshots
-from wickyard.plans.collect import UNREADABLE_FILES, extract_and_tidy, read_recorded_runs, transform_files
-from wickyard.plans.repair import BACKUPS, FOLDERS_WITHOUT_CSV, REPAIRED_FILES, repair_newest_files
+from wickyard.plans.collect import (
+    UNREADABLE_FILES,
+    extract_and_tidy,
+    job_publish_batches,
+    read_recorded_runs,
+    transform_files,
+)
+from wickyard.plans.repair import BACKUPS, FOLDERS_WITHOUT_CSV, REPAIRED_FILES, repair_contents, repair_newest_files
 from wickyard.plans.stage import STAGED_FILES, STAGING_REPORT, stage_newest_batches
-from wickyard.schemas import CANDLE, CSV_FILES, LONG, TIDY, TIDY_COLUMNS, schema
-from wickyard.sources.files import read_files, read_newest_files, read_snapshot_files, write_files
+from wickyard.schemas import CANDLE, CSV_FILES, LONG, SNAPSHOT_FILES, TIDY, TIDY_COLUMNS, schema
+from wickyard.sources.files import read_csv_files, read_files, read_newest_files, read_snapshot_files, write_files
 from wickyard.sources.store import TableStore
 from wickyard.sources.tables import read_table
-from wickyard.sources.tidy_csv import MAX_RUN_FOLDERS, read_tidy_csv, write_tidy_csv
+from wickyard.sources.tidy_csv import read_tidy_csv, write_tidy_csv
 from wickyard.steps.tidy import attach_envelope, preview_rows, rewrite_with_backup, union_by_name
 
 
@@ -31,11 +38,11 @@ def test_tidy_batches_are_plain_csv_by_run_and_the_summary_counts_them(spark, aw
     runs = {run["run_id"]: run for run in by_hand.run_summary(awkward_dir)}
 
     rows_by_run = {}
-    for path in Path(summary.csv_folder).glob("run_id=*/*.csv"):
+    for path in Path(summary.csv_folder).glob("market_tidy_*.csv/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file)
         assert tuple(header) == TIDY_COLUMNS and {len(row) for row in rows} == {14}
-        rows_by_run[int(path.parent.name.removeprefix("run_id="))] = len(rows)
+        rows_by_run[int(path.parent.stem.rpartition("_")[2])] = len(rows)
     assert rows_by_run == {run_id: run["row_count"] for run_id, run in runs.items() if run["failed_coin"] is None}
 
     documents = [
@@ -47,16 +54,22 @@ def test_tidy_batches_are_plain_csv_by_run_and_the_summary_counts_them(spark, aw
     assert causes == {None, "rate_limited", "timeout", "http_error", "malformed", "empty", "bad_kline"}
 
 
-@pytest.mark.parametrize("runs", [20, MAX_RUN_FOLDERS + 1])
-def test_one_run_is_retrieved_without_reading_the_others(spark, tmp_path, runs):
+@pytest.mark.parametrize("runs", [20, 1001])
+def test_every_run_is_a_batch_of_its_own_that_loads_and_is_read_without_the_others(spark, tmp_path, runs):
     rows = [{**dict.fromkeys(TIDY_COLUMNS), "run_id": run, "name": f'"{run}",\r\n '} for run in range(runs)]
-    folder = tmp_path / "tidy"
-    write_tidy_csv(frame(spark, StructType([*TIDY, *schema(run_id=LONG)]), rows), str(folder), runs, len(rows))
+    folder, tidy = tmp_path / "tidy", frame(spark, StructType([*TIDY, *schema(run_id=LONG)]), rows)
+    write_tidy_csv(tidy, tidy.selectExpr("run_id", "'20210102T170015Z' AS stamp"), str(folder), len(rows))
     assert_same_rows(read_tidy_csv(spark, str(folder)), rows)
-    assert len(list(folder.glob("run_*"))) <= min(runs, MAX_RUN_FOLDERS)
+    parts = list(folder.glob("market_tidy_20210102T170015Z_*.csv/*.csv"))
+    assert len(parts) == runs and {path.read_text().split("\n")[0] for path in parts} == {",".join(TIDY_COLUMNS)}
+
+    [seventh], store = folder.glob("*_7.csv/*.csv"), TableStore(spark, str(tmp_path / "store"))
+    os.utime(seventh, (0, time.time() + 60))
+    stage_newest_batches(store, read_newest_files(spark, str(folder), is_batch()))
+    assert [row.name for row in store.read(STAGED_FILES).collect()] == [rows[7]["name"]]
 
     # The other files are made unreadable for the test.
-    for path in folder.glob("run_*/*.csv"):
+    for path in parts:
         if b'""7""' not in path.read_bytes():
             path.write_text("header\ntoo,few,fields\n")
     assert_same_rows(read_tidy_csv(spark, str(folder), run_id=7), [rows[7]])
@@ -102,12 +115,11 @@ def test_real_folders_are_staged_like_the_file_table_and_replace_what_was_staged
     assert report["exports"] == (None, "no_batch", None)
 
 
-def test_only_the_newest_file_of_each_folder_is_opened(spark, configure, tmp_path):
+def test_only_the_newest_file_of_each_folder_is_opened(spark, tmp_path):
     for age, (name, content) in enumerate([("a b+/1.csv", "too long"), ("a b+/0.csv", "x"), ("c/2.txt", "too long")]):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(content)
         os.utime(tmp_path / name, (0, age + 1))
-    configure({"spark.sql.sources.binaryFile.maxLength": "1"})
     files = read_newest_files(spark, str(tmp_path), is_csv())
     assert dict(files.select("file_name", "content").collect()) == {"0.csv": "x", "1.csv": None, "2.txt": None}
 
@@ -128,7 +140,7 @@ def test_repairing_twice_equals_repairing_once_and_keeps_the_first_backup(spark,
     repair_newest_files(store, store.read(REPAIRED_FILES))
     assert_same_rows(store.read(REPAIRED_FILES), once)
     backups = ({**originals[file["file_id"]], "file_name": file["file_name"] + ".bak"} for file in once)
-    assert_same_rows(store.read(BACKUPS), backups)
+    assert_same_rows(store.read(BACKUPS).select(*CSV_FILES.names), backups)
 
 
 def test_a_repair_that_stops_midway_has_its_backups_published(spark, awkward_dir, tmp_path, monkeypatch):
@@ -200,3 +212,51 @@ def test_the_union_of_feed_and_files_keeps_every_candle_of_both(spark, awkward_d
     files = records(parse_snapshot_files(read_table(spark, awkward_dir, "snapshot_files")))
     assert_same_rows(united.where("file_id IS NULL").drop("file_id"), records(attach_envelope(spark, awkward_dir)))
     assert united.where("snapshot_id IS NULL").count() == sum(len(file["market_data"] or []) for file in files)
+
+
+def test_publishing_again_adds_no_batch(spark, small_dir, tmp_path):
+    first = records(job_publish_batches(spark, small_dir, str(tmp_path)))
+    parts = set(tmp_path.glob("batches/market_tidy_*.csv/*.csv"))
+    assert assert_same_rows(job_publish_batches(spark, small_dir, str(tmp_path)), first) == len(parts)
+    assert set(tmp_path.glob("batches/market_tidy_*.csv/*.csv")) == parts
+
+
+def test_the_batches_can_be_made_again_from_the_snapshots_alone(spark, awkward_dir, tmp_path):
+    summary = extract_and_tidy(*read_recorded_runs(spark, awkward_dir), str(tmp_path / "first"))
+    redone = transform_files(read_snapshot_files(spark, summary.snapshot_folder, True), str(tmp_path / "again"))
+    assert assert_same_rows(read_tidy_csv(spark, redone), by_hand.job_tidy(awkward_dir))
+
+
+def test_real_files_in_small_chunks_are_read_profiled_and_repaired_like_whole_ones(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    write_files(read_table(spark, awkward_dir, "csv_files"), f"{tmp_path}/input")
+    whole, chunks = read_files(spark, f"{tmp_path}/input", ".csv"), read_csv_files(spark, f"{tmp_path}/input", 7)
+    assert chunks.count() > 2 * whole.count() and chunks.where("length(content) > 200").isEmpty()
+    for job in (conform_files, infer_column_types):
+        assert_same_rows(job(chunks), records(job(whole)))
+
+    expected = records(repair_contents(whole).select("folder", "file_name", "content"))
+    monkeypatch.setattr("wickyard.plans.repair.RECORDS_PER_CHUNK", 2)
+    write_files(repair_contents(chunks), f"{tmp_path}/repaired")
+    assert_same_rows(read_files(spark, f"{tmp_path}/repaired").select("folder", "file_name", "content"), expected)
+
+
+def test_a_folder_of_parts_reads_as_one_file_with_one_header(spark, tmp_path):
+    (tmp_path / "batch.csv").mkdir()
+    for name, content in {"part-0.csv": "a,b\n1,2\n", "part-1.csv": "a,b\n3,4\n", "_SUCCESS": "x"}.items():
+        (tmp_path / "batch.csv" / name).write_text(content)
+    chunks = read_csv_files(spark, str(tmp_path), chunk_bytes=3).orderBy("first_record").collect()
+    assert "".join(chunk.content for chunk in chunks) == "a,b\n1,2\n3,4\n"
+
+
+def test_a_file_that_repeats_a_member_is_both_read_and_profiled(spark):
+    content = '{"market_data": [{"name": "a\\":", "volume": 1, "volume" : null}]}'
+    files = frame(spark, SNAPSHOT_FILES, [{"file_id": 1, "content": content}])
+    assert parse_snapshot_files(files).first().readable
+    assert sorted(row[:4] for row in count_json_types(files).collect()) == [
+        ("candle", "name", "string", 1),
+        ("candle", "volume", "null", 1),
+        ("candle", "volume", "number", 1),
+        ("envelope", "market_data", "array", 1),
+    ]

@@ -13,6 +13,14 @@ from tests.support.frames import at, frame, staged_row
 from wickyard.plans.adopt import adopt
 from wickyard.plans.backfill import restore_from_legacy
 from wickyard.plans.backlog import LEDGER, resume_loads, write_pending_batches
+from wickyard.plans.history import (
+    FAILED_REQUESTS,
+    HOURS_STILL_WANTED,
+    REFUSED_RESPONSES,
+    job_backfill_gaps,
+    job_load_intervals,
+)
+from wickyard.plans.merge_coins import MERGED_COINS, merge_coins
 from wickyard.plans.populate import REJECTED_BATCHES, job_populate_warehouse, open_warehouse, populate
 from wickyard.plans.rebuild import IGNORED_CANDLES, rebuild
 from wickyard.schemas import FACTS, INTERVALS, STAGED_BATCHES
@@ -218,3 +226,44 @@ def test_a_second_daily_refresh_changes_nothing_and_spares_untouched_days(spark,
     untouched = first_day_files()
     assert_same_rows(refresh_daily_candles(spark, small_dir, str(tmp_path)), first)
     assert first_day_files() == untouched
+
+
+@pytest.mark.parametrize("job, table, scans", [(populate, "staging_candles", 3), (rebuild, "candle_snapshots", 2)])
+def test_a_load_scans_its_input_only_a_few_times(spark, store, small_dir, job, table, scans):
+    rows, seen = read_table(spark, small_dir, table), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    job(store, rows.mapInArrow(counted, rows.schema))
+    assert 0 < seen.value <= scans * rows.count()
+
+
+def test_earlier_rejections_stay_on_record(spark, store):
+    for batch in (2, 3, 3):
+        rejected = populate(store, frame(spark, STAGED_BATCHES, [staged_row(batch, "x", 0, name=None)]))
+        assert [row.batch_id for row in rejected.collect()] == [batch]
+    assert sorted(row.batch_id for row in store.read(REJECTED_BATCHES).collect()) == [2, 3]
+
+
+def test_merging_coins_spares_other_days_is_recorded_and_happens_once(spark, store):
+    populate(store, frame(spark, STAGED_BATCHES, [staged_row(2, " M", 1, price=5), staged_row(2, " M", 2)]))
+    other_day = store.read(FACT_CANDLE, [date(2021, 1, 5)]).inputFiles()
+    for _ in range(2):
+        merge_coins(store)
+        facts = [(fact["candle_id"], fact["coin_id"], fact["volume"]) for fact in contents(store)["fact_candle"]]
+        assert facts == [(1, 1, 1), (3, 1, 1), (4, 1, 5), (5, 1, 1)]
+        assert list(map(tuple, store.read(MERGED_COINS).collect())) == [(2, " M", 1)]
+    assert store.read(FACT_CANDLE, [date(2021, 1, 5)]).inputFiles() == other_day
+
+
+def test_loading_history_reports_what_it_left_out_and_relabels_no_coin(spark, awkward_dir, tmp_path):
+    job_backfill_gaps(spark, awkward_dir, str(tmp_path))
+    job_load_intervals(spark, awkward_dir, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    assert {row.cause for row in store.read(FAILED_REQUESTS).collect()} >= {"unanswered", "rate_limited", "timeout"}
+    assert {row.cause for row in store.read(REFUSED_RESPONSES).collect()} >= {"unknown_interval", "unfit_value"}
+    assert not store.read(HOURS_STILL_WANTED).isEmpty()
+    assert read_table(spark, awkward_dir, "dim_coin").exceptAll(store.read(DIM_COIN)).isEmpty()

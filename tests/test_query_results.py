@@ -32,6 +32,9 @@ def test_query_agrees_with_python(spark, data_dir, name):
         "job_source_to_warehouse",
         "job_transform_snapshots",
         "job_resume_loads",
+        "job_publish_batches",
+        "job_upsert_database",
+        "job_backfill_gaps",
         "rewrite_with_backup",
         "stream_feed_silences",
         "candle_revision_history",

@@ -89,6 +89,21 @@ def test_an_interrupted_replay_continues_and_a_finished_one_counts_nothing_again
         assert_matches_sql(board, sql_for(staged.stream_latest_candle), awkward_dir)
 
 
+def test_a_load_that_is_stopped_and_resumed_equals_a_straight_one(spark, awkward_dir, tmp_path, monkeypatch):
+    publish = TableStore.publish
+
+    def crash_in_second_increment(store):
+        if store.version == 2:
+            raise InterruptedError
+        publish(store)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TableStore, "publish", crash_in_second_increment)
+        snapshots.stream_incremental_load(spark, awkward_dir, str(tmp_path))
+    resumed = snapshots.stream_incremental_load(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, sql_for(snapshots.stream_incremental_load), awkward_dir)
+
+
 def test_tables_restored_without_their_progress_skip_and_double_nothing(spark, awkward_dir, tmp_path):
     log, inbox = read_table(spark, awkward_dir, "kline_responses"), str(tmp_path / "inbox")
 

@@ -12,23 +12,25 @@ from wickyard.ingest.csv_archive import is_batch, is_csv
 from wickyard.plans.adopt import adopt
 from wickyard.plans.backfill import refetch_gaps
 from wickyard.plans.collect import UNREADABLE_FILES, extract_and_tidy, transform_files
-from wickyard.plans.end_to_end import FAILED_RUNS, load_responses, load_tidy_runs
+from wickyard.plans.database_load import upsert_database
+from wickyard.plans.end_to_end import load_responses, load_tidy_runs
 from wickyard.plans.export import control_totals, export_star
 from wickyard.plans.fetch import DEFAULT_COINS, KNOWN_PAIRS, coin_list, fetch_latest, pair_list
-from wickyard.plans.populate import REJECTED_BATCHES, open_warehouse, populate
+from wickyard.plans.merge_coins import merge_coins
+from wickyard.plans.populate import open_warehouse, populate
 from wickyard.plans.repair import FOLDERS_WITHOUT_CSV, PREVIEW, deliver_repaired_files, repair_newest_files
 from wickyard.plans.stage import STAGING_REPORT, stage_newest_batches, staged_batches
-from wickyard.schemas import FACTS, SNAPSHOT_FEED
+from wickyard.schemas import FACTS, SNAPSHOT_FEED, STAGED_BATCHES
 from wickyard.session import build_session
 from wickyard.sources.database import Database
-from wickyard.sources.exchange import Exchange
+from wickyard.sources.exchange import CANDLES_PER_REQUEST, Exchange
 from wickyard.sources.files import read_newest_files, read_snapshot_files
 from wickyard.sources.filesystem import unique_path
 from wickyard.sources.store import TableStore
 from wickyard.sources.tidy_csv import BATCH_PREFIX
 from wickyard.streaming.snapshots import keep_warehouse
 from wickyard.warehouse.integrity import broken_foreign_keys
-from wickyard.warehouse.star import Star
+from wickyard.warehouse.star import HOURLY, Interval, Star
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +47,14 @@ def collect(spark: SparkSession, options: Namespace) -> Problems:
 def sync(spark: SparkSession, options: Namespace) -> Problems:
     """Fetch the latest candles and take them all the way into the warehouse."""
     store = TableStore(spark, options.warehouse)
-    load_responses(store, *_fetch(spark, options))
-    return {"Failed runs": store.read(FAILED_RUNS)}
+    return {"Failed runs": load_responses(store, *_fetch(spark, options), options.interval).failures}
 
 
 def backfill(spark: SparkSession, options: Namespace) -> Problems:
     """Fetch and load every hour that is missing or incomplete inside a stored series."""
     store = TableStore(spark, options.warehouse)
-    refetch_gaps(store, _pairs(spark, options.pairs), Exchange(options.url), options.currency)
-    return {"Failed requests": store.read(FAILED_RUNS)}
+    summary = refetch_gaps(store, _pairs(spark, options.pairs), Exchange(options.url), options.currency)
+    return {"Failed requests": summary.failures}
 
 
 def transform(spark: SparkSession, options: Namespace) -> Problems:
@@ -67,24 +68,39 @@ def load(spark: SparkSession, options: Namespace) -> Problems:
     """Stage the newest CSV batch of each collector's folder and load it into the warehouse."""
     store = TableStore(spark, options.warehouse)
     stage_newest_batches(store, _files_under(spark, options.folder, is_batch(options.prefix)), options.prefix)
-    populate(store, staged_batches(store))
+    rejected = populate(store, staged_batches(store), options.interval)
     return {
         "Folders not staged": store.read(STAGING_REPORT).where(F.col("status") != "staged"),
-        "Rejected batches": store.read(REJECTED_BATCHES),
+        "Rejected batches": rejected,
     }
 
 
 def load_tidy(spark: SparkSession, options: Namespace) -> Problems:
     """Load a folder of tidy batches, as `collect` and `transform` write it, into the warehouse."""
     store = TableStore(spark, options.warehouse)
-    load_tidy_runs(store, options.folder)
+    failed = load_tidy_runs(store, options.folder, options.interval)
     store.publish()
-    return {"Failed runs": store.read(FAILED_RUNS)}
+    return {"Failed runs": failed}
+
+
+def load_database(spark: SparkSession, options: Namespace) -> Problems:
+    """Upsert a Parquet table of staged batches into a keyed star schema in a relational database."""
+    staging = spark.read.schema(STAGED_BATCHES).parquet(options.folder)
+    changed, rejected = upsert_database(Database(options.jdbc_url), staging, options.interval)
+    log.info("Rows changed: %s", changed)
+    return {"Rejected batches": rejected}
+
+
+def merge_spellings(spark: SparkSession, options: Namespace) -> Problems:
+    """Unite the coins whose codes differ only in case or outer blanks."""
+    merge_coins(_published(spark, options.warehouse))
+    return {}
 
 
 def follow(spark: SparkSession, options: Namespace) -> Problems:
     """Keep the warehouse current from a folder that receives the snapshot feed as Parquet files."""
-    feed = spark.readStream.schema(SNAPSHOT_FEED).parquet(options.folder)
+    reader = spark.readStream.schema(SNAPSHOT_FEED).option("maxBytesPerTrigger", options.max_bytes)
+    feed = reader.parquet(options.folder)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     keep_warehouse(feed, options.warehouse).trigger(**trigger).start().awaitTermination()
     return {}
@@ -147,7 +163,8 @@ def _pairs(spark: SparkSession, assignments: Sequence[str]) -> DataFrame:
 
 def _fetch(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
     coins, pairs = coin_list(spark, (coin.partition("=")[0] for coin in options.coins)), _pairs(spark, options.coins)
-    return fetch_latest(coins, pairs, Exchange(options.url), options.currency), pairs
+    exchange = Exchange(options.url, options.interval.name, options.limit)
+    return fetch_latest(coins, pairs, exchange, options.currency), pairs
 
 
 def _files_under(spark: SparkSession, folder: str, eligible: Column) -> DataFrame:
@@ -185,19 +202,24 @@ _ARGUMENTS = {
     "--coins": {"nargs": "+", "default": DEFAULT_COINS, "metavar": "COIN[=PAIR]", "help": "coins to fetch"},
     "--pairs": {"nargs": "+", "default": (), "metavar": "COIN=PAIR", "help": "pairs that do not follow from the code"},
     "--currency": {"default": "usd", "help": "label under which the prices are kept"},
+    "--interval": {"type": Interval.parse, "default": HOURLY, "help": "candle length, such as 15m, 4h or 1d"},
+    "--limit": {"type": int, "default": CANDLES_PER_REQUEST, "help": "candles to fetch per coin"},
+    "--max-bytes": {"type": int, "default": 2**33, "help": "most bytes of files to load in one increment"},
     "--prefix": {"default": BATCH_PREFIX, "help": "how the names of batch files begin"},
     "--one-per-line": {"action": "store_true", "help": "the files hold one document per line"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look this often, such as '5 minutes'"},
     "--output": {"dest": "save", "metavar": "FOLDER", "help": "write the result as Parquet instead of showing it"},
 }
 _COMMANDS = {
-    collect: ("output", "--url", "--coins", "--currency"),
-    sync: ("warehouse", "--url", "--coins", "--currency"),
+    collect: ("output", "--url", "--coins", "--currency", "--interval", "--limit"),
+    sync: ("warehouse", "--url", "--coins", "--currency", "--interval", "--limit"),
     backfill: ("warehouse", "--url", "--pairs", "--currency"),
     transform: ("folder", "output", "--one-per-line"),
-    load: ("folder", "warehouse", "--prefix"),
-    load_tidy: ("folder", "warehouse"),
-    follow: ("folder", "warehouse", "--every"),
+    load: ("folder", "warehouse", "--prefix", "--interval"),
+    load_tidy: ("folder", "warehouse", "--interval"),
+    load_database: ("folder", "jdbc_url", "--interval"),
+    merge_spellings: ("warehouse",),
+    follow: ("folder", "warehouse", "--every", "--max-bytes"),
     repair: ("folder", "output"),
     init: ("data_dir", "warehouse"),
     adopt_facts: ("folder", "warehouse"),

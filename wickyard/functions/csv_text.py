@@ -4,7 +4,7 @@ Spark's CSV reader needs one layout for all files and `from_csv` takes single re
 width, while an archive holds whole files that each have their own header.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickyard.functions.logic import ColumnOrName, column
@@ -13,17 +13,24 @@ from wickyard.functions.logic import ColumnOrName, column
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?!")'
-_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
+
+def as_chunks(files: DataFrame) -> DataFrame:
+    """Files that are held whole, each as its own only chunk. Chunks pass unchanged."""
+    if "first_record" in files.columns:
+        return files
+    return files.withColumns({"first_record": F.lit(0), "header_record": F.regexp_substr("content", F.lit(RECORD))})
 
 
 def records_of(content: ColumnOrName) -> Column:
     """The records of a file, header included. Blank lines are none; quoted fields may span lines."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(content, F.lit(RECORD), 0)
 
 
 def header_of(content: ColumnOrName) -> Column:
     """The fields of a file's first record; null if it has none."""
-    return fields_of(F.regexp_substr(content, F.lit(_RECORD)))
+    return fields_of(F.regexp_substr(content, F.lit(RECORD)))
 
 
 def raw_fields_of(record: ColumnOrName) -> Column:

@@ -15,9 +15,11 @@ def parse_json_strictly(text: ColumnOrName, data_type: DataType) -> Column:
 
     `from_json` stops after the first value and ignores whatever follows. So the text is embedded
     in an object that ends with the text's length, which is only reached if nothing is left over.
+    A leftover that reads as further members shows in their number.
     """
     size = F.octet_length(text)
     framed = F.concat(F.lit('{"value":'), column(text), F.lit(',"size":'), size.cast("string"), F.lit("}"))
     frame = F.from_json(framed, schema(value=data_type, size=LONG, corrupt=TEXT), _STRICT)
     # The one-element array names the parsed frame, so that it is parsed once for its three uses.
-    return F.transform(F.array(frame), lambda it: F.when(it["corrupt"].isNull() & (it["size"] == size), it["value"]))[0]
+    value = F.transform(F.array(frame), lambda it: F.when(it["corrupt"].isNull() & (it["size"] == size), it["value"]))
+    return F.when(F.array_size(F.json_object_keys(framed)) == 2, value[0])

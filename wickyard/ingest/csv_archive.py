@@ -1,7 +1,7 @@
 """The collectors' folders of CSV files: choosing, profiling and reading them.
 
-Every function takes a frame of files (`file_id`, `folder`, `file_name`, `modified_at`, `content`),
-which may be a table or come from `wickyard.sources.files.read_files`.
+Every function takes a frame of files (`file_id`, `folder`, `file_name`, `modified_at`, `content`):
+a table with one row per file, or the chunks in which `wickyard.sources.files` reads real ones.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickyard.functions.csv_text import field_at, fields_of, header_of, position_of, records_of
+from wickyard.functions.csv_text import as_chunks, field_at, fields_of, header_of, position_of, records_of
 from wickyard.functions.logic import computed_once, first_label
 from wickyard.functions.numbers import parse_amount, parse_double, parse_long, parse_whole
 from wickyard.functions.times import from_epoch_ms, parse_iso, parse_stamp
@@ -72,7 +72,10 @@ def split_records(files: DataFrame, with_header: bool = False) -> DataFrame:
     """Replace `content` by one row per record: `record_no` (the header is 0), its text and its `fields`."""
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
     of_small_files, of_large_files = (
-        files.where(sized).select("*", F.posexplode(records_of("content")).alias("record_no", "record")).drop("content")
+        as_chunks(files.where(sized))
+        .select("*", F.posexplode(records_of("content")).alias("record_no", "record"))
+        .withColumn("record_no", F.col("first_record") + F.col("record_no"))
+        .drop("content", "first_record")
         for sized in (~is_large, is_large)
     )
     records = of_small_files.union(of_large_files.repartition("file_id", "record_no"))
@@ -82,9 +85,8 @@ def split_records(files: DataFrame, with_header: bool = False) -> DataFrame:
 
 def records_by_name(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """The data records with the text of the columns `names`, found through each file's own header."""
-    located = files.withColumn("header", header_of("content")).select(
-        "file_id", "content", F.struct(*(position_of("header", name).alias(name) for name in names)).alias("at")
-    )
+    positions = F.struct(*(position_of("header", name).alias(name) for name in names))
+    located = as_chunks(files).withColumn("header", header_of("header_record")).withColumn("at", positions)
     values = (field_at("fields", F.col("at")[name]).alias(name) for name in names)
     return split_records(located).select("file_id", "record_no", "record", *values)
 
@@ -115,7 +117,7 @@ def conform_files(files: DataFrame) -> DataFrame:
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per CSV file and header field the narrowest type that fits all non-empty values."""
-    with_header = files.where(is_csv()).select("file_id", "content", header_of("content").alias("header"))
+    with_header = as_chunks(files.where(is_csv())).withColumn("header", header_of("header_record"))
     is_data = F.col("record_no") > 0
     cells = (
         split_records(with_header, with_header=True)

@@ -3,6 +3,7 @@
 A run asks for a list of coins. A request is one coin of one run, and may take several attempts.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,6 +50,11 @@ def batch_name(stamp: ColumnOrName) -> Column:
     return F.concat(F.lit(BATCH_PREFIX), stamp, F.lit(CSV_SUFFIX))
 
 
+def run_stamps(responses: DataFrame) -> DataFrame:
+    """Each run's `stamp`: the earliest start that any of its attempts names."""
+    return responses.groupBy("run_id").agg(compact_stamp(F.min("run_at")).alias("stamp"))
+
+
 def summarize_runs(answers: DataFrame) -> DataFrame:
     """One row per run. A run stops at its first bad answer: earlier snapshots stay, but it yields no batch.
 
@@ -91,21 +97,23 @@ def mark_stops(answers: DataFrame) -> DataFrame:
     )
 
 
-def replay_fetch_rules(responses: DataFrame, pairs: DataFrame) -> DataFrame:
-    """How each request ends under the live source's retry rules, judged from its logged attempts."""
-    most_attempts = len(BACKOFF_SECONDS) + 1
-    length = F.array_size(parse_json_strictly("body", ArrayType(TEXT)))
+def ending_attempts(log: DataFrame, request: Sequence[str]) -> DataFrame:
+    """The logged attempt that ends each `request` under the live source's retry rules, and the `attempts` till then."""
     attempts = (
-        responses.select(*REQUEST, "response_id", "http_status", length.alias("length"))
-        .distinct()
-        .withColumn("attempts", F.row_number().over(Window.partitionBy(*REQUEST).orderBy("response_id")))
-        .where(F.col("attempts") <= most_attempts)
+        log.distinct()
+        .withColumn("attempts", F.row_number().over(Window.partitionBy(*request).orderBy("response_id")))
+        .where(F.col("attempts") <= len(BACKOFF_SECONDS) + 1)
     )
     # The first attempt that was not rate-limited ends the request; failing that, the last one does.
     limited = F.col("http_status").eqNullSafe(TOO_MANY_REQUESTS)
     precedence = F.struct(limited, F.when(limited, -F.col("attempts")).otherwise(F.col("attempts")))
-    ended = keep_first(attempts.withColumn("precedence", precedence), REQUEST, ["precedence"])
+    return keep_first(attempts.withColumn("precedence", precedence), request, ["precedence"]).drop("precedence")
 
+
+def replay_fetch_rules(responses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How each request ends under the live source's retry rules, judged from its logged attempts."""
+    length = F.array_size(parse_json_strictly("body", ArrayType(TEXT)))
+    ended = ending_attempts(responses.select(*REQUEST, "response_id", "http_status", length.alias("length")), REQUEST)
     waited = F.lit(list(accumulate(BACKOFF_SECONDS, initial=0)))
     fault = first_label(delivery_faults(F.col("length")))
     return with_pair(ended, pairs).select(

@@ -23,8 +23,8 @@ DAY_DOCUMENT = schema(
 )
 
 
-def build_snapshots(answers: DataFrame, pairs: DataFrame, source: str = "exchange") -> DataFrame:
-    """Turn good answers into snapshots. The klines stay in their array, so their order needs no shuffle."""
+def build_snapshots(answers: DataFrame, pairs: DataFrame, *more: Column, source: str = "exchange") -> DataFrame:
+    """Turn good answers into snapshots, with `more` columns. The klines stay in their array, and so in order."""
 
     def candle(kline: Column) -> Column:
         return F.struct("coin_id", "symbol", "name", *(kline[slot].alias(slot) for slot in SLOTS))
@@ -39,6 +39,7 @@ def build_snapshots(answers: DataFrame, pairs: DataFrame, source: str = "exchang
         "vs_currency",
         F.lit(source).alias("source"),
         F.transform("klines", candle).alias("market_data"),
+        *more,
     )
 
 

@@ -9,8 +9,7 @@ from wickyard.analytics.backfill import plan_requests
 from wickyard.functions.logic import all_present
 from wickyard.ingest.runs import with_pair
 from wickyard.operators.keys import assign_keys, highest_key
-from wickyard.plans.collect import TidySummary
-from wickyard.plans.end_to_end import load_responses
+from wickyard.plans.end_to_end import LoadSummary, load_responses
 from wickyard.plans.fetch import as_run
 from wickyard.plans.populate import open_warehouse
 from wickyard.schemas import FACT_KEY, SERIES
@@ -43,7 +42,7 @@ def refetch_gaps(
     exchange: Exchange,
     currency: str = "usd",
     connect: Callable[[Exchange], Transport] = HttpTransport,
-) -> TidySummary:
+) -> LoadSummary:
     """Ask the exchange for every missing or incomplete hour and load the answers. A failed request stops no other."""
     with scratch_scope(store.spark):
         responses = fetch_klines(gap_requests(Star.from_store(store), pairs, currency), exchange, connect)

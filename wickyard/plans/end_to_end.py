@@ -1,5 +1,7 @@
 """The whole chain: exchange responses, snapshots, tidy CSV, staging, star schema."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,57 +13,68 @@ from wickyard.operators.picking import keep_first
 from wickyard.plans.collect import TidySummary, extract_and_tidy, read_recorded_runs
 from wickyard.plans.populate import open_warehouse
 from wickyard.schemas import CANDLE_KEY, INT, LONG, STAGING, TEXT, schema
+from wickyard.scratch import materialize
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tidy_csv import read_tidy_csv
-from wickyard.warehouse.dimensions import LABELS
 from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
+from wickyard.warehouse.staging import is_unlabelled
 from wickyard.warehouse.star import HOURLY, Interval, Star, amounts_as_doubles
 
 STAGED_RUNS = Table("staged_runs", StructType([*schema(run_id=LONG), *STAGING, *schema(bad_values=INT)]))
 FAILED_RUNS = Table("failed_runs", schema(run_id=LONG, stage=TEXT, coin_id=TEXT, cause=TEXT))
 
 
+@dataclass(frozen=True)
+class LoadSummary(TidySummary):
+    """What `load_responses` wrote, and the runs that it did not load, as rows of `FAILED_RUNS`."""
+
+    failures: DataFrame
+
+
 def unloadable_runs(typed: DataFrame) -> DataFrame:
-    """The runs in which an answer has a candle twice, or a value that does not fit its type in the warehouse."""
-    unfit = (F.col("bad_values") > 0) | beyond_int32("number_of_trades")
-    cause = first_label({"unfit_value": F.bool_or(unfit), "repeated_open": F.count("open_time") > 1})
-    candles = typed.groupBy("run_id", *CANDLE_KEY).agg(cause.alias("cause"))
+    """The runs with a candle twice in an answer, a value that does not fit the warehouse, or a coin without labels."""
+    faults = {
+        "unfit_value": F.bool_or((F.col("bad_values") > 0) | beyond_int32("number_of_trades")),
+        "repeated_open": F.count("open_time") > 1,
+        "unlabelled_coin": F.bool_or(is_unlabelled()),
+    }
+    candles = typed.groupBy("run_id", *CANDLE_KEY).agg(first_label(faults).alias("cause"))
     faulty = candles.where(F.col("cause").isNotNull())
     return keep_first(faulty, ["run_id"], CANDLE_KEY).select("run_id", "coin_id", "cause")
 
 
-def load_tidy_runs(store: TableStore, csv_folder: str, interval: Interval = HOURLY) -> None:
+def load_tidy_runs(store: TableStore, csv_folder: str, interval: Interval = HOURLY) -> DataFrame:
     """Replace `STAGED_RUNS` with a folder of tidy batches and load them, later runs winning. Nothing is published.
 
-    The runs that the warehouse could not hold are not loaded, and are listed in `FAILED_RUNS`.
+    The runs that the warehouse could not hold are not loaded. They are returned, and added to `FAILED_RUNS`.
     """
     store.replace(STAGED_RUNS, parse_columns(read_tidy_csv(store.spark, csv_folder, as_text=True), STRICT_PARSERS))
     staged = store.read(STAGED_RUNS)
-    store.replace(FAILED_RUNS, unloadable_runs(staged).withColumn("stage", F.lit("staging")))
-    sound = staged.join(store.read(FAILED_RUNS), "run_id", "left_anti")
-    # CSV turns an empty label, like the quote asset's own symbol, into a null that no dimension takes.
-    load_rows(store, sound.fillna("", list(LABELS)), ["run_id"], interval)
+    failed = materialize(unloadable_runs(staged).withColumn("stage", F.lit("staging")))
+    store.upsert(FAILED_RUNS, failed, ["run_id"])
+    load_rows(store, staged.join(failed, "run_id", "left_anti"), ["run_id"], interval)
+    return failed
 
 
 def load_responses(
     store: TableStore, responses: DataFrame, pairs: DataFrame, interval: Interval = HOURLY
-) -> TidySummary:
+) -> LoadSummary:
     """Take every run through all stages and publish the warehouse once. Later runs win.
 
     A run stops at its first failing stage and is listed in `FAILED_RUNS`. Snapshots and CSV batches
     are kept under `<location>/collected`.
     """
     summary = extract_and_tidy(responses, pairs, f"{store.location}/collected")
-    load_tidy_runs(store, summary.csv_folder, interval)
+    not_loaded = load_tidy_runs(store, summary.csv_folder, interval)
     not_extracted = summary.runs.where(F.col("failed_coin").isNotNull()).select(
         "run_id",
         F.lit("extract").alias("stage"),
         F.col("failed_coin").alias("coin_id"),
         F.col("failure_cause").alias("cause"),
     )
-    store.append(FAILED_RUNS, not_extracted)
+    store.upsert(FAILED_RUNS, not_extracted, ["run_id"])
     store.publish()
-    return summary
+    return LoadSummary(**vars(summary), failures=not_extracted.unionByName(not_loaded))
 
 
 def job_source_to_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,24 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickyard.functions.csv_text import header_of, position_of, raw_fields_of, unquoted
+from wickyard.functions.csv_text import RECORD, as_chunks, header_of, position_of, raw_fields_of, unquoted
 from wickyard.functions.logic import any_of
 from wickyard.functions.numbers import parse_double, parse_long
 from wickyard.functions.times import from_epoch_ms, iso_text, parse_stamp
 from wickyard.ingest.csv_archive import is_csv, newest_files, records_by_name, split_records
 from wickyard.operators.vectors import ordered_values
-from wickyard.schemas import CSV_FILES, INT, LONG, TEXT, schema
+from wickyard.schemas import CSV_CHUNKS, INT, LONG, TEXT, schema
 from wickyard.scratch import materialize, scratch_scope
 from wickyard.sources.files import write_files
 from wickyard.sources.store import Table, TableStore, open_store
 from wickyard.sources.tables import read_documents
 
-BACKUPS = Table("backups", CSV_FILES)
-REPAIRED_FILES = Table("repaired_files", CSV_FILES)
+BACKUPS = Table("backups", CSV_CHUNKS)
+REPAIRED_FILES = Table("repaired_files", CSV_CHUNKS)
 FOLDERS_WITHOUT_CSV = Table("folders_without_csv", schema(folder=TEXT))
 PREVIEW = Table("repair_preview", schema(file_id=LONG, record_no=INT, record=TEXT))
 BACKUP_SUFFIX = ".bak"
 PREVIEW_RECORDS = 10
+RECORDS_PER_CHUNK = 20_000
 
 # How the older layout wrote each time column.
 _OLD_TIMES = {
@@ -30,12 +31,12 @@ _OLD_TIMES = {
 
 
 def repair_contents(files: DataFrame) -> DataFrame:
-    """The files with their old-style time columns rewritten as ISO text. `files` is read several times.
+    """The files, as chunks, with their old-style time columns rewritten as ISO text. `files` is read several times.
 
     A column is converted only if all its non-empty values are old-style, so a second repair changes
     nothing. Other fields keep their exact spelling, and a file with nothing to convert stays as it is.
     """
-    to_convert = materialize(old_style_columns(files))
+    files, to_convert = as_chunks(files), materialize(old_style_columns(files))
     rewritten = _rewrite(files.join(to_convert, "file_id"))
     return files.join(to_convert, "file_id", "left_anti").unionByName(rewritten)
 
@@ -50,31 +51,31 @@ def old_style_columns(files: DataFrame) -> DataFrame:
 
 
 def _rewrite(flagged: DataFrame) -> DataFrame:
-    """Convert the flagged columns record by record, and put each file together again.
-
-    Only that last step sees a whole file, which was a single value to begin with.
-    """
+    """Convert the flagged columns record by record, and gather the records into chunks of bounded size."""
 
     def converted(field: Column, position: Column) -> Column:
         times = (F.when(position == F.col(name), parse(unquoted(field))) for name, parse in _OLD_TIMES.items())
         return F.coalesce(iso_text(F.coalesce(*times)), field)
 
-    content = F.col("content")
-    positions = {name: F.when(F.col(name), position_of(header_of(content), name)) for name in _OLD_TIMES}
+    content, header = F.col("content"), header_of("header_record")
+    positions = {name: F.when(F.col(name), position_of(header, name)) for name in _OLD_TIMES}
     layout = {
         "line_end": F.when(content.rlike(r"^[^\n]*\r\n"), "\r\n").otherwise("\n"),
-        "ends_with_line_end": content.endswith("\n"),
+        "unended": F.when(~content.endswith("\n"), F.col("first_record") + F.regexp_count(content, F.lit(RECORD)) - 1),
     }
     data_record = F.array_join(F.transform(raw_fields_of("record"), converted), ",")
-    record = F.when(F.col("record_no") > 0, data_record).otherwise(F.col("record"))
-    last_line_end = F.when(F.col("ends_with_line_end") & ~content.endswith("\n"), F.col("line_end"))
+    record = F.col("record")
+    rewritten = F.when(F.col("record_no") > 0, data_record).otherwise(record)
+    line_end = F.when(~F.col("record_no").eqNullSafe(F.col("unended")) & ~record.endswith("\n"), F.col("line_end"))
+    chunk = F.floor(F.col("record_no") / RECORDS_PER_CHUNK)
     return (
         split_records(flagged.withColumns({**positions, **layout}), with_header=True)
-        .groupBy("file_id", "folder", "file_name", "modified_at", *layout)
-        .agg(ordered_values(F.col("record_no"), record).alias("records"))
-        .withColumn("content", F.call_function("array_join", "records", "line_end"))
-        .withColumn("content", F.concat_ws("", content, last_line_end))
-        .select(*CSV_FILES.names)
+        .groupBy("file_id", "folder", "file_name", "modified_at", "header_record", chunk)
+        .agg(
+            F.array_join(ordered_values(F.col("record_no"), F.concat_ws("", rewritten, line_end)), "").alias("content"),
+            F.min("record_no").alias("first_record"),
+        )
+        .select(*CSV_CHUNKS.names)
     )
 
 
@@ -91,7 +92,7 @@ def repair_newest_files(store: TableStore, files: DataFrame) -> None:
     """
     with scratch_scope(store.spark):
         chosen = materialize(newest_files(files, is_csv()))
-        originals = materialize(files.join(chosen, "file_id", "left_semi"))
+        originals = materialize(as_chunks(files).join(chosen, "file_id", "left_semi"))
         backups = originals.withColumn("file_name", F.concat("file_name", F.lit(BACKUP_SUFFIX)))
         store.append(BACKUPS, backups.join(store.read(BACKUPS), ["file_id", "modified_at"], "left_anti"))
         store.replace(FOLDERS_WITHOUT_CSV, chosen.where(F.col("file_id").isNull()))

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from wickyard.functions.logic import first_label
 from wickyard.ingest.csv_archive import STRICT_PARSERS, is_batch, newest_files, parse_columns, records_by_position
-from wickyard.operators.keys import assign_keys
+from wickyard.operators.keys import assign_keys, highest_key
+from wickyard.plans.populate import REJECTED_BATCHES
 from wickyard.schemas import INT, LONG, STAGING, TEXT, TIDY_COLUMNS, TIME, schema
 from wickyard.scratch import materialize, scratch_scope
 from wickyard.sources.store import Table, TableStore, open_store
@@ -54,9 +55,10 @@ def stage_newest_batches(store: TableStore, files: DataFrame, prefix: str = BATC
 
 
 def staged_batches(store: TableStore) -> DataFrame:
-    """The staging table as batches to load: one per file, numbered from the oldest file on."""
+    """The staging table as batches to load: one per file, oldest first, above any rejected batch's id."""
     files = store.read(STAGING_REPORT).where(F.col("status") == "staged")
-    numbered = assign_keys(files, "batch_id", ["modified_at", "file_name", "folder"])
+    last_id = highest_key(store.read(REJECTED_BATCHES), "batch_id")
+    numbered = assign_keys(files, "batch_id", ["modified_at", "file_name", "folder"], last_id)
     return (
         store.read(STAGED_FILES)
         .join(numbered.select("file_id", "batch_id"), "file_id")

@@ -64,6 +64,17 @@ RESPONSES = schema(
     http_status=INT,
     body=TEXT,
 )
+BACKFILL_RESPONSES = schema(
+    response_id=LONG,
+    coin_id=TEXT,
+    vs_currency=TEXT,
+    interval_name=TEXT,
+    start_time=TIME,
+    candle_limit=INT,
+    requested_at=TIME,
+    http_status=INT,
+    body=TEXT,
+)
 
 CANDLE = schema(
     coin_id=TEXT,
@@ -83,6 +94,8 @@ RUN_SNAPSHOT = StructType([*schema(run_id=LONG), *SNAPSHOT])
 SNAPSHOT_FEED = StructType([*schema(snapshot_id=LONG, received_at=TIME), *SNAPSHOT])
 SNAPSHOT_FILES = schema(file_id=LONG, run_id=LONG, file_name=TEXT, modified_at=TIME, content=TEXT)
 CSV_FILES = schema(file_id=LONG, folder=TEXT, file_name=TEXT, modified_at=TIME, content=TEXT)
+# Whole records of a file, with the number of the first (the header is 0) and the text of the file's header.
+CSV_CHUNKS = StructType([*CSV_FILES, *schema(first_record=INT, header_record=TEXT)])
 
 TIDY = schema(**_tidy_columns(time=TEXT, amount=DOUBLE))
 TIDY_COLUMNS = tuple(TIDY.names)
@@ -110,6 +123,7 @@ FACTS = schema(
 INPUT_TABLES = {
     "coin_pairs": COIN_PAIRS,
     "kline_responses": RESPONSES,
+    "backfill_responses": BACKFILL_RESPONSES,
     "snapshot_files": SNAPSHOT_FILES,
     "candle_snapshots": SNAPSHOT_FEED,
     "csv_files": CSV_FILES,

@@ -1,105 +1,175 @@
-"""Real files as rows, and rows as real files, in the layout of the file tables."""
+"""Real files as rows, and rows as real files, in the layout of the file tables.
+
+The executors list, read and write the files. As in Spark's own scans, names that begin with a full stop
+or an underscore are hidden. A folder named like a CSV file counts as one file, made of the parts in it.
+"""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, BooleanType, StructType
 
+from wickyard.functions.csv_text import RECORD, as_chunks
+from wickyard.operators.joins import stack
 from wickyard.operators.picking import keep_last
-from wickyard.schemas import CSV_FILES, FILE_AGE_ORDER, SNAPSHOT_FILES, TEXT, TIME, schema
+from wickyard.schemas import CSV_CHUNKS, CSV_FILES, FILE_AGE_ORDER, INT, SNAPSHOT_FILES, TEXT, TIME, schema
+from wickyard.scratch import materialize
 from wickyard.session import ship_task_code
-from wickyard.sources.filesystem import FileSystem
+from wickyard.sources.filesystem import FileSystem, open_in_task, visible_entries
 from wickyard.sources.tables import local_rows
+from wickyard.sources.tidy_csv import CSV_SUFFIX
+
+CHUNK_BYTES = 8 * 2**20
 
 _STAMP_IN_NAME = r"_(\d{8}T\d{6}Z)\.json\z"
+_ENTRIES = schema(folder=TEXT, file_name=TEXT, modified_at=TIME, is_folder=BooleanType())
+_READ = StructType([*CSV_FILES[:-1], *schema(content=BinaryType(), first_record=INT, header_record=BinaryType())])
+_ROWS_PER_BATCH = 10_000
 
 
-def read_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """One row per UTF-8 file under `root`: `file_id`, `folder` (relative), `file_name`, `modified_at`, `content`."""
-    return _with_file_names(_read_whole(spark, root, glob), root).select(*CSV_FILES.names)
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Each file under `root`, empty ones too: `file_id`, `folder` (relative), `file_name` and `modified_at`."""
+    ship_task_code()
+    if not (hadoop := FileSystem(spark, root)).exists(root):
+        raise FileNotFoundError(root)
+    root_uri, arrow_schema = hadoop.uri(root), to_arrow_schema(_ENTRIES)
 
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_in_task(root_uri)
+        folders = (folder for batch in batches for folder in batch[0].to_pylist())
+        entries = (entry for folder in folders for entry in _entries(filesystem, base, folder))
+        for some in batched(entries, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-def read_newest_files(spark: SparkSession, root: str, eligible: Column) -> DataFrame:
-    """Like `read_files`, but only each folder's newest `eligible` file is opened; the others have no content.
+    levels, unlisted = [], local_rows(spark, schema(folder=TEXT), [("",)])
+    while not unlisted.isEmpty():
+        levels.append(materialize(unlisted.mapInArrow(list_folders, _ENTRIES)))
+        unlisted = levels[-1].where("is_folder").select(_relative_path()).repartition(_tasks(spark))
+    files = stack(levels).where("NOT is_folder")
+    return files.select(F.xxhash64(_relative_path()).alias("file_id"), *_ENTRIES.names[:-1])
 
-    Spark skips files only for a filter on literal paths, so one path per folder is collected. That
-    is a part of the listing, which Spark holds in the same place to plan the scan.
-    """
-    files = _with_file_names(_read_whole(spark, root, "*"), root)
-    newest = keep_last(files.where(eligible), ["folder"], FILE_AGE_ORDER)
-    is_newest = F.col("uri").isin([uri for (uri,) in newest.select("uri").collect()])
-    unopened = files.where(~is_newest).withColumn("content", F.lit(None).cast(TEXT))
-    return files.where(is_newest).union(unopened).select(*CSV_FILES.names)
 
+def _entries(filesystem: fs.FileSystem, base: str, folder: str) -> Iterator[dict]:
+    for entry in visible_entries(filesystem, posixpath.join(base, folder)):
+        is_folder = not entry.is_file and not entry.base_name.endswith(CSV_SUFFIX)
+        parts = [entry] if entry.is_file or is_folder else visible_entries(filesystem, entry.path)
+        modified_at = max((part.mtime for part in parts), default=entry.mtime)
+        yield {"folder": folder, "file_name": entry.base_name, "modified_at": modified_at, "is_folder": is_folder}
 
-def _read_whole(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(root)
-    filled = scan.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast(TEXT),
-    )
-    return filled.union(_empty_files(scan, root))
-
-
-def _empty_files(scan: DataFrame, root: str) -> DataFrame:
-    """Spark lists empty files but gives them no row. They matter: an empty newest batch hides older ones."""
-    spark = scan.sparkSession
-    listed = local_rows(spark, schema(uri=TEXT), [(uri,) for uri in scan.inputFiles()])
-    scanned = scan.select(F.col("_metadata.file_path").alias("scanned"))
-    skipped = listed.join(scanned, _path_of("uri") == _path_of("scanned"), "left_anti").collect()
-    files = FileSystem(spark, root)
-    rows = [(uri, files.modified_at(unquote(uri)), "") for (uri,) in skipped]
-    return local_rows(spark, schema(uri=TEXT, modified_at=TIME, content=TEXT), rows)
-
-
-def _path_of(uri: str) -> Column:
-    """The decoded path of a file URI. `url_decode` alone would turn a plus sign into a blank."""
-    return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-
-
-def _with_file_names(files: DataFrame, root: str) -> DataFrame:
-    root_path = FileSystem(files.sparkSession, root).absolute_path(root).rstrip("/")
-    relative = F.substr(_path_of("uri"), F.lit(len(root_path) + 2))
-    return files.withColumns(
-        {
-            "file_id": F.xxhash64(relative),
-            "folder": F.regexp_extract(relative, r"(?s)^(.*)/", 1),
-            "file_name": F.substring_index(relative, "/", -1),
-        }
-    )
+
+def _relative_path() -> Column:
+    return F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
+
+
+def _tasks(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def read_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """The files whose names end in `suffix`, each with its whole UTF-8 `content`. This is for small documents."""
+    files = list_files(spark, root).where(F.col("file_name").endswith(suffix))
+    return _read(files, root, lambda blocks: [{"content": b"".join(blocks)}]).select(*CSV_FILES.names)
+
+
+def read_csv_files(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The CSV files under `root`, of any size, streamed into `CSV_CHUNKS` of about `chunk_bytes`."""
+    return _read(list_files(spark, root).where(F.col("file_name").endswith(CSV_SUFFIX)), root, _csv_chunks, chunk_bytes)
+
+
+def read_newest_files(spark: SparkSession, root: str, eligible: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Each folder's newest `eligible` file as `CSV_CHUNKS`. The other files are listed without being opened."""
+    files = list_files(spark, root)
+    newest = keep_last(files.where(eligible), ["folder"], FILE_AGE_ORDER)
+    return stack([_read(newest, root, _csv_chunks, chunk_bytes), files.join(newest, "file_id", "left_anti")])
+
+
+def _read(
+    files: DataFrame, root: str, cut: Callable[[Iterator[bytes]], Iterable[dict]], block_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows that `cut` makes of each file's blocks. They are written down, so that no file is opened twice."""
+    root_uri, arrow_schema = FileSystem(files.sparkSession, root).uri(root), to_arrow_schema(_READ)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (filesystem, base), rows, held = open_in_task(root_uri), [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for row in cut(_blocks(filesystem, posixpath.join(base, file["folder"], file["file_name"]), block_bytes)):
+                rows.append(file | row)
+                held += len(row["content"])
+                if held >= CHUNK_BYTES or len(rows) >= _ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    rows = files.repartition(_tasks(files.sparkSession)).mapInArrow(read, _READ)
+    return materialize(rows.select(*(F.col(field.name).cast(field.dataType) for field in CSV_CHUNKS)))
+
+
+def _blocks(filesystem: fs.FileSystem, path: str, size: int) -> Iterator[bytes]:
+    """The bytes of a file, or of a folder's parts without the header line that each later part repeats."""
+    whole = filesystem.get_file_info(path)
+    for number, part in enumerate([whole] if whole.is_file else visible_entries(filesystem, path)):
+        in_header = number > 0
+        with filesystem.open_input_stream(part.path, compression=None) as stream:
+            while block := stream.read(min(size, part.size)):
+                if in_header:
+                    _, line_end, block = block.partition(b"\n")
+                    in_header = not line_end
+                yield block
+
+
+def _csv_chunks(blocks: Iterator[bytes]) -> Iterator[dict]:
+    """Cut before the last record in hand, which may go on in the next block. The chunks add up to the exact file."""
+    record, pending, first_record, header = re.compile(RECORD.encode()), b"", 0, None
+    for block in blocks:
+        starts = [match.start() for match in record.finditer(pending)]
+        if len(starts) > 1:
+            header = header or record.match(pending, starts[0])[0]
+            yield {"content": pending[: starts[-1]], "first_record": first_record, "header_record": header}
+            pending, first_record = pending[starts[-1] :], first_record + len(starts) - 1
+        pending += block
+    first = record.search(pending)
+    yield {"content": pending, "first_record": first_record, "header_record": header or (first and first[0])}
 
 
 def read_snapshot_files(spark: SparkSession, root: str, one_per_line: bool = False) -> DataFrame:
     """One row per document in the `*.json` files under `root`: one per file, or `one_per_line`.
 
-    Files named `<coin>_<compact stamp>.json` with the same stamp form one run, whose id is the
-    stamp's digits. Any other file is a run of its own.
+    A document that this library wrote names its run, and is left out if that run failed. Otherwise files
+    named `<coin>_<compact stamp>.json` with the same stamp form one run, whose id is the stamp's digits,
+    and any other file is a run of its own.
     """
     if one_per_line:
-        lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.json").select(
-            F.col("_metadata.file_path").alias("uri"),
+        lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.json")
+        documents = lines.where(F.col("value").rlike(r"\S")).select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            # `url_decode` alone would turn a plus sign into a blank.
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("value").alias("content"),
         )
-        documents = _with_file_names(lines.where(F.col("content").rlike(r"\S")), root)
     else:
-        documents = read_files(spark, root, "*.json")
+        documents = read_files(spark, root, ".json")
     stamp_digits = F.translate(F.regexp_extract("file_name", _STAMP_IN_NAME, 1), "TZ", "")
-    return documents.withColumn("run_id", F.coalesce(stamp_digits.try_cast("long"), "file_id")).select(
-        *SNAPSHOT_FILES.names
+    return (
+        documents.select("*", F.json_tuple("content", "run_id", "run_failed").alias("own_run", "run_failed"))
+        .where(~F.col("run_failed").eqNullSafe("true"))
+        .withColumn("run_id", F.coalesce(F.col("own_run").try_cast("long"), stamp_digits.try_cast("long"), "file_id"))
+        .select(*SNAPSHOT_FILES.names)
     )
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Write each row's `content` to `<root>/<folder>/<file_name>`, from the executors.
+    """Write each file's `content`, or that of its chunks in order, to `<root>/<folder>/<file_name>`.
 
-    Spark's writers choose file names themselves, so this goes through Arrow's file systems. `root`
-    must be new or empty. A file appears under its name only once it is complete.
+    `root` must be new or empty. A file appears under its name only once it is complete.
     """
     target = FileSystem(files.sparkSession, root)
     if target.names_in(root):
@@ -108,16 +178,19 @@ def write_files(files: DataFrame, root: str) -> None:
     root_uri = target.uri(root)
 
     def write_partition(rows: Iterable[Row]) -> None:
-        filesystem, base = fs.FileSystem.from_uri(root_uri)
-        for row in rows:
-            path = posixpath.normpath(f"{base}/{row.folder}/{row.file_name}")
+        filesystem, base = open_in_task(root_uri)
+        for name, chunks in groupby(rows, lambda row: f"{row.folder}/{row.file_name}"):
+            path = posixpath.normpath(f"{base}/{name}")
             if not path.startswith(f"{base.rstrip('/')}/"):
-                raise ValueError(f"{row.folder}/{row.file_name} lies outside the target folder.")
+                raise ValueError(f"{name} lies outside the target folder.")
             filesystem.create_dir(posixpath.dirname(path))
             unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
             with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(row.content.encode())
+                stream.writelines(chunk.content for chunk in chunks)
             filesystem.move(unfinished, path)
 
     ship_task_code()
-    files.select("folder", "file_name", "content").foreachPartition(write_partition)
+    name = "folder", "file_name"
+    chunks = as_chunks(files).select(*name, "first_record", F.col("content").cast("binary"))
+    dealt_out = chunks.repartition(_tasks(files.sparkSession), *name)
+    dealt_out.sortWithinPartitions(*name, "first_record").foreachPartition(write_partition)

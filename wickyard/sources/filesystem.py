@@ -1,10 +1,11 @@
-"""Small metadata operations on any file system that Spark itself can reach."""
+"""Small metadata operations: through Hadoop in the application, and through Arrow inside tasks."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +14,26 @@ def unique_path(parent: str, label: str) -> str:
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system, and the path in it, for a result of `FileSystem.uri`."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def visible_entries(filesystem: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    """What lies directly in `folder`, by name, without the names that Spark hides."""
+    entries = filesystem.get_file_info(fs.FileSelector(folder))
+    return sorted((entry for entry in entries if entry.base_name[0] not in "._"), key=lambda entry: entry.path)
+
+
+def move_folder(filesystem: fs.FileSystem, source: str, target: str) -> None:
+    """Rename a folder of files. An object store has no folders, so there its files move one by one."""
+    if filesystem.type_name in ("s3", "gcs"):
+        for entry in visible_entries(filesystem, source):
+            filesystem.move(entry.path, f"{target}/{entry.base_name}")
+    else:
+        filesystem.move(source, target)
+
+
 class FileSystem:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
@@ -24,10 +45,6 @@ class FileSystem:
         """The path with its scheme and authority, percent-encoded."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
 
-    def absolute_path(self, path: str) -> str:
-        """The path from the file system's root, without scheme and authority."""
-        return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
-
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -37,9 +54,6 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
 
-    def modified_at(self, path: str) -> datetime:
-        return datetime.fromtimestamp(self._hadoop.getFileStatus(self._path(path)).getModificationTime() / 1000, UTC)
-
     def create_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

@@ -1,58 +1,79 @@
-"""Tidy CSV batches: files with a header and the fourteen tidy columns in order, retrievable by run.
+"""Tidy CSV batches: a header and the fourteen tidy columns in order, one batch per run.
 
-Each run gets a folder of its own, `run_id=<id>/`. But a run is often just a few dozen rows, and a
-backlog of millions of them would drown a file system in tiny files. So a write of more than
-`MAX_RUN_FOLDERS` runs deals them into a fixed number of folders, `run_group=<n>/`, and names each
-row's run in a further column after the fourteen. `read_tidy_csv` reads both alike.
+A batch is a folder `market_tidy_<compact stamp>_<run id>.csv` of part files, so that many tasks can
+write a large run. It gets that name, by which a load finds it, only once all its parts are written.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyarrow.fs import FileType
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wickyard.schemas import LONG, TEXT, TIDY, TIDY_COLUMNS, schema
+from wickyard.session import ship_task_code
+from wickyard.sources.filesystem import FileSystem, move_folder, open_in_task, unique_path
 
 # Collectors name a batch `market_tidy_<compact stamp>.csv`.
 BATCH_PREFIX = "market_tidy_"
 CSV_SUFFIX = ".csv"
 
-MAX_RUN_FOLDERS = 1000
-_RUN_GROUPS = 128
+_DRAFTS = "_drafts"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 # Quoted fields may span lines, so a file cannot be split for reading and has to be bounded instead.
 _RECORDS_PER_FILE = 1_000_000
 
 
-def _group_of(run_id: Column) -> Column:
-    return F.pmod(F.xxhash64(run_id.cast(LONG)), F.lit(_RUN_GROUPS))
+def run_batch_name() -> Column:
+    """The name of the batch of the run with this `stamp` and `run_id`. Runs may share a stamp."""
+    return F.format_string(f"{BATCH_PREFIX}%s_%d{CSV_SUFFIX}", "stamp", "run_id")
 
 
-def write_tidy_csv(rows: DataFrame, folder: str, run_count: int, row_count: int) -> None:
-    """Write `run_id` and the tidy columns into the new `folder`. Empty text is written like null.
+def write_tidy_csv(rows: DataFrame, runs: DataFrame, folder: str, row_count: int) -> None:
+    """Write the `rows` of each of the `runs` (`run_id`, `stamp`) as a batch in `folder`, unless it is there.
 
-    The two counts only steer the layout, and may be upper bounds.
+    Empty text is written like null. `row_count` only steers the partitioning, and may be an upper bound.
     """
+    spark, drafts = rows.sparkSession, unique_path(_DRAFTS, "write")
+    names = runs.select("run_id", run_batch_name().alias("batch"))
     texts = {field.name: F.nullif(field.name, F.lit("")) for field in TIDY if field.dataType == TEXT}
-    batches, by = rows.withColumns(texts).select(*TIDY_COLUMNS, "run_id"), "run_id"
-    if run_count > MAX_RUN_FOLDERS:
-        batches, by = batches.withColumn("run_group", _group_of(F.col("run_id"))), "run_group"
-    # Rebalancing splits a large run over many tasks, but would leave all folders of a small write to one.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    dealt_out = batches.hint("rebalance", by) if row_count > _RECORDS_PER_FILE else batches.repartition(cores, by)
+    named = rows.withColumns(texts).join(names, "run_id").select(*TIDY_COLUMNS, "batch")
+    # Rebalancing splits a large run over many tasks, but would leave all batches of a small write to one.
+    cores = spark.sparkContext.defaultParallelism
+    dealt_out = named.hint("rebalance", "batch") if row_count > _RECORDS_PER_FILE else named.repartition(cores, "batch")
     (
-        dealt_out.write.partitionBy(by)
+        dealt_out.write.partitionBy("batch")
         .option("maxRecordsPerFile", _RECORDS_PER_FILE)
-        .csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+        .csv(f"{folder}/{drafts}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     )
+    uri = FileSystem(spark, folder).uri(folder)
 
+    def publish(batches: Iterable[Row]) -> None:
+        filesystem, base = open_in_task(uri)
+        for _, name in batches:
+            draft, batch = filesystem.get_file_info([f"{base}/{drafts}/batch={name}", f"{base}/{name}"])
+            if draft.type == FileType.Directory and batch.type == FileType.NotFound:
+                move_folder(filesystem, draft.path, batch.path)
 
-def read_tidy_csv(spark: SparkSession, folder: str, run_id: int | None = None, as_text: bool = False) -> DataFrame:
-    """Read all batches back, or only the folder of one run. Numbers are parsed unless `as_text`."""
+    ship_task_code()
+    names.foreachPartition(publish)
+
+
+def read_batches(spark: SparkSession, folder: str, run_id: int | None = None, as_text: bool = False) -> DataFrame:
+    """The rows of all batches, or of one run's alone, with `run_id`, `stamp` and `batch_name` from their names.
+
+    Fields are taken strictly and by position. Numbers are parsed unless `as_text`.
+    """
     columns = schema(**dict.fromkeys(TIDY_COLUMNS, TEXT)) if as_text else TIDY
-    reader = spark.read.schema(StructType([*columns, *schema(run_id=LONG)]))
-    rows = reader.csv(folder, multiLine=True, mode="FAILFAST", **_DIALECT)
-    if run_id is not None:
-        rows = rows.where(F.col("run_id") == run_id)
-        if "run_group" in rows.columns:
-            rows = rows.where(F.col("run_group") == _group_of(F.lit(run_id)))
-    return rows.select("run_id", *TIDY_COLUMNS)
+    rows = spark.read.schema(columns).csv(folder, multiLine=True, mode="FAILFAST", recursiveFileLookup=True, **_DIALECT)
+    path, run = F.col("_metadata.file_path"), r"-?\d+" if run_id is None else run_id
+    pattern = rf"/({BATCH_PREFIX}([^_/]*)_({run})\{CSV_SUFFIX})/[^/]+\z"
+    name, stamp, number = (F.regexp_extract(path, pattern, group) for group in (1, 2, 3))
+    return rows.where(path.rlike(pattern)).select(
+        number.cast(LONG).alias("run_id"), stamp.alias("stamp"), name.alias("batch_name"), *TIDY_COLUMNS
+    )
+
+
+def read_tidy_csv(spark: SparkSession, folder: str, run_id: int | None = None, as_text: bool = False) -> DataFrame:
+    """`run_id` and the tidy columns of `read_batches`."""
+    return read_batches(spark, folder, run_id, as_text).select("run_id", *TIDY_COLUMNS)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickyard.functions.coins import name_of, symbol_of
-from wickyard.functions.times import compact_stamp
 from wickyard.ingest.klines import decode_responses
-from wickyard.ingest.runs import REQUEST, batch_name, final_answers, with_pair
+from wickyard.ingest.runs import REQUEST, batch_name, final_answers, run_stamps, with_pair
 from wickyard.ingest.snapshots import build_snapshots, without_repeats
 from wickyard.plans.collect import read_recorded_runs
 from wickyard.schemas import SNAPSHOT
@@ -36,8 +35,7 @@ def display_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's stamp and the name of its batch, should it succeed."""
-    runs = read_table(spark, data_dir, "kline_responses").groupBy("run_id")
-    return runs.agg(compact_stamp(F.min("run_at")).alias("stamp")).withColumn("batch_name", batch_name("stamp"))
+    return run_stamps(read_table(spark, data_dir, "kline_responses")).withColumn("batch_name", batch_name("stamp"))
 
 
 def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,24 @@
-"""The steps from a staged row to a fact. Unlike a load, they do not reject batches."""
+"""The steps from a staged row to a fact. Only those that build facts leave rejected batches out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickyard.functions.numbers import beyond_int32
 from wickyard.operators.joins import stack
-from wickyard.operators.keys import highest_key
 from wickyard.operators.merge import INSERTED
 from wickyard.plans.export import export_table
-from wickyard.plans.populate import open_warehouse
+from wickyard.plans.populate import REJECTED_BATCHES, open_warehouse, populate
 from wickyard.schemas import FACT_KEY, FACT_VALUES, FACTS, LOAD_ORDER
 from wickyard.scratch import materialize
 from wickyard.sources.database import Database, embedded_database
 from wickyard.sources.store import publish_table
 from wickyard.sources.tables import read_table
 from wickyard.warehouse import dimensions, facts
-from wickyard.warehouse.integrity import repeated_keys
+from wickyard.warehouse.integrity import audited_tables, repeated_keys
 from wickyard.warehouse.legacy import purge_duplicates
-from wickyard.warehouse.load import create_missing_tables
-from wickyard.warehouse.staging import is_loadable, read_staging
-from wickyard.warehouse.star import CODED_KEY, Star
+from wickyard.warehouse.load import create_missing_tables, decisive_rows, extend_dimensions
+from wickyard.warehouse.staging import read_staging, split_batches
+from wickyard.warehouse.star import CODED_KEY, FACT_CANDLE, HOURLY, Star
 
 
 def staging_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,14 +36,18 @@ def warehouse_create(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def sink_warehouse_jdbc(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Export the coin dimension alone, whose long and foreign text tries a database most, and read it back."""
+    """Replace the staging table of a relational database with all waiting batches, and return them as read back."""
     database = Database(url) if url else embedded_database(spark)
-    return materialize(export_table("dim_coin", read_table(spark, data_dir, "dim_coin"), database))
+    staging = database.fitted(read_table(spark, data_dir, "staging_candles"))
+    return materialize(export_table("staging_candles", staging, database))
 
 
 def filter_not_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that have all the keys a fact needs."""
-    return read_table(spark, data_dir, "staging_candles").where(is_loadable())
+    """What each staged row gives to the dimensions: every `key` that is not null, as its `code` or its `time`."""
+    staging = read_staging(spark, data_dir)
+    codes = staging.unpivot(list(LOAD_ORDER), ["coin_id", "vs_currency"], "key", "code")
+    times = staging.unpivot(list(LOAD_ORDER), ["open_time", "close_time"], "key", "time")
+    return stack([codes.dropna(), times.dropna()])
 
 
 def narrow_trade_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +58,9 @@ def narrow_trade_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete label under which a coin is staged; a relabelled coin has several."""
-    return dimensions.coin_labels(read_staging(spark, data_dir), order=()).distinct()
+    """Every symbol and name under which a coin is staged, also the incomplete ones that get a batch rejected."""
+    labels = read_staging(spark, data_dir).select(F.col("coin_id").alias("coin_code"), *dimensions.LABELS)
+    return labels.dropna(subset="coin_code").distinct()
 
 
 def distinct_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,23 +144,30 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.compare_with_facts(candles, Star.from_folder(spark, data_dir)).select(*CODED_KEY, "action")
 
 
-def _storable_candles(spark: SparkSession, data_dir: str, star: Star) -> DataFrame:
-    candles = facts.latest_candles(read_staging(spark, data_dir).where(~beyond_int32("number_of_trades")))
-    return candles.join(star.coins, "coin_code", "left_semi").join(star.currencies, "currency_code", "left_semi")
+def build_fact_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The last version of each candle of the accepted batches, joined to all five dimension keys.
 
+    The dimensions are extended and published first, along with the list of rejected batches.
+    """
+    store = open_warehouse(spark, data_dir, output_dir)
+    accepted, rejected = split_batches(read_staging(spark, data_dir))
+    decisive = materialize(decisive_rows(accepted.withColumns(HOURLY.columns()), LOAD_ORDER))
+    extend_dimensions(store, decisive, LOAD_ORDER)
+    store.upsert(REJECTED_BATCHES, rejected, ["batch_id"])
+    store.publish()
 
-def build_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last storable version of each staged candle of a stored coin and currency, as a fact without its id."""
-    star = Star.from_folder(spark, data_dir)
-    keyed = facts.with_dimension_keys(_storable_candles(spark, data_dir, star), star)
+    star = Star.from_store(store, days=())
+    keyed = facts.with_dimension_keys(facts.latest_candles(decisive, key=facts.NAMED_KEY), star)
+    for role in ("open_time_utc", "close_time_utc"):
+        keyed = keyed.join(star.times.select(F.col("ts_utc").alias(role)), role, "left_semi")
     return keyed.to(FACTS).select(*FACT_KEY, *FACT_VALUES)
 
 
-def upsert_fact_candle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table with those rows merged in: updates keep their id and inserts get the next ones."""
-    star = Star.from_folder(spark, data_dir)
-    changes = facts.fact_changes(_storable_candles(spark, data_dir, star), star, highest_key(star.facts, "candle_id"))
-    return facts.merge_facts(changes, star).to(FACTS)
+def upsert_fact_candle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The published fact table with those rows merged in: updates keep their id and inserts get the next ones."""
+    store = open_warehouse(spark, data_dir, output_dir)
+    populate(store, read_table(spark, data_dir, "staging_candles"))
+    return store.read(FACT_CANDLE)
 
 
 def purge_duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +177,5 @@ def purge_duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and natural keys that the legacy facts repeat, with their counts."""
-    return repeated_keys({"legacy_candles": read_table(spark, data_dir, "legacy_candles")})
+    """The ids and natural keys that any of the five tables or the legacy facts repeat, with their counts."""
+    return repeated_keys(audited_tables(spark, data_dir))

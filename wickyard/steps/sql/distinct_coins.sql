@@ -1,3 +1 @@
-SELECT DISTINCT coin_id AS coin_code, symbol, name
-FROM staging_candles
-WHERE COLUMNS(['coin_id', 'symbol', 'name']) IS NOT NULL
+SELECT DISTINCT coin_id AS coin_code, symbol, name FROM staging_candles WHERE coin_id IS NOT NULL

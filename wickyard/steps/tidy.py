@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickyard.ingest.snapshot_files import parse_snapshot_files
 from wickyard.ingest.snapshots import with_candles, without_repeats
-from wickyard.ingest.tidy import count_runs_and_rows, tidy_rows, unnest, with_iso_stamps, with_iso_times
+from wickyard.ingest.tidy import count_rows, stamp_runs, tidy_rows, unnest, with_iso_stamps, with_iso_times
 from wickyard.operators.joins import stack
 from wickyard.plans.repair import PREVIEW, deliver_repaired_files, repair_newest_files
 from wickyard.scratch import materialize, output_folder
@@ -57,7 +57,8 @@ def sink_tidy_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Salvage the readable snapshot files of all runs as CSV in a new folder, and return the rows as read back."""
     folder = output_dir or output_folder(spark, "tidy")
     snapshots = _readable_files(spark, data_dir)
-    write_tidy_csv(tidy_rows(with_iso_stamps(snapshots)), folder, *count_runs_and_rows(snapshots))
+    runs = materialize(stamp_runs(snapshots))
+    write_tidy_csv(tidy_rows(with_iso_stamps(snapshots)), runs, folder, count_rows(snapshots))
     return read_tidy_csv(spark, folder)
 
 

@@ -14,8 +14,8 @@ StreamingJob = Callable[[DataFrame, str], DataStreamWriter]
 _INCREMENT = "increment"
 
 
-def replay(rows: DataFrame, order: str, job: StreamingJob, location: str, increments: int = 3) -> TableStore:
-    """Deliver `rows` to `job` in about equal increments along the non-null column `order`.
+def replay(rows: DataFrame, order: str, job: StreamingJob, location: str, max_rows: int = 50_000_000) -> TableStore:
+    """Deliver `rows` to `job` along the non-null `order`, in three or more increments of up to about `max_rows`.
 
     The increments wait in `<location>/waiting`, and move one by one to `<location>/inbox`, which the
     job reads. The job is started anew for each and stops when it has caught up, so it always resumes
@@ -27,7 +27,7 @@ def replay(rows: DataFrame, order: str, job: StreamingJob, location: str, increm
     waiting, inbox = f"{location}/waiting", f"{location}/inbox"
     if not files.exists(waiting):
         draft = unique_path(location, "draft")
-        _write_increments(rows, order, increments, draft)
+        _write_increments(rows, order, max(3, -(-rows.count() // max_rows)), draft)
         files.rename_new(draft, waiting)
     files.create_folder(inbox)
 

@@ -17,7 +17,7 @@ from wickyard.sources.tables import read_table
 from wickyard.streaming.repeats import first_deliveries
 from wickyard.streaming.replay import replay
 from wickyard.streaming.sink import store_writer
-from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
+from wickyard.warehouse.load import STARTING_CANDLE_ID, load_rows
 from wickyard.warehouse.staging import has_oversized_measure, is_loadable, is_unlabelled, with_decimal_amounts
 from wickyard.warehouse.star import Star, amounts_as_doubles
 
@@ -84,9 +84,9 @@ def stream_incremental_load(spark: SparkSession, data_dir: str, output_dir: str
 
     The stored feed is replayed as the stream. Returns every published fact.
     """
-    before = open_warehouse(spark, data_dir, output_dir)
-    after = replay(read_table(spark, data_dir, "candle_snapshots"), "snapshot_id", keep_warehouse, before.location)
-    return amounts_as_doubles(Star.from_store(after).facts_after_load(before.notes[LAST_CANDLE_ID]))
+    location = open_warehouse(spark, data_dir, output_dir).location
+    after = replay(read_table(spark, data_dir, "candle_snapshots"), "snapshot_id", keep_warehouse, location)
+    return amounts_as_doubles(Star.from_store(after).facts_after_load(after.notes.get(STARTING_CANDLE_ID, 0)))
 
 
 def stream_closed_candles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,6 +58,13 @@ def new_interval(intervals: DataFrame, interval: Interval = HOURLY) -> DataFrame
     )
 
 
+def new_intervals(intervals: DataFrame, staging: DataFrame) -> DataFrame:
+    """Dimension rows for the intervals that staged rows name and that are not stored yet."""
+    named = staging.select("interval_name", "interval_seconds").distinct()
+    unseen = named.join(intervals, "interval_name", "left_anti")
+    return assign_keys(unseen, "interval_id", ["interval_name"], highest_key(intervals, "interval_id"))
+
+
 def staged_times(staging: DataFrame) -> DataFrame:
     """The distinct open and close times, as `ts_utc`."""
     return staging.select(F.explode(F.array("open_time", "close_time")).alias("ts_utc")).dropna().distinct()

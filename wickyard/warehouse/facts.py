@@ -15,20 +15,21 @@ from wickyard.warehouse.star import CODED_KEY, HOURLY, Interval, Star, interval_
 
 # New candles are numbered in this order, so their ids do not depend on how the input was split.
 NUMBERING_ORDER = ("open_time_utc", "coin_code", "currency_code")
+# A candle of any interval, by names rather than by surrogate keys.
+NAMED_KEY = (*CODED_KEY, "interval_name")
 
 
-def latest_candles(staging: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+def latest_candles(staging: DataFrame, order: Sequence[str] = LOAD_ORDER, key: Sequence[str] = CODED_KEY) -> DataFrame:
     """Each loadable candle's last staged version: what loading the rows one after another would leave."""
-    versions = coded_candles(staging).select(*CODED_KEY, *FACT_VALUES, *order)
-    return keep_last(versions, CODED_KEY, order).drop(*order)
+    return keep_last(coded_candles(staging).select(*key, *FACT_VALUES, *order), key, order).drop(*order)
 
 
-def with_dimension_keys(candles: DataFrame, star: Star, interval: Interval = HOURLY) -> DataFrame:
-    """Add the coin, currency and interval keys to coded candles, whose codes the dimensions must hold."""
+def with_dimension_keys(candles: DataFrame, star: Star) -> DataFrame:
+    """Add the coin, currency and interval keys to candles with a `NAMED_KEY`, whose names the dimensions must hold."""
     return (
-        candles.join(star.currencies, "currency_code")
+        candles.join(star.intervals, "interval_name")
+        .join(star.currencies, "currency_code")
         .join(star.coins.select("coin_id", "coin_code"), "coin_code")
-        .transform(with_interval_key, star.intervals, interval)
     )
 
 
@@ -41,15 +42,16 @@ def compare_with_facts(candles: DataFrame, star: Star, interval: Interval = HOUR
     return compare_with_stored(candles, star.coded_facts(interval), "candle_id", CODED_KEY, FACT_VALUES)
 
 
-def fact_changes(candles: DataFrame, star: Star, last_candle_id: int, interval: Interval = HOURLY) -> DataFrame:
-    """Those of `latest_candles` that insert or update a fact, with id and `action`. Updates keep their id."""
-    changes = only_changes(compare_with_facts(candles, star, interval)).drop("before")
-    return assign_keys(changes, "candle_id", NUMBERING_ORDER, last_candle_id)
+def fact_changes(candles: DataFrame, star: Star, last_candle_id: int) -> DataFrame:
+    """The candles, unique in `NAMED_KEY`, that insert or update a fact, with id and `action`. Updates keep their id."""
+    compared = compare_with_stored(candles, star.described_facts(), "candle_id", NAMED_KEY, FACT_VALUES)
+    changes = only_changes(compared).drop("before")
+    return assign_keys(changes, "candle_id", [*NUMBERING_ORDER, "interval_name"], last_candle_id)
 
 
-def merge_facts(changes: DataFrame, star: Star, interval: Interval = HOURLY) -> DataFrame:
+def merge_facts(changes: DataFrame, star: Star) -> DataFrame:
     """The star's facts with `fact_changes` applied. Its dimensions must hold their codes by now."""
-    return apply_changes(star.facts, with_dimension_keys(changes, star, interval), "candle_id")
+    return apply_changes(star.facts, with_dimension_keys(changes, star), "candle_id")
 
 
 def with_coin_key(staging: DataFrame, coins: DataFrame) -> DataFrame:

@@ -182,23 +182,23 @@ def verify(star: Star) -> None:
     )
 
 
-def _audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     legacy = read_table(spark, data_dir, "legacy_candles")
     return {**Star.from_folder(spark, data_dir).by_name(), "legacy_candles": legacy}
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit the keys of the warehouse and the legacy facts, and publish the values that repeat."""
-    tables = _audited_tables(spark, data_dir)
+    tables = audited_tables(spark, data_dir)
     return summarize_keys(tables, publish_table(repeated_keys(tables), "repeated_keys", output_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the nulls of staging, the warehouse and the legacy facts."""
     staging = read_table(spark, data_dir, "staging_candles")
-    return null_counts({"staging_candles": staging, **_audited_tables(spark, data_dir)})
+    return null_counts({"staging_candles": staging, **audited_tables(spark, data_dir)})
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current and legacy facts that point to a missing dimension row."""
-    return broken_foreign_keys(_audited_tables(spark, data_dir))
+    return broken_foreign_keys(audited_tables(spark, data_dir))

@@ -9,6 +9,7 @@ from wickyard.functions.times import whole_seconds
 from wickyard.operators.joins import attach, stack
 from wickyard.operators.keys import repeats
 from wickyard.schemas import AMOUNT, AMOUNTS, CANDLE_KEY, LOAD_ORDER
+from wickyard.scratch import materialize
 from wickyard.sources.tables import read_table
 
 BATCH_FAULTS = ("unlabelled_coins", "conflicting_coins", "repeated_keys", "overflow_rows")
@@ -101,6 +102,12 @@ def rejections(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(~F.col("accepted")).select("batch_id", reasons.alias("reasons"))
 
 
+def split_batches(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the accepted batches, and the `rejections` of the others."""
+    rejected = materialize(rejections(judge_batches(staging)))
+    return staging.join(rejected, "batch_id", "left_anti"), rejected
+
+
 def offending_rows(staging: DataFrame) -> DataFrame:
     """One row per staged row and `fault` of `BATCH_FAULTS` that it takes part in."""
     batch_coin, batch_candle = ["batch_id", "coin_id"], ["batch_id", *CANDLE_KEY]

@@ -1,10 +1,11 @@
 """The star schema: four dimensions around one fact table of candles."""
 
+import re
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickyard.schemas import AMOUNTS, COINS, CURRENCIES, FACT_KEY, FACT_VALUES, FACTS, INTERVALS, TIMES
@@ -21,6 +22,9 @@ STAR_TABLES = (DIM_COIN, DIM_CURRENCY, DIM_INTERVAL, DIM_TIME, FACT_CANDLE)
 # A candle of one interval, named by codes rather than by surrogate keys.
 CODED_KEY = ("coin_code", "currency_code", "open_time_utc")
 
+_INTERVAL_NAME = "([1-9][0-9]{0,2})([mhd])"
+_UNIT_SECONDS = {"m": 60, "h": 3600, "d": 86_400}
+
 
 class Interval(NamedTuple):
     """A candle length, as the interval dimension holds it."""
@@ -28,6 +32,16 @@ class Interval(NamedTuple):
     name: str
     seconds: int
 
+    @classmethod
+    def parse(cls, name: str) -> Self:
+        """The interval with a name such as `15m`, `4h` or `1d`."""
+        if not (parts := re.fullmatch(_INTERVAL_NAME, name)):
+            raise ValueError(f"{name!r} is not 1 to 999 followed by m, h or d.")
+        return cls(name, int(parts[1]) * _UNIT_SECONDS[parts[2]])
+
+    def columns(self) -> dict[str, Column]:
+        return {"interval_name": F.lit(self.name), "interval_seconds": F.lit(self.seconds)}
+
 
 HOURLY = Interval("1h", 3600)
 
@@ -84,13 +98,24 @@ class Star(NamedTuple):
             "currency_code",
             "interval_name",
             "open_time_utc",
-            F.when(F.col("candle_id") <= last_stored_id, F.col("candle_id")).alias("stored_candle_id"),
+            stored_candle_id(last_stored_id),
             "symbol",
             "name",
             *FACT_VALUES,
         )
 
 
+def stored_candle_id(last_stored_id: int) -> Column:
+    """A fact's id if it was given by `last_stored_id`, else null."""
+    return F.when(F.col("candle_id") <= last_stored_id, F.col("candle_id")).alias("stored_candle_id")
+
+
+def interval_seconds(name: str) -> Column:
+    """The length that the column `name` spells as `Interval.parse` reads it, else null."""
+    count, unit = (F.regexp_extract(name, rf"^{_INTERVAL_NAME}\z", group) for group in (1, 2))
+    return count.try_cast("int") * F.coalesce(*(F.when(unit == key, seconds) for key, seconds in _UNIT_SECONDS.items()))
+
+
 def interval_id(intervals: DataFrame, interval: Interval = HOURLY) -> int | None:
     """The interval's key, None if the dimension lacks it."""
     row = intervals.where(F.col("interval_name") == interval.name).select("interval_id").first()
