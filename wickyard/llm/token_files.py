@@ -11,7 +11,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from wickyard.llm.seekable import TokenFileReader, TokenFileWriter
 from wickyard.llm.tables import id_and_text
 from wickyard.llm.tokenizing import TOKEN_ID, append_id, shared_encoder
 from wickyard.session import ship_task_code
-from wickyard.sources.filesystem import FileSystem
+from wickyard.sources.filesystem import FileSystem, open_in_task
 
 _WRITTEN = "file string, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint"
 _READ = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
@@ -48,7 +47,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = _encoded(batches, encoder, end_id)
-        store, path = ArrowFileSystem.from_uri(uri)
+        store, path = open_in_task(uri)
         for number, first in enumerate(documents):
             name = f"tokens-{TaskContext.get().partitionId():08}-{number:06}-{uuid.uuid4().hex}.zst"
             with store.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as stream:
@@ -110,7 +109,7 @@ def fetch_documents(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_file(uri: str, entry: dict, wanted: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
-    store, path = ArrowFileSystem.from_uri(uri)
+    store, path = open_in_task(uri)
     with store.open_input_file(f"{path}/{entry['file']}") as file:
         reader = TokenFileReader(file)
         numbers = np.arange(len(reader.doc_ids)) if wanted is None else np.flatnonzero(pc.is_in(reader.doc_ids, wanted))
