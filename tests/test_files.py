@@ -7,6 +7,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark.sql.types import StructType
 
 from tests.support import by_hand
@@ -27,6 +28,7 @@ from wickyard.plans.repair import BACKUPS, FOLDERS_WITHOUT_CSV, REPAIRED_FILES,
 from wickyard.plans.stage import STAGED_FILES, STAGING_REPORT, stage_newest_batches
 from wickyard.schemas import CANDLE, CSV_FILES, LONG, SNAPSHOT_FILES, TIDY, TIDY_COLUMNS, schema
 from wickyard.sources.files import read_csv_files, read_files, read_newest_files, read_snapshot_files, write_files
+from wickyard.sources.filesystem import move_folder
 from wickyard.sources.store import TableStore
 from wickyard.sources.tables import read_table
 from wickyard.sources.tidy_csv import read_tidy_csv, write_tidy_csv
@@ -260,3 +262,12 @@ def test_a_file_that_repeats_a_member_is_both_read_and_profiled(spark):
         ("candle", "volume", "number", 1),
         ("envelope", "market_data", "array", 1),
     ]
+
+
+def test_without_renames_an_interrupted_move_is_finished_and_a_taken_name_is_left_alone(tmp_path):
+    for name in ("first/_moving", "first/part-1", "batch/part-0", "second/part-9"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    for draft in ("first", "second", "absent"):
+        move_folder(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), draft, "batch")
+    assert sorted(path.name for path in (tmp_path / "batch").iterdir()) == ["part-0", "part-1"]

@@ -65,7 +65,8 @@ def write_pending_batches(store: TableStore, staging: DataFrame) -> int:
     as_published = TableStore(store.spark, store.location)
     with scratch_scope(store.spark):
         verdicts = materialize(judge_batches(recent).join(entered, "batch_id", "left_anti"))
-        accepted = attach(recent, stack([entered, rejections(verdicts).select("batch_id")]), ["batch_id"], "left_anti")
+        passed_over = stack([entered, rejections(verdicts).select("batch_id")])
+        accepted = materialize(attach(recent, passed_over, ["batch_id"], "left_anti"))
 
         def write_ledger() -> None:
             before = Star.from_store(as_published, FACT_CANDLE.days_of(coded_candles(accepted)))

@@ -26,12 +26,20 @@ def visible_entries(filesystem: fs.FileSystem, folder: str) -> list[fs.FileInfo]
 
 
 def move_folder(filesystem: fs.FileSystem, source: str, target: str) -> None:
-    """Rename a folder of files. An object store has no folders, so there its files move one by one."""
-    if filesystem.type_name in ("s3", "gcs"):
+    """Rename a folder of files, unless it is absent or `target` is taken. A repeated call finishes an interrupted one.
+
+    An object store has no folders. There the files move one by one, under a mark that says whose `target` is.
+    """
+    origin, place, mark = filesystem.get_file_info([source, target, f"{source}/_moving"])
+    if origin.type == fs.FileType.NotFound or (place.type != fs.FileType.NotFound and not mark.is_file):
+        return
+    if filesystem.type_name in ("local", "hdfs"):
+        filesystem.move(source, target)
+    else:
+        filesystem.open_output_stream(mark.path).close()
+        filesystem.create_dir(target)
         for entry in visible_entries(filesystem, source):
             filesystem.move(entry.path, f"{target}/{entry.base_name}")
-    else:
-        filesystem.move(source, target)
 
 
 class FileSystem:

@@ -6,7 +6,6 @@ write a large run. It gets that name, by which a load finds it, only once all it
 
 from collections.abc import Iterable
 
-from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +50,7 @@ def write_tidy_csv(rows: DataFrame, runs: DataFrame, folder: str, row_count: int
     def publish(batches: Iterable[Row]) -> None:
         filesystem, base = open_in_task(uri)
         for _, name in batches:
-            draft, batch = filesystem.get_file_info([f"{base}/{drafts}/batch={name}", f"{base}/{name}"])
-            if draft.type == FileType.Directory and batch.type == FileType.NotFound:
-                move_folder(filesystem, draft.path, batch.path)
+            move_folder(filesystem, f"{base}/{drafts}/batch={name}", f"{base}/{name}")
 
     ship_task_code()
     names.foreachPartition(publish)
