@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: classify, apply rules, deduplicate, redact, pack.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. Every
+stage reads texts whole, allows nulls in any column, and turns no rows into no rows. All but the last return
+their input's columns, extra ones of any name included. Repeated rows are treated alike until the third
+stage keeps one of them. Ties are settled as each operator's docstring says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,8 @@ from wickyard.llm.quality_classifier import classify_quality
 from wickyard.llm.quality_rules import apply_rules, calibrate_thresholds
 from wickyard.llm.tables import kept_rows, read_corpus
 from wickyard.llm.tokenizing import tokenizer_file
-from wickyard.scratch import materialize
+from wickyard.scratch import output_folder, scratch_scope
+from wickyard.sources.filesystem import FileSystem, unique_path
 
 # The id of <|endoftext|> in the vocabulary that the documents are packed with.
 END_OF_TEXT = 50256
@@ -54,9 +58,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result goes through Parquet in the shared folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, writing each result as Parquet to `<output_dir>/<stage>`.
+
+    By default that is a new place in the shared folder. A run that is started again with the same
+    `output_dir` continues after the last stage that it finished.
+    """
+    output_dir = output_dir or output_folder(spark, "corpus")
+    files, docs = FileSystem(spark, output_dir), read_corpus(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not files.exists(finished := f"{output_dir}/{name}"):
+            draft = unique_path(output_dir, "_draft")
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.rename_new(draft, finished)
+        docs = spark.read.parquet(finished)
     return docs
