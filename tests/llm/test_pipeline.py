@@ -1,8 +1,9 @@
 """The stages from raw documents to packed sequences."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import END_OF_TEXT, STAGES, run
@@ -37,7 +38,23 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, medium_dir, sampl
     assert ids == {doc_id: [*tokenizer.encode(text).ids, END_OF_TEXT] for doc_id, text in final.items()}
 
 
-def test_an_empty_corpus_runs_through(spark, small_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "left"),
+    [
+        ("quality_rules", [10, 11, 50, 50]),
+        ("near_duplicates", [None, 0, 1, 2, 3, *range(5, 12), 50, 51]),
+        ("personal_data", [doc_id for doc_id, _ in ODD_ROWS]),
+    ],
+)
+def test_a_later_stage_copes_with_odd_rows_that_no_earlier_one_removed(spark, small_dir, odd_docs, name, left):
+    docs = odd_docs.selectExpr("*", "CAST(NULL AS bigint) AS n_chars")
+    result = dict(STAGES)[name](spark, docs, small_dir)
+    assert result.dtypes == docs.dtypes and Counter(row.doc_id for row in result.collect()) == Counter(left)
+
+
+def test_an_empty_corpus_runs_through_and_finished_stages_are_not_run_again(spark, small_dir, tmp_path, monkeypatch):
     for table in ("documents", "labels"):
         read_corpus(spark, small_dir, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
-    assert run(spark, str(tmp_path)).collect() == []
+    assert run(spark, str(tmp_path), f"{tmp_path}/output").collect() == []
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(name, None) for name, _ in STAGES])
+    assert "sequence_id" in run(spark, str(tmp_path), f"{tmp_path}/output").columns

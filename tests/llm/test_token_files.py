@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -89,6 +90,20 @@ def test_only_the_requested_frames_are_decompressed(spark, tmp_path, tokenizer_p
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_tasks_that_die_while_writing_lose_and_double_nothing(spark, tmp_path, tokenizer_path, monkeypatch):
+    finish = TokenFileWriter.finish
+
+    def die_on_first_attempt(writer):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        finish(writer)
+
+    monkeypatch.setattr(TokenFileWriter, "finish", die_on_first_attempt)
+    write_token_files(frame(spark, [(n, prose(50, n)) for n in range(5)]), str(tmp_path), tokenizer_path, end_id=2)
+    assert len(list(tmp_path.glob("*.zst"))) == 2 * spark.read.parquet(f"{tmp_path}/manifest").count()
+    assert sorted(row.doc_id for row in read_token_files(spark, str(tmp_path)).collect()) == list(range(5))
+
+
 def test_no_documents_give_an_empty_corpus_that_is_never_overwritten(spark, tmp_path, tokenizer_path):
     write_token_files(frame(spark, []), str(tmp_path), tokenizer_path, end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == []

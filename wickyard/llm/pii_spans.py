@@ -29,7 +29,7 @@ KINDS = tuple(SEED_PATTERNS)
 
 # What could be an identifier, if its context says so: grouped digits, or a word of six or more signs with a digit or @.
 CANDIDATE_PATTERN = (
-    r"(?<![\p{L}0-9_@.+/-])(?:\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![\p{L}_@])"
+    r"(?<![\p{L}0-9_@.+/-])(?:\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,39}+(?![\p{L}0-9_@])"
     r"|(?=[\p{L}_.+/-]*+[0-9@])[\p{L}0-9_@][\p{L}0-9_@.+/-]{4,}[\p{L}0-9])"
 )
 

@@ -60,10 +60,10 @@ def apply_rules(docs: DataFrame, thresholds: DataFrame, stratum: str = "lang") -
     rules alone; a null stratum is one like any other. A measure equal to its cutoff passes. Rows are judged
     one by one, so repeats are judged alike. Columns with the new names are replaced.
     """
-    key = unused_name(docs, "stratum")
+    own, key = unused_name(docs, "own_stratum"), unused_name(docs, "stratum")
     levels = lookup_table(thresholds.select(F.col("stratum").alias(key), "level"))
-    measured = text_signals(docs.withColumn(f"{key}_value", F.col(stratum)).drop("level"))
-    joined = measured.join(levels, F.col(f"{key}_value").eqNullSafe(F.col(key)), "left").drop(key, f"{key}_value")
+    measured = text_signals(docs.withColumn(own, F.col(stratum)).drop("level"))
+    joined = measured.join(levels, F.col(own).eqNullSafe(F.col(key)), "left").drop(key, own)
     failed = F.array_compact(F.array(*(F.when(rule.rejects(F.col("level")), rule.name) for rule in RULES)))
     judged = joined.fillna(0, "level").withColumn("failed_rules", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
