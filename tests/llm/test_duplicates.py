@@ -10,6 +10,7 @@ import pytest
 from duckdb import connect
 
 from tests.llm.made_up import ODD_ROWS, frame, lower_words_of, prose, smallest_reachable, words_of
+from wickyard.llm import near_duplicates
 from wickyard.llm.components import star_components
 from wickyard.llm.embedding_duplicates import StableHashing, collision_chance, embedding_duplicate_groups
 from wickyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -76,6 +77,20 @@ def test_no_link_is_lost_in_crowded_buckets_near_the_threshold(spark, block_weig
     assert Counter(map(tuple, found.collect())) == groups_by_brute_force(rows, 5)
 
 
+def test_a_large_group_needs_no_exhaustive_search_even_under_a_leader_from_outside(spark, monkeypatch):
+    draw, passage, seats, merge = random.Random(2), prose(400, 0), [], near_duplicates._merge_in_tiles
+
+    def counting(sets, seated, minhash):
+        seats.append(seated.count())
+        return merge(sets, seated, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_merge_in_tiles", counting)
+    texts = [passage + prose(130, 1), *(edited(passage, 1, draw) for _ in range(1000))]
+    found = near_duplicate_groups(frame(spark, enumerate(texts)), block_weight=100_000)
+    assert Counter(row.component_id for row in found.collect()) == {0: 1, 1: 1000}
+    assert sum(seats) < 2.1 * len(texts)
+
+
 def test_odd_rows_get_their_groups(odd_docs):
     assert Counter(map(tuple, near_duplicate_groups(odd_docs).collect())) == groups_by_brute_force(ODD_ROWS, 5)
 
@@ -98,7 +113,8 @@ def test_projections_collide_as_often_as_the_formula_says():
 
 
 @pytest.mark.parametrize("block_vectors", [1024, 40])
-def test_vector_links_are_each_counted_once(spark, block_vectors):
+def test_vector_links_are_each_counted_once(spark, configure, block_vectors):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     random = np.random.default_rng(0)
     centres = np.repeat(random.normal(size=(43, 32)), [150, 30, 2, *[1] * 40], axis=0)
     vectors = centres + random.normal(size=centres.shape) * random.uniform(0.05, 0.2, (len(centres), 1))

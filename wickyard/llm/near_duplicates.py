@@ -126,12 +126,16 @@ def _weight() -> Column:
 
 
 def _seats_beside_leaders(sets: DataFrame, block_weight: int) -> DataFrame:
-    """Each set in one block of its leader's followers, and the leader in all of them."""
-    sizes = per_key(sets, "leader", F.ceil(_weight() / block_weight).alias("blocks"))
+    """Each set in two blocks of its leader's followers, where there are several, and the leader in all of them.
+
+    The overlap ties the blocks of a large group together even if their leader turns out not to belong to it.
+    """
+    sizes = per_key(sets, "leader", F.ceil(2 * _weight() / block_weight).alias("blocks"))
     seat = "set_id", "leader", F.col("doc_id").alias("component_id")
     followers = sets.where("doc_id != leader").join(sizes, "leader")
     leaders = sets.drop("leader").join(sizes, F.col("doc_id") == F.col("leader"))
-    seats = followers.select(*seat, F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")).union(
+    own_blocks = F.array_distinct(F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(draw)), "blocks") for draw in (0, 1))))
+    seats = followers.select(*seat, F.explode(own_blocks).alias("block")).union(
         leaders.select(*seat, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     )
     return seats.withColumns(dict.fromkeys(TILE, F.col("block")))
