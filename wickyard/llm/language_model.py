@@ -93,7 +93,7 @@ def score_documents(
     # So far each rare word counts as unseen. This is what the seen ones gain over that.
     gains = (
         encoded.select("row", F.explode("rare_words").alias("word"))
-        .join(vocabulary.counts.hint("shuffle_hash"), "word")
+        .join(vocabulary.counts, "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("gain"))
     )

@@ -46,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_w
 
     originals = linkable.join(copies, ["doc_id", "fingerprint"], "left_anti")
     placed = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    members = materialize(placed.join(_shared(placed, "bucket").hint("shuffle_hash"), "bucket"))
+    members = materialize(placed.join(_shared(placed, "bucket"), "bucket"))
     followers = lookup_table(members.groupBy("doc_id").agg(F.min("leader").alias("leader")))
     sets = materialize(_full_sets(texts.join(followers, "doc_id"), minhash))
 

@@ -90,7 +90,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .withColumn("sequence_id", F.col("first_sequence") + (rank - F.col("first_rank")) % F.col("sequences"))
         .select(key, "sequence_id", (F.sum(length).over(longest_first) - length).alias("offset"))
     )
-    return stored.join(places.hint("shuffle_hash"), key).drop(key)
+    return stored.join(places, key).drop(key)
 
 
 def _slots(plan: Counter[tuple[int, ...]]) -> Iterator[tuple[int, int, int, int, int]]:
