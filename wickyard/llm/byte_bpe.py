@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wickyard.llm.batches import as_binary, from_binary, per_worker, raw_bytes, slices
 from wickyard.llm.tables import id_and_text
-from wickyard.llm.tokenizing import TOKEN_ID, TOKENIZED, WordwiseEncoder
+from wickyard.llm.tokenizing import TOKEN_ID, TOKENIZED, WordwiseEncoder, pack_ids
 
 # The GPT-2 split pattern. No token crosses the end of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -200,6 +200,6 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 def _shared_codec(spark: SparkSession, ranks_path: str) -> Callable[[], tuple[PrefixBpe, WordwiseEncoder]]:
     def build(rank_file: bytes) -> tuple[PrefixBpe, WordwiseEncoder]:
         bpe = PrefixBpe(rank_file)
-        return bpe, WordwiseEncoder(lambda words: list(map(bpe.encode, words)))
+        return bpe, WordwiseEncoder(lambda words: pack_ids(list(map(bpe.encode, words.to_pylist()))))
 
     return per_worker(spark, build, Path(ranks_path).read_bytes())

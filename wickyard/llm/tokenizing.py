@@ -7,21 +7,26 @@ one copy per document instead of work per token, and `numpy.frombuffer(value, TO
 import os
 import string
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from wickyard.llm.batches import as_binary, bounds_of, per_worker, positions_in, raw_bytes, slices
+from wickyard.llm.batches import as_binary, bounds_of, from_binary, per_worker, positions_in, raw_bytes, slices
 from wickyard.llm.tables import id_and_text
 
 TOKEN_ID = np.dtype("<u4")
 TOKENIZED = "doc_id bigint, token_ids binary"
 
 _MAX_CACHE_BYTES = 32 << 20
+_WORDS_AT_ONCE = 4096
+_WORDS_PER_CALL = 64
+# A blank and letters whose length in bytes neither lower-casing nor composition changes.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE = "It's 1984, isn't it?\n\nTwo  blanks,\ttabs   and\r\n été... e.g. ΟΔΟΣ, 你好. <|endoftext|> end \n"
@@ -39,7 +44,7 @@ class WordwiseEncoder:
     those of the whole text. A full cache keeps its older half, which holds the frequent words.
     """
 
-    def __init__(self, encode_words: Callable[[Sequence[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
         self._words = self._ids = pa.array([], pa.binary())
 
@@ -58,7 +63,8 @@ class WordwiseEncoder:
         unseen = np.flatnonzero(positions < 0)
         positions[unseen] = len(self._words) + np.arange(len(unseen))
         new_words = words.take(unseen)
-        new_ids = [pack_ids(self._encode_words(some)) for some in batched(new_words.cast("string").to_pylist(), 1024)]
+        portions = (new_words.slice(at, _WORDS_AT_ONCE) for at in range(0, len(unseen), _WORDS_AT_ONCE))
+        new_ids = [self._encode_words(portion.cast("string")) for portion in portions]
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(positions)
 
@@ -98,21 +104,36 @@ def _build_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_all(texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # How many bytes of text each byte-level token covers. The mark of a word's end stands for a dropped blank.
+    vocabulary, word_end = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None) or " "
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = [len(token.replace(word_end, " ")) for token in vocabulary]
+
+    def encode_each(texts: pa.Array) -> pa.Array:
+        return pack_ids([one.ids for one in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so plain words go in together and are told apart by their widths."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        data, bounds = raw_bytes(words.filter(is_plain))
+        joined = as_binary(data, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1])).cast("string")
+        ids, _ = from_binary(encode_each(joined), TOKEN_ID)
+        covered = bounds_of(widths[ids])
+        cuts = np.searchsorted(covered, bounds)
+        if covered[-1] != bounds[-1] or (covered[cuts] != bounds).any():
+            return encode_each(words)
+        plain_first = pa.concat_arrays([as_binary(ids, cuts), encode_each(words.filter(~is_plain))])
+        return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable"), kind="stable"))
 
     # Tokenizers of other families mark the start of a text or merge across words, and must see texts whole.
-    wordwise = WordwiseEncoder(encode_all)
-    if wordwise.encode(pa.array([_PROBE])).equals(pack_ids(encode_all([_PROBE]))):
-        return wordwise.encode
-    return lambda texts: pack_ids(encode_all(texts.to_pylist()))
+    wordwise, probe = WordwiseEncoder(encode_words), pa.array([_PROBE])
+    return wordwise.encode if wordwise.encode(probe).equals(encode_each(probe)) else encode_each
 
 
 def append_id(token_ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All documents' ids in one array, each followed by `end_id`, and the documents' bounds in it."""
-    data, byte_bounds = raw_bytes(token_ids)
-    bounds = byte_bounds // TOKEN_ID.itemsize
-    return np.insert(data.view(TOKEN_ID), bounds[1:], end_id), bounds + np.arange(len(bounds))
+    ids, bounds = from_binary(token_ids, TOKEN_ID)
+    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
