@@ -8,6 +8,7 @@ A pair counts only in the first table in which it shares a bucket.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, erf, exp, log, pi, sqrt
 from typing import Self
 
@@ -18,10 +19,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickyard.llm.batches import as_binary, raw_bytes, scramble
+from wickyard.llm.batches import as_binary, from_binary, scramble
 from wickyard.llm.components import star_components, with_component
 from wickyard.llm.tables import per_key
-from wickyard.llm.tiles import TILE, deal_into_tiles
+from wickyard.llm.tiles import TILE, deal_into_tiles, map_tiles
 from wickyard.operators.components import lowest_connected
 from wickyard.scratch import materialize
 from wickyard.session import ship_task_code
@@ -95,7 +96,7 @@ def embedding_duplicate_groups(
     classes = materialize(
         equals.agg(F.min("vec_id").alias("first_id"), F.min("row").alias("row"), F.count("*").alias("copies"))
     )
-    originals = hashed.select("row", "unit", "buckets").join(classes.drop("fingerprint"), "row")
+    originals = hashed.select("row", "group", "unit", "buckets").join(classes.drop("fingerprint"), "row")
     placed = originals.select("row", F.posexplode("buckets").alias("table", "bucket"))
     sizes = per_key(placed, "bucket", F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / block_vectors)
@@ -134,31 +135,46 @@ def _hash_vectors(rows: DataFrame, hashing: StableHashing) -> DataFrame:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
             for length in np.unique(lengths).tolist():
                 for some in pa.table(batch.filter(lengths == length)).to_batches(_VECTORS_AT_ONCE):
-                    yield pa.record_batch([some["vec_id"], *describe(some, length)], ["vec_id", *types])
+                    yield pa.record_batch([*some.columns[:2], *describe(some, length)], ["vec_id", "group", *types])
 
-    hashed = rows.mapInArrow(hash_all, "vec_id bigint, fingerprint binary, unit binary, buckets array<bigint>")
-    return hashed.withColumn("row", F.monotonically_increasing_id())
+    columns = "vec_id bigint, group bigint, fingerprint binary, unit binary, buckets array<bigint>"
+    return rows.mapInArrow(hash_all, columns).withColumn("row", F.monotonically_increasing_id())
 
 
 def _compare_tiles(seated: DataFrame, min_cosine: float) -> DataFrame:
     """For each vector with new links in a tile, their number and an edge to the smallest id they lead to there."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("first_id").combine_chunks().to_batches()[0]
-        blocks, low, high, ids, copies = (tile[name].to_numpy() for name in ("block", *TILE, "first_id", "copies"))
-        units = raw_bytes(tile["unit"])[0].view(float).reshape(len(tile), -1)
-        buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
-        lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        is_close = units[lows] @ units[highs].T >= min_cosine
-        left, right = np.nonzero(np.triu(is_close, 1) if low[0] == high[0] else is_close)
-        left, right = lows[left], highs[right]
-        for earlier in buckets.T[: tile["table"][0].as_py()]:
-            if not len(left):
-                break
-            is_new = earlier[left] != earlier[right]
-            left, right = left[is_new], right[is_new]
-        links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile)).astype(np.int64)
-        roots = ids[lowest_connected(len(tile), left, right)]
-        return pa.table({"row": tile["row"], "links": links, "node": ids, "root": roots}).filter(links > 0)
-
-    return seated.groupBy("bucket", *TILE).applyInArrow(compare, "row bigint, links bigint, node bigint, root bigint")
+    def compare(tiles: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
+        blocks, low, high, tables = (tiles[name].to_numpy() for name in ("block", *TILE, "table"))
+        ids, copies = tiles["first_id"].to_numpy(), tiles["copies"].to_numpy()
+        components, vector_bounds = from_binary(tiles["unit"], np.float64)
+        buckets = tiles["buckets"].flatten().to_numpy().reshape(len(tiles), -1)
+        links, roots = np.zeros(len(tiles), np.int64), ids.copy()
+        for start, end in pairwise(bounds):
+            by_id = np.argsort(ids[start:end])
+            rows, size = start + by_id, end - start
+            units = components[vector_bounds[start] : vector_bounds[end]].reshape(size, -1)[by_id]
+            sides = (np.flatnonzero(blocks[rows] == side[start]) for side in (low, high))
+            left, right = _new_links(units, *sides, buckets[rows, : tables[start]], min_cosine)
+            if len(left):
+                links[rows] = np.bincount(np.append(left, right), copies[rows][np.append(right, left)], size)
+                roots[rows] = ids[rows][lowest_connected(size, left, right)]
+        return pa.record_batch({"row": tiles["row"], "links": links, "node": ids, "root": roots}).filter(links > 0)
+
+    bucket = "group", "table", "bucket"
+    return map_tiles(seated, bucket, compare, "row bigint, links bigint, node bigint, root bigint")
+
+
+def _new_links(
+    units: np.ndarray, lows: np.ndarray, highs: np.ndarray, earlier_buckets: np.ndarray, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The linked pairs between two blocks, or within one that is given twice, which no earlier table has met."""
+    left, right = np.nonzero(units[lows] @ units[highs].T >= min_cosine)
+    is_once = left < right if np.array_equal(lows, highs) else slice(None)
+    left, right = lows[left[is_once]], highs[right[is_once]]
+    for buckets in earlier_buckets.T:
+        if not len(left):
+            break
+        is_new = buckets[left] != buckets[right]
+        left, right = left[is_new], right[is_new]
+    return left, right

@@ -1,5 +1,9 @@
 """Cutting the comparisons inside a bucket of any size into tiles that each fit one task."""
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +19,27 @@ def deal_into_tiles(members: DataFrame, blocks: Column, active_blocks: Column) -
     partners = F.when(block < active_blocks, blocks).otherwise(active_blocks)
     dealt = members.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
     return dealt.withColumns(dict(zip(TILE, [F.least(block, "partner"), F.greatest(block, "partner")]))).drop("partner")
+
+
+def map_tiles(
+    rows: DataFrame, bucket: Sequence[str], work: Callable[[pa.RecordBatch, list[int]], pa.RecordBatch], columns: str
+) -> DataFrame:
+    """Run `work` on batches of whole tiles and their bounds. The columns that name a `bucket` must be numbers.
+
+    Most tiles hold a few rows, and handing each to Python by itself would cost far more than comparing them.
+    """
+    key = [*bucket, *TILE]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            held = pa.concat_batches([*unfinished, batch])
+            keys = np.column_stack([held[name] for name in key])
+            bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
+            if bounds[-1]:
+                yield work(held[: bounds[-1]], bounds)
+            unfinished = [held[bounds[-1] :]]
+        for last in unfinished:
+            yield work(last, [0, len(last)])
+
+    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, columns)
