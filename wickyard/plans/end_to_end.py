@@ -14,6 +14,7 @@ from wickyard.plans.collect import TidySummary, extract_and_tidy, read_recorded_
 from wickyard.plans.populate import open_warehouse
 from wickyard.schemas import CANDLE_KEY, INT, LONG, STAGING, TEXT, schema
 from wickyard.scratch import materialize
+from wickyard.session import concurrently
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tidy_csv import read_tidy_csv
 from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
@@ -51,8 +52,11 @@ def load_tidy_runs(store: TableStore, csv_folder: str, interval: Interval = HOUR
     store.replace(STAGED_RUNS, parse_columns(read_tidy_csv(store.spark, csv_folder, as_text=True), STRICT_PARSERS))
     staged = store.read(STAGED_RUNS)
     failed = materialize(unloadable_runs(staged).withColumn("stage", F.lit("staging")))
-    store.upsert(FAILED_RUNS, failed, ["run_id"])
-    load_rows(store, staged.join(failed, "run_id", "left_anti"), ["run_id"], interval)
+    concurrently(
+        store.spark,
+        lambda: store.upsert(FAILED_RUNS, failed, ["run_id"]),
+        lambda: load_rows(store, staged.join(failed, "run_id", "left_anti"), ["run_id"], interval),
+    )
     return failed
 
 
