@@ -12,6 +12,9 @@ from wickyard.session import ship_task_code
 
 # Working memory is some twenty times the text in hand, so tasks take their texts in slices of this size.
 SLICE_BYTES = 4 << 20
+# What a row counts for beside its value, which bounds a slice of tiny values too.
+_ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -22,9 +25,16 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the task code, and have Spark hand over a slice at a time unless the session names a batch size."""
+    ship_task_code()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """Broadcast `arguments`, and give tasks a getter of `build(*arguments)`, which each Python worker calls once."""
-    ship_task_code()
+    prepare_text_tasks(spark)
     shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def get() -> T:
@@ -39,12 +49,24 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most `size` bytes of `column`, plus one value."""
+    """The same rows in batches of `size` bytes of `column`, plus at most one value.
+
+    Workers outlive their tasks, so the memory that a slice has needed is given back after it.
+    """
+    held, room = [], size
     for batch in batches:
-        _, bounds = raw_bytes(batch[column])
-        firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            yield batch.slice(first, end - first)
+        first, costs = 0, raw_bytes(batch[column])[1] + _ROW_BYTES * np.arange(len(batch) + 1)
+        while first < len(batch):
+            end = min(np.searchsorted(costs, costs[first] + room), len(batch))
+            held.append(batch[first:end])
+            first, room = end, room - (costs[end] - costs[first])
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], size
+                pa.default_memory_pool().release_unused()
+    if held:
+        yield pa.concat_batches(held)
+        pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,6 +24,7 @@ from wickyard.llm.batches import (
     bounds_of,
     from_binary,
     positions_in,
+    prepare_text_tasks,
     raw_bytes,
     run_sums,
     slices,
@@ -32,7 +33,6 @@ from wickyard.llm.batches import (
 from wickyard.llm.gru import SYMBOL, Network
 from wickyard.llm.tables import id_and_text
 from wickyard.scratch import materialize
-from wickyard.session import ship_task_code
 
 SMOOTHING = 0.1
 
@@ -73,7 +73,7 @@ def score_documents(
     state. A row for which `held_out` is null is held out. Repeated rows are each counted and scored,
     and other columns are ignored. Without training rows the scores are those of the untrained model.
     """
-    ship_task_code()
+    prepare_text_tasks(docs.sparkSession)
     texts = id_and_text(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     vocabulary = count_words(texts.where(~F.col("held_out")), network, broadcast_words)
     encoded = materialize(_encode(texts, vocabulary, network).withColumn("row", F.monotonically_increasing_id()))

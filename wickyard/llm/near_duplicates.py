@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickyard.llm.batches import as_binary, raw_bytes, run_sums, scramble, slices
+from wickyard.llm.batches import as_binary, prepare_text_tasks, raw_bytes, run_sums, scramble, slices
 from wickyard.llm.components import star_components, with_component
 from wickyard.llm.shingles import MinHash, merge_linked
 from wickyard.llm.tables import id_and_text, lookup_table, per_key, unused_name
 from wickyard.llm.tiles import TILE, deal_into_tiles
 from wickyard.scratch import materialize
-from wickyard.session import ship_task_code
 
 # A document weighs this many shingles more than it has, which also bounds the documents of a block.
 _DOCUMENT_WEIGHT = 1000
@@ -37,7 +36,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block_w
     document and get the same component. Other columns are ignored, and no rows give no rows.
     `block_weight` bounds the shingles in half a tile; it never changes the result.
     """
-    ship_task_code()
+    prepare_text_tasks(docs.sparkSession)
     texts = id_and_text(docs)
     sketches = materialize(_sketch(texts, minhash))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickyard.llm.batches import bounds_of, hash_strings, run_sums, scramble, slices
+from wickyard.llm.batches import bounds_of, hash_strings, prepare_text_tasks, run_sums, scramble, slices
 from wickyard.llm.tables import text_or_empty
 from wickyard.llm.weak_labels import LABELLERS, LabelModel, WordTraits, fit_label_model, sigmoid
 from wickyard.session import ship_task_code
@@ -64,7 +64,7 @@ def fit_quality_model(docs: DataFrame, max_training_docs: int = 5000) -> Quality
 
     Those are the distinct texts of lowest hash, so that neither partitioning nor a mass of copies sways the choice.
     """
-    ship_task_code()
+    prepare_text_tasks(docs.sparkSession)
     texts = docs.select(text_or_empty().alias("text"))
     # At most 3 ** 8 patterns.
     patterns = texts.mapInArrow(_vote, "votes array<bigint>").groupBy("votes").count().collect()
