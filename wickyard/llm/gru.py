@@ -8,6 +8,7 @@ last one ends a document. Read as input it clears the state, so documents can si
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from math import prod
 from typing import NamedTuple
 
@@ -100,38 +101,43 @@ class Network:
         """The gradient of the mean negative log-likelihood of a window of steps by lanes, and the state after it."""
         weights, total = self.unpack(flat), np.zeros_like(flat)
         slopes, trace, states = self.unpack(total), [], []
-        carries = (inputs != self.end).astype(flat.dtype)[:, :, None]
-        for symbols, carry in zip(inputs, carries):
-            before = state * carry
+        clears = inputs == self.end
+        for symbols, clear in zip(inputs, clears):
+            before = state.copy()
+            before[clear] = 0
             state, *gates = _step(weights, before, symbols)
             trace.append((before, *gates))
             states.append(state)
 
-        by_state = np.zeros((targets.size, self.hidden), flat.dtype)
-        self._log_probabilities(weights, np.concatenate(states), targets.ravel(), slopes, by_state)
+        _, by_state = self._log_probabilities(weights, np.concatenate(states), targets.ravel(), slopes)
         by_state = by_state.reshape(*targets.shape, self.hidden)
-        by_input, onward = np.empty((3, *by_state.shape), flat.dtype), 0
+        by_input, by_gates, onward = np.empty((3, *by_state.shape), flat.dtype), np.stack([state] * 3), 0
         backwards = weights.recurrent.transpose(0, 2, 1).copy()
-        for time, (before, update, reset, candidate, recalled) in reversed(list(enumerate(trace))):
+        for time, (before, update, reset, candidate, recalled, change) in reversed(list(enumerate(trace))):
             by_output = by_state[time] + onward
-            kept = by_output * (1 - update)
-            by_candidate = by_output * update * (1 - candidate * candidate)
-            by_recall = by_candidate * reset
-            by_gates = np.stack([kept * update * (candidate - before), by_recall * (1 - reset) * recalled, by_recall])
-            by_input[:2, time], by_input[2, time] = by_gates[:2], by_candidate
+            passed = by_output * update
+            onward = by_output - passed
+            by_candidate = np.multiply(passed, 1 - candidate * candidate, out=by_input[2, time])
+            np.multiply(onward, change, out=by_gates[0])
+            np.multiply(by_candidate, reset, out=by_gates[2])
+            np.multiply(by_candidate - by_gates[2], recalled, out=by_gates[1])
+            by_input[:2, time] = by_gates[:2]
             slopes.recurrent[:] += before.T @ by_gates
-            onward = (kept + (by_gates @ backwards).sum(axis=0)) * carries[time]
-
-        cells = (inputs.astype(np.intp)[:, :, None] * self.hidden + np.arange(self.hidden)).ravel()
-        for slope, by_gate in zip(slopes.inputs, by_input):
-            slope.flat = np.bincount(cells, by_gate.ravel(), slope.size)
+            for through_gate in by_gates @ backwards:
+                onward += through_gate
+            onward[clears[time]] = 0
+
+        order = np.argsort(inputs, axis=None, kind="stable")
+        counts = np.bincount(inputs.ravel())
+        read, by_symbol = np.flatnonzero(counts), by_input.reshape(3, -1, self.hidden).take(order, axis=1)
+        slopes.inputs[:, read] = np.add.reduceat(by_symbol, bounds_of(counts)[read], axis=1)
         return total / targets.size, state
 
     def log_likelihoods(self, flat: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log-probability of each whole document `symbols[bounds[i]:bounds[i + 1]]`."""
         weights, totals = self.unpack(flat), np.zeros(len(bounds) - 1)
         for documents, states, targets in self._windows(weights, symbols, bounds):
-            totals += np.bincount(documents, self._log_probabilities(weights, states, targets), len(totals))
+            totals += np.bincount(documents, self._log_probabilities(weights, states, targets)[0], len(totals))
         return totals
 
     def _windows(self, weights: Weights, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[Iterator[np.ndarray]]:
@@ -151,43 +157,61 @@ class Network:
                 window, held = [], 0
 
     def _log_probabilities(
-        self,
-        weights: Weights,
-        states: np.ndarray,
-        targets: np.ndarray,
-        slopes: Weights | None = None,
-        by_state: np.ndarray | None = None,
-    ) -> np.ndarray:
-        """Each target's log-probability. The gradients of their negated sum are added to `slopes` and `by_state`."""
-        classes, result = self.class_of(targets), np.zeros(len(targets))
-        order = np.argsort(classes, kind="stable")
-        members = np.split(order, np.searchsorted(classes[order], np.arange(1, self.word_classes + 1)))[:-1]
-        choices = [(slice(None), classes), *((rows, targets[rows] % self.class_size) for rows in members)]
-        for (rows, chosen), (matrix, bias), (by_matrix, by_bias) in zip(
-            choices, _softmax_layers(weights), _softmax_layers(slopes or weights)
-        ):
-            seen, picked = states[rows], (chosen, np.arange(len(chosen)))
-            scores = matrix @ seen.T + bias[:, None]
-            scores -= scores.max(axis=0)
-            result[rows] += scores[picked]
-            sums = np.exp(scores, out=scores).sum(axis=0)
-            result[rows] -= np.log(sums)
-            if slopes:
-                scores /= sums
-                scores[picked] -= 1
-                by_matrix += scores @ seen
-                by_bias += scores.sum(axis=1)
-                by_state[rows] += scores.T @ matrix
-        return result
-
-
-def _softmax_layers(weights: Weights) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(weights.classes, weights.class_bias), *zip(weights.words, weights.word_bias)]
+        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Each target's log-probability. With `slopes`, also the gradients of their negated sum, there and by state."""
+        classes = self.class_of(targets)
+        scores = weights.classes @ states.T
+        scores += weights.class_bias[:, None]
+        result = _log_softmax(scores, classes, as_errors=bool(slopes))
+        by_state = slopes and _backpropagate(scores, states, weights.classes, slopes.classes, slopes.class_bias)
+
+        bounds = bounds_of(np.bincount(classes, minlength=self.word_classes)[: self.word_classes]).tolist()
+        rows, members = np.argsort(classes, kind="stable")[: bounds[-1]], list(starmap(slice, pairwise(bounds)))
+        seen, scores = states.take(rows, axis=0), np.empty((self.class_size, len(rows)), states.dtype)
+        for own, matrix, bias in zip(members, weights.words, weights.word_bias):
+            np.add(matrix @ seen[own].T, bias[:, None], out=scores[:, own])
+        result[rows] += _log_softmax(scores, targets[rows] % self.class_size, as_errors=bool(slopes))
+        if slopes:
+            layers = zip(members, weights.words, slopes.words, slopes.word_bias)
+            by_seen = [_backpropagate(scores[:, own], seen[own], *layer) for own, *layer in layers]
+            by_state[rows] = by_state.take(rows, axis=0) + np.concatenate(by_seen)
+        return result, by_state
+
+
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray, as_errors: bool) -> np.ndarray:
+    """The log-probability of each column's chosen row. `scores` is used up; `as_errors` leaves its gradient there."""
+    cells, picked = scores.reshape(-1), chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+    scores -= scores.max(axis=0)
+    own = cells.take(picked)
+    sums = np.exp(scores, out=scores).sum(axis=0)
+    if as_errors:
+        scores *= 1 / sums
+        cells[picked] -= 1
+    return own - np.log(sums)
+
+
+def _backpropagate(
+    errors: np.ndarray, states: np.ndarray, matrix: np.ndarray, by_matrix: np.ndarray, by_bias: np.ndarray
+) -> np.ndarray:
+    """Store a linear layer's gradients, and return the one by its input."""
+    by_matrix[:], by_bias[:] = errors @ states, errors.sum(axis=1)
+    return errors.T @ matrix
 
 
 def _step(weights: Weights, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The next state, and the update gate, reset gate, candidate and recalled state that led to it."""
+    """The next state, then the update and reset gates, the candidate, its recalled part, and the state's change."""
     given, recalled = weights.inputs.take(symbols, axis=1), state @ weights.recurrent
-    update, reset = 0.5 + 0.5 * np.tanh(0.5 * (given[:2] + recalled[:2]))
-    candidate = np.tanh(given[2] + reset * recalled[2])
-    return state + update * (candidate - state), update, reset, candidate, recalled[2]
+    gates = given[:2]
+    gates += recalled[:2]
+    # The logistic function, in place and without overflow.
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    update, reset, candidate = given
+    recalled[2] *= reset
+    candidate += recalled[2]
+    change = np.tanh(candidate, out=candidate) - state
+    change *= update
+    return state + change, update, reset, candidate, recalled[2], change
