@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.made_up import ODD_ROWS, frame
-from wickyard.llm.cutting_stock import best_patterns, plan_bins, solve_relaxation
+from wickyard.llm.cutting_stock import best_patterns, plan_bins, plan_with_cuts, solve_relaxation
 from wickyard.llm.packing import assemble_sequences, pack_documents, place_pieces
 from wickyard.llm.queries import packed_pieces
 from wickyard.llm.tokenizing import TOKEN_ID, tokenize, tokenizer_file
@@ -79,6 +79,35 @@ def test_rounding_gives_every_item_exactly_one_place(seed):
     assert plan.total() <= 1.01 * fewest + 3
 
 
+def test_items_that_pack_well_stay_whole():
+    assert plan_with_cuts({600: 1000, 424: 1000}, 1024, 0.01) == ({(600, 424): 1000}, {})
+    assert plan_with_cuts({600: 1}, 1024, 0) == ({(600,): 1}, {})
+
+
+@pytest.mark.parametrize("capacity", [100, 128])
+def test_any_single_size_is_cut_until_little_is_wasted(capacity):
+    for size, count in product(range(1, capacity + 1), (3, 10**9)):
+        plan, parts = plan_with_cuts({size: count}, capacity, 0.01)
+        assert (plan.total() - 1) * capacity * 0.99 < size * count
+        assert sum(sum(pattern) * times for pattern, times in plan.items()) == size * count
+        assert sum(parts.get(size, [size])) == size and max(map(sum, plan)) <= capacity
+
+
+@pytest.mark.parametrize("capacity", [1024, 2500])
+def test_a_mass_of_copies_of_an_awkward_length_is_cut_to_fit(spark, capacity):
+    path = tokenizer_file("byte_bpe_50k.json")
+    copied = " ".join(str(number % 97) for number in range(capacity * 6 // 10))
+    texts, tokenizer = [*[copied] * 200, "short", None, copied * 3], Tokenizer.from_file(path)
+    pieces = sorted(pack_documents(frame(spark, enumerate(texts)), path, end_id=7, capacity=capacity).collect())
+    rebuilt = defaultdict(list)
+    for piece in pieces:
+        assert (piece.start, 4 * piece.length) == (len(rebuilt[piece.doc_id]), len(piece.token_ids))
+        rebuilt[piece.doc_id] += np.frombuffer(piece.token_ids, TOKEN_ID).tolist()
+    assert list(rebuilt.values()) == [[*tokenizer.encode(text or "").ids, 7] for text in texts]
+    assert np.mean(fill_of_sequences(pieces, capacity)) > 0.98 * capacity
+    assert len(pieces) <= 3 * len(texts)
+
+
 def test_odd_rows_are_packed_and_assembled_in_full(odd_docs):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer, placed = Tokenizer.from_file(path), pack_documents(odd_docs, path, end_id=7, capacity=100)

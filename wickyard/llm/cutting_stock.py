@@ -7,6 +7,7 @@ to use each pattern, and an unbounded knapsack over its dual prices finds the pa
 
 from collections import Counter
 from collections.abc import Mapping
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,28 @@ class Relaxation(NamedTuple):
     lower_bound: float
 
 
+def plan_with_cuts(
+    histogram: Mapping[int, int], capacity: int, max_waste: float
+) -> tuple[Counter[tuple[int, ...]], dict[int, tuple[int, ...]]]:
+    """A plan that leaves at most the share `max_waste` empty, plus part of a bin, and the parts of each size it cuts.
+
+    Items stay whole if they can. Otherwise the sizes to blame are cut at a half, a quarter, ... of the
+    capacity, which fill bins among themselves, and the new histogram is planned again.
+    """
+    if not 0 <= max_waste < 1:
+        raise ValueError(f"The share left empty must be at least 0 and below 1, not {max_waste}.")
+    most_bins = ceil(sum(size * count for size, count in histogram.items()) / (capacity * (1 - max_waste)))
+    plan, parts = plan_bins(histogram, capacity), {size: (size,) for size in histogram}
+    while plan.total() > most_bins and (awkward := _wasteful_sizes(plan, capacity)):
+        halves, demand = {size: _cut_in_two(size, capacity) for size in awkward}, Counter()
+        for size, count in histogram.items():
+            parts[size] = tuple(half for part in parts[size] for half in halves.get(part, [part]))
+            for part in parts[size]:
+                demand[part] += count
+        plan = plan_bins(demand, capacity)
+    return plan, {size: cut for size, cut in parts.items() if len(cut) > 1}
+
+
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> Counter[tuple[int, ...]]:
     """How many bins to fill with each tuple of sizes, so that every item of the histogram has exactly one place."""
     plan = Counter()
@@ -90,6 +113,27 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns[capacity - sizes] + np.eye(len(sizes), dtype=int)
 
 
+def _wasteful_sizes(plan: Counter[tuple[int, ...]], capacity: int) -> list[int]:
+    """The fewest sizes that account for half the empty room, when each bin's is put down to its largest item."""
+    blame = Counter()
+    for pattern, times in plan.items():
+        if pattern[0] > 1:
+            blame[pattern[0]] += times * (capacity - sum(pattern))
+    sizes, unexplained = [], blame.total() / 2
+    for size, waste in blame.most_common():
+        if unexplained > 0:
+            sizes.append(size)
+            unexplained -= waste
+    return sizes
+
+
+def _cut_in_two(size: int, capacity: int) -> tuple[int, int]:
+    first = capacity
+    while first >= size:
+        first //= 2
+    return first, size - first
+
+
 def _pivot(inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> int:
     """Bring a pattern into the basis, updating `inverse` and `uses` in place; return whose place it takes."""
     held = np.flatnonzero(entering)

@@ -1,20 +1,22 @@
 """Packing documents into training sequences of bounded length, with little padding and few cuts.
 
-Only documents longer than a sequence are cut. The histogram of piece lengths goes into a cutting-stock
-plan, and each piece finds its place in that plan by its rank among the pieces of its length.
+Documents longer than a sequence are cut, and others only if their length leaves gaps that nothing fills,
+as a mass of copies can. The histogram of piece lengths goes into a cutting-stock plan, and each piece finds
+its place in that plan by its rank among the pieces of its length.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickyard.llm.batches import as_binary, bounds_of, run_numbers, slices
-from wickyard.llm.cutting_stock import plan_bins
+from wickyard.llm.cutting_stock import plan_bins, plan_with_cuts
 from wickyard.llm.tables import id_and_text, unused_name
 from wickyard.llm.tokenizing import TOKEN_ID, append_id, shared_encoder
 from wickyard.operators.keys import assign_keys
@@ -25,13 +27,28 @@ from wickyard.sources.tables import local_rows
 _MAX_SIZES = 1024
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
-    """Tokenize, cut and place all documents: the pieces of `cut_pieces` with `sequence_id` and `offset`.
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 1024,
+    max_padding: float = 0.01,
+    content: Column | str = "token_ids",
+) -> DataFrame:
+    """Tokenize, cut and place all documents: pieces like those of `cut_pieces`, with `sequence_id` and `offset`.
+
+    Pieces of awkward lengths are cut further until the plan pads at most the share `max_padding`, plus part of
+    one sequence. Above a capacity of 1,024 the rounding of lengths adds to that. `content` is what to keep
+    of a piece's `token_ids`; a digest of them spares their shuffle.
 
     A null or empty text is its end id alone. Repeated rows and rows without an id are each packed in
     full, other columns are ignored, and no documents give no pieces.
     """
-    return place_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity), capacity)
+    whole = cut_pieces(docs, tokenizer_path, end_id, capacity)
+    stored, step = materialize(whole.withColumn("piece", F.monotonically_increasing_id())), _step(capacity)
+    plan, parts = plan_with_cuts(_histogram(stored, capacity), capacity // step, max_padding)
+    pieces = _cut_further(stored, parts, capacity).select("piece", "doc_id", "start", "length", content, "doc_tokens")
+    return _place(pieces, "piece", plan, capacity)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
@@ -64,33 +81,67 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give each piece a `sequence_id`, dense from 0, and its gapless `offset` there. Other columns are kept.
+    """Give each piece, uncut, a `sequence_id`, dense from 0, and its gapless `offset` there. Other columns are kept.
 
     Pieces of equal `length` are ranked by `doc_id` and `start`, so the result does not depend on the
     partitioning. Ranks come from sorted ranges, which spread a frequent length over many tasks.
     """
-    spark, key, step = pieces.sparkSession, unused_name(pieces, "piece"), -(-capacity // _MAX_SIZES)
+    key = unused_name(pieces, "piece")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
-    length = F.col("length")
-    size = F.when(length.between(1, capacity), F.least(F.ceil(length / step), F.lit(capacity // step)))
-    sized = stored.select(key, "doc_id", "start", "length", size.alias("size"))
-    histogram = dict(sized.groupBy("size").count().collect())
+    return _place(stored, key, plan_bins(_histogram(stored, capacity), capacity // _step(capacity)), capacity)
+
+
+def _step(capacity: int) -> int:
+    return -(-capacity // _MAX_SIZES)
+
+
+def _size(capacity: int) -> Column:
+    """A piece's `length` in steps; null if it cannot fit."""
+    length, step = F.col("length"), _step(capacity)
+    return F.when(length.between(1, capacity), F.least(F.ceil(length / step), F.lit(capacity // step)))
+
+
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    histogram = dict(pieces.groupBy(_size(capacity)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}.")
-
+    return histogram
+
+
+def _cut_further(pieces: DataFrame, parts: Mapping[int, tuple[int, ...]], capacity: int) -> DataFrame:
+    """Replace each piece whose size is in `parts` by a row for each part."""
+    step = _step(capacity)
+    # A size has at most as many parts as steps, so there are at most half a million rows, and usually a handful.
+    rows = [
+        (size, before * step, part * step)
+        for size, cut in parts.items()
+        for before, part in zip(accumulate(cut, initial=0), cut)
+    ]
+    cuts = local_rows(pieces.sparkSession, StructType.fromDDL("cut_size bigint, skipped int, room int"), rows)
+    skipped = F.coalesce("skipped", F.lit(0))
+    length = F.least(F.col("length") - skipped, "room")
+    token_ids = F.substring("token_ids", skipped * TOKEN_ID.itemsize + 1, length * TOKEN_ID.itemsize)
+    matched = pieces.join(F.broadcast(cuts), _size(capacity) == F.col("cut_size"), "left")
+    changed = {"start": F.col("start") + skipped, "length": length, "token_ids": token_ids}
+    return matched.withColumns(changed).select(pieces.columns)
+
+
+def _place(pieces: DataFrame, key: str, plan: Counter[tuple[int, ...]], capacity: int) -> DataFrame:
+    """Deal pieces, which `key` and `start` tell apart, out to the plan's sequences, and drop `key`."""
+    sized = pieces.select(key, "doc_id", "start", "length", _size(capacity).alias("size"))
     # At most some 3,000 patterns of at most 44 different sizes each.
     slot_columns = "slot_size bigint, first_rank bigint, last_rank bigint, first_sequence bigint, sequences bigint"
-    slots = local_rows(spark, StructType.fromDDL(slot_columns), _slots(plan_bins(histogram, capacity // step)))
-    rank = F.col("rank")
+    slots = local_rows(pieces.sparkSession, StructType.fromDDL(slot_columns), _slots(plan))
+    rank, length = F.col("rank"), F.col("length")
     in_slot = (F.col("size") == F.col("slot_size")) & rank.between(F.col("first_rank"), F.col("last_rank"))
     longest_first = Window.partitionBy("sequence_id").orderBy(length.desc(), "rank")
     places = (
         assign_keys(sized, "rank", ["size", "doc_id", "start", key], after=-1)
         .join(F.broadcast(slots), in_slot)
         .withColumn("sequence_id", F.col("first_sequence") + (rank - F.col("first_rank")) % F.col("sequences"))
-        .select(key, "sequence_id", (F.sum(length).over(longest_first) - length).alias("offset"))
+        .select(key, "start", "sequence_id", (F.sum(length).over(longest_first) - length).alias("offset"))
     )
-    return stored.join(places, key).drop(key)
+    return pieces.join(places, [key, "start"]).select(*pieces.drop(key).columns, "sequence_id", "offset")
 
 
 def _slots(plan: Counter[tuple[int, ...]]) -> Iterator[tuple[int, int, int, int, int]]:

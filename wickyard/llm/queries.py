@@ -10,7 +10,7 @@ from wickyard.llm.byte_bpe import encode_documents
 from wickyard.llm.embedding_duplicates import embedding_duplicate_groups
 from wickyard.llm.language_model import score_documents
 from wickyard.llm.near_duplicates import near_duplicate_groups
-from wickyard.llm.packing import cut_pieces, place_pieces
+from wickyard.llm.packing import pack_documents
 from wickyard.llm.pii import find_personal_data
 from wickyard.llm.pii_spans import describe_spans
 from wickyard.llm.quality_classifier import classify_quality
@@ -83,9 +83,8 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with the CRC-32 of its ids."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    pieces = cut_pieces(read_corpus(spark, data_dir, "documents"), tokenizer, end_id=0, capacity=SEQUENCE_LENGTH)
-    digested = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(digested, SEQUENCE_LENGTH)
+    docs, digest = read_corpus(spark, data_dir, "documents"), F.crc32("token_ids").alias("ids_crc32")
+    return pack_documents(docs, tokenizer, end_id=0, capacity=SEQUENCE_LENGTH, content=digest)
 
 
 def token_file_round_trip(
