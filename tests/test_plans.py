@@ -11,8 +11,10 @@ from tests.support.frames import frame, plan_of
 from wickyard.analytics.market import daily_top_movers
 from wickyard.analytics.returns import realized_volatility
 from wickyard.ingest import csv_archive
+from wickyard.operators.joins import attach
 from wickyard.operators.picking import keep_first, keep_last
 from wickyard.schemas import CSV_FILES
+from wickyard.session import SKEWED_JOIN_SETTING
 from wickyard.sources.tables import read_table
 from wickyard.warehouse.facts import fact_change_feed
 
@@ -43,6 +45,24 @@ def test_staged_and_stored_candles_are_each_shuffled_once_to_find_changes(spark,
     assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("opted_out", [False, True])
+def test_a_hot_join_key_is_split_on_any_session_that_does_not_opt_out(spark, configure, opted_out):
+    configure(
+        {
+            SKEWED_JOIN_SETTING: "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    if not opted_out:
+        spark.conf.unset(SKEWED_JOIN_SETTING)
+    rows = spark.range(0, 50_000, 1, 4).withColumn("key", F.least("id", F.lit(99)))
+    totals = attach(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("id", "count")
+    assert len(totals.collect()) == 100
+    assert ("skew=true" in plan_of(totals)) != opted_out
+
+
 def test_the_records_of_one_large_file_are_parsed_by_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     content = "header\n" + ("x" * 99 + "\n") * (csv_archive.LARGE_FILE_BYTES // 100 + 1)

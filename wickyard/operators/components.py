@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wickyard.operators.joins import attach
 from wickyard.schemas import TEXT, schema
 from wickyard.scratch import materialize
-from wickyard.session import ship_task_code
+from wickyard.session import ship_task_code, split_skewed_joins
 
 # Bounds the edges that a task holds at a time: a million, with Spark's default batch size.
 _BATCHES_AT_ONCE = 100
@@ -51,6 +51,7 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def _contract(edges: DataFrame) -> Iterator[DataFrame]:
     """The successive merges (`node` into `merged`) after which no edge is left."""
     ship_task_code()
+    split_skewed_joins(edges.sparkSession)
     low, high = F.least("source", "target"), F.greatest("source", "target")
     for seed in map(F.lit, count()):
         edges = materialize(edges.where(low != high).select(low.alias("source"), high.alias("target")).distinct())

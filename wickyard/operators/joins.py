@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from wickyard.scratch import materialize
+from wickyard.session import split_skewed_joins
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,6 +16,7 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     same keys. Written out first, that side is broadcast if its measured size allows, and otherwise
     joined through a plain shuffle that adaptive execution can split.
     """
+    split_skewed_joins(rows.sparkSession)
     return rows.join(materialize(per_key), list(keys), how)
 
 

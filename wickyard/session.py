@@ -9,11 +9,13 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SKEWED_JOIN_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # These only make the jobs faster. Results are the same on any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SKEWED_JOIN_SETTING: "true",
     # One load runs more distinct plans than the default cache holds, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -27,6 +29,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have Spark split a join's hot partition even where that costs another shuffle, unless the session says not to."""
+    if spark.conf.get(SKEWED_JOIN_SETTING, None) is None:
+        spark.conf.set(SKEWED_JOIN_SETTING, "true")
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the tasks run inside the application's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

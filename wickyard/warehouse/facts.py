@@ -10,6 +10,7 @@ from wickyard.operators.keys import assign_keys, highest_key
 from wickyard.operators.merge import UPDATED, apply_changes, compare_with_stored, only_changes
 from wickyard.operators.picking import keep_last
 from wickyard.schemas import FACT_VALUES, LOAD_ORDER, LONG, MEASURES
+from wickyard.session import split_skewed_joins
 from wickyard.warehouse.staging import coded_candles, read_staging
 from wickyard.warehouse.star import CODED_KEY, HOURLY, Interval, Star, interval_id
 
@@ -56,6 +57,7 @@ def merge_facts(changes: DataFrame, star: Star) -> DataFrame:
 
 def with_coin_key(staging: DataFrame, coins: DataFrame) -> DataFrame:
     """Add `coin_key`, null for a code that the dimension lacks."""
+    split_skewed_joins(staging.sparkSession)
     keys = coins.select(F.col("coin_code").alias("coin_id"), F.col("coin_id").alias("coin_key"))
     return staging.join(keys, "coin_id", "left")
 
