@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import ODD_ROWS, frame, lower_words_of, prose
 from wickyard.llm.batches import bounds_of
 from wickyard.llm.gru import SYMBOL, Network
-from wickyard.llm.language_model import score_documents
+from wickyard.llm.language_model import LanguageModel, score_documents, train_language_model
 from wickyard.llm.queries import language_model_scores
 
 TINY = Network(hidden=3, word_classes=2, class_size=3, single_classes=5, window=4)
@@ -103,6 +103,17 @@ def test_averaged_shards_learn_word_order_alike_under_any_partitioning(spark):
     assert first == pytest.approx(second, rel=1e-5)
 
 
+@pytest.mark.parametrize("n_training", [0, 30])
+def test_a_saved_model_scores_another_corpus_as_if_it_had_been_held_out(spark, tmp_path, odd_docs, n_training):
+    training = frame(spark, [(1000 + n, prose(40, n)) for n in range(n_training)])
+    train_language_model(training, TINY, broadcast_words=50).save(str(tmp_path))
+    later = LanguageModel.load(spark, str(tmp_path)).score(odd_docs)
+    together = score_documents(training.union(frame(spark, ODD_ROWS)), F.col("doc_id") < 1000, TINY, broadcast_words=50)
+    expected = together.where("held_out").drop("held_out").orderBy(later.columns).collect()
+    assert len(expected) == len(ODD_ROWS)
+    assert list(map(tuple, later.orderBy(later.columns).collect())) == [pytest.approx(tuple(row)) for row in expected]
+
+
 def test_the_query_beats_unigrams_on_held_out_documents(spark, medium_dir, sample_docs):
     found = language_model_scores(spark, medium_dir).collect()
     assert_counts_match(found, counted_by_hand(sample_docs.items(), lambda n: zlib.crc32(str(n).encode()) % 10 == 0))

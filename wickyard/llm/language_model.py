@@ -9,15 +9,18 @@ a join, is broadcast, and the rest are joined. Training reads every training doc
 truncated backpropagation from common weights, which are averaged after each round.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickyard.llm.batches import (
     as_binary,
@@ -33,11 +36,17 @@ from wickyard.llm.batches import (
 from wickyard.llm.gru import SYMBOL, Network
 from wickyard.llm.tables import id_and_text
 from wickyard.scratch import materialize
+from wickyard.sources.tables import local_rows
 
 SMOOTHING = 0.1
 
+_SHARD_TOKENS = 2_000_000
+_LEARNING_RATE = 0.02
+_BROADCAST_WORDS = 500_000
 _MAX_FREQUENT_WORD_BYTES = 64
 _WEIGHT_SCALE = 1 << 24
+_BY_FALLING_COUNT = [("n", "descending"), ("word", "ascending")]
+_SAVED_NETWORK = "shape string, weights array<float>, symbol_counts array<double>, totals array<bigint>"
 _ENCODED = (
     "doc_id bigint, held_out boolean, symbols binary, rare_words array<string>, "
     "n_frequent bigint, log_counts double, log_within double"
@@ -56,13 +65,56 @@ class Vocabulary:
     n_distinct: int
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained network with its vocabulary, for scoring other corpora than the one it has learnt from."""
+
+    vocabulary: Vocabulary
+    network: Network
+    weights: np.ndarray
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """What `score_documents` gives for held-out rows, odd ones included, without the column `held_out`."""
+        prepare_text_tasks(docs.sparkSession)
+        texts = id_and_text(docs, F.lit(True).alias("held_out"))
+        return _score(_encode(texts, self.vocabulary, self.network), self).drop("held_out")
+
+    def save(self, folder: str) -> None:
+        """Write the model as Parquet tables in a folder that holds none yet. The weights, written last, complete it."""
+        vocabulary, spark = self.vocabulary, self.vocabulary.counts.sparkSession
+        vocabulary.counts.write.parquet(f"{folder}/counts")
+        spark.createDataFrame(vocabulary.frequent).write.parquet(f"{folder}/frequent")
+        totals = [vocabulary.n_documents, vocabulary.n_tokens, vocabulary.n_distinct]
+        row = json.dumps(asdict(self.network)), self.weights.tolist(), vocabulary.symbol_counts.tolist(), totals
+        local_rows(spark, StructType.fromDDL(_SAVED_NETWORK), [row]).write.parquet(f"{folder}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `save` wrote."""
+        shape, weights, symbol_counts, totals = spark.read.parquet(f"{folder}/network").first()
+        frequent = spark.read.parquet(f"{folder}/frequent").toArrow().sort_by(_BY_FALLING_COUNT)
+        vocabulary = Vocabulary(spark.read.parquet(f"{folder}/counts"), frequent, np.array(symbol_counts), *totals)
+        return cls(vocabulary, Network(**json.loads(shape)), np.array(weights, np.float32))
+
+
+def train_language_model(
+    docs: DataFrame,
+    network: Network = Network(),
+    shard_tokens: int = _SHARD_TOKENS,
+    learning_rate: float = _LEARNING_RATE,
+    broadcast_words: int = _BROADCAST_WORDS,
+) -> LanguageModel:
+    """The model that `score_documents` would learn from all of `docs`."""
+    return _learn(docs, F.lit(False), network, shard_tokens, learning_rate, broadcast_words)[0]
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     network: Network = Network(),
-    shard_tokens: int = 2_000_000,
-    learning_rate: float = 0.02,
-    broadcast_words: int = 500_000,
+    shard_tokens: int = _SHARD_TOKENS,
+    learning_rate: float = _LEARNING_RATE,
+    broadcast_words: int = _BROADCAST_WORDS,
 ) -> DataFrame:
     """Train on the rows that are not `held_out`, and score all rows. Memory grows with neither.
 
@@ -73,11 +125,24 @@ def score_documents(
     state. A row for which `held_out` is null is held out. Repeated rows are each counted and scored,
     and other columns are ignored. Without training rows the scores are those of the untrained model.
     """
+    model, encoded = _learn(docs, held_out, network, shard_tokens, learning_rate, broadcast_words)
+    return _score(encoded, model)
+
+
+def _learn(
+    docs: DataFrame, held_out: Column, network: Network, shard_tokens: int, learning_rate: float, broadcast_words: int
+) -> tuple[LanguageModel, DataFrame]:
+    """The model of the rows that are not `held_out`, and all rows encoded for it."""
     prepare_text_tasks(docs.sparkSession)
     texts = id_and_text(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     vocabulary = count_words(texts.where(~F.col("held_out")), network, broadcast_words)
-    encoded = materialize(_encode(texts, vocabulary, network).withColumn("row", F.monotonically_increasing_id()))
+    encoded = _encode(texts, vocabulary, network)
     weights = _train(encoded.where(~F.col("held_out")), vocabulary, network, shard_tokens, learning_rate)
+    return LanguageModel(vocabulary, network, weights), encoded
+
+
+def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    vocabulary, network, weights = model.vocabulary, model.network, model.weights
 
     def run_network(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "symbols", 16 << 20):
@@ -130,7 +195,7 @@ def count_words(texts: DataFrame, network: Network, broadcast_words: int) -> Voc
     reach = zip(by_band["least_min"].to_pylist(), accumulate(by_band["words_sum"].to_pylist()))
     least = min((least for least, words in reach if words <= broadcast_words), default=np.iinfo(np.int64).max)
     frequent = counts.where((F.col("n") >= least) & (F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)).toArrow()
-    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    frequent = frequent.sort_by(_BY_FALLING_COUNT)
 
     words, tokens, n_documents = totals["words"].to_numpy(), totals["tokens"].to_numpy(), texts.count()
     predicted = frequent[: network.n_words]
@@ -179,7 +244,7 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary, network: Network) -> DataF
                 }
             )
 
-    return texts.mapInArrow(encode, _ENCODED)
+    return materialize(texts.mapInArrow(encode, _ENCODED).withColumn("row", F.monotonically_increasing_id()))
 
 
 def _train(
