@@ -10,7 +10,7 @@ import pytest
 from duckdb import connect
 
 from tests.llm.made_up import ODD_ROWS, frame, lower_words_of, prose, smallest_reachable, words_of
-from wickyard.llm import near_duplicates
+from wickyard.llm import embedding_duplicates, near_duplicates
 from wickyard.llm.components import star_components
 from wickyard.llm.embedding_duplicates import StableHashing, collision_chance, embedding_duplicate_groups
 from wickyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -127,6 +127,19 @@ def test_vector_links_are_each_counted_once(spark, configure, block_vectors):
     assert found == [(number, linked[number].sum(), root, number == root) for number, root in roots.items()]
 
 
+def test_a_tight_cluster_is_compared_once_and_not_in_every_table(spark, monkeypatch):
+    seats, compare = [], embedding_duplicates._compare_tiles
+
+    def counting(seated, min_cosine):
+        seats.append(seated.count())
+        return compare(seated, min_cosine)
+
+    monkeypatch.setattr(embedding_duplicates, "_compare_tiles", counting)
+    vectors = 1 + 1e-9 * np.random.default_rng(0).normal(size=(200, 16))
+    found = embedding_duplicate_groups(frame(spark, [(n, one, 0) for n, one in enumerate(vectors.tolist())], VECTORS))
+    assert {(row.n_links, row.component_id) for row in found.collect()} == {(199, 0)} and seats == [200]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [

@@ -3,7 +3,8 @@
 Unit vectors of cosine c lie sqrt(2 - 2c) apart. In each of several tables a vector's bucket is a tuple of
 Gaussian projections, shifted at random and cut into cells. Equal vectors collapse first. Buckets are
 compared in tiles of bounded size, which report a count and at most one edge per vector, never pairs.
-A pair counts only in the first table in which it shares a bucket.
+A pair counts only in the first table in which it shares a bucket, so a bucket that has the same members
+as an earlier one is skipped.
 """
 
 from collections.abc import Iterator
@@ -19,13 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickyard.llm.batches import as_binary, from_binary, scramble
+from wickyard.llm.batches import as_binary, bounds_of, from_binary, scramble
 from wickyard.llm.components import star_components, with_component
-from wickyard.llm.tables import per_key
 from wickyard.llm.tiles import TILE, deal_into_tiles, map_tiles
 from wickyard.operators.components import lowest_connected
 from wickyard.scratch import materialize
-from wickyard.session import ship_task_code
+from wickyard.session import ship_task_code, split_skewed_joins
 
 # A cell is this many times as wide as the largest distance that links.
 _CELL_WIDTHS = 5
@@ -79,6 +79,7 @@ def embedding_duplicate_groups(
     component. Repeated rows count as further vectors. Other columns are ignored, and no rows give no rows.
     """
     ship_task_code()
+    split_skewed_joins(vectors.sparkSession)
     embedding = F.col("embedding").cast("array<double>")
     is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     is_finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -98,10 +99,10 @@ def embedding_duplicate_groups(
     )
     originals = hashed.select("row", "group", "unit", "buckets").join(classes.drop("fingerprint"), "row")
     placed = originals.select("row", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = per_key(placed, "bucket", F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / block_vectors)
-    blocked = placed.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("row"), blocks))
-    found = materialize(_compare_tiles(deal_into_tiles(blocked.join(originals, "row"), blocks, blocks), min_cosine))
+    blocked = placed.join(_distinct_buckets(placed), "bucket").withColumn("block", F.pmod(F.xxhash64("row"), blocks))
+    members = blocked.join(originals, "row").withColumn("buckets", F.slice("buckets", 1, F.col("table")))
+    found = materialize(_compare_tiles(deal_into_tiles(members, blocks, blocks), min_cosine))
 
     links = found.groupBy("row").agg(F.sum("links").alias("links"))
     linked = hashed.select("vec_id", "fingerprint").join(classes.join(links, "row", "left"), "fingerprint", "left")
@@ -141,21 +142,32 @@ def _hash_vectors(rows: DataFrame, hashing: StableHashing) -> DataFrame:
     return rows.mapInArrow(hash_all, columns).withColumn("row", F.monotonically_increasing_id())
 
 
+def _distinct_buckets(placed: DataFrame) -> DataFrame:
+    """The `size` of each `bucket` that holds several vectors, unless an earlier table has one of just those vectors."""
+    members = F.bit_xor(F.xxhash64("row")).alias("members")
+    buckets = placed.groupBy("bucket", "table").agg(F.count("*").alias("size"), members).where("size > 1")
+    return buckets.groupBy("members", "size").agg(F.min_by("bucket", "table").alias("bucket")).drop("members")
+
+
 def _compare_tiles(seated: DataFrame, min_cosine: float) -> DataFrame:
-    """For each vector with new links in a tile, their number and an edge to the smallest id they lead to there."""
+    """For each vector with new links in a tile, their number and an edge to the smallest id they lead to there.
+
+    A vector comes with its `buckets` in the tables before the tile's.
+    """
 
     def compare(tiles: pa.RecordBatch, bounds: list[int]) -> pa.RecordBatch:
         blocks, low, high, tables = (tiles[name].to_numpy() for name in ("block", *TILE, "table"))
         ids, copies = tiles["first_id"].to_numpy(), tiles["copies"].to_numpy()
         components, vector_bounds = from_binary(tiles["unit"], np.float64)
-        buckets = tiles["buckets"].flatten().to_numpy().reshape(len(tiles), -1)
+        buckets, bucket_bounds = tiles["buckets"].flatten().to_numpy(), bounds_of(tables)
         links, roots = np.zeros(len(tiles), np.int64), ids.copy()
         for start, end in pairwise(bounds):
             by_id = np.argsort(ids[start:end])
             rows, size = start + by_id, end - start
             units = components[vector_bounds[start] : vector_bounds[end]].reshape(size, -1)[by_id]
             sides = (np.flatnonzero(blocks[rows] == side[start]) for side in (low, high))
-            left, right = _new_links(units, *sides, buckets[rows, : tables[start]], min_cosine)
+            earlier = buckets[bucket_bounds[start] : bucket_bounds[end]].reshape(size, tables[start])[by_id]
+            left, right = _new_links(units, *sides, earlier, min_cosine)
             if len(left):
                 links[rows] = np.bincount(np.append(left, right), copies[rows][np.append(right, left)], size)
                 roots[rows] = ids[rows][lowest_connected(size, left, right)]
