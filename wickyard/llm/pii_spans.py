@@ -23,7 +23,10 @@ SEED_PATTERNS = {
     "secret": (
         r"\b(?:AKIA[0-9A-Z]{16}\b|gh[pousr]_[0-9A-Za-z]{36}\b"
         r"""|(?=[^\s"']{0,64}[0-9])(?<=(?i:password|secret|token|api_key)["']? ?[=:] ?["']?)[^\s"']{8,})"""
+        r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
     ),
+    "iban": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9][A-Z0-9]{0,2})?\b",
+    "ssn": r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])",
 }
 KINDS = tuple(SEED_PATTERNS)
 
@@ -38,8 +41,8 @@ _CONTEXT_CHARS = 60
 
 
 def may_hold_identifier(text: Column) -> Column:
-    """Every seed and candidate has a digit or an @, so one quick scan clears most texts."""
-    return text.rlike("[0-9@]")
+    """Every seed and candidate has a digit, an @ or a credential's fixed part, so quick scans clear most texts."""
+    return text.rlike("[0-9@_]") | text.contains("AKIA") | text.contains("PRIVATE KEY")
 
 
 def seed_mentions(text: Column) -> Column:
@@ -51,6 +54,7 @@ def seed_mentions(text: Column) -> Column:
         "ip": lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
         "card": lambda value: let(_digits(value), lambda digits: F.length(digits).between(16, 19) & _luhn(digits)),
         "phone": lambda value: F.length(_digits(value)).between(8, 15),
+        "iban": lambda value: let(F.replace(value, F.lit(" ")), _is_iban),
     }
     return F.concat(*(_mentions(text, pattern, kind, checks.get(kind)) for kind, pattern in SEED_PATTERNS.items()))
 
@@ -138,3 +142,11 @@ def _digits(value: Column) -> Column:
 def _luhn(digits: Column) -> Column:
     weighted = F.transform(F.split(F.reverse(digits), ""), lambda digit, at: digit.cast("int") * (1 + at % 2))
     return F.aggregate(weighted, F.lit(0), lambda total, x: total + F.when(x > 9, x - 9).otherwise(x)) % 10 == 0
+
+
+def _is_iban(signs: Column) -> Column:
+    """With its first four signs moved to the end, and A to Z read as 10 to 35, an account number is 1 modulo 97."""
+    rotated = F.concat(F.substr(signs, F.lit(5)), F.left(signs, F.lit(4)))
+    numbers = F.transform(F.split(rotated, ""), lambda sign: F.conv(sign, 36, 10).cast("int"))
+    remainder = F.aggregate(numbers, F.lit(0), lambda rest, x: (rest * F.when(x > 9, 100).otherwise(10) + x) % 97)
+    return (F.length(signs) >= 15) & (remainder == 1)
