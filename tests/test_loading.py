@@ -12,7 +12,7 @@ from tests.support.comparing import assert_matches_sql, assert_same_rows, record
 from tests.support.frames import at, frame, staged_row
 from wickyard.plans.adopt import adopt
 from wickyard.plans.backfill import restore_from_legacy
-from wickyard.plans.backlog import LEDGER, resume_loads, write_pending_batches
+from wickyard.plans.backlog import LEDGER, count_effects, resume_loads, write_pending_batches
 from wickyard.plans.history import (
     FAILED_REQUESTS,
     HOURS_STILL_WANTED,
@@ -29,6 +29,7 @@ from wickyard.sources.tables import read_table
 from wickyard.sql_files import sql_for
 from wickyard.warehouse.daily import DAILY_CANDLES, refresh_daily_candles
 from wickyard.warehouse.dimensions import new_interval
+from wickyard.warehouse.facts import fact_changes
 from wickyard.warehouse.integrity import IntegrityError, verify
 from wickyard.warehouse.load import LAST_CANDLE_ID
 from wickyard.warehouse.star import DIM_COIN, FACT_CANDLE, STAR_TABLES, Interval, Star
@@ -162,6 +163,25 @@ def test_loading_in_two_starts_leaves_the_same_facts_as_one_load(spark, awkward_
     assert_matches_sql(facts, sql_for(job_populate_warehouse), awkward_dir)
 
 
+def test_stored_facts_that_no_batch_names_are_not_compared(spark, store, monkeypatch):
+    compared = []
+
+    def for_ledger(accepted, stored):
+        compared.append([fact.candle_id for fact in stored.collect()])
+        return count_effects(accepted, stored)
+
+    def for_load(candles, star, last_candle_id):
+        compared.append([fact.candle_id for fact in star.facts.collect()])
+        return fact_changes(candles, star, last_candle_id)
+
+    monkeypatch.setattr("wickyard.plans.backlog.count_effects", for_ledger)
+    monkeypatch.setattr("wickyard.warehouse.load.fact_changes", for_load)
+    resume_loads(frame(spark, STAGED_BATCHES, [staged_row(2, "m", 1, price=5), staged_row(2, "m", 31)]), store.location)
+    assert compared == [[2], [2]]
+    assert list(map(tuple, TableStore(spark, store.location).read(LEDGER).collect())) == [(2, "loaded", 1, 1, 0)]
+    assert [fact["close_price"] for fact in contents(store)["fact_candle"]] == [1, 5, 1, 1]
+
+
 def test_a_batch_that_turns_up_late_is_loaded_and_no_other_again(spark, store):
     backlog = frame(spark, STAGED_BATCHES, [staged_row(2, "m", 0, price=2), staged_row(3, "m", 0, price=3)])
     assert resume_loads(backlog.where("batch_id = 3"), store.location) == resume_loads(backlog, store.location) == 1

@@ -17,6 +17,7 @@ from wickyard.operators.joins import attach
 from wickyard.operators.keys import assign_keys
 from wickyard.operators.median import exact_median
 from wickyard.operators.neighbours import nearest_neighbours
+from wickyard.operators.sieve import sieve
 from wickyard.operators.similarity import hashing_plan, linking_pairs, similar_pairs
 from wickyard.operators.skew import SLICE, slice_hot_keys
 from wickyard.operators.smoothing import Recurrence, with_recurrences
@@ -223,3 +224,13 @@ def test_a_vector_whose_cells_hold_too_few_strangers_is_searched_exactly(spark):
     owners = (np.arange(900) < 3).astype(int)
     found = records(nearest_neighbours(vector_frame(spark, unit_vectors(900, 24, 50), owners), 5, cell_rows=50))
     assert Counter(row["id"] for row in found) == {index: 5 if owner else 3 for index, owner in enumerate(owners)}
+
+
+@pytest.mark.parametrize("slots, most_passed", [(2**20, 110), (2, 1000)])
+def test_a_sieve_passes_every_wanted_key_and_loses_no_row(spark, monkeypatch, slots, most_passed):
+    monkeypatch.setattr("wickyard.operators.sieve._SLOTS", slots)
+    keys, wanted = [None, 0, *range(-499, 499)], [None, *range(-490, 499, 10)]
+    rows, named = (frame(spark, schema(key=LONG), ({"key": key} for key in some)) for some in (keys, wanted))
+    passed, held = ([row.key for row in part.collect()] for part in sieve(rows, named, ["key"]))
+    assert Counter(passed + held) == Counter(keys)
+    assert set(wanted).isdisjoint(held) and len(passed) <= most_passed
