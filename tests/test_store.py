@@ -124,3 +124,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("copied_files, files_after", [(32, 2), (0, 1)])
+def test_revised_days_are_gathered_only_once_they_are_scattered(reopen, rows, monkeypatch, copied_files, files_after):
+    monkeypatch.setattr("wickyard.sources.store.MAX_FILES_COPIED_PER_DAY", copied_files)
+    store, days = reopen(), [at(0).date()]
+    store.replace(DATED, rows(1, 0, 1, 2, 30))
+    store.revise_days(DATED, days, store.read(DATED, days).where("key = 0"), rows(2, 1, 31))
+    assert sorted((row.key, row.value) for row in store.read(DATED).collect()) == [(0, 1), (1, 2), (30, 1), (31, 2)]
+    assert len(store.read(DATED, days).inputFiles()) == files_after

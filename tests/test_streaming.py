@@ -152,6 +152,21 @@ def test_a_replayed_increment_changes_nothing_and_a_late_repeat_undoes_no_revisi
     assert [fact.close_price for fact in repeated.read(FACT_CANDLE).collect()] == [2]
 
 
+def test_an_increment_rewrites_only_the_days_on_which_it_updates_a_fact(spark, deliver):
+    def snapshot(number, *hours):
+        labels = {"coin_id": "a", "symbol": "a", "name": "A", "close_price": float(number)}
+        opens = (int(at(hour).timestamp()) * 1000 for hour in hours)
+        candles = [{**labels, "open_time": time, "close_time": time + 999} for time in opens]
+        envelope = {"snapshot_id": number, "received_at": at(99), "vs_currency": "usd"}
+        return frame(spark, SNAPSHOT_FEED, [{**envelope, "market_data": candles}])
+
+    before = deliver(snapshots.keep_warehouse, snapshot(1, 0, 1, 30))
+    after = deliver(snapshots.keep_warehouse, snapshot(2, 1, 31)).read(FACT_CANDLE)
+    left_in_place = set(before.read(FACT_CANDLE).inputFiles()) & set(after.inputFiles())
+    assert left_in_place == set(before.read(FACT_CANDLE, [at(30).date()]).inputFiles())
+    assert sorted((fact.candle_id, fact.close_price) for fact in after.collect()) == [(1, 1), (2, 2), (3, 1), (4, 2)]
+
+
 def test_an_alert_opens_lengthens_and_closes(spark, deliver):
     def alerts_after(coin, time):
         snapshot = {"snapshot_id": 1, "received_at": time, "coin_id": coin, "vs_currency": "usd", "market_data": [{}]}
