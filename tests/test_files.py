@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
 from tests.support import by_hand
@@ -24,9 +25,11 @@ from wickyard.plans.collect import (
     read_recorded_runs,
     transform_files,
 )
+from wickyard.plans.end_to_end import STAGED_RUNS, load_tidy_runs
 from wickyard.plans.repair import BACKUPS, FOLDERS_WITHOUT_CSV, REPAIRED_FILES, repair_contents, repair_newest_files
 from wickyard.plans.stage import STAGED_FILES, STAGING_REPORT, stage_newest_batches
 from wickyard.schemas import CANDLE, CSV_FILES, LONG, SNAPSHOT_FILES, TIDY, TIDY_COLUMNS, schema
+from wickyard.sources import tidy_csv
 from wickyard.sources.files import read_csv_files, read_files, read_newest_files, read_snapshot_files, write_files
 from wickyard.sources.filesystem import move_folder
 from wickyard.sources.store import TableStore
@@ -77,6 +80,41 @@ def test_every_run_is_a_batch_of_its_own_that_loads_and_is_read_without_the_othe
     assert_same_rows(read_tidy_csv(spark, str(folder), run_id=7), [rows[7]])
 
 
+def test_many_small_batches_are_staged_by_few_tasks(spark, tmp_path):
+    rows = [{**dict.fromkeys(TIDY_COLUMNS), "run_id": run} for run in range(1000)]
+    folder, tidy = str(tmp_path / "tidy"), frame(spark, StructType([*TIDY, *schema(run_id=LONG)]), rows)
+    write_tidy_csv(tidy, tidy.selectExpr("run_id", "'20210102T170015Z' AS stamp"), folder, len(rows))
+    store = TableStore(spark, str(tmp_path / "store"))
+    load_tidy_runs(store, folder)
+    assert store.read(STAGED_RUNS).count() == len(rows)
+    assert len(store.read(STAGED_RUNS).inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_parts_are_bounded_match_sparks_csv_and_are_not_doubled_by_a_retry(spark, tmp_path, monkeypatch):
+    write_parts = tidy_csv._write_parts
+
+    def die_on_first_attempt(chunks, uri):
+        write_parts(chunks, uri)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    monkeypatch.setattr(tidy_csv, "_write_parts", die_on_first_attempt)
+    monkeypatch.setattr(tidy_csv, "_RECORDS_PER_FILE", 2)
+    # These awkward texts are made up for the test.
+    texts = [" padded ", '#a,"b"', "back\\slash", "ü币\t", None]
+    rows = [{"run_id": 1, "extracted_at_utc": text, "name": text, "volume": 1e-7} for text in texts]
+    tidy = frame(spark, StructType([*TIDY, *schema(run_id=LONG)]), rows)
+    write_tidy_csv(tidy, tidy.selectExpr("run_id", "'s' AS stamp").distinct(), str(tmp_path / "tidy"), len(rows))
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    tidy.drop("run_id").write.csv(str(tmp_path / "plain"), escape='"', **untrimmed)
+
+    parts = [path.read_bytes().splitlines()[1:] for path in (tmp_path / "tidy/market_tidy_s_1.csv").glob("*.csv")]
+    expected = [line for path in tmp_path.glob("plain/*.csv") for line in path.read_bytes().splitlines()]
+    assert sorted(map(len, parts)) == [1, 2, 2]
+    assert sorted(line for part in parts for line in part) == sorted(expected)
+
+
 def test_snapshots_are_read_from_indented_files_and_from_json_lines(spark, tmp_path):
     documents = [{"extracted_at_utc": "20210102T170015Z", "market_data": [{"coin_id": coin}]} for coin in ("a", "é")]
     for layout in ("indented", "lines"):

@@ -14,7 +14,7 @@ from wickyard.plans.collect import TidySummary, extract_and_tidy, read_recorded_
 from wickyard.plans.populate import open_warehouse
 from wickyard.schemas import CANDLE_KEY, INT, LONG, STAGING, TEXT, schema
 from wickyard.scratch import materialize
-from wickyard.session import concurrently
+from wickyard.session import concurrently, reading_small_files
 from wickyard.sources.store import Table, TableStore
 from wickyard.sources.tidy_csv import read_tidy_csv
 from wickyard.warehouse.load import LAST_CANDLE_ID, load_rows
@@ -49,7 +49,8 @@ def load_tidy_runs(store: TableStore, csv_folder: str, interval: Interval = HOUR
 
     The runs that the warehouse could not hold are not loaded. They are returned, and added to `FAILED_RUNS`.
     """
-    store.replace(STAGED_RUNS, parse_columns(read_tidy_csv(store.spark, csv_folder, as_text=True), STRICT_PARSERS))
+    with reading_small_files(store.spark):
+        store.replace(STAGED_RUNS, parse_columns(read_tidy_csv(store.spark, csv_folder, as_text=True), STRICT_PARSERS))
     staged = store.read(STAGED_RUNS)
     failed = materialize(unloadable_runs(staged).withColumn("stage", F.lit("staging")))
     concurrently(
